@@ -6,11 +6,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, TimestampType
 
 from holdfast.functions.values import ColumnOrName, as_column, flag, or_zero
 
 MICROS_PER_DAY = 86_400_000_000
 
+_EPOCH = datetime(1970, 1, 1)
 _ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _ZONE_OFFSET = r"[+-](?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _ISO_INSTANT = rf"\A{_ISO_DATE}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\.[0-9]+)?(Z|{_ZONE_OFFSET})?\z"
@@ -69,7 +71,7 @@ def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
-    return micros_between(timestamp_literal(datetime(1970, 1, 1)), moment)
+    return micros_between(timestamp_literal(_EPOCH), moment)
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
@@ -82,6 +84,11 @@ def whole_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.extract(F.lit("DAY"), as_column(end) - as_column(start)).cast("int")
 
 
+def compact_date(day: ColumnOrName) -> Column:
+    """A date written as yyyyMMdd."""
+    return F.replace(as_column(day).cast("string"), F.lit("-"))
+
+
 def parse_iso_date(text: ColumnOrName) -> Column:
     """A real date written exactly as yyyy-MM-dd, or null."""
     text = as_column(text)
@@ -103,3 +110,14 @@ def parse_instant(text: ColumnOrName) -> Column:
     east_of_utc = or_zero(F.when(offset.startswith("-"), -minutes).otherwise(minutes))
     wall_clock = text.substr(1, 19).try_cast("timestamp_ntz")
     return F.when(text.rlike(_ISO_INSTANT), wall_clock - F.make_dt_interval(mins=east_of_utc))
+
+
+def as_utc(moment: ColumnOrName, stored_as: DataType) -> Column:
+    """A time stored as text, date or either kind of timestamp as zone-less UTC, or null."""
+    moment = as_column(moment)
+    if isinstance(stored_as, TimestampType):
+        seconds = (F.unix_micros(moment).cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)")
+        return timestamp_literal(_EPOCH) + F.make_dt_interval(secs=seconds)
+    if isinstance(stored_as, StringType):
+        return F.coalesce(parse_instant(moment), midnight(parse_iso_date(moment)))
+    return moment.cast("timestamp_ntz")

@@ -56,6 +56,12 @@ def melt(df: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str], na
     return df.select(*keep, each_of(records))
 
 
+def insert_after(df: DataFrame, name: str, column: Column) -> DataFrame:
+    """Add a named column right after the column `name`."""
+    position = df.columns.index(name) + 1
+    return df.select(*df.columns[:position], column, *df.columns[position:])
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; columns that a frame lacks are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

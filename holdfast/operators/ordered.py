@@ -92,6 +92,20 @@ def numbered(
     return running(df, groups, order, sums={name: F.lit(1)})
 
 
+def top_per_group(
+    df: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], limit: int, name: str
+) -> DataFrame:
+    """The first `limit` rows of each group, numbered from 1 in the int column `name`.
+
+    Up to a session limit, Spark itself keeps only each task's top rows before the shuffle.
+    """
+    if limit <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+    else:
+        ranked = numbered(df, groups, order, name)
+    return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+
+
 def quartile_of(position: Column, size: Column) -> Column:
     """The quartile, 1 to 4, of a position when the cut points are interpolated over 1..size."""
     return F.greatest(F.lit(1), F.ceil(F.try_divide(4 * (position - 1), size - 1))).cast("int")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT, RUN_TAG, SNAPSHOT
 from holdfast.functions.values import or_zero
-from holdfast.operators.frames import each_of, overall, side_by_side, union_all
+from holdfast.operators.frames import each_of, insert_after, overall, side_by_side, union_all
 from holdfast.orders.layer import item_totals, order_values, review_totals
 from holdfast.session import materialize
 from holdfast.sources.store import Store
@@ -111,7 +111,7 @@ def order_status_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         *[F.count_if(F.isnull(column)).alias(name) for name, column in _OPERATIONAL_DATES.items()],
     )
     share = F.col("orders_n") / overall(orders, F.count("*"))
-    return statuses.select("order_status", "orders_n", share.alias("order_share"), *_OPERATIONAL_DATES)
+    return insert_after(statuses, "orders_n", share.alias("order_share"))
 
 
 def payment_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -30,7 +30,11 @@ Schema = StructType | str
 _COMPLETE_MARKER = "_SUCCESS"
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"ignoreNullFields": "false"},
+    "json": {
+        "ignoreNullFields": "false",
+        "mode": "DROPMALFORMED",
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    },
     "csv": {
         "header": "true",
         "multiLine": "true",
@@ -146,6 +150,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
+        self.is_scratch = not output_dir
         self.root = str(output_dir).rstrip("/") if output_dir else scratch_folder(spark)
 
     def table(

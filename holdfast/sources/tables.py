@@ -98,9 +98,13 @@ class Tables:
     def path(self, name: str) -> str:
         return f"{self.input_dir}/{name}.parquet"
 
+    def stored(self, name: str) -> DataFrame:
+        """The table with whatever columns it has, for jobs that accept aliases or fill gaps."""
+        return read_parquet(self.spark, self.path(name))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            stored = read_parquet(self.spark, self.path(name))
+            stored = self.stored(name)
             declared = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
             # Under a declared schema a missing column would silently read as nulls.
             require_columns(stored, declared.columns, name)
