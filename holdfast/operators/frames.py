@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from holdfast.errors import InvalidDataError
 from holdfast.functions.values import ColumnOrName, as_column
@@ -18,17 +18,21 @@ def _fields(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def with_missing_columns(df: DataFrame, schema: StructType | str) -> DataFrame:
+    """Give the columns of `schema` their types, adding those that `df` lacks as nulls."""
+    present = set(df.columns)
+
+    def typed(field: StructField) -> Column:
+        source = f"`{field.name}`" if field.name in present else "NULL"
+        return F.expr(f"CAST({source} AS {field.dataType.simpleString()})")
+
+    return df.withColumns({field.name: typed(field) for field in _fields(schema)})
+
+
 def conform(df: DataFrame, schema: StructType | str) -> DataFrame:
     """`df` with exactly the columns and types of `schema`; those it lacks are null."""
-    present = set(df.columns)
-    return df.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in _fields(schema)
-        ]
-    )
+    fields = _fields(schema)
+    return with_missing_columns(df, fields).select(fields.names)
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -36,13 +40,14 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return conform(spark.range(1).select(), schema).limit(0)
 
 
+def constants(record: Mapping[str, Any]) -> Column:
+    """A struct of named constants or columns."""
+    return F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
+
+
 def each_of(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that repeats a row once per record of constants or columns."""
-    structs = [
-        F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
-        for record in records
-    ]
-    return F.inline(F.array(*structs))
+    return F.inline(F.array(*map(constants, records)))
 
 
 def constant_frame(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
@@ -78,9 +83,13 @@ def side_by_side(*rows: DataFrame) -> DataFrame:
     return stacked.agg(*[F.first(name, ignorenulls=True).alias(name) for name in stacked.columns])
 
 
-def nested(summary: DataFrame, name: str) -> DataFrame:
-    """A summary of a few rows as one sorted array, to become a section of a JSON report."""
-    return summary.agg(F.array_sort(F.collect_list(F.struct(*summary.columns))).alias(name))
+def nested(summary: DataFrame, name: str, order: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """A summary of a few rows as one array, to become a section of a JSON report.
+
+    The array is sorted by `order` and then by all columns.
+    """
+    keyed = F.struct(*order, F.struct(*summary.columns).alias("_row"))
+    return summary.agg(F.sort_array(F.collect_list(keyed))["_row"].alias(name))
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:

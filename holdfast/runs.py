@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # The reporting cut-off of the current campaign, used when a caller names no date.
 DEFAULT_RUN_DATE = date(2026, 5, 30)
 DEFAULT_AS_OF = datetime.combine(DEFAULT_RUN_DATE, time.min)
+DEFAULT_DISPATCH_TIME = datetime.combine(DEFAULT_RUN_DATE, time(15))
 DEFAULT_MODEL_VERSION = "v2"
 
 
