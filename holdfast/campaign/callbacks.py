@@ -114,9 +114,7 @@ def unseen_callbacks(received: DataFrame, logged: DataFrame) -> DataFrame:
     return identified.unionByName(anonymous)
 
 
-def ingest_callbacks(
-    requests: DataFrame, log: EventLog, store: Store, run_date: date, label: str | None = None
-) -> DataFrame:
+def ingest_callbacks(requests: DataFrame, log: EventLog, store: Store, run_date: date) -> DataFrame:
     """Append the new callbacks to the log, set rejected requests aside, and return what is new."""
     judged = materialize(parse_push_requests(requests, run_tag(run_date)))
     store.set_aside("push_requests", refused(judged), ["request_id"])
@@ -131,7 +129,7 @@ def ingest_callbacks(
     ).first()
     # A repeat has the same event time, so the rest of the log need not be read.
     logged = log.read().where(is_within("event_ts", earliest, latest))
-    inserted = log.append(unseen_callbacks(received, logged), label)
+    inserted = log.append(unseen_callbacks(received, logged))
     inserted_n = inserted.count()
     store.report_counts(
         "push_event_ingest", received=received_n, inserted=inserted_n, duplicates=received_n - inserted_n

@@ -36,13 +36,13 @@ class EventLog:
         self._earlier = conform(earlier, _LOG_SCHEMA)
         self._added = store.log("retention_events")
 
-    def added(self, without_label: str | None = None) -> DataFrame:
+    def added(self) -> DataFrame:
         """The events that jobs have appended."""
-        return self._added.read(_LOG_SCHEMA, without_label)
+        return self._added.read(_LOG_SCHEMA)
 
-    def read(self, without_label: str | None = None) -> DataFrame:
-        return self._earlier.unionByName(self.added(without_label))
+    def read(self) -> DataFrame:
+        return self._earlier.unionByName(self.added())
 
-    def append(self, events: DataFrame, label: str | None = None) -> DataFrame:
+    def append(self, events: DataFrame) -> DataFrame:
         """Add events as one load, all or none, and return them as stored."""
-        return self._added.append(conform(events, _LOG_SCHEMA), label)
+        return self._added.append(conform(events, _LOG_SCHEMA))

@@ -11,7 +11,8 @@ nothing is ever overwritten or deleted. An output has one writer at a time.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -45,11 +46,15 @@ _FORMAT_OPTIONS = {
 }
 
 
+def _locate(spark: SparkSession, location: str):
+    """The Hadoop file system that `location` names, and the path on it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The sorted paths that match `pattern`, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return sorted(status.getPath().toString() for status in found or [])
+    file_system, path = _locate(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
 @dataclass(frozen=True)
@@ -106,6 +111,19 @@ class PublishedTable(_NumberedFolders):
         """Write `df` as the new live version and return it as stored."""
         return self._write(df, self._next("version"), partition_by)
 
+    @contextmanager
+    def publishing(self) -> Iterator[str]:
+        """A folder to fill with several parts. It goes live if the block ends without error."""
+        folder = self._next("version")
+        yield folder
+        file_system, marker = _locate(self.spark, f"{folder}/{_COMPLETE_MARKER}")
+        file_system.create(marker).close()
+
+    def published_at(self) -> int:
+        """When the live version was completed, in epoch milliseconds."""
+        file_system, marker = _locate(self.spark, f"{self.location()}/{_COMPLETE_MARKER}")
+        return file_system.getFileStatus(marker).getModificationTime()
+
 
 class AppendLog(_NumberedFolders):
     """A table that grows by whole loads."""
