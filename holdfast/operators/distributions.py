@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import is_finite, or_zero
+from holdfast.functions.values import flag, is_finite, or_zero
 from holdfast.operators.frames import constant_frame, melt
 from holdfast.operators.ordered import running
 
@@ -47,11 +47,13 @@ def ks_distances(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The exact `ks_stat` and both means per group.
 
     `counts` has one row per group and distinct `value`, with `baseline_n` and `current_n`, how
-    often each sample holds it. The distance is 0 where a sample is empty.
+    often each sample holds it. Null and NaN are no values. The distance is 0 where a sample
+    has none.
     """
     sides = ("baseline", "current")
+    is_value = flag(F.isnotnull("value") & ~F.isnan("value"))
     cumulative = running(
-        counts,
+        counts.withColumns({f"{side}_n": F.col(f"{side}_n") * is_value for side in sides}),
         groups,
         ["value"],
         sums={f"{side}_up_to": f"{side}_n" for side in sides},

@@ -23,20 +23,19 @@ from pyspark.sql.types import StructType
 from holdfast.errors import MissingDataError
 from holdfast.operators.frames import empty_frame
 from holdfast.session import materialize, scratch_folder
+from holdfast.sources import paths
 
 log = logging.getLogger(__name__)
 
 Schema = StructType | str
 
 _COMPLETE_MARKER = "_SUCCESS"
+_WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {
-        "ignoreNullFields": "false",
-        "mode": "DROPMALFORMED",
-        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
-    },
+    "json": {**_WITH_MICROSECONDS, "ignoreNullFields": "false", "mode": "DROPMALFORMED"},
     "csv": {
+        **_WITH_MICROSECONDS,
         "header": "true",
         "multiLine": "true",
         "escape": '"',
@@ -46,17 +45,6 @@ _FORMAT_OPTIONS = {
 }
 
 
-def _locate(spark: SparkSession, location: str):
-    """The Hadoop file system that `location` names, and the path on it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
-
-
 @dataclass(frozen=True)
 class _NumberedFolders:
     spark: SparkSession
@@ -64,12 +52,12 @@ class _NumberedFolders:
     format: str = "parquet"
 
     def _complete(self, pattern: str) -> list[str]:
-        markers = _glob(self.spark, f"{self.path}/{pattern}/{_COMPLETE_MARKER}")
+        markers = paths.find(self.spark, self.path, f"{pattern}/{_COMPLETE_MARKER}")
         return [marker.rpartition("/")[0] for marker in markers]
 
     def _next(self, kind: str) -> str:
         """A folder numbered above all others, including those that a stopped job left."""
-        taken = _glob(self.spark, f"{self.path}/{kind}=*")
+        taken = paths.find(self.spark, self.path, f"{kind}=*")
         numbers = [int(folder.rpartition(f"/{kind}=")[2].partition("-")[0]) for folder in taken]
         return f"{self.path}/{kind}={max(numbers, default=0) + 1:06d}"
 
@@ -83,7 +71,7 @@ class _NumberedFolders:
 
     def _read(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
-        return reader.load(list(folders), schema=schema)
+        return reader.load([paths.literal(folder) for folder in folders], schema=schema)
 
 
 class PublishedTable(_NumberedFolders):
@@ -116,13 +104,11 @@ class PublishedTable(_NumberedFolders):
         """A folder to fill with several parts. It goes live if the block ends without error."""
         folder = self._next("version")
         yield folder
-        file_system, marker = _locate(self.spark, f"{folder}/{_COMPLETE_MARKER}")
-        file_system.create(marker).close()
+        paths.touch(self.spark, f"{folder}/{_COMPLETE_MARKER}")
 
     def published_at(self) -> int:
         """When the live version was completed, in epoch milliseconds."""
-        file_system, marker = _locate(self.spark, f"{self.location()}/{_COMPLETE_MARKER}")
-        return file_system.getFileStatus(marker).getModificationTime()
+        return paths.modified_at(self.spark, f"{self.location()}/{_COMPLETE_MARKER}")
 
 
 class AppendLog(_NumberedFolders):
@@ -183,7 +169,7 @@ class Store:
 
     def run_dates(self, name: str) -> list[date]:
         """The run dates under which `name` is completely published, oldest first."""
-        markers = _glob(self.spark, f"{self.root}/{name}/run_date=*/version=*/{_COMPLETE_MARKER}")
+        markers = paths.find(self.spark, f"{self.root}/{name}", f"run_date=*/version=*/{_COMPLETE_MARKER}")
         folders = {marker.split("/")[-3] for marker in markers}
         return sorted(date.fromisoformat(folder.removeprefix("run_date=")) for folder in folders)
 

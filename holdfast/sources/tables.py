@@ -6,13 +6,13 @@ and mean UTC.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.errors import MissingDataError
+from holdfast.sources.paths import literal
 
 SCHEMAS = {
     "shop_orders": """
@@ -71,7 +71,7 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str) -> None:
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Parquet data with the columns it was written with."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.parquet(literal(path))
     except AnalysisException as error:
         if error.getCondition() in _NO_SUCH_TABLE:
             raise MissingDataError(f"there is no table at {path}") from error
@@ -105,7 +105,7 @@ class Tables:
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             stored = self.stored(name)
-            declared = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            declared = self.spark.read.schema(SCHEMAS[name]).parquet(literal(self.path(name)))
             # Under a declared schema a missing column would silently read as nulls.
             require_columns(stored, declared.columns, name)
             self._opened[name] = declared
@@ -117,5 +117,4 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern. A pattern also matches a one-file table.
-        folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.input_dir)
-        return reader.parquet(f"{folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{literal(self.input_dir)}/{{{name}.parquet}}")

@@ -25,6 +25,10 @@ def _with_dependencies(name: str) -> list[str]:
     return list(dict.fromkeys([*(n for other in used for n in _with_dependencies(other)), name]))
 
 
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """The statement `name`, ready to run over views named after the input tables."""
     parts = [f"{part} AS (\n{_texts()[part]})" for part in _with_dependencies(name)]

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources.store import AppendLog, PublishedTable, Store
 from holdfast.sources.tables import SCHEMAS
 from holdfast.sql_statements import statement
 
@@ -43,6 +47,55 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def deliver(input_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
+    """Add one more file to a table that is kept as a folder."""
+    folder = input_dir / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+
+
+def purchase_tables(purchases: Iterable[tuple[str, datetime, float]]) -> dict[str, list[dict]]:
+    """Orders, customers and payments from (person, time, amount)."""
+    tables: dict[str, list[dict]] = {"shop_orders": [], "shop_customers": [], "order_payments": []}
+    for number, (person, bought, amount) in enumerate(purchases):
+        order, identity = f"o{number:04}", f"c{number:04}"
+        tables["shop_orders"].append(
+            {"order_id": order, "customer_id": identity, "order_purchase_timestamp": bought}
+        )
+        tables["shop_customers"].append({"customer_id": identity, "customer_unique_id": person})
+        tables["order_payments"].append({"order_id": order, "payment_value": amount})
+    return tables
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_at(output: str, after_write: bool = False) -> Iterator[None]:
+    """Kill the job in the block when it writes `output`: halfway, or just after it has finished."""
+    write = AppendLog._write
+
+    def write_or_stop(self, df, folder, *options):
+        stored = write(self, df, folder, *options)
+        if f"/{output}/" not in folder:
+            return stored
+        if not after_write:
+            Path(folder, "_SUCCESS").unlink()
+        raise Stopped(f"stopped at {output}")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=f"stopped at {output}"):
+        patch.setattr(AppendLog, "_write", write_or_stop)
+        patch.setattr(PublishedTable, "_write", write_or_stop)
+        yield
+
+
+def report(store: Store, name: str, run_date: date | None = None) -> dict:
+    """The one row of a JSON report."""
+    (row,) = rows_of(store.table(name, run_date, "json").read())
+    return row
+
+
 def requests_to(endpoint: str, bodies: Iterable, first_id: int = 1) -> list[dict]:
     """Service requests, an hour apart in the order of their ids. Text bodies are sent as is."""
     return [
@@ -67,6 +120,11 @@ def database(input_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def statement_rows(name: str, input_dir: str) -> list[tuple]:
+    with database(input_dir) as connection:
+        return connection.sql(statement(name)).fetchall()
+
+
 def rows_of(df: DataFrame, *order: str) -> list[dict]:
     rows = [row.asDict(recursive=True) for row in df.collect()]
     return sorted(rows, key=lambda row: [row[name] for name in order])
@@ -78,6 +136,13 @@ def by_key(df: DataFrame, key: str, column: str) -> dict:
     return {row[0]: row[1] for row in rows}
 
 
+def pairwise_auc(scores, outcomes) -> float:
+    """The share of positive-negative pairs that the scores put in order, ties counting half."""
+    scores, outcomes = np.asarray(scores, float), np.asarray(outcomes)
+    differences = scores[outcomes == 1, None] - scores[None, outcomes == 0]
+    return float((np.sign(differences).mean() + 1) / 2)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [f"{value:.5e}" for value in row if isinstance(value, float)]
