@@ -14,7 +14,9 @@ from holdfast.functions.time import as_utc, plus_days
 from holdfast.functions.values import first_match, or_false
 from holdfast.operators.frames import overall, with_missing_columns
 from holdfast.sources.store import Store
-from holdfast.sources.tables import Tables, require_columns
+from holdfast.sources.tables import SCHEMAS, Tables, require_columns
+
+ACTION_LOG = "retention_actions"
 
 # Other names under which exports of the log carry a column.
 _ALIASES = {
@@ -44,9 +46,10 @@ class AttributionWindows:
     def days(self) -> Column:
         return by_tier(*astuple(self))
 
-    @property
-    def longest_days(self) -> int:
-        return max(astuple(self))
+
+def full_action_log(tables: Tables, store: Store) -> DataFrame:
+    """The actions of the input folder, and those that dispatches have appended to the output."""
+    return tables[ACTION_LOG].unionByName(store.log(ACTION_LOG).read(SCHEMAS[ACTION_LOG]))
 
 
 def normalized_tier() -> Column:
@@ -125,4 +128,4 @@ def cycle_tiers(log: DataFrame) -> DataFrame:
 
 def cycle_tier_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count actions, sends and holdouts per campaign cycle and tier, unknown tiers included."""
-    return cycle_tiers(Tables(spark, input_dir)["retention_actions"])
+    return cycle_tiers(Tables(spark, input_dir)[ACTION_LOG])

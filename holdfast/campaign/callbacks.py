@@ -18,9 +18,10 @@ from holdfast.functions.time import is_within, parse_instant
 from holdfast.functions.values import first_match, or_zero
 from holdfast.operators.frames import keep_first
 from holdfast.runs import DEFAULT_RUN_DATE, run_tag
-from holdfast.session import materialize
+from holdfast.session import materialize, meanwhile
 from holdfast.sources.requests import (
     NOT_AN_OBJECT,
+    REQUEST_KEY,
     accepted,
     parse_json,
     refused,
@@ -46,11 +47,16 @@ _FIELD_ALIASES = {
 _FIELDS = [field for aliases in _FIELD_ALIASES.values() for field in aliases]
 
 
-def _normalized(callback: Column, raw: Column, default_tag: str) -> Column:
-    text = {
-        name: first_filled(*[callback[field] for field in aliases])
-        for name, aliases in _FIELD_ALIASES.items()
-    }
+def _resolve_aliases(callback: Column) -> Column:
+    return F.struct(
+        *[
+            first_filled(*[callback[field] for field in aliases]).alias(name)
+            for name, aliases in _FIELD_ALIASES.items()
+        ]
+    )
+
+
+def _normalized(text: Column, raw: Column, default_tag: str) -> Column:
     return F.struct(
         text[CUSTOMER].alias(CUSTOMER),
         F.lower(text["event_type"]).alias("event_type"),
@@ -80,9 +86,10 @@ def parse_push_requests(requests: DataFrame, default_tag: str) -> DataFrame:
             "raw": first_match((has_list, listed("string")), (is_bare, F.array("body"))),
         }
     )
-    events = F.transform(
-        F.arrays_zip("callbacks", "raw"),
-        lambda pair: _normalized(pair["callbacks"], pair["raw"], default_tag),
+    events = F.zip_with(
+        F.transform("callbacks", _resolve_aliases),
+        "raw",
+        lambda text, raw: _normalized(text, raw, default_tag),
     )
 
     def any_event_lacks(name: str) -> Column:
@@ -117,8 +124,6 @@ def unseen_callbacks(received: DataFrame, logged: DataFrame) -> DataFrame:
 def ingest_callbacks(requests: DataFrame, log: EventLog, store: Store, run_date: date) -> DataFrame:
     """Append the new callbacks to the log, set rejected requests aside, and return what is new."""
     judged = materialize(parse_push_requests(requests, run_tag(run_date)))
-    store.set_aside("push_requests", refused(judged), ["request_id"])
-
     received = (
         accepted(judged)
         .select("request_id", F.posexplode("events").alias("event_index", "event"))
@@ -129,7 +134,8 @@ def ingest_callbacks(requests: DataFrame, log: EventLog, store: Store, run_date:
     ).first()
     # A repeat has the same event time, so the rest of the log need not be read.
     logged = log.read().where(is_within("event_ts", earliest, latest))
-    inserted = log.append(unseen_callbacks(received, logged))
+    with meanwhile(store.spark, lambda: store.set_aside("push_requests", refused(judged), REQUEST_KEY)):
+        inserted = log.append(unseen_callbacks(received, logged))
     inserted_n = inserted.count()
     store.report_counts(
         "push_event_ingest", received=received_n, inserted=inserted_n, duplicates=received_n - inserted_n

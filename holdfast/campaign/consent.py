@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdfast.campaign.events import has_type
 from holdfast.columns import CUSTOMER
-from holdfast.operators.joins import as_of_join
+from holdfast.operators.joins import as_of_join, broadcast_if_small
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -53,7 +53,7 @@ def blocked_channels(events: DataFrame, channels: list[str]) -> DataFrame:
 def blocked_at_the_time(contacts: DataFrame, events: DataFrame, at: str) -> DataFrame:
     """The contacts whose customer had opted out of their `channel` strictly before `at`."""
     changes = consent_changes(events)
-    ever_blocked = changes.where("active").select(_PAIR).distinct()
+    ever_blocked = broadcast_if_small(changes.where("active").select(_PAIR).distinct())
     with_consent = as_of_join(
         contacts.join(ever_blocked, _PAIR, "left_semi"),
         changes,

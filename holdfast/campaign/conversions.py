@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import (
     AttributionWindows,
+    full_action_log,
     set_aside_unusable,
     usable_actions,
     with_window,
@@ -17,7 +18,7 @@ from holdfast.functions.time import is_within, plus_days
 from holdfast.operators.frames import keep_first
 from holdfast.operators.joins import as_of_join, interval_join
 from holdfast.orders.layer import order_values, purchases
-from holdfast.session import materialize
+from holdfast.session import materialize, meanwhile
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -65,14 +66,15 @@ def detect_conversions(
     tables: Tables, log: EventLog, store: Store, windows: AttributionWindows
 ) -> DataFrame:
     """Append the conversions that the log lacks as `converted` events, and return them."""
-    actions = with_window(usable_actions(tables["retention_actions"]), windows.days())
+    actions = with_window(usable_actions(full_action_log(tables, store)), windows.days())
     first_action, last_window_end = actions.agg(F.min("executed_at"), F.max("window_end")).first()
-    orders = purchases(tables).where(is_within(PURCHASED_AT, first_action, last_window_end))
+    in_reach = purchases(tables).where(is_within(PURCHASED_AT, first_action, last_window_end))
+    orders = materialize(in_reach.select(CUSTOMER, "order_id", PURCHASED_AT))
 
     event_key = [*_CONVERSION_KEY, "channel"]
     logged = log.read().where(F.col("event_type") == "converted").select(event_key).distinct()
     conversions = (
-        attribute_orders(actions, orders.select(CUSTOMER, "order_id", PURCHASED_AT))
+        attribute_orders(actions, orders)
         .join(logged, event_key, "left_anti")
         .join(order_values(tables["order_payments"]), "order_id", "left")
     )
@@ -101,5 +103,6 @@ def conversion_detection(
     Holdouts convert too, since lift compares the two. Returns the newly logged conversions.
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
-    set_aside_unusable(tables["retention_actions"], store)
-    return detect_conversions(tables, EventLog(store, tables["retention_events"]), store, windows)
+    log = EventLog(store, tables["retention_events"])
+    with meanwhile(spark, lambda: set_aside_unusable(tables["retention_actions"], store)):
+        return detect_conversions(tables, log, store, windows)

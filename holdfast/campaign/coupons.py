@@ -12,8 +12,8 @@ from holdfast.functions.text import parse_number
 from holdfast.functions.tiers import TIERS
 from holdfast.functions.values import or_false
 from holdfast.operators.frames import conform, union_all
-from holdfast.session import materialize
-from holdfast.sources.requests import accepted, refuse_when, refused, request_fields
+from holdfast.session import materialize, meanwhile
+from holdfast.sources.requests import REQUEST_KEY, accepted, refuse_when, refused, request_fields
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -119,7 +119,6 @@ def coupon_issue(
     """Validate coupon requests and register one unique code for each; a rerun returns the same."""
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
     requests = materialize(parse_coupon_requests(tables["service_requests"]))
-    store.set_aside("coupon_requests", refused(requests), ["request_id"])
     wanted = accepted(requests).select(
         F.concat(F.lit("request:"), F.col("request_id")).alias("issued_for"),
         "request_id",
@@ -128,4 +127,5 @@ def coupon_issue(
         F.round("discount_pct", 2).alias("discount_pct"),
         F.col("received_at").alias("created_at"),
     )
-    return CouponRegistry(store, tables["retention_actions"], secret).issue(wanted)
+    with meanwhile(spark, lambda: store.set_aside("coupon_requests", refused(requests), REQUEST_KEY)):
+        return CouponRegistry(store, tables["retention_actions"], secret).issue(wanted)

@@ -12,6 +12,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.campaign.actions import ACTION_LOG
 from holdfast.campaign.coupons import CODE, CouponRegistry, code_number
 from holdfast.columns import CUSTOMER, RUN_TAG, SCORE, TIER
 from holdfast.functions.tiers import LOW, by_tier
@@ -89,7 +90,7 @@ def _as_actions(sends: DataFrame, run_at: datetime) -> DataFrame:
             "campaign_cycle": F.lit(run_at.date()),
         }
     )
-    return conform(actions, SCHEMAS["retention_actions"])
+    return conform(actions, SCHEMAS[ACTION_LOG])
 
 
 def daily_dispatch(
@@ -106,7 +107,7 @@ def daily_dispatch(
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
     tag, run_at = run_tag(run_date), datetime.combine(run_date, DEFAULT_DISPATCH_TIME.time())
-    action_log, decision_log = tables["retention_actions"], store.log("dispatch_decisions")
+    action_log, decision_log = tables[ACTION_LOG], store.log("dispatch_decisions")
 
     def decided() -> DataFrame:
         return decision_log.read(_DECISION_SCHEMA).where(F.col(RUN_TAG) == tag)
@@ -119,10 +120,8 @@ def daily_dispatch(
     sends = decisions.where(F.col("route") == "send").drop("route", "reason_code")
     concurrently(
         spark,
-        [
-            lambda: store.log("outbox").append_new(sends, _DISPATCH_KEY),
-            lambda: store.log("retention_actions").append_new(_as_actions(sends, run_at), _DISPATCH_KEY),
-            lambda: log_skipped(decisions.where(F.col("route") == "skipped"), store, run_at),
-        ],
+        lambda: store.log("outbox").append_new(sends, _DISPATCH_KEY),
+        lambda: store.log(ACTION_LOG).append_new(_as_actions(sends, run_at), _DISPATCH_KEY),
+        lambda: log_skipped(decisions.where(F.col("route") == "skipped"), store, run_at),
     )
     return decisions.drop(RUN_TAG)

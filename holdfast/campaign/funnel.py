@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import AttributionWindows, sent_actions, with_evaluation_window
 from holdfast.campaign.events import CONVERSION_TYPES, has_type
-from holdfast.campaign.kpis import holdout_lift, measured_rates
+from holdfast.campaign.kpis import holdout_lift, measured_rates, with_first_conversion
 from holdfast.columns import TIER
-from holdfast.functions.values import or_zero
 from holdfast.runs import DEFAULT_AS_OF
-from holdfast.session import concurrently
+from holdfast.session import meanwhile
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -31,33 +30,26 @@ def funnel(sends: DataFrame, events: DataFrame) -> DataFrame:
     Events belong to a send through `action_id`. No stage requires an earlier one, because
     providers lose callbacks. Only conversions have to fall inside the window.
     """
-    cell = [TIER, "channel"]
     stages = {
         **{stage: has_type(stage) for stage in ("delivered", "opened", "clicked")},
         "coupon_redemptions": F.col("coupon_redeemed"),
     }
-    converted_at = F.when(has_type(*CONVERSION_TYPES), F.col("event_ts")).alias("converted_at")
-    responses = (
-        events.where(F.isnotnull("action_id"))
-        .groupBy("action_id", converted_at)
-        .agg(*[F.bool_or(reached).alias(stage) for stage, reached in stages.items()])
+    linked = events.where(F.isnotnull("action_id"))
+    reached = linked.groupBy("action_id").agg(*[F.bool_or(rule).alias(name) for name, rule in stages.items()])
+    followed = with_first_conversion(
+        sends.select("action_id", TIER, "channel", "executed_at", "window_end"),
+        linked.where(has_type(*CONVERSION_TYPES)),
+        key="action_id",
     )
-    counted = [*stages, "conversions"]
-    in_window = F.col("converted_at").between(F.col("executed_at"), F.col("window_end"))
-    reached = (
-        sends.join(responses, "action_id")
-        .withColumn("conversions", in_window)
-        .groupBy("action_id", *cell)
-        .agg(*[F.bool_or(stage).alias(stage) for stage in counted])
-        .groupBy(cell)
-        .agg(*[F.count_if(stage).alias(stage) for stage in counted])
-    )
-    dispatched = sends.groupBy(cell).agg(F.count("*").alias("dispatched"))
-    return dispatched.join(reached, cell, "left").withColumns(
-        {
-            **{stage: or_zero(stage) for stage in counted},
-            **{rate: or_zero(stage) / F.col("dispatched") for rate, stage in _RATES.items()},
-        }
+    return (
+        followed.join(reached, "action_id", "left")
+        .groupBy(TIER, "channel")
+        .agg(
+            F.count("*").alias("dispatched"),
+            *[F.count_if(stage).alias(stage) for stage in stages],
+            F.count("first_conversion_ts").alias("conversions"),
+        )
+        .withColumns({rate: F.col(stage) / F.col("dispatched") for rate, stage in _RATES.items()})
     )
 
 
@@ -70,14 +62,12 @@ def campaign_funnel_dashboard(
 ) -> DataFrame:
     """Publish the message funnel and the holdout lift per tier, and return the funnel."""
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
-    sends = with_evaluation_window(sent_actions(tables["retention_actions"]), windows)
-    stages = funnel(sends, tables["retention_events"])
 
     def publish_lift() -> None:
         lift = holdout_lift(measured_rates(tables, as_of, windows))
         store.table("dashboard_holdout_lift", as_of.date()).publish(lift)
 
-    published, _ = concurrently(
-        spark, [lambda: store.table("dashboard_funnel", as_of.date()).publish(stages), publish_lift]
-    )
-    return published
+    sends = with_evaluation_window(sent_actions(tables["retention_actions"]), windows)
+    with meanwhile(spark, publish_lift):
+        stages = funnel(sends, tables["retention_events"])
+        return store.table("dashboard_funnel", as_of.date()).publish(stages)

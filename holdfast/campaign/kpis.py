@@ -24,19 +24,19 @@ from holdfast.functions.values import or_zero
 from holdfast.operators.frames import nested, side_by_side
 from holdfast.operators.joins import as_of_join
 from holdfast.runs import DEFAULT_AS_OF
-from holdfast.session import materialize
+from holdfast.session import materialize, meanwhile
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables, read_table_or_path
 
 WINDOWED_COLUMNS = ["action_id", CUSTOMER, TIER, "holdout", "window_days", "window_end", "executed_at"]
 
 
-def with_first_conversion(actions: DataFrame, conversions: DataFrame) -> DataFrame:
-    """Add `first_conversion_ts`: the customer's earliest conversion inside the action's window."""
+def with_first_conversion(actions: DataFrame, conversions: DataFrame, key: str = CUSTOMER) -> DataFrame:
+    """Add `first_conversion_ts`: the earliest conversion with the same `key` inside the window."""
     following = as_of_join(
         actions,
         conversions,
-        [CUSTOMER],
+        [key],
         at="executed_at",
         fact_time="event_ts",
         value="event_ts",
@@ -129,8 +129,8 @@ def report_kpis(
     windows: AttributionWindows,
 ) -> DataFrame:
     """Publish totals, rates and lift as one JSON report under the as-of date; return the rates."""
-    set_aside_unusable(action_log, store)
-    rates = materialize(conversion_rates(evaluate_actions(action_log, events, as_of, windows)))
+    with meanwhile(store.spark, lambda: set_aside_unusable(action_log, store)):
+        rates = materialize(conversion_rates(evaluate_actions(action_log, events, as_of, windows)))
     report = side_by_side(
         kpi_totals(rates), nested(rates, "conversion_rates"), nested(holdout_lift(rates), "holdout_lift")
     )
@@ -150,8 +150,8 @@ def action_evaluations(
     """Decide for every action whether its window has closed and the customer converted in it."""
     tables = Tables(spark, input_dir)
     action_log = tables.stored("retention_actions")
-    set_aside_unusable(action_log, Store(spark, output_dir))
-    return evaluate_actions(action_log, tables.stored("retention_events"), as_of, windows)
+    with meanwhile(spark, lambda: set_aside_unusable(action_log, Store(spark, output_dir))):
+        return evaluate_actions(action_log, tables.stored("retention_events"), as_of, windows)
 
 
 def campaign_kpis(

@@ -100,19 +100,15 @@ def publish_catalog(
         raise AlreadyPublishedError(f"the catalog of {run_date} exists and cannot be changed")
     screened = screen_entries(tables["evidence_entries"], ceilings)
     graded = grade_entries(screened.where(F.isnull("reason")).drop("reason"), ceilings)
-    summary = graded.agg(
-        F.count("*").alias("entries"),
-        *[F.count_if(F.col("confidence_score") == grade).alias(f"{grade}_confidence") for grade in GRADES],
-        F.sort_array(F.collect_set("intervention_id")).alias("interventions"),
-    )
+    by_grade = [F.count_if(F.col("confidence_score") == grade).alias(grade) for grade in GRADES]
+    # A row per intervention covered, and one without an intervention for the whole catalog.
+    summary = graded.rollup("intervention_id").agg(F.count("*").alias("entries"), *by_grade)
     rejected = screened.where(F.isnotnull("reason"))
     # The catalog comes last: once it exists, this run date cannot be run again.
     concurrently(
         store.spark,
-        [
-            lambda: store.table("rejected/evidence_entries", run_date).publish(rejected),
-            lambda: store.table("evidence_catalog_summary", run_date, "json").publish(summary),
-        ],
+        lambda: store.table("rejected/evidence_entries", run_date).publish(rejected),
+        lambda: store.table("evidence_confidence", run_date, "json").publish(summary),
     )
     return table.publish(graded)
 

@@ -20,8 +20,8 @@ from holdfast.experiments.verdicts import verdicts
 from holdfast.functions.values import or_false
 from holdfast.operators.frames import keep_first
 from holdfast.runs import DEFAULT_RUN_DATE
-from holdfast.session import concurrently, materialize
-from holdfast.sources.requests import REQUEST_ORDER, accepted, refuse_when, request_fields
+from holdfast.session import concurrently, materialize, meanwhile
+from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, request_fields
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -56,10 +56,8 @@ def launch_tests(tables: Tables, store: Store, run_date: date) -> tuple[DataFram
     """Record each approved proposal's first valid launch. Returns those proposals and all runs."""
     proposals, kpis = concurrently(
         store.spark,
-        [
-            lambda: decide_proposals(tables, store, run_date),
-            lambda: materialize(experiment_kpis(tables["experiment_arms"])),
-        ],
+        lambda: decide_proposals(tables, store, run_date),
+        lambda: materialize(experiment_kpis(tables["experiment_arms"])),
     )
     approved = proposals.where(F.col("decision_status") == APPROVED)
     requests = materialize(_launch_requests(tables["service_requests"], approved, kpis))
@@ -75,12 +73,11 @@ def launch_tests(tables: Tables, store: Store, run_date: date) -> tuple[DataFram
     run_log.append_new(launched, [PROPOSAL])
     runs = run_log.read(launched.schema)
 
-    ProposalHistory(store).record(
-        "launch", runs, event_ts="launch_ts", actor="launched_by", outcome="verdict", note=EXPERIMENT
-    )
-    store.set_aside(
-        "test_launches", refuse_later_requests(requests, runs, "already_launched"), ["request_id"]
-    )
+    turned_down = refuse_later_requests(requests, runs, "already_launched")
+    with meanwhile(store.spark, lambda: store.set_aside("test_launches", turned_down, REQUEST_KEY)):
+        ProposalHistory(store).record(
+            "launch", runs, event_ts="launch_ts", actor="launched_by", outcome="verdict", note=EXPERIMENT
+        )
     return approved, runs.drop("request_id")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.evidence.catalog import CATALOG, ELIGIBLE, publish_catalog, read_catalog, with_priority
 from holdfast.operators.frames import conform, keep_first
 from holdfast.runs import DEFAULT_RUN_DATE
-from holdfast.session import materialize
-from holdfast.sources.requests import REQUEST_ORDER, accepted, refuse_when, refused, request_fields
+from holdfast.session import materialize, meanwhile
+from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, refused, request_fields
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -112,10 +112,9 @@ def decide_proposals(tables: Tables, store: Store, run_date: date) -> DataFrame:
         note="decision_reason",
     )
     decisions = history.read("decision")
-    store.set_aside(
-        "proposal_decisions", refuse_later_requests(requests, decisions, "already_decided"), ["request_id"]
-    )
-    return table.publish(_with_decisions(proposals, decisions))
+    turned_down = refuse_later_requests(requests, decisions, "already_decided")
+    with meanwhile(store.spark, lambda: store.set_aside("proposal_decisions", turned_down, REQUEST_KEY)):
+        return table.publish(_with_decisions(proposals, decisions))
 
 
 def proposal_approvals(

@@ -8,7 +8,6 @@ customers all this shares one shuffle of narrow order rows.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
@@ -17,15 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT, SNAPSHOT
-from holdfast.functions.time import (
-    ceil_to_day,
-    ceil_to_month,
-    micros_between,
-    month_from_number,
-    month_number,
-)
+from holdfast.functions.time import ceil_to_day, micros_between, month_from_number, month_number
 from holdfast.functions.values import ColumnOrName, as_column
-from holdfast.operators.frames import union_all
+from holdfast.operators.frames import spread_by, union_all
 from holdfast.operators.joins import broadcast_if_small, split_hot_keys
 from holdfast.operators.percentiles import percentiles_of_counts
 from holdfast.orders.cadence import HOT_ACCOUNT_ORDERS, sequenced, with_neighbour
@@ -34,8 +27,6 @@ from holdfast.session import materialize
 # Days of order history that must precede the first snapshot.
 WARM_UP_DAYS = 180
 
-_SHORTEST_MONTH_DAYS = 28
-
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Accumulated = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -72,28 +63,49 @@ class OrderHistory:
         first = _month_number(self.first_day + timedelta(WARM_UP_DAYS - 1)) + 1
         return range(first, _month_number(self.last_day - timedelta(horizon_days)) + 1)
 
-    def snapshots(self, months: range, measures: Measures = Measures()) -> DataFrame:
-        """One row per customer and snapshot at or after their first order.
+    def snapshots(self, months: range, min_orders: int, measures: Measures = Measures()) -> DataFrame:
+        """One row per customer and snapshot by which they have placed `min_orders` orders.
 
         Besides `measures` it has `total_orders`, `first_purchase`, `last_purchase`,
         `median_gap_micros` and `std_gap_micros`, all from orders up to the snapshot's midnight,
         and `next_purchase`, the only column that looks ahead.
         """
-        # Everything before the first snapshot, or after the last, can share one month.
-        seen = F.greatest(month_number(ceil_to_month(PURCHASED_AT)), F.lit(months.start))
-        first_seen = F.least(seen, F.lit(months.stop))
-        accounts = [_rhythm_by_windows(self._ordinary.withColumn("first_seen", first_seen))]
+        ordinary = _placed_in(spread_by(self._ordinary, CUSTOMER), months)
+        accounts = [_rhythm_by_windows(ordinary, min_orders)]
         if self._hot is not None:
-            accounts.append(_rhythm_by_counts(self._hot.withColumn("first_seen", first_seen), months))
-        return union_all(_accumulate(orders, months, measures) for orders in accounts)
+            accounts.append(_rhythm_by_counts(_placed_in(self._hot, months), months))
+        snapshots = union_all(_accumulate(orders, months, measures) for orders in accounts)
+        return snapshots.where(F.col("total_orders") >= min_orders)
+
+
+def _first_month_from(day: ColumnOrName, months: range) -> Column:
+    """The first snapshot on or after `day`. All days after the last one share the next month."""
+    following = month_number(F.date_sub(day, 1)) + 1
+    return F.least(F.greatest(following, F.lit(months.start)), F.lit(months.stop))
+
+
+def _placed_in(orders: DataFrame, months: range) -> DataFrame:
+    """Add `seen_on` and `first_seen`: the first midnight and the first snapshot that see the order."""
+    seen = orders.withColumn("seen_on", ceil_to_day(PURCHASED_AT))
+    return seen.withColumn("first_seen", _first_month_from("seen_on", months))
 
 
-def _rhythm_by_windows(orders: DataFrame) -> DataFrame:
-    """Add the median and deviation of the buyer's gaps as of the order's first snapshot."""
+def _rhythm_by_windows(orders: DataFrame, min_orders: int) -> DataFrame:
+    """Add the median and deviation of the buyer's gaps as of the order's first snapshot.
+
+    Most people buy once; those who never reach `min_orders` are dropped before any wide work.
+    """
     in_sequence = Window.partitionBy(CUSTOMER).orderBy("first_seen", PURCHASED_AT)
     seen = Window.partitionBy(CUSTOMER).orderBy("first_seen")
+    whole_account = in_sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        orders.withColumn("previous_purchase", F.lag(PURCHASED_AT).over(in_sequence))
+        orders.withColumns(
+            {
+                "previous_purchase": F.lag(PURCHASED_AT).over(in_sequence),
+                "account_orders": F.count("*").over(whole_account),
+            }
+        )
+        .where(F.col("account_orders") >= min_orders)
         .withColumn("gap", micros_between("previous_purchase", PURCHASED_AT))
         .withColumns(
             {
@@ -144,12 +156,9 @@ def _accumulate(orders: DataFrame, months: range, measures: Measures) -> DataFra
 
     # An order is followed until it has left every window, so the state carried forward from a
     # customer's last followed month has empty windows.
-    reach = math.ceil(max(measures.windows, default=0) / _SHORTEST_MONTH_DAYS)
-    last_followed = F.least(F.col("first_seen") + reach, F.lit(months.stop))
-    followed = (
-        orders.withColumn("seen_on", ceil_to_day(PURCHASED_AT))
-        .withColumn("month", F.explode(F.sequence("first_seen", last_followed)))
-        .withColumn("age_days", F.datediff(month_from_number("month"), "seen_on"))
+    last_followed = _first_month_from(F.date_add("seen_on", max(measures.windows, default=0)), months)
+    followed = orders.withColumn("month", F.explode(F.sequence("first_seen", last_followed))).withColumn(
+        "age_days", F.datediff(month_from_number("month"), "seen_on")
     )
 
     def when_new(value: ColumnOrName) -> Column:

@@ -83,7 +83,8 @@ def labelled_snapshots(
     measures: Measures = Measures(),
 ) -> DataFrame:
     """The eligible rows of `OrderHistory.snapshots` with the `LABEL_COLUMNS`."""
-    snapshots = history.snapshots(history.months(definition.max_horizon_days), measures)
+    months = history.months(definition.max_horizon_days)
+    snapshots = history.snapshots(months, definition.min_orders, measures)
     return snapshots.where(definition.is_eligible()).withColumns(
         {
             "tenure_days": _days_since("first_purchase"),
@@ -119,7 +120,8 @@ def label_rate_by_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
 def compare_definitions(history: OrderHistory, variants: Mapping[str, ChurnDefinition]) -> DataFrame:
     """Size and label prevalence of each definition's population, from one pass over the orders."""
     shortest = min(variant.max_horizon_days for variant in variants.values())
-    snapshots = history.snapshots(history.months(shortest))
+    fewest_orders = min(variant.min_orders for variant in variants.values())
+    snapshots = history.snapshots(history.months(shortest), fewest_orders)
     judged = each_of(
         {
             "variant_name": name,

@@ -139,9 +139,9 @@ def numeric_features(matrix: DataFrame) -> list[str]:
 def publish_feature_matrix(
     tables: Tables, store: Store, run_date: date, model_version: str = DEFAULT_MODEL_VERSION
 ) -> DataFrame:
-    """Write the matrix in one folder per snapshot, so that each split reads only its own."""
+    """Write the matrix with each file in snapshot order, so that a split skips the others' pages."""
     matrix = stamped(feature_matrix(enriched_history(tables)), run_date, model_version)
-    return unstamped(store.table(FEATURE_MATRIX, run_date).publish(matrix, [SNAPSHOT]))
+    return unstamped(store.table(FEATURE_MATRIX, run_date).publish(matrix.sortWithinPartitions(SNAPSHOT)))
 
 
 def latest_feature_matrix(tables: Tables, store: Store, run_date: date) -> DataFrame:

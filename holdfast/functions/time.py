@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampType
 
-from holdfast.functions.values import ColumnOrName, as_column, flag, or_zero
+from holdfast.functions.values import ColumnOrName, as_column, flag, lookup
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -51,11 +51,6 @@ def ceil_to_day(moment: ColumnOrName) -> Column:
     return F.date_add(day, flag(as_column(moment) > midnight(day)))
 
 
-def ceil_to_month(moment: ColumnOrName) -> Column:
-    """The first month start whose midnight is at or after `moment`."""
-    return F.date_add(F.last_day(F.date_sub(ceil_to_day(moment), 1)), 1)
-
-
 def month_number(day: ColumnOrName) -> Column:
     """Months since the start of year 0, so that differences count calendar months."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -112,9 +107,8 @@ def parse_compact_date(text: ColumnOrName) -> Column:
 def parse_instant(text: ColumnOrName) -> Column:
     """An ISO date and time as whole seconds in UTC, or null. No zone means UTC."""
     text = as_column(text)
-    offset = F.regexp_extract(text, rf"({_ZONE_OFFSET})\z", 1)
-    minutes = offset.substr(2, 2).try_cast("int") * 60 + offset.substr(5, 2).try_cast("int")
-    east_of_utc = or_zero(F.when(offset.startswith("-"), -minutes).otherwise(minutes))
+    minutes = text.substr(-5, 2).try_cast("int") * 60 + text.substr(-2, 2).try_cast("int")
+    east_of_utc = lookup(text.substr(-6, 1), {"+": minutes, "-": -minutes}, 0)
     wall_clock = text.substr(1, 19).try_cast("timestamp_ntz")
     return F.when(text.rlike(_ISO_INSTANT), wall_clock - F.make_dt_interval(mins=east_of_utc))
 

@@ -6,6 +6,8 @@ agreeing with the humans, whose decisions arrive later.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from holdfast.functions.time import parse_iso_date
 from holdfast.functions.values import first_match, or_false
 from holdfast.operators.frames import conform, keep_first, keep_last, union_all
 from holdfast.operators.joins import as_of_join
-from holdfast.session import concurrently, materialize
-from holdfast.sources.requests import REQUEST_ORDER, accepted, refuse_when, refused, request_fields
+from holdfast.session import materialize, meanwhile
+from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, refused, request_fields
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -97,26 +99,15 @@ class DecisionLog:
         """Append each record's first valid request, and set the invalid ones aside."""
         judged = materialize(parse_agent_decisions(requests))
         first = keep_first(accepted(judged), [RECORD], REQUEST_ORDER)
-        concurrently(
-            self._store.spark,
-            [
-                lambda: self.append(first.withColumnRenamed("received_at", "decision_ts")),
-                lambda: self._store.set_aside("agent_decisions", refused(judged), ["request_id"]),
-            ],
-        )
+        with self._setting_aside("agent_decisions", judged):
+            self.append(first.withColumnRenamed("received_at", "decision_ts"))
 
     def reconcile(self, requests: DataFrame) -> DataFrame:
         """Publish every record with its last human decision, and report those that found none."""
         records = self.records()
         judged = materialize(target_human_decisions(requests, records))
-        applicable = conform(accepted(judged), _HUMAN_SCHEMA)
-        concurrently(
-            self._store.spark,
-            [
-                lambda: self._human_decisions.append_new(applicable, ["request_id"]),
-                lambda: self._store.set_aside("human_decisions", refused(judged), ["request_id"]),
-            ],
-        )
+        with self._setting_aside("human_decisions", judged):
+            self._human_decisions.append_new(conform(accepted(judged), _HUMAN_SCHEMA), REQUEST_KEY)
         last = keep_last(self._human_decisions.read(_HUMAN_SCHEMA), [RECORD], REQUEST_ORDER)
         reconciled = records.join(last.select(RECORD, "human_decision"), RECORD, "left").withColumns(
             {
@@ -126,6 +117,9 @@ class DecisionLog:
         )
         return self._store.table("decision_log").publish(reconciled)
 
+    def _setting_aside(self, name: str, judged: DataFrame) -> AbstractContextManager:
+        return meanwhile(self._store.spark, lambda: self._store.set_aside(name, refused(judged), REQUEST_KEY))
+
 
 def reconciled_log(tables: Tables, store: Store) -> DataFrame:
     """Bring the stored log up to date with all service requests and return it."""

@@ -17,7 +17,7 @@ from holdfast.governance.decision_log import (
     reconciled_log,
 )
 from holdfast.operators.frames import each_of, insert_after
-from holdfast.session import concurrently
+from holdfast.session import meanwhile
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -61,15 +61,12 @@ def shadow_monitor(spark: SparkSession, input_dir: str, output_dir: str | None =
     newest_first = [F.desc("cycle_date"), F.desc("decision_ts"), F.desc(RECORD)]
     divergences = log.where(F.col("cycle_state").isin(DIVERGENCE, CRITICAL))
     recent = log.orderBy(newest_first).limit(_RECENT_RECORDS)
-    summary, *_ = concurrently(
+    with meanwhile(
         spark,
-        [
-            lambda: store.table("shadow_monitor", format="json").publish(agreement(log)),
-            lambda: store.table("shadow_divergences", format="json").publish(divergences),
-            lambda: store.table("shadow_recent_records", format="json").publish(recent),
-        ],
-    )
-    return summary
+        lambda: store.table("shadow_divergences", format="json").publish(divergences),
+        lambda: store.table("shadow_recent_records", format="json").publish(recent),
+    ):
+        return store.table("shadow_monitor", format="json").publish(agreement(log))
 
 
 def gate_status(log: DataFrame, as_of_date: date) -> DataFrame:

@@ -61,6 +61,14 @@ def melt(df: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str], na
     return df.select(*keep, each_of(records))
 
 
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle on `keys` ahead of work that is heavy for its few input bytes.
+
+    Spark would merge such partitions by their size; it leaves them alone if given their number.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def insert_after(df: DataFrame, name: str, column: Column) -> DataFrame:
     """Add a named column right after the column `name`."""
     position = df.columns.index(name) + 1

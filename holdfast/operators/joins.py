@@ -16,7 +16,11 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Count a table of narrow rows and mark it for broadcast if it fits; else it is shuffled."""
+    """Count a table of narrow rows and mark it for broadcast if it fits.
+
+    If it does not, the join shuffles it. Being stored, it then has no aggregate between its
+    shuffle and the join, which is what Spark needs to split a skewed partition of the other side.
+    """
     df = materialize(df)
     return F.broadcast(df) if df.count() <= row_limit else df
 
@@ -78,19 +82,31 @@ def interval_join(
     end: str,
     at: str,
     bucket_days: int = 14,
+    lane_points: int = 2_000,
 ) -> DataFrame:
     """Pair each interval with the points of its key from `start` to `end`, both included.
 
-    The join key includes a time bucket. A busy key is thus spread over its buckets, and a point
-    is only compared with the intervals that reach into its own.
+    The join key includes a time bucket, so a point is only compared with the intervals that
+    reach into its own. Where one key has more than `lane_points` points in a bucket, they are
+    salted into lanes, and only that bucket's intervals are repeated for each lane.
     """
 
     def bucket(moment: str) -> Column:
         return F.floor(F.unix_date(F.col(moment).cast("date")) / bucket_days)
 
+    cell = [key, "_bucket"]
+    placed = points.withColumn("_bucket", bucket(at))
     reach = intervals.withColumn("_bucket", F.explode(F.sequence(bucket(start), bucket(end))))
+    crowded = broadcast_if_small(
+        placed.groupBy(cell).agg(F.ceil(F.count("*") / lane_points).alias("_lanes")).where("_lanes > 1")
+    )
+    lanes = F.coalesce("_lanes", F.lit(1))
+    own_lane = F.pmod(F.xxhash64(*points.columns), lanes)
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
     return (
-        reach.join(points.withColumn("_bucket", bucket(at)), [key, "_bucket"])
+        reach.join(crowded, cell, "left")
+        .select(*reach.columns, every_lane.alias("_lane"))
+        .join(placed.join(crowded, cell, "left").withColumn("_lane", own_lane), [*cell, "_lane"])
         .where(F.col(at).between(F.col(start), F.col(end)))
-        .drop("_bucket")
+        .drop("_bucket", "_lanes", "_lane")
     )

@@ -15,7 +15,7 @@ from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import MICROS_PER_DAY, days_between, epoch_micros, plus_days
 from holdfast.functions.values import flag, or_zero
 from holdfast.operators.frames import union_all
-from holdfast.operators.joins import split_hot_keys
+from holdfast.operators.joins import broadcast_if_small, split_hot_keys
 from holdfast.operators.ordered import numbered, running
 from holdfast.orders.layer import valued_purchases
 from holdfast.session import materialize
@@ -100,7 +100,8 @@ def _by_running_sums(orders: DataFrame, windows: Sequence[int]) -> DataFrame:
         *[revenue(days).alias(f"revenue_{days}d") for days in windows],
     )
     with_previous = with_neighbour(sequenced(orders), -1, "previous_purchase")
-    return with_neighbour(with_previous, 1, "next_purchase").join(trailing, [CUSTOMER, PURCHASED_AT])
+    with_both = with_neighbour(with_previous, 1, "next_purchase")
+    return with_both.join(broadcast_if_small(trailing), [CUSTOMER, PURCHASED_AT])
 
 
 def cadence(

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.campaign.actions import AttributionWindows
+from holdfast.campaign.actions import AttributionWindows, full_action_log
 from holdfast.campaign.callbacks import ingest_callbacks
 from holdfast.campaign.conversions import detect_conversions
 from holdfast.campaign.events import EventLog
@@ -31,4 +31,4 @@ def daily_operations_run(
     log = EventLog(store, tables["retention_events"])
     ingest_callbacks(tables["service_requests"], log, store, as_of.date())
     detect_conversions(tables, log, store, windows)
-    return report_kpis(tables["retention_actions"], log.read(), store, as_of, windows)
+    return report_kpis(full_action_log(tables, store), log.read(), store, as_of, windows)

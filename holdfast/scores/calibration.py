@@ -118,16 +118,14 @@ def isotonic_calibration(spark: SparkSession, input_dir: str) -> DataFrame:
 def compare_calibrators(data: CalibrationData) -> DataFrame:
     """Ranking quality and decile gaps of each of the `CALIBRATORS`; the least mean gap wins."""
     spark, variant = data.test.sparkSession, "model_variant"
-    fitted = concurrently(spark, [partial(data.calibrated, fit) for fit in CALIBRATORS.values()])
+    fitted = concurrently(spark, *[partial(data.calibrated, fit) for fit in CALIBRATORS.values()])
     scored = sections(dict(zip(CALIBRATORS, fitted, strict=True))).select(
         F.col("section").alias(variant), ROW_ID, F.col(CALIBRATED).alias(SCORE), TARGET
     )
     ranking, bins = concurrently(
         spark,
-        [
-            lambda: ranking_metrics(scored, [variant], [ROW_ID]),
-            lambda: decile_calibration(score_levels(scored, [variant]), [variant]),
-        ],
+        lambda: ranking_metrics(scored, [variant], [ROW_ID]),
+        lambda: decile_calibration(score_levels(scored, [variant]), [variant]),
     )
     gaps = bins.groupBy(variant).agg(
         F.avg("calibration_gap").alias("mean_calibration_gap"),

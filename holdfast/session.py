@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -67,9 +68,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def concurrently(spark: SparkSession, tasks: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Submit independent Spark actions at the same time and return their results in order."""
-    tasks = list(tasks)
+@contextmanager
+def meanwhile(spark: SparkSession, *tasks: Callable[[], Any]) -> Iterator[list[Future]]:
+    """Run independent Spark actions beside the block, which ends when all have succeeded."""
     with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        yield futures
+    for future in futures:
+        future.result()
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time and return their results in order."""
+    with meanwhile(spark, *tasks) as futures:
         return [future.result() for future in futures]

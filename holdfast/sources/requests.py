@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.text import first_filled
 from holdfast.functions.values import first_match
 
+REQUEST_KEY = ["request_id"]
 REQUEST_ORDER = ["received_at", "request_id"]
 NOT_AN_OBJECT = "body_is_not_a_json_object"
 

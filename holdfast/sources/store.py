@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 Schema = StructType | str
 
 _COMPLETE_MARKER = "_SUCCESS"
+_RESTATES = "-full"
 _WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -115,8 +116,10 @@ class AppendLog(_NumberedFolders):
     """A table that grows by whole loads."""
 
     def loads(self) -> list[str]:
-        """The folders of the complete loads, oldest first."""
-        return self._complete("load=*")
+        """The folders of the complete loads, oldest first, from the last one that restates the log."""
+        loads = self._complete("load=*")
+        restating = [n for n, folder in enumerate(loads) if _RESTATES in folder.rpartition("/")[2]]
+        return loads[max(restating, default=0) :]
 
     def exists(self) -> bool:
         return bool(self.loads())
@@ -132,14 +135,16 @@ class AppendLog(_NumberedFolders):
             raise MissingDataError(f"there is no complete load at {self.path}")
         return empty_frame(self.spark, schema)
 
-    def append(self, df: DataFrame, label: str | None = None) -> DataFrame:
-        """Add `df` as one load and return it as stored. A label is only ever loaded once."""
-        if label is None:
-            return self._write(df, self._next("load"))
-        loaded = self._complete(f"load=*-{label}")
+    def append(self, df: DataFrame, label: str | None = None, restates: bool = False) -> DataFrame:
+        """Add `df` as one load and return it as stored.
+
+        A label is only ever loaded once. A load that `restates` the log stands for all before it.
+        """
+        loaded = self._complete(f"load=*-{label}") if label else []
         if loaded:
             return self._read(loaded, df.schema)
-        return self._write(df, f"{self._next('load')}-{label}")
+        suffix = (_RESTATES if restates else "") + (f"-{label}" if label else "")
+        return self._write(df, self._next("load") + suffix)
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add and return the rows whose keys the log lacks. Keys must be unique and not null."""

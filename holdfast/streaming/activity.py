@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import ceil_to_day
+from holdfast.operators.frames import spread_by
 from holdfast.orders.layer import with_buyer, with_order_value
 from holdfast.session import materialize
 from holdfast.sources.store import Store
@@ -32,7 +33,7 @@ def trailing_windows(orders: DataFrame) -> DataFrame:
         F.count("*").alias("orders_30d"), F.sum("order_value").alias("revenue_30d")
     )
     dates = F.sequence("first_date", F.date_add("first_date", WINDOW_DAYS - 1))
-    return _added_up(days.repartition(CUSTOMER).withColumn("as_of_date", F.explode(dates)))
+    return _added_up(spread_by(days, CUSTOMER).withColumn("as_of_date", F.explode(dates)))
 
 
 def stream_trailing_activity(
@@ -45,7 +46,7 @@ def stream_trailing_activity(
     def update(orders: DataFrame, batch_id: int) -> None:
         bought = with_buyer(orders, tables["shop_customers"])
         windows = trailing_windows(with_order_value(bought, tables["order_payments"]))
-        if not table.is_empty():
+        if table.exists():
             added = materialize(windows)
             first, last = added.agg(F.min("as_of_date"), F.max("as_of_date")).first()
             in_range = table.read().where(F.col("as_of_date").between(F.lit(first), F.lit(last)))

@@ -22,7 +22,7 @@ from holdfast.campaign.kpis import WINDOWED_COLUMNS, with_first_conversion
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import is_within, timestamp_literal
 from holdfast.operators.frames import conform, union_all
-from holdfast.operators.joins import interval_join
+from holdfast.operators.joins import broadcast_if_small, interval_join
 from holdfast.orders.layer import with_buyer
 from holdfast.session import concurrently, materialize
 from holdfast.sources.store import Store
@@ -87,15 +87,13 @@ def stream_conversion_attribution(
         )
         actions, orders = concurrently(
             spark,
-            [
-                lambda: _Arrivals(store, "attribution_actions", executed, batch_id),
-                lambda: _Arrivals(store, "attribution_orders", bought, batch_id),
-            ],
+            lambda: _Arrivals(store, "attribution_actions", executed, batch_id),
+            lambda: _Arrivals(store, "attribution_orders", bought, batch_id),
         )
-        of_new_actions = pairs(actions.new, _reachable_from(actions.new, orders.all, "order_ts"))
-        of_earlier_actions = pairs(_open_during(actions.earlier, orders.new, "order_ts"), orders.new)
-        found = of_new_actions.unionByName(of_earlier_actions)
-        matches.append(conform(found, _MATCH_SCHEMA), batch_label(batch_id))
+        found = [pairs(actions.new, _reachable_from(actions.new, orders.all, "order_ts"))]
+        if batch_id > 0:
+            found.append(pairs(_open_during(actions.earlier, orders.new, "order_ts"), orders.new))
+        matches.append(conform(union_all(found), _MATCH_SCHEMA), batch_label(batch_id))
 
     action_stream = usable_actions(tables.stream("retention_actions", pace.files_per_batch))
     order_stream = tables.stream("shop_orders", pace.files_per_batch)
@@ -115,9 +113,9 @@ def _due_for_settling(actions: _Arrivals, conversions: _Arrivals, clock: _Arriva
     if before is None:
         return actions.all.where(F.col("window_end") <= timestamp_literal(now))
     was_settled = F.col("window_end") <= timestamp_literal(before)
-    to_correct = _open_during(actions.earlier.where(was_settled), conversions.new, "event_ts").join(
-        conversions.new.select(CUSTOMER).distinct(), CUSTOMER, "left_semi"
-    )
+    converters = broadcast_if_small(conversions.new.select(CUSTOMER).distinct())
+    in_reach = _open_during(actions.earlier.where(was_settled), conversions.new, "event_ts")
+    to_correct = in_reach.join(converters, CUSTOMER, "left_semi")
     candidates = union_all([actions.new, actions.earlier.where(~was_settled), to_correct])
     return materialize(candidates.where(F.col("window_end") <= timestamp_literal(now)))
 
@@ -143,7 +141,7 @@ def stream_closed_evaluations(
             "evaluation_clock": batch.agg(F.max("event_ts").alias("event_ts")),
         }
         actions, conversions, clock = concurrently(
-            spark, [partial(_Arrivals, store, name, rows, batch_id) for name, rows in sides.items()]
+            spark, *[partial(_Arrivals, store, name, rows, batch_id) for name, rows in sides.items()]
         )
         due = _due_for_settling(actions, conversions, clock)
         settled = with_first_conversion(due, _reachable_from(due, conversions.all, "event_ts"))

@@ -133,7 +133,7 @@ def stream_sessions(
 
     def update(events: DataFrame, batch_id: int) -> None:
         fragments = session_fragments(events, SESSION_GAP)
-        if table.is_empty():
+        if not table.exists():
             table.apply(merge_sessions(fragments, SESSION_GAP), batch_id)
             return
         stored = materialize(table.read().join(fragments, CUSTOMER, "left_semi"))

@@ -56,26 +56,34 @@ def run_stream(
 
 
 class UpsertTable:
-    """A keyed table kept as a log of changes, so that a batch writes only the rows it touches."""
+    """A keyed table kept as a log of changes, so that a batch writes only the rows it touches.
 
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str]):
-        self._log, self._keys = store.log(name), list(keys)
+    After `max_loads` batches, one writes the whole table, which keeps reading from slowing down.
+    """
+
+    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], max_loads: int = 50):
+        self._log, self._keys, self._max_loads = store.log(name), list(keys), max_loads
         self._log_schema = f"{schema}, batch_id bigint, is_removed boolean"
 
-    def apply(self, changed: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Insert or replace the `changed` rows and drop the keys of `removed`, in one load."""
-        changes = [changed.withColumn("is_removed", F.lit(False))]
-        if removed is not None:
-            changes.append(removed.select(*self._keys, F.lit(True).alias("is_removed")))
-        stamped = union_all(changes).withColumn("batch_id", F.lit(batch_id))
-        self._log.append(conform(stamped, self._log_schema), batch_label(batch_id))
+    def exists(self) -> bool:
+        return self._log.exists()
 
     def read(self) -> DataFrame:
         """The current rows. Filters and semi joins on key columns are applied before the merge."""
         changes = self._log.read(self._log_schema)
-        if len(self._log.loads()) > 1:
-            changes = keep_last(changes, self._keys, ["batch_id"])
-        return changes.where(~F.col("is_removed")).drop("batch_id", "is_removed")
+        current = self._merged(changes) if len(self._log.loads()) > 1 else changes.where("NOT is_removed")
+        return current.drop("batch_id", "is_removed")
 
-    def is_empty(self) -> bool:
-        return not self._log.exists()
+    def apply(self, changed: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
+        """Insert or replace the `changed` rows and drop the keys of `removed`, in one load."""
+        parts = [changed.withColumn("is_removed", F.lit(False))]
+        if removed is not None:
+            parts.append(removed.select(*self._keys, F.lit(True).alias("is_removed")))
+        changes = conform(union_all(parts).withColumn("batch_id", F.lit(batch_id)), self._log_schema)
+        restates = len(self._log.loads()) >= self._max_loads
+        if restates:
+            changes = self._merged(changes.unionByName(self._log.read(self._log_schema)))
+        self._log.append(changes, batch_label(batch_id), restates)
+
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return keep_last(changes, self._keys, ["batch_id"]).where("NOT is_removed")

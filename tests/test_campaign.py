@@ -241,3 +241,11 @@ def test_the_daily_loop_resumes_without_inserting_twice(spark, awkward_dir, stor
     assert_matches_statement(kpis, "daily_operations_run", awkward_dir)
     expected = [statement_rows(name, awkward_dir) for name in ("push_event_ingest", "conversion_detection")]
     assert store.log("retention_events").read().count() == sum(map(len, expected))
+
+
+def test_the_daily_loop_measures_what_the_dispatch_sent(spark, input_of, store):
+    purchase = purchase_tables([("ana", at("2026-06-02"), 50.0)])
+    input_dir = input_of(score_feed=feed([prediction("ana", 0.9), prediction("ben", 0.8)]), **purchase)
+    daily_dispatch(spark, input_dir, store.root, date(2026, 6, 1))
+    kpis = daily_operations_run(spark, input_dir, store.root, at("2026-07-01"))
+    assert kpis.collect() == [("HIGH", 14, False, 2, 2, 1, 0.5)]

@@ -12,7 +12,7 @@ from holdfast.evidence.launches import approved_action_export, experiment_launch
 from holdfast.evidence.proposals import proposal_approvals
 from holdfast.runs import DEFAULT_RUN_DATE
 from tests.rows import arm, study
-from tests.support import by_key, report, requests_to, rows_of
+from tests.support import by_key, requests_to, rows_of
 
 JUNE, JULY = date(2026, 6, 21), date(2026, 7, 21)
 
@@ -30,12 +30,11 @@ def test_a_catalog_is_summarized_and_cannot_be_changed(spark, input_of, store):
     ]
     input_dir = input_of(evidence_entries=entries)
     evidence_catalog_build(spark, input_dir, store.root, JUNE)
-    assert report(store, "evidence_catalog_summary", JUNE) == {
-        "entries": 2,
-        "high_confidence": 1,
-        "medium_confidence": 1,
-        "low_confidence": 0,
-        "interventions": ["INT-01", "INT-02"],
+    summary = store.table("evidence_confidence", JUNE, "json").read()
+    assert set(summary.select("intervention_id", "entries", "high", "medium", "low").collect()) == {
+        ("INT-01", 1, 1, 0, 0),
+        ("INT-02", 1, 0, 1, 0),
+        (None, 2, 1, 1, 0),
     }
     rejected = store.table("rejected/evidence_entries", JUNE).read()
     assert by_key(rejected, "entry_no", "reason") == {3: "unknown_source_level", 4: "missing_ref_id"}

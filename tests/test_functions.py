@@ -11,7 +11,7 @@ from holdfast.functions import statistics
 from holdfast.functions.text import parse_number
 from holdfast.functions.time import (
     as_utc,
-    ceil_to_month,
+    ceil_to_day,
     days_between,
     parse_compact_date,
     parse_instant,
@@ -51,13 +51,13 @@ def test_numbers_must_be_decimal(spark):
     assert applied(spark, parse_number, expected) == expected
 
 
-def test_midnight_on_the_first_belongs_to_that_month(spark):
+def test_midnight_is_its_own_next_midnight(spark):
     expected = {
         at("2025-12-01"): date(2025, 12, 1),
-        at("2025-12-01 00:00:00.000001"): date(2026, 1, 1),
+        at("2025-12-01 00:00:00.000001"): date(2025, 12, 2),
         at("2025-11-30 23:59:59"): date(2025, 12, 1),
     }
-    assert applied(spark, ceil_to_month, expected, "timestamp_ntz") == expected
+    assert applied(spark, ceil_to_day, expected, "timestamp_ntz") == expected
 
 
 def test_days_have_24_hours_across_a_clock_change(spark):

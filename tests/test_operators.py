@@ -120,7 +120,8 @@ def test_as_of_join_finds_the_nearest_fact(skewed, skewed_rows, forward, strict)
     assert by_key(joined, "id", "fact") == {n: nearest(key, t) for n, key, t, _ in skewed_rows if key}
 
 
-def test_interval_join_pairs_each_point_once(spark):
+@pytest.mark.parametrize("lane_points", [2, 1_000])
+def test_interval_join_pairs_each_point_once(spark, lane_points):
     rng, start = random.Random(3), at("1969-12-01")
     spans = [(n, n % 2, start + timedelta(rng.randrange(60))) for n in range(30)]
     spans = [(*span, span[2] + timedelta(rng.choice([-1, 0, 14, 45]))) for span in spans]
@@ -132,6 +133,7 @@ def test_interval_join_pairs_each_point_once(spark):
         start="start",
         end="end",
         at="at",
+        lane_points=lane_points,
     )
     expected = [(s, p) for s, key, low, high in spans for p, k, t in points if k == key and low <= t <= high]
     assert sorted(pairs.select("span", "point").collect()) == expected

@@ -9,7 +9,7 @@ import pytest
 from holdfast.jobs import JOBS
 from holdfast.streaming.attribution import stream_closed_evaluations
 from holdfast.streaming.events import stream_push_ingest, stream_sessions
-from holdfast.streaming.runner import Pace
+from holdfast.streaming.runner import Pace, UpsertTable
 from tests.awkward_data import awkward_tables
 from tests.rows import action, event, logged
 from tests.support import (
@@ -86,3 +86,12 @@ def test_an_action_is_settled_when_time_passes_and_corrected_by_a_late_sale(spar
     assert settled_after(event("ben", "opened", "2026-05-14")) == {}
     assert settled_after(event("ben", "opened", "2026-05-15")) == {1: None}
     assert settled_after(event("ana", "purchase", "2026-05-03")) == {1: at("2026-05-03")}
+
+
+def test_a_change_log_is_folded_up_without_changing_the_table(spark, store):
+    table = UpsertTable(store, "counts", "id bigint, batch int", ["id"], max_loads=2)
+    for batch in (0, 1, 2, 2, 3):
+        changed = spark.range(batch, batch + 3).selectExpr("id", f"{batch} AS batch")
+        table.apply(changed, batch, removed=spark.range(1) if batch == 1 else None)
+    assert by_key(table.read(), "id", "batch") == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3}
+    assert len(store.log("counts").loads()) == 2
