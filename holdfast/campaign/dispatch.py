@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import ACTION_LOG
 from holdfast.campaign.coupons import CODE, CouponRegistry, code_number
+from holdfast.campaign.policy import COMBINED_CHANNEL, SEND, ContactPolicy, govern_queue
 from holdfast.columns import CUSTOMER, RUN_TAG, SCORE, TIER
 from holdfast.functions.tiers import LOW, by_tier
 from holdfast.functions.time import timestamp_literal
@@ -25,8 +26,9 @@ from holdfast.session import concurrently, materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import SCHEMAS, Tables
 
-# The terms of a daily send, and the reason codes of the skipped log.
-COMBINED_CHANNEL = "email_push"
+SKIPPED = "skipped"
+
+# The discount of a daily send, and the reason codes of the skipped log.
 DISPATCH_DISCOUNT_PCT = 20
 LOW_TIER_DEFERRED = "low_tier_dispatch_deferred_td12"
 ALREADY_LOGGED = "already_logged"
@@ -51,26 +53,34 @@ def log_skipped(skipped: DataFrame, store: Store, run_at: datetime) -> None:
 
 
 def route(queue: DataFrame, action_log: DataFrame, tag: str) -> DataFrame:
-    """Add `route` and `reason_code`. The LOW tier waits, and nobody is contacted twice in a run."""
+    """Send to the explained customers of a queue with `allowed_channels` and `outcome`, or say why not.
+
+    The LOW tier waits, and nobody is contacted twice in a run.
+    """
     logged = action_log.where(F.col(RUN_TAG) == tag).groupBy(CUSTOMER).agg(F.lit(True).alias("logged"))
-    reason = first_match((F.col(TIER) == LOW, LOW_TIER_DEFERRED), (F.col("logged"), ALREADY_LOGGED))
-    return queue.join(logged, CUSTOMER, "left").select(
+    reason = first_match(
+        (F.col(TIER) == LOW, LOW_TIER_DEFERRED),
+        (F.col("logged"), ALREADY_LOGGED),
+        (F.col("outcome") != SEND, F.col("outcome")),
+    )
+    explained = queue.where(F.isnotnull("top_feature"))
+    return explained.join(logged, CUSTOMER, "left").select(
         CUSTOMER,
         SCORE,
         TIER,
-        F.when(reason.isNull(), "send").otherwise("skipped").alias("route"),
+        F.when(reason.isNull(), SEND).otherwise(SKIPPED).alias("route"),
         reason.alias("reason_code"),
+        F.when(reason.isNull(), F.array_join("allowed_channels", "_")).alias("channel"),
         F.lit(tag).alias(RUN_TAG),
     )
 
 
 def _with_coupons(routed: DataFrame, registry: CouponRegistry, run_at: datetime) -> DataFrame:
     """A send is only kept together with its registered coupon."""
-    is_send = F.col("route") == "send"
+    is_send = F.col("route") == SEND
     wanted = routed.where(is_send).withColumns(
         {
             "issued_for": F.concat_ws(":", F.lit("dispatch"), RUN_TAG, CUSTOMER),
-            "channel": F.lit(COMBINED_CHANNEL),
             "discount_pct": F.lit(DISPATCH_DISCOUNT_PCT),
             "created_at": timestamp_literal(run_at),
         }
@@ -99,10 +109,12 @@ def daily_dispatch(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     secret: str = "",
+    policy: ContactPolicy | None = None,
 ) -> DataFrame:
     """Route the latest snapshot's contactable, explained customers and give the sends a coupon.
 
-    Sends go to `outbox` and `retention_actions`, the others to `skipped_actions`. Returns all
+    Sends go to `outbox` and `retention_actions`, timed at 15:00 UTC, and the others to
+    `skipped_actions`. Opt-outs and caps are only applied if a `policy` is given. Returns all
     decisions of the run date.
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
@@ -112,16 +124,36 @@ def daily_dispatch(
     def decided() -> DataFrame:
         return decision_log.read(_DECISION_SCHEMA).where(F.col(RUN_TAG) == tag)
 
-    queue = contactable_predictions(tables["score_feed"], "top_feature").dropna(subset="top_feature")
+    queue = contactable_predictions(tables["score_feed"], "top_feature")
+    if policy is None:
+        queue = queue.withColumns({"allowed_channels": F.lit([COMBINED_CHANNEL]), "outcome": F.lit(SEND)})
+    else:
+        queue = govern_queue(queue, tables["retention_events"], policy, run_at)
     routed = materialize(route(queue.join(decided(), CUSTOMER, "left_anti"), action_log, tag))
     decision_log.append(_with_coupons(routed, CouponRegistry(store, action_log, secret), run_at))
 
     decisions = decided()
-    sends = decisions.where(F.col("route") == "send").drop("route", "reason_code")
+    sends = decisions.where(F.col("route") == SEND).drop("route", "reason_code")
     concurrently(
         spark,
         lambda: store.log("outbox").append_new(sends, _DISPATCH_KEY),
         lambda: store.log(ACTION_LOG).append_new(_as_actions(sends, run_at), _DISPATCH_KEY),
-        lambda: log_skipped(decisions.where(F.col("route") == "skipped"), store, run_at),
+        lambda: log_skipped(decisions.where(F.col("route") == SKIPPED), store, run_at),
     )
     return decisions.drop(RUN_TAG)
+
+
+def governed_dispatch(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = DEFAULT_DISPATCH_TIME,
+    policy: ContactPolicy = ContactPolicy(),
+) -> DataFrame:
+    """Apply opt-outs, daily caps and the send window to the queue, and log who is not sent to."""
+    tables = Tables(spark, input_dir)
+    queue = contactable_predictions(tables["score_feed"])
+    governed = govern_queue(queue, tables["retention_events"], policy, run_at)
+    skipped = governed.where(F.col("outcome") != SEND).withColumnRenamed("outcome", "reason_code")
+    log_skipped(skipped, Store(spark, output_dir), run_at)
+    return governed.select(CUSTOMER, TIER, "allowed_channels", "queue_rank", "outcome")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import sent_actions
 from holdfast.campaign.consent import ALL_CHANNELS, blocked_at_the_time, blocked_channels
-from holdfast.campaign.dispatch import COMBINED_CHANNEL, log_skipped
 from holdfast.columns import CUSTOMER, SCORE, TIER
 from holdfast.errors import ConfigurationError
 from holdfast.functions.tiers import by_tier
@@ -18,12 +17,13 @@ from holdfast.functions.time import midnight, timestamp_literal
 from holdfast.functions.values import first_match, lookup, or_false
 from holdfast.offers.payload import TIER_CHANNELS
 from holdfast.operators.ordered import numbered
-from holdfast.runs import DEFAULT_DISPATCH_TIME
-from holdfast.scores.feed import ROW_ID, contactable_predictions
+from holdfast.scores.feed import ROW_ID
 from holdfast.session import concurrently
-from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
+COMBINED_CHANNEL = "email_push"
+SEND = "send"
+
 
 @dataclass(frozen=True)
 class ContactPolicy:
@@ -78,29 +78,13 @@ def govern_queue(
         (~F.col("reachable"), "opted_out"),
         (F.col("queue_rank") > policy.daily_cap(), "over_daily_cap"),
         (~policy.is_in_window(timestamp_literal(run_at)), "outside_send_window"),
-        default="send",
+        default=SEND,
     )
     return ranked.withColumns(
         {"outcome": outcome, "queue_rank": F.when(F.col("reachable"), F.col("queue_rank"))}
     )
 
 
-def governed_dispatch(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    run_at: datetime = DEFAULT_DISPATCH_TIME,
-    policy: ContactPolicy = ContactPolicy(),
-) -> DataFrame:
-    """Apply opt-outs, daily caps and the send window to the queue, and log who is not sent to."""
-    tables = Tables(spark, input_dir)
-    queue = contactable_predictions(tables["score_feed"])
-    governed = govern_queue(queue, tables["retention_events"], policy, run_at)
-    skipped = governed.where(F.col("outcome") != "send").withColumnRenamed("outcome", "reason_code")
-    log_skipped(skipped, Store(spark, output_dir), run_at)
-    return governed.select(CUSTOMER, TIER, "allowed_channels", "queue_rank", "outcome")
-
-
 def contact_policy_audit(
     spark: SparkSession, input_dir: str, policy: ContactPolicy = ContactPolicy()
 ) -> DataFrame:

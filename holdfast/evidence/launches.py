@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from holdfast.evidence.catalog import ELEMENTS
 from holdfast.evidence.proposals import (
     APPROVED,
+    DECISION_EVENT,
+    LAUNCH_EVENT,
     PROPOSAL,
     ProposalHistory,
     decide_proposals,
@@ -76,7 +78,7 @@ def launch_tests(tables: Tables, store: Store, run_date: date) -> tuple[DataFram
     turned_down = refuse_later_requests(requests, runs, "already_launched")
     with meanwhile(store.spark, lambda: store.set_aside("test_launches", turned_down, REQUEST_KEY)):
         ProposalHistory(store).record(
-            "launch", runs, event_ts="launch_ts", actor="launched_by", outcome="verdict", note=EXPERIMENT
+            LAUNCH_EVENT, runs, event_ts="launch_ts", actor="launched_by", outcome="verdict", note=EXPERIMENT
         )
     return approved, runs.drop("request_id")
 
@@ -116,3 +118,15 @@ def approved_action_export(
     )
     export = actions.withColumn("action_count", F.lit(approved.count()))
     return store.table("approved_actions", run_date, "json").publish(export).drop("action_count")
+
+
+def proposal_history(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Give the audit trail of proposals: who decided or launched each, when and with what outcome."""
+    store = Store(spark, output_dir)
+    launch_tests(Tables(spark, input_dir), store, run_date)
+    return ProposalHistory(store).read(DECISION_EVENT, LAUNCH_EVENT).drop("request_id")

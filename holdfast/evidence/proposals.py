@@ -18,9 +18,10 @@ from holdfast.sources.tables import Tables
 PROPOSAL = "proposal_id"
 PENDING, APPROVED = "pending", "approved"
 DECISIONS = (APPROVED, "rejected", "postponed")
+DECISION_EVENT, LAUNCH_EVENT = "decision", "launch"
 
-# The interventions that the dispatch workflow is able to carry out.
-DEPLOYABLE_INTERVENTIONS = ("INT-01", "INT-02", "INT-04")
+# The interventions whose risk the opt-out guardrail of an A/B test can measure.
+TESTABLE_INTERVENTIONS = ("INT-01", "INT-02", "INT-04")
 
 _HISTORY_SCHEMA = """
     proposal_id string, event string, request_id bigint, event_ts timestamp_ntz, actor string,
@@ -33,8 +34,8 @@ class ProposalHistory:
     def __init__(self, store: Store):
         self._log = store.log("proposal_history")
 
-    def read(self, event: str) -> DataFrame:
-        return self._log.read(_HISTORY_SCHEMA).where(F.col("event") == event)
+    def read(self, *events: str) -> DataFrame:
+        return self._log.read(_HISTORY_SCHEMA).where(F.col("event").isin(*events))
 
     def record(self, event: str, rows: DataFrame, **details: str) -> None:
         """Append `rows`, one per proposal; `details` name the column behind each history field."""
@@ -50,9 +51,9 @@ def refuse_later_requests(requests: DataFrame, standing: DataFrame, reason: str)
 
 
 def eligible_proposals(catalog: DataFrame) -> DataFrame:
-    """One proposal per entry id that passes the confidence gate and can be deployed."""
+    """One proposal per entry id that passes the confidence gate and can be tested."""
     eligible = with_priority(catalog).where(
-        (F.col("readiness") == ELIGIBLE) & F.col("intervention_id").isin(*DEPLOYABLE_INTERVENTIONS)
+        (F.col("readiness") == ELIGIBLE) & F.col("intervention_id").isin(*TESTABLE_INTERVENTIONS)
     )
     proposals = eligible.select(
         F.col("entry_id").alias(PROPOSAL),
@@ -100,18 +101,18 @@ def decide_proposals(tables: Tables, store: Store, run_date: date) -> DataFrame:
         if not store.table(CATALOG, run_date).exists():
             publish_catalog(tables, store, run_date)
         eligible = eligible_proposals(read_catalog(store, run_date))
-        proposals = table.publish(_with_decisions(eligible, history.read("decision")))
+        proposals = table.publish(_with_decisions(eligible, history.read(DECISION_EVENT)))
 
     requests = materialize(_decision_requests(tables["service_requests"], proposals))
     history.record(
-        "decision",
+        DECISION_EVENT,
         keep_first(accepted(requests), [PROPOSAL], REQUEST_ORDER),
         event_ts="received_at",
         actor="decided_by",
         outcome="decision_status",
         note="decision_reason",
     )
-    decisions = history.read("decision")
+    decisions = history.read(DECISION_EVENT)
     turned_down = refuse_later_requests(requests, decisions, "already_decided")
     with meanwhile(store.spark, lambda: store.set_aside("proposal_decisions", turned_down, REQUEST_KEY)):
         return table.publish(_with_decisions(proposals, decisions))

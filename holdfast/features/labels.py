@@ -96,10 +96,10 @@ def labelled_snapshots(
     )
 
 
-def churn_labels(spark: SparkSession, input_dir: str) -> DataFrame:
+def churn_labels(spark: SparkSession, input_dir: str, definition: ChurnDefinition = STANDARD_CHURN) -> DataFrame:
     """Label each eligible customer at every monthly snapshot as churned or not."""
     history = purchase_history(Tables(spark, input_dir))
-    return labelled_snapshots(history).select(*CUSTOMER_SNAPSHOT, *LABEL_COLUMNS)
+    return labelled_snapshots(history, definition).select(*CUSTOMER_SNAPSHOT, *LABEL_COLUMNS)
 
 
 def label_rate_by_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -117,6 +117,21 @@ def label_rate_by_snapshot(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def snapshot_calendar(
+    spark: SparkSession, input_dir: str, definition: ChurnDefinition = STANDARD_CHURN
+) -> DataFrame:
+    """List the snapshots that the history allows, and how many buyers each eligibility rule keeps."""
+    history = purchase_history(Tables(spark, input_dir))
+    buyers = history.snapshots(history.months(definition.max_horizon_days), min_orders=1)
+    return buyers.groupBy(SNAPSHOT).agg(
+        F.datediff(SNAPSHOT, F.lit(history.first_day)).alias("history_days"),
+        F.datediff(F.lit(history.last_day), SNAPSHOT).alias("follow_up_days"),
+        F.count("*").alias("buyers_n"),
+        F.count_if(F.col("total_orders") >= definition.min_orders).alias("repeat_buyers_n"),
+        F.count_if(definition.is_eligible()).alias("eligible_n"),
+    )
+
+
 def compare_definitions(history: OrderHistory, variants: Mapping[str, ChurnDefinition]) -> DataFrame:
     """Size and label prevalence of each definition's population, from one pass over the orders."""
     shortest = min(variant.max_horizon_days for variant in variants.values())

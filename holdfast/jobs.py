@@ -7,23 +7,32 @@ from holdfast.campaign.callbacks import push_event_ingest
 from holdfast.campaign.consent import opt_out_upsert
 from holdfast.campaign.conversions import conversion_detection
 from holdfast.campaign.coupons import coupon_issue
-from holdfast.campaign.dispatch import daily_dispatch
+from holdfast.campaign.dispatch import daily_dispatch, governed_dispatch
 from holdfast.campaign.funnel import campaign_funnel_dashboard
 from holdfast.campaign.kpis import action_evaluations, campaign_kpis, tier_holdout_lift
-from holdfast.campaign.policy import contact_policy_audit, governed_dispatch
+from holdfast.campaign.policy import contact_policy_audit
 from holdfast.campaign.population import (
     incremental_value_by_segment,
     population_benchmark,
     retainable_customers,
 )
 from holdfast.evidence.catalog import evidence_catalog_build, evidence_recommendations
-from holdfast.evidence.launches import approved_action_export, experiment_launch_status
+from holdfast.evidence.launches import (
+    approved_action_export,
+    experiment_launch_status,
+    proposal_history,
+)
 from holdfast.evidence.proposals import proposal_approvals
 from holdfast.experiments.arms import arm_rates, sample_size_plan
 from holdfast.experiments.multi_arm import multi_arm_verdicts, multiple_comparisons
 from holdfast.experiments.verdicts import ab_significance, ab_test_verdicts
 from holdfast.features.encoding import feature_encoding
-from holdfast.features.labels import churn_labels, label_rate_by_snapshot, label_variant_benchmark
+from holdfast.features.labels import (
+    churn_labels,
+    label_rate_by_snapshot,
+    label_variant_benchmark,
+    snapshot_calendar,
+)
 from holdfast.features.matrix import (
     churn_feature_matrix,
     snapshot_lifetime_features,
@@ -42,8 +51,13 @@ from holdfast.models.selection import (
     churn_model_selection,
     label_variant_models,
 )
-from holdfast.offers.dashboard import monitoring_dashboard
-from holdfast.offers.drivers import driver_offers, driver_summary, scoring_package_build
+from holdfast.offers.dashboard import campaign_readiness, monitoring_dashboard
+from holdfast.offers.drivers import (
+    driver_offers,
+    driver_summary,
+    latest_explanations,
+    scoring_package_build,
+)
 from holdfast.offers.holdout import holdout_assignment
 from holdfast.offers.payload import retention_payload_build
 from holdfast.offers.roi import roi_scenarios
@@ -107,6 +121,7 @@ JOBS_BY_AREA = {
         feature_encoding,
         churn_labels,
         label_rate_by_snapshot,
+        snapshot_calendar,
         label_variant_benchmark,
         churn_feature_matrix,
         snapshot_lifetime_features,
@@ -145,7 +160,9 @@ JOBS_BY_AREA = {
     ),
     "offers": (
         monitoring_dashboard,
+        campaign_readiness,
         driver_offers,
+        latest_explanations,
         driver_summary,
         scoring_package_build,
         holdout_assignment,
@@ -160,11 +177,11 @@ JOBS_BY_AREA = {
         conversion_detection,
         coupon_issue,
         daily_dispatch,
+        governed_dispatch,
         campaign_funnel_dashboard,
         action_evaluations,
         campaign_kpis,
         tier_holdout_lift,
-        governed_dispatch,
         contact_policy_audit,
         retainable_customers,
         population_benchmark,
@@ -183,6 +200,7 @@ JOBS_BY_AREA = {
         evidence_recommendations,
         experiment_launch_status,
         approved_action_export,
+        proposal_history,
         proposal_approvals,
     ),
     "governance": (

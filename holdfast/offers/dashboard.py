@@ -1,4 +1,4 @@
-"""The tables behind the monitoring dashboard: four cuts through the action payload."""
+"""The tables behind the monitoring dashboard."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from holdfast.columns import CUSTOMER, SCORE, TARGET, TIER
 from holdfast.functions.tiers import tier_of_score
 from holdfast.offers.drivers import DRIVER_GROUP, OFFER
 from holdfast.offers.payload import PAYLOAD_INPUTS, UNEXPLAINED, feed_payload
-from holdfast.offers.rules import DISCOUNT, VIP
+from holdfast.offers.rules import DISCOUNT, VALUE, VIP
 from holdfast.operators.frames import each_of, insert_after
 from holdfast.runs import DEFAULT_RUN_DATE
-from holdfast.scores.feed import known_outcome, predictions
+from holdfast.scores.feed import VERSION, known_outcome, predictions
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -70,3 +70,18 @@ def monitoring_dashboard(
     payload = feed_payload(predictions(Tables(spark, input_dir)["score_feed"], *PAYLOAD_INPUTS))
     table = Store(spark, output_dir).table("monitoring_dashboard", run_date)
     return table.publish(dashboard_tables(payload))
+
+
+def campaign_readiness(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per model version and tier how many customers it holds, how they churn and their value.
+
+    Tiers are ready to act on if observed churn falls from HIGH to LOW.
+    """
+    predicted = predictions(Tables(spark, input_dir)["score_feed"], VERSION, TARGET, VALUE)
+    return predicted.groupBy(VERSION, TIER).agg(
+        F.count_distinct(CUSTOMER).alias("customers_n"),
+        F.count("*").alias("rows_n"),
+        F.avg(SCORE).alias("avg_churn_probability"),
+        F.avg(known_outcome()).alias("observed_churn_rate"),
+        F.avg(VALUE).alias("avg_total_payment_value"),
+    )

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_SNAPSHOT, SCORE, SNAPSHOT, TARGET, TIER
+from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, SCORE, SNAPSHOT, TARGET, TIER
+from holdfast.errors import ConfigurationError
 from holdfast.functions.tiers import TIERS
 from holdfast.functions.values import ColumnOrName, as_column
 from holdfast.operators.frames import keep_first, latest_slice
@@ -55,3 +56,14 @@ def contactable_predictions(feed: DataFrame, *columns: str) -> DataFrame:
     """The `latest_predictions` of customers whom the scorer allows to be contacted."""
     latest = latest_predictions(feed, "send_action_flag", *columns)
     return latest.where("send_action_flag").drop("send_action_flag")
+
+
+def narrowed_to(predicted: DataFrame, customer: str | None, tier: str | None) -> DataFrame:
+    """The predictions of one customer, of one tier, or of both; None stands for any."""
+    if customer is not None:
+        predicted = predicted.where(F.col(CUSTOMER) == customer)
+    if tier is not None:
+        if tier.upper() not in TIERS:
+            raise ConfigurationError(f"tier must be one of {', '.join(TIERS)}, not '{tier}'")
+        predicted = predicted.where(F.col(TIER) == tier.upper())
+    return predicted

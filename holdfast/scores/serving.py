@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, RUN_TAG, SCORE, SNAPSHOT, TIER
 from holdfast.errors import ConfigurationError, MissingDataError
-from holdfast.functions.tiers import TIERS
 from holdfast.functions.time import compact_date, parse_compact_date, utc_now
 from holdfast.functions.values import or_zero
-from holdfast.operators.frames import keep_first, latest_slice
+from holdfast.operators.frames import keep_first, latest_slice, nested
 from holdfast.operators.joins import broadcast_if_small
-from holdfast.operators.ordered import numbered, top_per_group
+from holdfast.operators.ordered import top_per_group
 from holdfast.scores.deliveries import DEFAULT_CHECK_TIME, MAX_AGE_HOURS, check_deliveries
-from holdfast.scores.feed import ROW_ID, VERSION, contactable_predictions, first_delivered
+from holdfast.scores.feed import ROW_ID, VERSION, contactable_predictions, first_delivered, narrowed_to
 from holdfast.session import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables, require_columns
@@ -66,10 +65,11 @@ def prediction_load(
     store = Store(spark, output_dir)
     rows = _chosen_rows(Tables(spark, input_dir)["score_feed"], delivery)
     checks = check_deliveries(rows, checked_at, max_age_hours)
-    verdicts = broadcast_if_small(_with_refusal_reasons(checks, delivery != ALL_DELIVERIES))
+    verdicts = materialize(_with_refusal_reasons(checks, delivery != ALL_DELIVERIES))
     is_refused = F.size("reasons") > 0
+    sound = broadcast_if_small(verdicts.where(~is_refused).select(RUN_TAG))
 
-    candidates = rows.join(verdicts.where(~is_refused), RUN_TAG, "left_semi").select(
+    candidates = rows.join(sound, RUN_TAG, "left_semi").select(
         CUSTOMER,
         parse_compact_date("snapshot_key").alias("run_date"),
         F.col(SNAPSHOT).alias("scored_date"),
@@ -136,14 +136,8 @@ def top_risk_customers(
     """List the riskiest contactable customers of each tier in the latest snapshot."""
     if limit < 1:
         raise ConfigurationError(f"limit must be at least 1, not {limit}")
-    if tier is not None and tier.upper() not in TIERS:
-        raise ConfigurationError(f"tier must be one of {', '.join(TIERS)}, not '{tier}'")
-
-    queue = contactable_predictions(Tables(spark, input_dir)["score_feed"], "top_feature")
-    if customer is not None:
-        queue = queue.where(F.col(CUSTOMER) == customer)
-    if tier is not None:
-        queue = queue.where(F.col(TIER) == tier.upper())
+    contactable = contactable_predictions(Tables(spark, input_dir)["score_feed"], "top_feature")
+    queue = narrowed_to(contactable, customer, tier)
     top = top_per_group(queue, [TIER], [F.desc(SCORE), CUSTOMER], limit, "queue_rank")
     return top.select(TIER, "queue_rank", *CUSTOMER_SNAPSHOT, SCORE, "top_feature")
 
@@ -157,7 +151,7 @@ def explanation_sample(
     """
     lot = F.md5(F.concat_ws("|", F.lit(str(seed)), CUSTOMER, compact_date(SNAPSHOT)))
     candidates = first_delivered(Tables(spark, input_dir)["score_feed"]).withColumn("lot", lot)
-    drawn = materialize(candidates.orderBy("lot", ROW_ID).limit(size))
-    return numbered(drawn, [], ["lot", ROW_ID], "sample_rank").select(
-        F.col("sample_rank").cast("int"), *CUSTOMER_SNAPSHOT, ROW_ID
+    drawn = nested(candidates.orderBy("lot", ROW_ID).limit(size), "rows", ["lot", ROW_ID])
+    return drawn.select(F.posexplode("rows").alias("position", "row")).select(
+        (F.col("position") + 1).alias("sample_rank"), *[f"row.{name}" for name in (*CUSTOMER_SNAPSHOT, ROW_ID)]
     )

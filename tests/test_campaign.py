@@ -14,10 +14,10 @@ from holdfast.campaign.callbacks import push_event_ingest
 from holdfast.campaign.consent import opt_out_upsert
 from holdfast.campaign.conversions import conversion_detection
 from holdfast.campaign.coupons import coupon_issue, with_unique_codes
-from holdfast.campaign.dispatch import daily_dispatch
+from holdfast.campaign.dispatch import daily_dispatch, governed_dispatch
 from holdfast.campaign.funnel import campaign_funnel_dashboard
 from holdfast.campaign.kpis import campaign_kpis
-from holdfast.campaign.policy import ContactPolicy, contact_policy_audit, governed_dispatch
+from holdfast.campaign.policy import ContactPolicy, contact_policy_audit
 from holdfast.campaign.population import SegmentThresholds, population_benchmark
 from holdfast.errors import ConfigurationError, MissingDataError
 from holdfast.plans.daily_operations import daily_operations_run
@@ -162,6 +162,17 @@ def test_consent_caps_and_the_send_window_govern_the_queue(spark, input_of, stor
     assert skipped == {name: outcome for name, outcome in outcomes.items() if outcome != "send"}
 
 
+def test_a_dispatch_with_a_policy_sends_only_what_the_policy_allows(spark, input_of, store):
+    queue = [prediction("ana", 0.9), prediction("ben", 0.8), prediction("cleo", 0.7), prediction("dan", 0.6)]
+    opt_outs = [event("ana", "opt_out", "2026-05-01", channel="all"), event("ben", "opt_out", "2026-05-01")]
+    input_dir = input_of(score_feed=feed(queue), retention_events=logged(opt_outs))
+    for _ in range(2):
+        daily_dispatch(spark, input_dir, store.root, policy=ContactPolicy(daily_cap_high=2))
+    assert by_key(store.log("outbox").read(), "customer_unique_id", "channel") == {"ben": "push", "cleo": "email_push"}
+    skipped = by_key(store.log("skipped_actions").read(), "customer_unique_id", "reason_code")
+    assert skipped == {"ana": "opted_out", "dan": "over_daily_cap"}
+
+
 def test_the_audit_counts_sends_per_local_day(spark, input_of):
     times = ["2026-05-01 12:30", "2026-05-02 02:59", "2026-05-02 03:00"]
     input_dir = input_of(
