@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT, SNAPSHOT
 from holdfast.functions.time import ceil_to_day, micros_between, month_from_number, month_number
-from holdfast.functions.values import ColumnOrName, as_column
+from holdfast.functions.values import ColumnOrName, as_column, or_false
 from holdfast.operators.frames import spread_by, union_all
 from holdfast.operators.joins import broadcast_if_small, split_hot_keys
 from holdfast.operators.percentiles import percentiles_of_counts
@@ -27,6 +27,8 @@ from holdfast.session import materialize
 # Days of order history that must precede the first snapshot.
 WARM_UP_DAYS = 180
 
+_ORDERS_PER_TASK = range(8_000, 1_000_000)
+
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Accumulated = tuple[Callable[[ColumnOrName], Column], ColumnOrName]
 
@@ -36,11 +38,13 @@ class Measures:
     """What to compute per snapshot besides the buying rhythm.
 
     `trailing` holds SQL aggregates over orders; each gives a column `<name>_<days>d` per window.
+    `latest` names columns of which the last non-null value is wanted.
     """
 
     lifetime: Mapping[str, Accumulated] = field(default_factory=dict)
     trailing: Mapping[str, str] = field(default_factory=dict)
     windows: Sequence[int] = ()
+    latest: Sequence[str] = ()
 
 
 def _month_number(day: date) -> int:
@@ -53,7 +57,7 @@ class OrderHistory:
     def __init__(self, orders: DataFrame, hot_account_orders: int = HOT_ACCOUNT_ORDERS):
         orders = materialize(orders)
         day = F.col(PURCHASED_AT).cast("date")
-        self.first_day, self.last_day = orders.agg(F.min(day), F.max(day)).first()
+        self.first_day, self.last_day, self._orders_n = orders.agg(F.min(day), F.max(day), F.count("*")).first()
         self._ordinary, self._hot = split_hot_keys(orders, CUSTOMER, hot_account_orders)
 
     def months(self, horizon_days: int) -> range:
@@ -70,12 +74,19 @@ class OrderHistory:
         `median_gap_micros` and `std_gap_micros`, all from orders up to the snapshot's midnight,
         and `next_purchase`, the only column that looks ahead.
         """
-        ordinary = _placed_in(spread_by(self._ordinary, CUSTOMER), months)
-        accounts = [_rhythm_by_windows(ordinary, min_orders)]
+        ordinary = _placed_in(spread_by(self._ordinary, [CUSTOMER], self._orders_n, _ORDERS_PER_TASK), months)
+        accounts = [(ordinary, _rhythm_by_windows(ordinary, min_orders))]
         if self._hot is not None:
-            accounts.append(_rhythm_by_counts(_placed_in(self._hot, months), months))
-        snapshots = union_all(_accumulate(orders, months, measures) for orders in accounts)
-        return snapshots.where(F.col("total_orders") >= min_orders)
+            hot = _placed_in(self._hot, months)
+            accounts.append((hot, _rhythm_by_counts(hot, months)))
+
+        parts = []
+        for orders, with_rhythm in accounts:
+            snapshots = _accumulate(with_rhythm, months, measures).where(F.col("total_orders") >= min_orders)
+            for column in measures.latest:
+                snapshots = _with_latest(snapshots, orders, column)
+            parts.append(snapshots)
+        return union_all(parts)
 
 
 def _first_month_from(day: ColumnOrName, months: range) -> Column:
@@ -141,6 +152,7 @@ def _rhythm_by_counts(orders: DataFrame, months: range) -> DataFrame:
 
 
 def _accumulate(orders: DataFrame, months: range, measures: Measures) -> DataFrame:
+    """From orders with their rhythm to one row per customer and snapshot, with the numeric measures."""
     lifetime: dict[str, Accumulated] = {
         "total_orders": (F.sum, F.lit(1)),
         "first_purchase": (F.min, PURCHASED_AT),
@@ -157,9 +169,8 @@ def _accumulate(orders: DataFrame, months: range, measures: Measures) -> DataFra
     # An order is followed until it has left every window, so the state carried forward from a
     # customer's last followed month has empty windows.
     last_followed = _first_month_from(F.date_add("seen_on", max(measures.windows, default=0)), months)
-    followed = orders.withColumn("month", F.explode(F.sequence("first_seen", last_followed))).withColumn(
-        "age_days", F.datediff(month_from_number("month"), "seen_on")
-    )
+    followed = orders.withColumn("month", F.explode(F.sequence("first_seen", last_followed)))
+    followed = followed.withColumn("age_days", F.datediff(month_from_number("month"), "seen_on"))
 
     def when_new(value: ColumnOrName) -> Column:
         return F.when(F.col("month") == F.col("first_seen"), as_column(value))
@@ -188,3 +199,20 @@ def _accumulate(orders: DataFrame, months: range, measures: Measures) -> DataFra
         .withColumn(SNAPSHOT, month_from_number("month"))
         .drop("unchanged_until")
     )
+
+
+def _with_latest(snapshots: DataFrame, orders: DataFrame, column: str) -> DataFrame:
+    """Add the last non-null value of `column` that each snapshot has seen.
+
+    Text is kept out of `_accumulate`, where it would force the slower sort-based aggregation on
+    all measures. Both sides have at most a row per month and are already partitioned by customer.
+    """
+    changes = (
+        orders.where(F.isnotnull(column))
+        .groupBy(F.col(CUSTOMER).alias("buyer"), F.col("first_seen").alias("since"))
+        .agg(F.max_by(column, F.struct(PURCHASED_AT, "order_id")).alias(column))
+        .withColumn("replaced", F.lead("since").over(Window.partitionBy("buyer").orderBy("since")))
+    )
+    in_force = (F.col("month") >= F.col("since")) & ~or_false(F.col("month") >= F.col("replaced"))
+    joined = snapshots.join(changes.hint("merge"), (F.col(CUSTOMER) == F.col("buyer")) & in_force, "left")
+    return joined.drop("buyer", "since", "replaced")

@@ -19,7 +19,6 @@ from holdfast.functions.time import MICROS_PER_DAY, days_between
 from holdfast.functions.values import flag, or_zero, ratio_or_zero
 from holdfast.operators.frames import each_of
 from holdfast.orders.cadence import TRAILING_WINDOWS
-from holdfast.orders.customers import dated_state
 from holdfast.orders.layer import PAYMENT_METHODS, order_layer
 from holdfast.runs import DEFAULT_MODEL_VERSION, DEFAULT_RUN_DATE, stamped, unstamped
 from holdfast.sources.store import Store
@@ -83,13 +82,12 @@ def snapshot_features(
         "late_orders": (F.sum, flag(F.col("delivery_delay_days") > 0)),
         "max_installments": (F.max, "max_installments"),
         "distinct_payment_types": (F.max, "payment_types_n"),
-        "dated_state": (F.max, dated_state()),
     }
-    snapshots = labelled_snapshots(history, definition, Measures(lifetime, TRAILING_MEASURES, windows))
+    measures = Measures(lifetime, TRAILING_MEASURES, windows, latest=["customer_state"])
+    snapshots = labelled_snapshots(history, definition, measures)
     orders = F.col("total_orders")
     return snapshots.withColumns(
         {
-            "customer_state": F.col("dated_state.customer_state"),
             "avg_order_value": F.col("total_payment_value") / orders,
             "avg_review_score": F.col("review_score_total") / orders,
             "late_delivery_rate_total": F.col("late_orders") / orders,
@@ -174,5 +172,6 @@ def snapshot_window_features(spark: SparkSession, input_dir: str) -> DataFrame:
         {"window_days": days, **{name: F.col(f"{name}_{days}d") for name in TRAILING_MEASURES}}
         for days in TRAILING_WINDOWS
     )
-    features = snapshot_features(enriched_history(Tables(spark, input_dir)))
-    return features.select(*CUSTOMER_SNAPSHOT, per_window)
+    measures = Measures(trailing=TRAILING_MEASURES, windows=TRAILING_WINDOWS)
+    snapshots = labelled_snapshots(enriched_history(Tables(spark, input_dir)), measures=measures)
+    return snapshots.select(*CUSTOMER_SNAPSHOT, per_window)

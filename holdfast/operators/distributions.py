@@ -76,8 +76,9 @@ def quantile_sketch(value: Column, points: int) -> Column:
 
     The share of points at or below any value is within 0.75 / points of the sample's own.
     """
-    shares = ", ".join(f"{(point + 0.5) / points}D" for point in range(points))
-    return F.percentile_approx(value, F.expr(f"array({shares})"), 4 * points)
+    # One literal instead of one per point keeps a plan with many sketches quick to analyze.
+    shares = F.lit(",".join(str((point + 0.5) / points) for point in range(points)))
+    return F.percentile_approx(value, F.split(shares, ",").cast("array<double>"), 4 * points)
 
 
 def ks_between_sketches(first: Column, second: Column) -> Column:

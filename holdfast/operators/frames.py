@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -61,12 +62,15 @@ def melt(df: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str], na
     return df.select(*keep, each_of(records))
 
 
-def spread_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle on `keys` ahead of work that is heavy for its few input bytes.
+def spread_by(df: DataFrame, keys: Sequence[str], rows_n: int, rows_per_task: range) -> DataFrame:
+    """Shuffle `rows_n` rows on `keys` ahead of work that is heavy for its few input bytes.
 
-    Spark would merge such partitions by their size; it leaves them alone if given their number.
+    Left alone, Spark would size the partitions by those bytes. This uses all cores, as far as
+    that keeps the rows of a task within `rows_per_task`.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, rows_n // rows_per_task.start), math.ceil(rows_n / rows_per_task.stop))
+    return df.repartition(tasks, *keys)
 
 
 def insert_after(df: DataFrame, name: str, column: Column) -> DataFrame:

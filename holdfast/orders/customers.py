@@ -48,12 +48,6 @@ def purchase_totals(tables: Tables) -> DataFrame:
     )
 
 
-def dated_state() -> Column:
-    """An order's state in a struct whose maximum is the person's latest known state."""
-    state = F.col("customer_state")
-    return F.when(state.isNotNull(), F.struct(PURCHASED_AT, "order_id", state))
-
-
 def customer_base(tables: Tables) -> DataFrame:
     """One row per person with an order. Orders without a purchase time count too."""
     orders = (
@@ -63,9 +57,10 @@ def customer_base(tables: Tables) -> DataFrame:
         .join(payment_totals(tables["order_payments"]), "order_id", "left")
         .join(review_totals(tables["order_reviews"]), "order_id", "left")
     )
+    recency_if_known = F.when(F.isnotnull("customer_state"), F.struct(PURCHASED_AT, "order_id"))
     amounts = ("total_payment_value", "total_item_price", "total_freight_value")
     persons = orders.groupBy(CUSTOMER).agg(
-        F.max(dated_state())["customer_state"].alias("customer_state"),
+        F.max_by("customer_state", recency_if_known).alias("customer_state"),
         F.min(PURCHASED_AT).alias("first_purchase_timestamp"),
         F.max(PURCHASED_AT).alias("last_purchase_timestamp"),
         F.count("*").alias("orders_n"),

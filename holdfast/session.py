@@ -24,6 +24,8 @@ _SESSION_SETTINGS = {
     # Split a skewed join even where the next aggregation then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs have many short stages, whose generated code the default cache of 100 cannot hold.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per column triples the time to build the wide feature plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -48,6 +48,12 @@ def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def filled_dir(request) -> str:
+    """Runs a test on the sample tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def input_of(spark, tmp_path_factory):
     """Makes an input folder from rows: `input_of(shop_orders=[...])`."""

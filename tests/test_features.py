@@ -91,15 +91,15 @@ def test_all_splits_are_delivered_in_one_encoding(spark, awkward_dir, store):
     assert set(train.std(axis=0).round(9)) == {0, 1}
 
 
-def test_drift_estimates_are_close_to_the_exact_distance(spark, sample_dir):
-    with database(sample_dir) as connection:
+def test_drift_estimates_are_close_to_the_exact_distance(spark, filled_dir):
+    with database(filled_dir) as connection:
         values = connection.sql(statement("feature_values")).df()
     samples = {
         (day.date(), feature): np.sort(group.v.round(6))
         for (day, feature), group in values.groupby(["snapshot_date", "feature"])
     }
     days = sorted({day for day, _ in samples})
-    estimates = approx_feature_drift(spark, sample_dir).collect()
+    estimates = approx_feature_drift(spark, filled_dir).collect()
     assert {(row.snapshot_date, row.feature) for row in estimates} == {k for k in samples if k[0] != days[0]}
     for row in estimates:
         current = samples[row.snapshot_date, row.feature]

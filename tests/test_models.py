@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from holdfast.errors import ConfigurationError, InvalidDataError, MissingDataError
 from holdfast.features.matrix import churn_feature_matrix
 from holdfast.models.candidates import CANDIDATES, FOREST, Trainer, TrainingSettings
-from holdfast.models.explanations import churn_explanations, explain, feature_importance
+from holdfast.models.explanations import churn_explanations, explain
+from holdfast.models.importance import feature_importance
 from holdfast.models.package import ModelPackage
 from holdfast.models.scoring import batch_scoring
 from holdfast.models.selection import churn_logistic_model, churn_model_selection, label_variant_models
@@ -109,7 +110,8 @@ def test_a_new_model_is_compared_with_the_one_before(spark, empty_dir, models, s
     assert by_key(comparison, "model_version", "run_id") == {"v2": "v2-20260530", "v3": "v3-20260630"}
 
 
-def test_the_logistic_model_is_the_penalized_optimum(spark, empty_dir, models, features):
+def test_the_logistic_model_is_the_penalized_optimum(spark, filled_dir, store):
+    features = churn_feature_matrix(spark, filled_dir, store.root, MAY).toPandas()
     dates = sorted(set(features.snapshot_date))
     in_train, in_test = features.snapshot_date < dates[-4], features.snapshot_date >= dates[-2]
     x = features.drop(columns=[*KEYS, "customer_state", "churn_label"])
@@ -125,11 +127,11 @@ def test_the_logistic_model_is_the_penalized_optimum(spark, empty_dir, models, f
         beta -= np.linalg.solve(curvature, x[in_train].T @ (weights * (p - y)) + penalty @ beta)
     expected = features[in_test].assign(exact=1 / (1 + np.exp(-x[in_test] @ beta)))
 
-    scored = churn_logistic_model(spark, empty_dir, models.root, MAY).toPandas()
+    scored = churn_logistic_model(spark, filled_dir, store.root, MAY).toPandas()
     both = expected.merge(scored, on=KEYS, how="outer")
     assert (both.exact - both.churn_probability).abs().mean(skipna=False) < 0.002
-    assert report(models, "logistic_fit", MAY)["converged"]
-    assert models.table("logistic_coefficients", MAY, "csv").read().count() == x.shape[1]
+    assert report(store, "logistic_fit", MAY)["converged"]
+    assert store.table("logistic_coefficients", MAY, "csv").read().count() == x.shape[1]
 
 
 def test_training_needs_both_labels(matrix):

@@ -62,11 +62,11 @@ def test_a_broken_amount_spoils_only_the_windows_that_hold_it(spark, input_of, h
     assert revenue == pytest.approx({1: math.nan, 2: math.nan, 3: 2, 4: -math.inf, 5: 0}, nan_ok=True)
 
 
-def test_distinct_customer_estimates_are_close(spark, sample_dir):
-    with database(sample_dir) as connection:
+def test_distinct_customer_estimates_are_close(spark, filled_dir):
+    with database(filled_dir) as connection:
         orders = connection.sql(statement("purchases")).df()
     month = orders.ts.dt.year * 12 + orders.ts.dt.month
-    estimates = approx_active_customers(spark, sample_dir).collect()
+    estimates = approx_active_customers(spark, filled_dir).collect()
     assert len(estimates) == month.nunique()
     for row in estimates:
         age = row.purchase_month.year * 12 + row.purchase_month.month - month

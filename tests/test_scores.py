@@ -50,16 +50,14 @@ def isotonic_by_min_max(fit: pd.DataFrame, scores: pd.Series) -> np.ndarray:
     return np.interp(scores, levels.index, curve)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 @pytest.mark.parametrize(
     ("job", "brute_force"),
     [(sigmoid_calibration, sigmoid_by_newton), (isotonic_calibration, isotonic_by_min_max)],
 )
-def test_calibrators_reach_the_exact_optimum(spark, request, data, job, brute_force):
-    input_dir = request.getfixturevalue(data)
-    fit, test = periods(input_dir)
+def test_calibrators_reach_the_exact_optimum(spark, filled_dir, job, brute_force):
+    fit, test = periods(filled_dir)
     expected = dict(zip(test.feed_row_id, brute_force(fit, test.score), strict=True))
-    actual = by_key(job(spark, input_dir), "feed_row_id", "calibrated_probability")
+    actual = by_key(job(spark, filled_dir), "feed_row_id", "calibrated_probability")
     assert actual == pytest.approx(expected, abs=1e-9)
 
 
@@ -84,15 +82,15 @@ def test_nothing_is_calibrated_without_both_outcomes(spark, input_of, job):
     assert job(spark, input_of(score_feed=rows)).collect() == []
 
 
-def test_calibration_comparison_equals_brute_force(spark, sample_dir, store):
-    fit, test = periods(sample_dir)
+def test_calibration_comparison_equals_brute_force(spark, filled_dir, store):
+    fit, test = periods(filled_dir)
     variants = {
         "raw": test.score.to_numpy(),
         "sigmoid": sigmoid_by_newton(fit, test.score),
         "isotonic": isotonic_by_min_max(fit, test.score),
     }
     outcomes = test.y.to_numpy(float)
-    rows = rows_of(calibration_comparison(spark, sample_dir, store.root), "mean_calibration_gap")
+    rows = rows_of(calibration_comparison(spark, filled_dir, store.root), "mean_calibration_gap")
     assert [row["is_winner"] for row in rows] == [True, False, False]
     for row in rows:
         p = variants[row["model_variant"]]
@@ -112,10 +110,10 @@ def test_diagnostics_are_published_as_one_sectioned_csv(spark, awkward_dir, stor
     assert sections == {"summary", "thresholds", "monthly_backtest", "calibration"}
 
 
-def test_estimated_cutoffs_have_nearly_the_wanted_rank(spark, sample_dir):
-    with database(sample_dir) as connection:
+def test_estimated_cutoffs_have_nearly_the_wanted_rank(spark, filled_dir):
+    with database(filled_dir) as connection:
         scores = connection.sql("SELECT * FROM score_feed WHERE churn_probability BETWEEN 0 AND 1").df()
-    estimates = approx_tier_thresholds(spark, sample_dir).collect()
+    estimates = approx_tier_thresholds(spark, filled_dir).collect()
     assert len(estimates) == 6 * scores.snapshot_date.nunique()
     for day, percent, rows_n, threshold in estimates:
         batch = scores.churn_probability[scores.snapshot_date.dt.date == day]
