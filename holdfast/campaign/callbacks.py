@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from holdfast.campaign.events import EventLog
 from holdfast.columns import CUSTOMER, RUN_TAG
 from holdfast.functions.text import first_filled
-from holdfast.functions.time import is_within, parse_instant
+from holdfast.functions.time import parse_instant
 from holdfast.functions.values import first_match, or_zero
-from holdfast.operators.frames import keep_first
+from holdfast.operators.frames import keep_first, time_range
 from holdfast.runs import DEFAULT_RUN_DATE, run_tag
-from holdfast.session import materialize, meanwhile
+from holdfast.session import concurrently, materialize, meanwhile
 from holdfast.sources.requests import (
     NOT_AN_OBJECT,
     REQUEST_KEY,
@@ -129,14 +129,11 @@ def ingest_callbacks(requests: DataFrame, log: EventLog, store: Store, run_date:
         .select("request_id", F.posexplode("events").alias("event_index", "event"))
         .select(*_POSITION, "event.*")
     )
-    received_n, earliest, latest = received.agg(
-        F.count("*"), F.min("event_ts"), F.max("event_ts")
-    ).first()
-    # A repeat has the same event time, so the rest of the log need not be read.
-    logged = log.read().where(is_within("event_ts", earliest, latest))
     with meanwhile(store.spark, lambda: store.set_aside("push_requests", refused(judged), REQUEST_KEY)):
-        inserted = log.append(unseen_callbacks(received, logged))
-    inserted_n = inserted.count()
+        # A repeat has the same event time, so the rest of the log need not be read.
+        in_range = F.col("event_ts").between(*time_range(received, "event_ts", "event_ts"))
+        inserted = log.append(unseen_callbacks(received, log.read().where(in_range)))
+    received_n, inserted_n = concurrently(store.spark, received.count, inserted.count)
     store.report_counts(
         "push_event_ingest", received=received_n, inserted=inserted_n, duplicates=received_n - inserted_n
     )

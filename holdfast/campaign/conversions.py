@@ -14,8 +14,8 @@ from holdfast.campaign.actions import (
 )
 from holdfast.campaign.events import EventLog
 from holdfast.columns import CUSTOMER, PURCHASED_AT, RUN_TAG, TIER
-from holdfast.functions.time import is_within, plus_days
-from holdfast.operators.frames import keep_first
+from holdfast.functions.time import plus_days
+from holdfast.operators.frames import keep_first, time_range
 from holdfast.operators.joins import as_of_join, interval_join
 from holdfast.orders.layer import order_values, purchases
 from holdfast.session import materialize, meanwhile
@@ -30,27 +30,33 @@ def attribute_orders(actions: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer, run and order: the earliest action of that run whose window holds the order.
 
     Orders are not paired with actions, which for a busy account would be quadratic. They are
-    paired with the overall span of each run and tier, about once per result row. All windows
-    of a tier are equally long, so the wanted action is then the first one executed no more
-    than one window before the order.
+    paired with the overall span of each run and tier, about once per result row. Mostly the
+    span's first action holds the order. If not, since all windows of a tier are equally long,
+    the only candidate is the first action executed no more than one window before the order.
     """
     batch = [CUSTOMER, RUN_TAG, TIER]
+    action = F.struct("executed_at", "action_id", "channel", "holdout", "coupon_code")
     spans = actions.groupBy(*batch, "window_days").agg(
-        F.min("executed_at").alias("span_start"), F.max("window_end").alias("span_end")
+        F.min("executed_at").alias("span_start"),
+        F.max("window_end").alias("span_end"),
+        F.min(action).alias("action"),
     )
     candidates = interval_join(
-        spans, orders, CUSTOMER, start="span_start", end="span_end", at=PURCHASED_AT
+        materialize(spans), orders, CUSTOMER, start="span_start", end="span_end", at=PURCHASED_AT
     )
-    matched = as_of_join(
-        candidates.select(*batch, "window_days", "order_id", PURCHASED_AT),
+    reach_start = plus_days(PURCHASED_AT, -F.col("window_days"))
+    first_holds = F.col("span_start") >= reach_start
+    by_later_action = as_of_join(
+        candidates.where(~first_holds).drop("action"),
         actions,
         batch,
-        at=plus_days(PURCHASED_AT, -F.col("window_days")),
+        at=reach_start,
         fact_time="executed_at",
-        value=F.struct("executed_at", "action_id", "channel", "holdout", "coupon_code"),
+        value=action,
         name="action",
         forward=True,
     ).where(F.col("action.executed_at") <= F.col(PURCHASED_AT))
+    matched = candidates.where(first_holds).unionByName(by_later_action).drop("span_start", "span_end")
     return keep_first(matched, _CONVERSION_KEY, ["action"]).select(
         *_CONVERSION_KEY,
         "action.channel",
@@ -67,9 +73,8 @@ def detect_conversions(
 ) -> DataFrame:
     """Append the conversions that the log lacks as `converted` events, and return them."""
     actions = with_window(usable_actions(full_action_log(tables, store)), windows.days())
-    first_action, last_window_end = actions.agg(F.min("executed_at"), F.max("window_end")).first()
-    in_reach = purchases(tables).where(is_within(PURCHASED_AT, first_action, last_window_end))
-    orders = materialize(in_reach.select(CUSTOMER, "order_id", PURCHASED_AT))
+    in_reach = F.col(PURCHASED_AT).between(*time_range(actions, "executed_at", "window_end"))
+    orders = materialize(purchases(tables).where(in_reach).select(CUSTOMER, "order_id", PURCHASED_AT))
 
     event_key = [*_CONVERSION_KEY, "channel"]
     logged = log.read().where(F.col("event_type") == "converted").select(event_key).distinct()

@@ -77,7 +77,7 @@ class CouponRegistry:
     """
 
     def __init__(self, store: Store, used_elsewhere: DataFrame, secret: str = ""):
-        self._log = store.log("coupon_registry", "json")
+        self._log = store.log("coupon_registry", "json", skip_malformed=True)
         self._used_elsewhere = used_elsewhere.select(CODE).dropna()
         self._secret = secret
 

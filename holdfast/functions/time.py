@@ -30,13 +30,6 @@ def utc_now() -> Column:
     return timestamp_literal(datetime.now(timezone.utc))
 
 
-def is_within(moment: ColumnOrName, start: datetime | None, end: datetime | None) -> Column:
-    """A range filter that reaches the file scan. The range of no rows, (None, None), is empty."""
-    if start is None or end is None:
-        return F.lit(False)
-    return as_column(moment).between(timestamp_literal(start), timestamp_literal(end))
-
-
 def midnight(day: ColumnOrName) -> Column:
     return as_column(day).cast("timestamp_ntz")
 

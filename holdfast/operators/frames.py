@@ -109,6 +109,17 @@ def overall(df: DataFrame, aggregate: Column) -> Column:
     return df.agg(aggregate).scalar()
 
 
+def time_range(df: DataFrame, start: str, end: str) -> tuple[Column, Column]:
+    """The earliest `start` and the latest `end` as constants, for filters that reach a file scan.
+
+    Without rows both are null, which no time lies between. They are fetched as text because
+    Spark's calendar is wider than Python's.
+    """
+    bounds = df.agg(F.min(start).cast("string"), F.max(end).cast("string")).first()
+    earliest, latest = (F.lit(text).cast("timestamp_ntz") for text in bounds)
+    return earliest, latest
+
+
 def latest_slice(df: DataFrame, column: str) -> DataFrame:
     """The rows that hold the greatest value of `column`."""
     return df.where(F.col(column) == overall(df, F.max(column)))

@@ -34,7 +34,7 @@ _RESTATES = "-full"
 _WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {**_WITH_MICROSECONDS, "ignoreNullFields": "false", "mode": "DROPMALFORMED"},
+    "json": {**_WITH_MICROSECONDS, "ignoreNullFields": "false"},
     "csv": {
         **_WITH_MICROSECONDS,
         "header": "true",
@@ -51,6 +51,7 @@ class _NumberedFolders:
     spark: SparkSession
     path: str
     format: str = "parquet"
+    skip_malformed: bool = False
 
     def _complete(self, pattern: str) -> list[str]:
         markers = paths.find(self.spark, self.path, f"{pattern}/{_COMPLETE_MARKER}")
@@ -72,7 +73,8 @@ class _NumberedFolders:
 
     def _read(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
-        return reader.load([paths.literal(folder) for folder in folders], schema=schema)
+        mode = "DROPMALFORMED" if self.skip_malformed else "FAILFAST"
+        return reader.load([paths.literal(folder) for folder in folders], schema=schema, mode=mode)
 
 
 class PublishedTable(_NumberedFolders):
@@ -169,8 +171,8 @@ class Store:
         dated = f"/run_date={run_date:%Y-%m-%d}" if run_date else ""
         return PublishedTable(self.spark, f"{self.root}/{name}{dated}", format)
 
-    def log(self, name: str, format: str = "parquet") -> AppendLog:
-        return AppendLog(self.spark, f"{self.root}/{name}", format)
+    def log(self, name: str, format: str = "parquet", skip_malformed: bool = False) -> AppendLog:
+        return AppendLog(self.spark, f"{self.root}/{name}", format, skip_malformed)
 
     def run_dates(self, name: str) -> list[date]:
         """The run dates under which `name` is completely published, oldest first."""

@@ -20,8 +20,8 @@ from holdfast.campaign.actions import (
 from holdfast.campaign.events import CONVERSION_TYPES, has_type
 from holdfast.campaign.kpis import WINDOWED_COLUMNS, with_first_conversion
 from holdfast.columns import CUSTOMER, PURCHASED_AT
-from holdfast.functions.time import is_within, timestamp_literal
-from holdfast.operators.frames import conform, union_all
+from holdfast.functions.values import or_false
+from holdfast.operators.frames import conform, time_range, union_all
 from holdfast.operators.joins import broadcast_if_small, interval_join
 from holdfast.orders.layer import with_buyer
 from holdfast.session import concurrently, materialize
@@ -47,23 +47,15 @@ class _Arrivals:
         self.all = self.new.unionByName(self.earlier)
 
 
-def _time_range(rows: DataFrame, start: str, end: str) -> tuple:
-    return tuple(rows.agg(F.min(start), F.max(end)).first())
-
-
 def _open_during(actions: DataFrame, moments: DataFrame, at: str) -> DataFrame:
     """The actions whose window overlaps the time range of `moments`."""
-    first, last = _time_range(moments, at, at)
-    if first is None:
-        return actions.limit(0)
-    return actions.where(
-        (F.col("window_end") >= timestamp_literal(first)) & (F.col("executed_at") <= timestamp_literal(last))
-    )
+    first, last = time_range(moments, at, at)
+    return actions.where((F.col("window_end") >= first) & (F.col("executed_at") <= last))
 
 
 def _reachable_from(actions: DataFrame, moments: DataFrame, at: str) -> DataFrame:
     """The moments within the time range that the windows of `actions` cover."""
-    return moments.where(is_within(at, *_time_range(actions, "executed_at", "window_end")))
+    return moments.where(F.col(at).between(*time_range(actions, "executed_at", "window_end")))
 
 
 def stream_conversion_attribution(
@@ -105,19 +97,14 @@ def stream_conversion_attribution(
     return matches.read(_MATCH_SCHEMA)
 
 
-def _due_for_settling(actions: _Arrivals, conversions: _Arrivals, clock: _Arrivals) -> DataFrame:
-    """The closed actions that are new, have just closed, or may be changed by a late conversion."""
-    now, before = (times.agg(F.max("event_ts")).first()[0] for times in (clock.all, clock.earlier))
-    if now is None:
-        return actions.new.limit(0)
-    if before is None:
-        return actions.all.where(F.col("window_end") <= timestamp_literal(now))
-    was_settled = F.col("window_end") <= timestamp_literal(before)
+def _unsettled(actions: _Arrivals, conversions: _Arrivals, clock: _Arrivals) -> DataFrame:
+    """The actions that are new, were still open, or may be changed by a late conversion."""
+    _, time_before = time_range(clock.earlier, "event_ts", "event_ts")
+    was_settled = or_false(F.col("window_end") <= time_before)
     converters = broadcast_if_small(conversions.new.select(CUSTOMER).distinct())
     in_reach = _open_during(actions.earlier.where(was_settled), conversions.new, "event_ts")
     to_correct = in_reach.join(converters, CUSTOMER, "left_semi")
-    candidates = union_all([actions.new, actions.earlier.where(~was_settled), to_correct])
-    return materialize(candidates.where(F.col("window_end") <= timestamp_literal(now)))
+    return materialize(union_all([actions.new, actions.earlier.where(~was_settled), to_correct]))
 
 
 def stream_closed_evaluations(
@@ -143,7 +130,9 @@ def stream_closed_evaluations(
         actions, conversions, clock = concurrently(
             spark, *[partial(_Arrivals, store, name, rows, batch_id) for name, rows in sides.items()]
         )
-        due = _due_for_settling(actions, conversions, clock)
+        _, now = time_range(clock.all, "event_ts", "event_ts")
+        unsettled = _unsettled(actions, conversions, clock) if batch_id > 0 else actions.new
+        due = unsettled.where(F.col("window_end") <= now)
         settled = with_first_conversion(due, _reachable_from(due, conversions.all, "event_ts"))
         table.apply(settled.withColumn("converted", F.isnotnull("first_conversion_ts")), batch_id)
 

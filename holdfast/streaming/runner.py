@@ -69,7 +69,7 @@ class UpsertTable:
         return self._log.exists()
 
     def read(self) -> DataFrame:
-        """The current rows. Filters and semi joins on key columns are applied before the merge."""
+        """The current rows. A filter on key columns is applied before the merge."""
         changes = self._log.read(self._log_schema)
         current = self._merged(changes) if len(self._log.loads()) > 1 else changes.where("NOT is_removed")
         return current.drop("batch_id", "is_removed")

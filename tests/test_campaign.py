@@ -60,6 +60,13 @@ def test_callbacks_are_logged_once_with_their_json(spark, input_of, store):
     assert by_key(rejected, "request_id", "reason") == {4: "event_without_customer"}
 
 
+def test_times_at_the_ends_of_the_calendar_do_not_stop_the_ingest(spark, input_of, store):
+    times = ["0001-01-01T00:00:00+05:00", "2026-05-28T14:30:00Z", "9999-12-31T23:59:59-03:00"]
+    bodies = [{"event": "opened", "event_time": moment, "external_id": "ana", "id": "n1"} for moment in times]
+    input_dir = input_of(service_requests=requests_to("push_events", bodies))
+    assert [push_event_ingest(spark, input_dir, store.root).count() for _ in range(2)] == [3, 0]
+
+
 def test_conversions_use_the_tiers_windows_and_are_logged_once(spark, input_of, store):
     actions = [
         action("ana", "HIGH", "2026-05-01 09:00", coupon_code="CPN-TEST-0001"),

@@ -67,6 +67,17 @@ def test_text_formats_round_trip(spark, store, format):
     assert_same_frames(store.table("export", format=format).publish(df), df)
 
 
+def test_a_damaged_json_line_is_only_skipped_on_request(store):
+    load = Path(store.root, "lines", "load=000001")
+    load.mkdir(parents=True)
+    # The second line is cut off on purpose.
+    (load / "part.json").write_text('{"id": 1}\n{"id": \n')
+    (load / "_SUCCESS").touch()
+    assert store.log("lines", "json", skip_malformed=True).read("id int").collect() == [(1,)]
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        store.log("lines", "json").read("id int").collect()
+
+
 def test_an_output_folder_may_have_pattern_characters_in_its_name(spark, tmp_path):
     store = Store(spark, str(tmp_path / "out [new] {1}"))
     assert store.table("base", MONDAY).publish(spark.range(2)).count() == 2

@@ -78,11 +78,12 @@ def test_a_late_event_joins_two_sessions(spark, tmp_path, store):
 def test_an_action_is_settled_when_time_passes_and_corrected_by_a_late_sale(spark, tmp_path, store):
     deliver(tmp_path, "retention_actions", logged([action("ana", "HIGH", "2026-05-01")]))
 
-    def settled_after(arrival: dict) -> dict:
-        deliver(tmp_path, "retention_events", logged([arrival]))
+    def settled_after(*arrivals: dict) -> dict:
+        deliver(tmp_path, "retention_events", logged(arrivals))
         settled = stream_closed_evaluations(spark, str(tmp_path), store.root)
         return by_key(settled, "action_id", "first_conversion_ts")
 
+    assert settled_after() == {}
     assert settled_after(event("ben", "opened", "2026-05-14")) == {}
     assert settled_after(event("ben", "opened", "2026-05-15")) == {1: None}
     assert settled_after(event("ana", "purchase", "2026-05-03")) == {1: at("2026-05-03")}
