@@ -16,7 +16,8 @@ from holdfast.columns import CUSTOMER, RUN_TAG
 from holdfast.functions.text import first_filled
 from holdfast.functions.time import parse_instant
 from holdfast.functions.values import first_match, or_zero
-from holdfast.operators.frames import keep_first, time_range
+from holdfast.operators.frames import time_range
+from holdfast.operators.keys import keep_first
 from holdfast.runs import DEFAULT_RUN_DATE, run_tag
 from holdfast.session import concurrently, materialize, meanwhile
 from holdfast.sources.requests import (

@@ -15,8 +15,9 @@ from holdfast.campaign.actions import (
 from holdfast.campaign.events import EventLog
 from holdfast.columns import CUSTOMER, PURCHASED_AT, RUN_TAG, TIER
 from holdfast.functions.time import plus_days
-from holdfast.operators.frames import keep_first, time_range
+from holdfast.operators.frames import time_range
 from holdfast.operators.joins import as_of_join, interval_join
+from holdfast.operators.keys import keep_first
 from holdfast.orders.layer import order_values, purchases
 from holdfast.session import materialize, meanwhile
 from holdfast.sources.store import Store

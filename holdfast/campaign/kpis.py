@@ -11,12 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import (
-    AttributionWindows,
-    set_aside_unusable,
-    usable_actions,
-    with_evaluation_window,
-)
+from holdfast.campaign.actions import AttributionWindows, set_aside_unusable, usable_actions, with_evaluation_window
 from holdfast.campaign.events import conversion_times
 from holdfast.columns import CUSTOMER, TIER
 from holdfast.functions.time import timestamp_literal

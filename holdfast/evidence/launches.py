@@ -20,7 +20,7 @@ from holdfast.evidence.proposals import (
 from holdfast.experiments.arms import CONTROL, EXPERIMENT, arm_counts
 from holdfast.experiments.verdicts import verdicts
 from holdfast.functions.values import or_false
-from holdfast.operators.frames import keep_first
+from holdfast.operators.keys import keep_first
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.session import concurrently, materialize, meanwhile
 from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, request_fields

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.evidence.catalog import CATALOG, ELIGIBLE, publish_catalog, read_catalog, with_priority
-from holdfast.operators.frames import conform, keep_first
+from holdfast.operators.frames import conform
+from holdfast.operators.keys import keep_first
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.session import materialize, meanwhile
 from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, refused, request_fields

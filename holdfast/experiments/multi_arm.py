@@ -6,13 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.experiments.arms import ARM_KEY, EXPERIMENT, arm_counts, read_arms
-from holdfast.experiments.verdicts import (
-    ALPHA,
-    GUARDRAIL_VERDICT,
-    INSUFFICIENT_VERDICT,
-    OPT_OUT_GUARDRAIL,
-    verdicts,
-)
+from holdfast.experiments.verdicts import ALPHA, GUARDRAIL_VERDICT, INSUFFICIENT_VERDICT, OPT_OUT_GUARDRAIL, verdicts
 from holdfast.functions.values import first_match
 from holdfast.sources.store import Store
 

@@ -6,15 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.errors import ConfigurationError
-from holdfast.experiments.arms import (
-    ARM_KEY,
-    CONTROL,
-    EXPERIMENT,
-    arm_counts,
-    is_valid,
-    is_valid_control,
-    read_arms,
-)
+from holdfast.experiments.arms import ARM_KEY, CONTROL, EXPERIMENT, arm_counts, is_valid, is_valid_control, read_arms
 from holdfast.functions import statistics
 from holdfast.functions.values import first_match, or_zero
 from holdfast.operators.frames import union_all

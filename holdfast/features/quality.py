@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, LABEL, SNAPSHOT
-from holdfast.features.matrix import (
-    enriched_history,
-    feature_matrix,
-    latest_feature_matrix,
-    numeric_features,
-)
+from holdfast.features.matrix import enriched_history, feature_matrix, latest_feature_matrix, numeric_features
 from holdfast.functions.values import is_finite
 from holdfast.operators.distributions import ks_between_sketches, quantile_sketch
 from holdfast.operators.frames import each_of, melt

@@ -13,15 +13,7 @@ from holdfast.columns import SNAPSHOT
 from holdfast.errors import ConfigurationError, InvalidDataError
 from holdfast.functions.time import timestamp_literal
 from holdfast.functions.values import first_match, or_zero
-from holdfast.governance.decision_log import (
-    CONFIRM,
-    ESCALATION,
-    PENDING,
-    RECORD,
-    SKIP,
-    DecisionLog,
-    reconciled_log,
-)
+from holdfast.governance.decision_log import CONFIRM, ESCALATION, PENDING, RECORD, SKIP, DecisionLog, reconciled_log
 from holdfast.governance.monitor import HIGH_TIER_SHARE, Findings, active_triggers
 from holdfast.governance.shadow import count_in_state
 from holdfast.operators.frames import constants, latest_slice, nested, side_by_side

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.time import parse_iso_date
 from holdfast.functions.values import first_match, or_false
-from holdfast.operators.frames import conform, keep_first, keep_last, union_all
+from holdfast.operators.frames import conform, union_all
 from holdfast.operators.joins import as_of_join
+from holdfast.operators.keys import keep_first, keep_last
 from holdfast.session import materialize, meanwhile
 from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, refused, request_fields
 from holdfast.sources.store import Store

@@ -8,14 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import first_match, or_false
-from holdfast.governance.decision_log import (
-    CRITICAL,
-    CYCLE_STATES,
-    DIVERGENCE,
-    MATCH,
-    RECORD,
-    reconciled_log,
-)
+from holdfast.governance.decision_log import CRITICAL, CYCLE_STATES, DIVERGENCE, MATCH, RECORD, reconciled_log
 from holdfast.operators.frames import each_of, insert_after
 from holdfast.session import meanwhile
 from holdfast.sources.store import Store

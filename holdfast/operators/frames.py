@@ -1,4 +1,4 @@
-"""Small building blocks for shaping, combining and deduplicating frames."""
+"""Small building blocks for shaping and combining frames."""
 
 from __future__ import annotations
 
@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from holdfast.errors import InvalidDataError
-from holdfast.functions.values import ColumnOrName, as_column
+from holdfast.functions.values import ColumnOrName
 
 
 def _fields(schema: StructType | str) -> StructType:
@@ -123,37 +122,3 @@ def time_range(df: DataFrame, start: str, end: str) -> tuple[Column, Column]:
 def latest_slice(df: DataFrame, column: str) -> DataFrame:
     """The rows that hold the greatest value of `column`."""
     return df.where(F.col(column) == overall(df, F.max(column)))
-
-
-def _one_per_key(df: DataFrame, keys: Sequence[str], pick, order: Sequence[ColumnOrName]):
-    others = F.struct(*[name for name in df.columns if name not in keys])
-    chosen = pick(others, F.struct(*map(as_column, order))).alias("_row")
-    return df.groupBy(*keys).agg(chosen).select(*keys, "_row.*").select(*df.columns)
-
-
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The first row of each key. As an aggregate, it thins out repeats before the shuffle."""
-    return _one_per_key(df, keys, F.min_by, order)
-
-
-def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """The last row of each key; see `keep_first`."""
-    return _one_per_key(df, keys, F.max_by, order)
-
-
-def require_unique(df: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Fail, showing an example, if a key occurs more than once."""
-    repeated = df.groupBy(*keys).count().where(F.col("count") > 1).select(*keys).first()
-    if repeated is not None:
-        raise InvalidDataError(f"{what} repeats the key {repeated.asDict()}")
-
-
-def require_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], what: str) -> None:
-    """Fail, showing an example, unless both frames hold the same keys, each exactly once."""
-    tagged = sections({"left": left.select(*keys), "right": right.select(*keys)})
-    on_left = F.col("section") == "left"
-    matched = (F.count_if(on_left) == 1) & (F.count_if(~on_left) == 1)
-    odd = tagged.groupBy(*keys).agg(matched.alias("matched")).where(~F.col("matched")).first()
-    if odd is not None:
-        example = {key: odd[key] for key in keys}
-        raise InvalidDataError(f"{what} do not match one to one, for example at {example}")

@@ -12,12 +12,7 @@ from holdfast.functions.tiers import TIERS
 from holdfast.functions.values import flag
 from holdfast.operators.frames import each_of, sections
 from holdfast.operators.joins import broadcast_if_small
-from holdfast.operators.ranking import (
-    decile_calibration,
-    ranking_metrics,
-    score_levels,
-    score_percentiles,
-)
+from holdfast.operators.ranking import decile_calibration, ranking_metrics, score_levels, score_percentiles
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.scores.feed import ROW_ID, VERSION, is_probability, labelled_scores
 from holdfast.session import concurrently, materialize

@@ -13,7 +13,8 @@ from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, SCORE, SNAPSHOT, TARGE
 from holdfast.errors import ConfigurationError
 from holdfast.functions.tiers import TIERS
 from holdfast.functions.values import ColumnOrName, as_column
-from holdfast.operators.frames import keep_first, latest_slice
+from holdfast.operators.frames import latest_slice
+from holdfast.operators.keys import keep_first
 
 ROW_ID = "feed_row_id"
 VERSION = "version_name"

@@ -11,8 +11,9 @@ from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, RUN_TAG, SCORE, SNAPSH
 from holdfast.errors import ConfigurationError, MissingDataError
 from holdfast.functions.time import compact_date, parse_compact_date, utc_now
 from holdfast.functions.values import or_zero
-from holdfast.operators.frames import keep_first, latest_slice, nested
+from holdfast.operators.frames import latest_slice, nested
 from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.keys import keep_first
 from holdfast.operators.ordered import top_per_group
 from holdfast.scores.deliveries import DEFAULT_CHECK_TIME, MAX_AGE_HOURS, check_deliveries
 from holdfast.scores.feed import ROW_ID, VERSION, contactable_predictions, first_delivered, narrowed_to

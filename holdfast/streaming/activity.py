@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import ceil_to_day
+from holdfast.operators.frames import time_range
+from holdfast.operators.joins import broadcast_if_small
 from holdfast.orders.layer import with_buyer, with_order_value
 from holdfast.session import materialize
 from holdfast.sources.store import Store
@@ -42,17 +44,17 @@ def stream_trailing_activity(
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
     table = UpsertTable(store, "trailing_activity", _SCHEMA, _KEY)
 
-    def update(orders: DataFrame, batch_id: int) -> None:
-        bought = with_buyer(orders, tables["shop_customers"])
-        windows = trailing_windows(with_order_value(bought, tables["order_payments"]))
+    def update(batch: DataFrame, batch_id: int) -> None:
+        # A small batch is sent to the fixed tables, which then need no shuffle.
+        orders = broadcast_if_small(batch)
+        payments = tables["order_payments"].join(orders, "order_id", "left_semi")
+        windows = trailing_windows(with_order_value(with_buyer(orders, tables["shop_customers"]), payments))
         if table.exists():
             added = materialize(windows)
-            first, last = added.agg(F.min("as_of_date"), F.max("as_of_date")).first()
-            in_range = table.read().where(F.col("as_of_date").between(F.lit(first), F.lit(last)))
+            in_range = table.read().where(F.col("as_of_date").between(*time_range(added, "as_of_date", "as_of_date")))
             windows = _added_up(added.unionByName(in_range.join(added, _KEY, "left_semi")))
         table.apply(windows, batch_id)
 
-    arriving = tables.stream("shop_orders", pace.files_per_batch)
-    orders = arriving.select("order_id", "customer_id", PURCHASED_AT)
-    run_stream(orders, store, "trailing_activity", update, pace)
+    arriving = tables.stream("shop_orders", pace.files_per_batch).select("order_id", "customer_id", PURCHASED_AT)
+    run_stream(arriving, store, "trailing_activity", update, pace)
     return table.read()

@@ -11,12 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import (
-    AttributionWindows,
-    usable_actions,
-    with_evaluation_window,
-    with_window,
-)
+from holdfast.campaign.actions import AttributionWindows, usable_actions, with_evaluation_window, with_window
 from holdfast.campaign.events import CONVERSION_TYPES, has_type
 from holdfast.campaign.kpis import WINDOWED_COLUMNS, with_first_conversion
 from holdfast.columns import CUSTOMER, PURCHASED_AT
@@ -29,6 +24,7 @@ from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 from holdfast.streaming.runner import Pace, UpsertTable, batch_label, run_stream
 
+_ORDER_COLUMNS = ["order_id", "customer_id", PURCHASED_AT]
 _MATCH_SCHEMA = """
     action_id bigint, order_id string, customer_unique_id string, risk_tier string,
     holdout boolean, order_ts timestamp_ntz"""
@@ -74,7 +70,8 @@ def stream_conversion_attribution(
 
     def attribute(batch: DataFrame, batch_id: int) -> None:
         executed = batch.where(F.isnotnull("action_id")).select(WINDOWED_COLUMNS)
-        bought = with_buyer(batch.drop(CUSTOMER), tables["shop_customers"]).select(
+        placed = broadcast_if_small(batch.where(F.isnotnull("order_id")).select(_ORDER_COLUMNS))
+        bought = with_buyer(placed, tables["shop_customers"]).select(
             "order_id", CUSTOMER, F.col(PURCHASED_AT).alias("order_ts")
         )
         actions, orders = concurrently(
@@ -91,7 +88,7 @@ def stream_conversion_attribution(
     order_stream = tables.stream("shop_orders", pace.files_per_batch)
     both = [
         with_window(action_stream, windows.days()).select(WINDOWED_COLUMNS),
-        order_stream.select("order_id", "customer_id", PURCHASED_AT),
+        order_stream.select(_ORDER_COLUMNS),
     ]
     run_stream(union_all(both), store, "conversion_attribution", attribute, pace)
     return matches.read(_MATCH_SCHEMA)

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.frames import conform, keep_last, union_all
+from holdfast.operators.frames import conform, union_all
+from holdfast.operators.keys import keep_last
 from holdfast.sources.store import Store
 
 

@@ -48,10 +48,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def deliver(input_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a table that is kept as a folder."""
+    """Add one more file to a table that is kept as a folder. It appears only once it is whole."""
     folder = input_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def purchase_tables(purchases: Iterable[tuple[str, datetime, float]]) -> dict[str, list[dict]]:

@@ -80,6 +80,17 @@ def test_the_encoder_aligns_and_fills_later_input(spark):
     assert encoded == pytest.approx([(1 - 3) / 12**0.5, 0 - 4, -1, -(3**-0.5)])
 
 
+def test_the_encoder_learns_from_finite_values_only(spark):
+    def fitted_on(*values: float) -> FeatureEncoder:
+        rows = [(None, value) for value in values]
+        return FeatureEncoder.fit(spark.createDataFrame(rows, "customer_state string, spend double"))
+
+    encoder = fitted_on(1.0, 3.0, np.nan, np.inf)
+    assert (encoder.medians, encoder.means, encoder.deviations) == ([2], [2], [1])
+    with pytest.raises(InvalidDataError, match="spend has values too large"):
+        fitted_on(1.0, 1e200)
+
+
 def test_all_splits_are_delivered_in_one_encoding(spark, awkward_dir, store):
     features = [row.feature for row in feature_encoding(spark, awkward_dir, store.root).collect()]
     assert not {"customer_unique_id", "snapshot_date", "churn_label"} & set(features)

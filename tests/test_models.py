@@ -16,7 +16,8 @@ from holdfast.models.explanations import churn_explanations, explain
 from holdfast.models.importance import feature_importance
 from holdfast.models.package import ModelPackage
 from holdfast.models.scoring import batch_scoring
-from holdfast.models.selection import churn_logistic_model, churn_model_selection, label_variant_models
+from holdfast.models.selection import churn_logistic_model, churn_model_selection
+from holdfast.models.variants import label_variant_models
 from holdfast.plans.orders_to_actions import orders_to_actions_run, unfinished_stages
 from holdfast.sources.store import Store
 from tests.support import by_key, pairwise_auc, report, rows_of, statement_rows, stopping_at

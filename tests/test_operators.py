@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from holdfast.errors import InvalidDataError
 from holdfast.operators import ordered
 from holdfast.operators.distributions import histograms, ks_between_sketches
-from holdfast.operators.frames import nested, require_one_to_one, require_unique, side_by_side
+from holdfast.operators.frames import nested, side_by_side
 from holdfast.operators.joins import as_of_join, broadcast_if_small, interval_join, split_hot_keys
+from holdfast.operators.keys import require_one_to_one, require_unique
 from holdfast.operators.ordered import numbered, quartile_of, running, top_per_group
 from holdfast.operators.percentiles import percentiles
 from holdfast.operators.ranking import ranking_metrics

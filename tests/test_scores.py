@@ -10,12 +10,7 @@ from holdfast.errors import ConfigurationError, MissingDataError
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.scores.calibration import calibration_comparison, isotonic_calibration, sigmoid_calibration
 from holdfast.scores.diagnostics import approx_tier_thresholds, model_diagnostics
-from holdfast.scores.serving import (
-    explanation_sample,
-    prediction_load,
-    prediction_table_rebuild,
-    top_risk_customers,
-)
+from holdfast.scores.serving import explanation_sample, prediction_load, prediction_table_rebuild, top_risk_customers
 from holdfast.sql_statements import statement
 from tests.rows import feed, prediction
 from tests.support import assert_same_frames, at, by_key, database, pairwise_auc, report, rows_of, stopping_at

@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
 
 from holdfast.jobs import JOBS
+from holdfast.session import meanwhile
 from holdfast.streaming.attribution import stream_closed_evaluations
-from holdfast.streaming.events import stream_push_ingest, stream_sessions
+from holdfast.streaming.events import stream_daily_event_counts, stream_push_ingest, stream_sessions
 from holdfast.streaming.runner import Pace, UpsertTable
 from tests.awkward_data import awkward_tables
 from tests.rows import action, event, logged
-from tests.support import (
-    assert_matches_statement,
-    assert_same_rows,
-    at,
-    by_key,
-    deliver,
-    statement_rows,
-    stopping_at,
-)
+from tests.support import assert_matches_statement, assert_same_rows, at, by_key, deliver, statement_rows, stopping_at
 
 # Per job: the tables that arrive in pieces, and the output during whose writing it is stopped.
 STREAMS = {
@@ -65,6 +59,26 @@ def test_each_callback_is_ingested_exactly_once(spark, tmp_path, store, awkward_
     assert by_key(store.log("rejected/push_requests").read(), "request_id", "reason")
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(spark, tmp_path, store):
+    opened = logged([event("ana", "opened", "2026-05-01")])
+    deliver(tmp_path, "retention_events", opened)
+
+    def run():
+        return stream_daily_event_counts(spark, str(tmp_path), store.root, Pace(interval="200 milliseconds"))
+
+    with meanwhile(spark, run) as (job,):
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            deliver(tmp_path, "retention_events", opened)
+            # A trigger that was already under way may have listed the folder before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            query.stop()
+    assert by_key(job.result(), "event_type", "events_n") == {"opened": 2}
+
+
 def test_a_late_event_joins_two_sessions(spark, tmp_path, store):
     def sessions_after(*times: str) -> list[tuple]:
         deliver(tmp_path, "retention_events", logged(event("ana", "opened", f"2026-05-01 {t}") for t in times))
