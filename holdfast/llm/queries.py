@@ -11,9 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.llm.byte_repeats import cut_repeated_bytes
+from holdfast.llm.chosen_path import Similarity
+from holdfast.llm.decontamination import find_benchmark_items
 from holdfast.llm.frames import require
 from holdfast.llm.language import identify_language, train_language_model
+from holdfast.llm.near_duplicates import near_duplicate_groups
 from holdfast.llm.packing import cut_into_pieces, pack
+from holdfast.llm.passages import cut_repeated_passages
 from holdfast.llm.quality import BASE_RULES, judge_quality
 from holdfast.llm.shards import ShardLayout, concatenate_documents, write_shards
 from holdfast.llm.tokens import count_tokens
@@ -26,6 +31,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_LIMIT = 2048
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+PASSAGE_WORDS = 35
+REPEAT_BYTES = 400
 
 URL_RULES = (
     {"host": "org", "path": "/", "verdict": "allow"},
@@ -82,6 +89,14 @@ def url_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return judge_urls(pages, constant_frame(spark, URL_RULES)).select("page_id", "host", "path", "rule", "verdict")
 
 
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut every passage of 35 words or more that occurs twice, and give the digest of the words that are left."""
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cut_repeated_passages(_texts(spark, input_dir), PASSAGE_WORDS).select(
+        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
+    )
+
+
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of these documents lies once they are packed, with the checksum of its ids."""
     pieces = cut_into_pieces(docs, _tokenizer_path(tokenizer_dir), SEQUENCE_TOKENS, END_ID)
@@ -94,6 +109,33 @@ def packed_pieces(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
     return packing_report(_texts(spark, input_dir), tokenizer_dir)
 
 
+def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Say for each document whether it holds benchmark items, how many, and how close the closest is."""
+    return find_benchmark_items(_texts(spark, input_dir), Tables(spark, input_dir).stored("benchmark")).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("bigint").alias("n_items"),
+        F.array_min("matches.distance").alias("edit_distance"),
+        F.array_join(F.col("matches.item_id").cast("array<string>"), ",").alias("items"),
+    )
+
+
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the documents whose sets of 4-word shingles are 80% alike, and keep the first of each group."""
+    return near_duplicate_groups(_texts(spark, input_dir), Similarity(shingle_words=4))
+
+
+def repeated_bytes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Cut every string of 400 bytes or more that occurs twice, and give the digest of the bytes that are left."""
+    return cut_repeated_bytes(_texts(spark, input_dir), REPEAT_BYTES).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure each document, and say whether the base rules and all standard rules keep it."""
     base_failed = F.arrays_overlap("failed_rules", F.lit([rule.name for rule in BASE_RULES]))
