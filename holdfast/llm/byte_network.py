@@ -63,7 +63,8 @@ class ByteNetwork:
 
     def window_probabilities(self, windows: np.ndarray) -> np.ndarray:
         pooled = np.hstack([responses.max(axis=0) for responses in self._convolutions(windows)])
-        return _softmax(np.maximum(pooled, 0) @ self.weights + self.bias)
+        # Unlike a matrix product, this rounds the same wherever in the batch a window stands.
+        return _softmax(np.einsum("wf,fl->wl", np.maximum(pooled, 0), self.weights) + self.bias)
 
     def gradients(self, windows: np.ndarray, classes: np.ndarray) -> list[np.ndarray]:
         """The gradient of the mean cross-entropy by each of the `parameters`."""

@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError
 from holdfast.llm.batches import binaries, map_texts
-from holdfast.llm.frames import require, stored, unused_names, with_fields
+from holdfast.llm.frames import require, stored
 from holdfast.llm.packing_plan import Layout, plan_layouts
 from holdfast.llm.ragged import Ragged, bounds_of, owners, ranges
 from holdfast.llm.tokens import IDS_32, TOKENIZER_CHUNK_BYTES, encoder_for
-from holdfast.operators.frames import constants
 from holdfast.operators.ordered import numbered
 
 _PLACE_FIELDS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
@@ -90,18 +89,16 @@ def pack(pieces: DataFrame, window: int, order: Sequence[str] = ("doc_id", "star
     require(window >= 1 and depth >= 1, "the window and the depth must be at least 1")
     pieces = stored(pieces)
     places = _places(pieces.sparkSession, plan_layouts(_histogram(pieces, window), depth), window)
-    number, holder = unused_names(pieces, "_number", "_place")
-    rank, place = F.col(number) - 1, F.col(holder)
-    placed = numbered(pieces, ["length"], order, number).join(
-        F.broadcast(places.select(F.struct("*").alias(holder))),
-        (F.col("length") == place["length"]) & (rank >= place["first_rank"]) & (rank < place["end_rank"]),
+    ranked = numbered(
+        pieces.select("length", F.struct(*order).alias("order"), F.struct("*").alias("piece")), ["length"], ["order"], "n"
+    )
+    earlier = F.col("n") - 1 - F.col("first_rank")
+    placed = ranked.join(F.broadcast(places), "length").where((earlier >= 0) & (F.col("n") <= F.col("end_rank")))
+    return placed.select(
+        *[F.col("piece")[name].alias(name) for name in pieces.drop("sequence_id", "offset").columns],
+        (F.col("first_sequence") + F.call_function("div", earlier, "per_sequence")).alias("sequence_id"),
+        (F.col("first_offset") + earlier % F.col("per_sequence") * F.col("length")).alias("offset"),
     )
-    earlier = rank - place["first_rank"]
-    position = {
-        "sequence_id": place["first_sequence"] + F.call_function("div", earlier, place["per_sequence"]),
-        "offset": place["first_offset"] + earlier % place["per_sequence"] * F.col("length"),
-    }
-    return with_fields(placed, constants(position)).drop(number, holder)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

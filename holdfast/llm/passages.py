@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,7 +171,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, k: int = 12) -> Dat
             np.where(at_end, blank_before, words.starts[first]),
             np.where(at_end, texts.bounds[rows + 1], words.starts.take(after, mode="clip")),
         )
-        kept = kept.view(pa.string()).take(pa.array(range(len(kept)), mask=column.is_null().to_numpy(False)))
+        kept = pc.if_else(column.is_valid(), kept.view(pa.string()), None)
         return records(n_words=np.diff(words.bounds), **span_columns(len(column), rows, starts, ends), kept_text=kept)
 
     texts = docs.select(*document_key(), "text")
