@@ -20,8 +20,9 @@ from holdfast.functions.time import ceil_to_day, micros_between, month_from_numb
 from holdfast.functions.values import ColumnOrName, as_column, or_false
 from holdfast.operators.frames import spread_by, union_all
 from holdfast.operators.joins import broadcast_if_small, split_hot_keys
+from holdfast.operators.ordered import running
 from holdfast.operators.percentiles import percentiles_of_counts
-from holdfast.orders.cadence import HOT_ACCOUNT_ORDERS, sequenced, with_neighbour
+from holdfast.orders.cadence import HOT_ACCOUNT_ORDERS
 from holdfast.session import materialize
 
 # Days of order history that must precede the first snapshot.
@@ -129,24 +130,27 @@ def _rhythm_by_windows(orders: DataFrame, min_orders: int) -> DataFrame:
 
 def _rhythm_by_counts(orders: DataFrame, months: range) -> DataFrame:
     """As `_rhythm_by_windows`, for accounts too large for one task: from counts per gap length."""
-    timeline = sequenced(orders.select(CUSTOMER, "order_id", PURCHASED_AT, "first_seen"))
+    narrow = orders.select(CUSTOMER, "order_id", PURCHASED_AT, "first_seen")
+    timeline = running(narrow, [CUSTOMER], [PURCHASED_AT, "order_id"], previous={"previous_purchase": PURCHASED_AT})
     gap = micros_between("previous_purchase", PURCHASED_AT).cast("double")
     keys = [CUSTOMER, "first_seen"]
     counts = materialize(
-        with_neighbour(timeline, -1, "previous_purchase")
-        .where(gap.isNotNull() & (F.col("first_seen") < months.stop))
+        timeline.where(gap.isNotNull() & (F.col("first_seen") < months.stop))
         .groupBy(*keys, gap.alias("value"))
         .agg(F.count("*").alias("rows_n"))
         .withColumn("first_seen", F.explode(F.sequence("first_seen", F.lit(months.stop - 1))))
         .groupBy(*keys, "value")
         .agg(F.sum("rows_n").alias("rows_n"))
     )
-    n, total, squares = (F.sum(F.col("rows_n") * F.pow("value", power)) for power in (0, 1, 2))
+    medians = percentiles_of_counts(counts, keys, [50]).select(*keys, F.col("percentile").alias("median_gap_micros"))
+    # Squares are taken about the median, or those of long and nearly equal gaps would cancel.
+    offset = F.col("value") - F.col("median_gap_micros")
+    n, total, squares = (F.sum(F.col("rows_n") * F.pow(offset, power)) for power in (0, 1, 2))
     variance = F.try_divide(F.greatest(squares - total * total / n, F.lit(0.0)), n - 1)
     rhythm = (
-        percentiles_of_counts(counts, keys, [50])
-        .select(*keys, F.col("percentile").alias("median_gap_micros"))
-        .join(counts.groupBy(keys).agg(F.sqrt(variance).alias("std_gap_micros")), keys)
+        counts.join(broadcast_if_small(medians), keys)
+        .groupBy(*keys, "median_gap_micros")
+        .agg(F.sqrt(variance).alias("std_gap_micros"))
     )
     return orders.join(broadcast_if_small(rhythm), keys, "left")
 

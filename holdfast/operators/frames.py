@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -45,6 +46,11 @@ def constants(record: Mapping[str, Any]) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in record.items()])
 
 
+def array_constant(values: Sequence, element_type: str) -> Column:
+    """An array of any length as a single literal, not an expression per value."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def each_of(records: Iterable[Mapping[str, Any]]) -> Column:
     """A generator that repeats a row once per record of constants or columns."""
     return F.inline(F.array(*map(constants, records)))
@@ -61,13 +67,13 @@ def melt(df: DataFrame, keep: Sequence[ColumnOrName], columns: Sequence[str], na
     return df.select(*keep, each_of(records))
 
 
-def spread_by(df: DataFrame, keys: Sequence[str], rows_n: int, rows_per_task: range) -> DataFrame:
+def spread_by(df: DataFrame, keys: Sequence[str], rows_n: int, rows_per_task: range, cores: int = 0) -> DataFrame:
     """Shuffle `rows_n` rows on `keys` ahead of work that is heavy for its few input bytes.
 
-    Left alone, Spark would size the partitions by those bytes. This uses all cores, as far as
-    that keeps the rows of a task within `rows_per_task`.
+    Left alone, Spark would size the partitions by those bytes. This uses so many `cores`, by
+    default all, as far as that keeps the rows of a task within `rows_per_task`.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
+    cores = cores or df.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(cores, rows_n // rows_per_task.start), math.ceil(rows_n / rows_per_task.stop))
     return df.repartition(tasks, *keys)
 

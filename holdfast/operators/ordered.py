@@ -28,14 +28,18 @@ def running(
     sums: Mapping[str, ColumnOrName] | None = None,
     totals: Mapping[str, ColumnOrName] | None = None,
     latest: Mapping[str, ColumnOrName] | None = None,
+    previous: Mapping[str, str] | None = None,
+    following: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running measures to each row, following `order` within its group.
 
     Each mapping goes from a new column to its input. `sums` add up to and including the row,
-    `totals` over the whole group, and `latest` is the last non-null value so far. Summed values
-    must not be null. `order` should be unique, since equal rows cannot be split over slices.
+    `totals` over the whole group, and `latest` is the last non-null value so far. `previous` and
+    `following` are the values of the neighbouring rows. Only the inputs of `latest` may be null.
+    `order` should be unique, since equal rows cannot be split over slices.
     """
-    sums, totals, latest = sums or {}, totals or {}, latest or {}
+    sums, totals, latest, previous, following = (names or {} for names in (sums, totals, latest, previous, following))
+    firsts = {f"_first_{name}": value for name, value in following.items()}
     start, end = Window.unboundedPreceding, Window.unboundedFollowing
 
     part = Window.partitionBy(_SLICE, *groups).orderBy(*order)
@@ -48,6 +52,9 @@ def running(
                 **{name: F.sum(value).over(so_far) for name, value in sums.items()},
                 **{name: F.sum(value).over(whole_part) for name, value in totals.items()},
                 **{name: F.last(value, True).over(so_far) for name, value in latest.items()},
+                **{name: F.lag(value).over(part) for name, value in previous.items()},
+                **{name: F.lead(value).over(part) for name, value in following.items()},
+                **{name: F.first(value).over(so_far) for name, value in firsts.items()},
                 _ENDS_PART: F.lead(_SLICE).over(part).isNull(),
             }
         )
@@ -59,10 +66,13 @@ def running(
         *[F.sum(name).over(earlier).alias(name) for name in sums],
         *[F.sum(name).over(all_parts).alias(name) for name in totals],
         *[F.last(name, True).over(earlier).alias(name) for name in latest],
+        *[F.lag(value).over(parts).alias(name) for name, value in previous.items()],
+        *[F.lead(f"_first_{name}").over(parts).alias(name) for name in following],
     )
+    needed = dict.fromkeys([_SLICE, _ENDS_PART, *groups, *sums, *totals, *latest, *previous.values(), *firsts])
     part_key = F.struct(_SLICE, *groups)
     handover = (
-        local.where(_ENDS_PART)
+        _outer_groups(local.where(_ENDS_PART).select(*needed), groups)
         .select(
             part_key.alias("_part"),
             carried.alias("_carried"),
@@ -78,13 +88,21 @@ def running(
             {
                 **{name: F.col(name) + or_zero(carry[name]) for name in sums},
                 **{name: F.coalesce(carry[name], name) for name in totals},
-                **{name: F.coalesce(name, carry[name]) for name in latest},
+                **{name: F.coalesce(name, carry[name]) for name in (*latest, *previous, *following)},
             }
         )
-        .drop(_SLICE, _ENDS_PART, *handover.columns)
+        .drop(_SLICE, _ENDS_PART, *firsts, *handover.columns)
     )
 
 
+def _outer_groups(ends: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Of one row per slice and group, those of each slice's first and last group: no other can span slices."""
+    if not groups:
+        return ends
+    outer = [pick(F.struct(*ends.columns), F.struct(*groups)) for pick in (F.min_by, F.max_by)]
+    return ends.groupBy(_SLICE).agg(F.array_distinct(F.array(*outer)).alias("_outer")).select(F.inline("_outer"))
+
+
 def numbered(
     df: DataFrame, groups: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:

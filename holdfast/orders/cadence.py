@@ -1,22 +1,24 @@
 """Each order in the context of its buyer's other orders: gaps and trailing activity.
 
-Ordinary buyers take one shuffle and plain windows. A shared account can have more orders than
-one task should hold, so such accounts get the same values from range-partitioned running sums.
+A trailing sum is the account's running sum now less its running sum at the window's start, which
+takes linear time. Ordinary buyers get their running sums from one shuffle and plain windows. A shared
+account can have more orders than one task should hold, so it gets them from range-partitioned slices.
+The arithmetic is the same for both, and exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import MICROS_PER_DAY, days_between, epoch_micros, plus_days
-from holdfast.functions.values import flag, or_zero
+from holdfast.functions.values import flag, is_finite
 from holdfast.operators.frames import union_all
 from holdfast.operators.joins import broadcast_if_small, split_hot_keys
-from holdfast.operators.ordered import numbered, running
+from holdfast.operators.ordered import running
 from holdfast.orders.layer import valued_purchases
 from holdfast.session import materialize
 from holdfast.sources.tables import Tables
@@ -26,82 +28,89 @@ TRAILING_WINDOWS = (30, 60, 90, 180)
 # Accounts with more orders than this are spread over several tasks.
 HOT_ACCOUNT_ORDERS = 5_000
 
-_SEQUENCE = [PURCHASED_AT, "order_id"]
+# Amounts are summed as integer digits of this many bits, at these powers of two.
+_DIGIT_BITS = 26
+_DIGIT_POWERS = range(-3 * _DIGIT_BITS, 2 * _DIGIT_BITS, _DIGIT_BITS)
 
 
-def sequenced(orders: DataFrame) -> DataFrame:
-    """Add `order_seq`, the order's number among its buyer's, for accounts of any size."""
-    return numbered(orders, [CUSTOMER], _SEQUENCE, "order_seq")
+def _summands() -> dict[str, Column]:
+    """An order as parts whose running sums can be subtracted without losing the small to the large.
 
+    Amounts that are not finite are counted by sign, NaN as both, and so affect only the windows that hold them.
+    """
+    value, top_unit = F.col("order_value"), 2.0**_DIGIT_POWERS.stop
+    amount = F.when(is_finite(value), value).otherwise(0.0)
+    return {
+        "orders": F.lit(1),
+        **{
+            f"digit_{place}": (amount % 2.0 ** (power + _DIGIT_BITS) / 2.0**power).cast("long")
+            for place, power in enumerate(_DIGIT_POWERS)
+        },
+        "rest": amount - amount % top_unit,
+        "above": flag(~is_finite(value) & (value > 0)),
+        "below": flag(~is_finite(value) & (-value > 0)),
+    }
 
-def with_neighbour(orders: DataFrame, offset: int, name: str) -> DataFrame:
-    """Add the purchase time of the order `offset` places along in the `sequenced` orders."""
-    neighbours = orders.select(
-        CUSTOMER, (F.col("order_seq") - offset).alias("order_seq"), F.col(PURCHASED_AT).alias(name)
-    )
-    return orders.join(neighbours, [CUSTOMER, "order_seq"], "left")
+
+def _trailing(within: Callable[[int, str], Column], windows: Sequence[int]) -> list[Column]:
+    """Orders and revenue per window, from the sum of each of the `_summands` within so many days."""
+
+    def revenue(days: int) -> Column:
+        digits = sum(within(days, f"digit_{place}") * 2.0**power for place, power in enumerate(_DIGIT_POWERS))
+        above, below = (F.when(within(days, side) > 0, float("inf")).otherwise(0.0) for side in ("above", "below"))
+        return digits + within(days, "rest") + above - below
+
+    return [
+        *[within(days, "orders").alias(f"orders_{days}d") for days in windows],
+        *[revenue(days).alias(f"revenue_{days}d") for days in windows],
+    ]
 
 
 def _by_windows(orders: DataFrame, windows: Sequence[int]) -> DataFrame:
     by_time = Window.partitionBy(CUSTOMER).orderBy("micros")
     in_sequence = Window.partitionBy(CUSTOMER).orderBy("micros", "order_id")
+    summands = _summands()
     measures = {
         "order_seq": F.row_number().over(in_sequence).cast("long"),
         "previous_purchase": F.lag(PURCHASED_AT).over(in_sequence),
         "next_purchase": F.lead(PURCHASED_AT).over(in_sequence),
     }
-    for days in windows:
-        trailing = by_time.rangeBetween(1 - days * MICROS_PER_DAY, 0)
-        measures[f"orders_{days}d"] = F.count("*").over(trailing)
-        measures[f"revenue_{days}d"] = F.sum("order_value").over(trailing)
-    return orders.withColumn("micros", epoch_micros(PURCHASED_AT)).withColumns(measures)
+    for days in (0, *windows):
+        until_then = by_time.rangeBetween(Window.unboundedPreceding, -days * MICROS_PER_DAY)
+        measures |= {f"{name}_{days}d_back": F.sum(name).over(until_then) for name in summands}
+
+    def within(days: int, name: str) -> Column:
+        return F.expr(f"{name}_0d_back - coalesce({name}_{days}d_back, 0)")
 
+    summed = orders.withColumns({"micros": epoch_micros(PURCHASED_AT), **summands}).withColumns(measures)
+    return summed.select("*", *_trailing(within, windows))
 
-def _by_running_sums(orders: DataFrame, windows: Sequence[int]) -> DataFrame:
-    """A trailing sum is the account's running sum now less its running sum at the window's start.
 
-    Amounts are summed as decimals so that the difference is exact. What no decimal can hold is
-    counted by sign instead, NaN as both, and so affects only the windows that contain it.
-    """
-    value = F.col("order_value")
-    amount = value.try_cast("decimal(28,6)")
-    parts = {
-        "orders": F.lit(1),
-        "amount": or_zero(amount),
-        "above": flag(amount.isNull() & (value > 0)),
-        "below": flag(amount.isNull() & (-value > 0)),
-    }
-    instants = orders.groupBy(CUSTOMER, PURCHASED_AT).agg(
-        *[F.sum(part).alias(name) for name, part in parts.items()]
-    )
-    back = F.col("days_back")
-    marks = instants.withColumn("days_back", F.explode(F.lit([0, *windows]))).withColumn(
-        "at", plus_days(PURCHASED_AT, -back)
-    )
+def _by_slices(orders: DataFrame, windows: Sequence[int]) -> DataFrame:
+    summands, back = _summands(), F.col("days_back")
+    instants = orders.groupBy(CUSTOMER, PURCHASED_AT).agg(*[F.sum(part).alias(name) for name, part in summands.items()])
+    marks = instants.withColumn("days_back", F.explode(F.lit([0, *windows])))
     timeline = running(
-        marks,
+        marks.withColumn("at", plus_days(PURCHASED_AT, -back)),
         [CUSTOMER],
         ["at", "days_back"],
-        sums={f"{name}_so_far": F.when(back == 0, F.col(name)).otherwise(0) for name in parts},
+        sums={f"{name}_so_far": F.when(back == 0, F.col(name)).otherwise(0) for name in summands},
     )
 
     def within(days: int, name: str) -> Column:
         so_far = F.col(f"{name}_so_far")
         return F.sum(F.when(back == 0, so_far).when(back == days, -so_far))
 
-    def revenue(days: int) -> Column:
-        above, below = (
-            F.when(within(days, side) > 0, float("inf")).otherwise(0.0) for side in ("above", "below")
-        )
-        return within(days, "amount").cast("double") + above - below
-
-    trailing = timeline.groupBy(CUSTOMER, PURCHASED_AT).agg(
-        *[within(days, "orders").alias(f"orders_{days}d") for days in windows],
-        *[revenue(days).alias(f"revenue_{days}d") for days in windows],
+    trailing = timeline.groupBy(CUSTOMER, PURCHASED_AT).agg(*_trailing(within, windows))
+    sequenced = running(
+        orders,
+        [CUSTOMER],
+        [PURCHASED_AT, "order_id"],
+        sums={"order_seq": F.lit(1)},
+        previous={"previous_purchase": PURCHASED_AT},
+        following={"next_purchase": PURCHASED_AT},
     )
-    with_previous = with_neighbour(sequenced(orders), -1, "previous_purchase")
-    with_both = with_neighbour(with_previous, 1, "next_purchase")
-    return with_both.join(broadcast_if_small(trailing), [CUSTOMER, PURCHASED_AT])
+    return sequenced.join(broadcast_if_small(trailing), [CUSTOMER, PURCHASED_AT])
 
 
 def cadence(
@@ -117,7 +126,7 @@ def cadence(
     ordinary, hot = split_hot_keys(materialize(orders), CUSTOMER, hot_account_orders)
     accounts = [_by_windows(ordinary, windows)]
     if hot is not None:
-        accounts.append(_by_running_sums(hot, windows))
+        accounts.append(_by_slices(hot, windows))
     return union_all(accounts).select(
         "order_id",
         CUSTOMER,

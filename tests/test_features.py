@@ -61,6 +61,22 @@ def test_hot_accounts_get_the_same_features(spark, awkward_dir):
     assert_matches_statement(feature_matrix(history), "churn_feature_matrix", awkward_dir)
 
 
+@pytest.mark.parametrize("hot_account_orders", [2, 100])
+def test_long_and_nearly_equal_gaps_keep_their_deviation(spark, input_of, hot_account_orders):
+    moments = [at("2024-01-03") + timedelta(80 * n, microseconds=2 * (n == 2)) for n in range(3)]
+    tables = Tables(spark, input_of(**purchase_tables(CALENDAR + [("ana", moment, 1.0) for moment in moments])))
+    history = OrderHistory(order_layer(tables), hot_account_orders)
+    assert history.snapshots(history.months(150), min_orders=3).first().std_gap_micros == pytest.approx(2**0.5)
+
+
+def test_thousands_of_states_are_encoded(spark):
+    train = spark.range(3000).selectExpr("format_string('s%04d', id) AS customer_state", "double(id) AS spend")
+    encoder = FeatureEncoder.fit(train)
+    for spend, encoded in train.where("spend IN (0, 1234, 2999)").select("spend", encoder.encoded(train)).collect():
+        expected = [2999**0.5 if state == spend else -(2999**-0.5) for state in range(3000)]
+        assert encoded[1:] == pytest.approx(expected)
+
+
 def test_a_split_needs_five_snapshots(spark, input_of):
     regular = [("ana", at("2024-01-03"), 1.0), ("ana", at("2024-02-01"), 1.0), ("ana", at("2025-03-01"), 1.0)]
     with pytest.raises(InvalidDataError, match="at least 5 snapshots, found 4"):

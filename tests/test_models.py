@@ -149,6 +149,22 @@ def test_a_seed_and_the_train_rows_alone_fix_the_model(matrix, trainer):
     assert list(first) == pytest.approx(list(second))
 
 
+def test_the_number_of_cores_does_not_change_the_model(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr(
+        "string(id) AS customer_unique_id",
+        "make_date(2025, int(id % 12) + 1, 1) AS snapshot_date",
+        "'SP' AS customer_state",
+        "pmod(hash(id), 50) AS recency_days",
+        "int(pmod(hash(id, 1), 50) < pmod(hash(id), 50)) AS churn_label",
+    )
+
+    def forest_with(cores: int) -> str:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return Trainer(rows, QUICK).fit(FOREST).classifier.toDebugString.partition("\n")[2]
+
+    assert forest_with(2) == forest_with(8)
+
+
 @pytest.mark.parametrize("name", CANDIDATES)
 def test_contributions_add_up_to_the_score(trainer, name):
     model, rows = trainer.fit(name), trainer.rows("test")

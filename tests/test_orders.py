@@ -62,6 +62,14 @@ def test_a_broken_amount_spoils_only_the_windows_that_hold_it(spark, input_of, h
     assert revenue == pytest.approx({1: math.nan, 2: math.nan, 3: 2, 4: -math.inf, 5: 0}, nan_ok=True)
 
 
+@pytest.mark.parametrize("hot_account_orders", [1, 100])
+def test_amounts_of_any_size_are_summed_exactly(spark, input_of, hot_account_orders):
+    amounts = [1 / 3, 1e22, 4e-07, -1e300, 0.1, -2 / 3]
+    purchases = [("guest", at(f"2025-{2 * n + 1:02}-01"), amount) for n, amount in enumerate(amounts)]
+    orders = valued_purchases(Tables(spark, input_of(**purchase_tables(purchases))))
+    assert by_key(cadence(orders, [30], hot_account_orders), "order_seq", "revenue_30d") == dict(enumerate(amounts, 1))
+
+
 def test_distinct_customer_estimates_are_close(spark, filled_dir):
     with database(filled_dir) as connection:
         orders = connection.sql(statement("purchases")).df()
