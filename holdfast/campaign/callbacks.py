@@ -71,20 +71,20 @@ def _normalized(text: Column, raw: Column, default_tag: str) -> Column:
 
 def parse_push_requests(requests: DataFrame, default_tag: str) -> DataFrame:
     """One row per push request with its normalized `events`, or with the `reason` to reject it."""
-    bodies = request_bodies(requests, "push_events", ["events", *_FIELDS])
+    fields = text_fields(_FIELDS)
+    bodies = request_bodies(requests, "push_events", f"events array<struct<{fields}>>, {fields}")
     parsed = F.col("parsed")
-    has_list, is_bare = parsed["events"].isNotNull(), parsed["event"].isNotNull()
+    has_list = parsed["events"].isNotNull()
 
-    def listed(element_type: str) -> Column:
-        return parse_json("body", f"events array<{element_type}>")["events"]
+    # The second and last parse of a body gives the text of its events, or shows that it has none.
+    def events_as(kind: str) -> Column:
+        return parse_json("body", f"events {kind}")["events"]
 
+    is_bare = first_filled(parsed["event"]).isNotNull() & events_as("string").isNull()
     unpacked = bodies.withColumns(
         {
-            "callbacks": first_match(
-                (has_list, listed(text_fields(_FIELDS))),
-                (is_bare, F.array(parsed.dropFields("events"))),
-            ),
-            "raw": first_match((has_list, listed("string")), (is_bare, F.array("body"))),
+            "callbacks": F.coalesce(parsed["events"], F.array(parsed.dropFields("events", "end_marker"))),
+            "raw": first_match((has_list, events_as("array<string>")), (is_bare, F.array("body"))),
         }
     )
     events = F.zip_with(

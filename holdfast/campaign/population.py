@@ -20,7 +20,7 @@ from holdfast.functions.values import or_zero
 from holdfast.offers.drivers import LTV_SEGMENTS
 from holdfast.offers.roi import INCENTIVE_SHARE, segment_margin
 from holdfast.operators.frames import constants, nested, overall, side_by_side
-from holdfast.orders.rfm import rfm_measures, with_band
+from holdfast.orders.rfm import rfm_measures, with_bands
 from holdfast.runs import DEFAULT_AS_OF
 from holdfast.session import concurrently, materialize
 from holdfast.sources.store import Store
@@ -194,7 +194,7 @@ def incremental_value_by_segment(
     responses, segments = concurrently(
         spark,
         lambda: customer_responses(tables, as_of, windows),
-        lambda: with_band(spending, "monetary_value", "ltv_segment", LTV_SEGMENTS),
+        lambda: with_bands(spending, {"ltv_segment": ("monetary_value", LTV_SEGMENTS)}),
     )
     net_value = segment_margin() * (1 - INCENTIVE_SHARE)
     return (

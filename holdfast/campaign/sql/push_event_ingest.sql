@@ -3,7 +3,7 @@ WITH lists AS (
     SELECT
         request_id,
         CASE WHEN json_type(j -> 'events') = 'ARRAY' THEN j -> '$.events[*]'
-            WHEN (j ->> 'events') IS NULL AND (j ->> 'event') IS NOT NULL THEN [j] END AS events
+            WHEN (j ->> 'events') IS NULL AND trim(j ->> 'event') <> '' THEN [j] END AS events
     FROM request_objects WHERE endpoint = 'push_events'
 ), callbacks AS (
     SELECT

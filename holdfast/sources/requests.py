@@ -18,32 +18,31 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def text_fields(names: Sequence[str]) -> str:
-    """A schema that reads each field as text, whatever its JSON type."""
-    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
+    """The fields of a schema that reads each of them as text, whatever its JSON type."""
+    return ", ".join(f"`{name}` string" for name in names)
 
 
 def parse_json(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
-def request_bodies(requests: DataFrame, endpoint: str, fields: Sequence[str]) -> DataFrame:
-    """The requests to `endpoint` with `parsed`: the body's fields, null unless it is an object.
+def request_bodies(requests: DataFrame, endpoint: str, fields: str) -> DataFrame:
+    """The requests to `endpoint` with `parsed`: the body's `fields`, null unless it is exactly one object.
 
-    The parser stops at the end of the first value and would accept anything after it. Inside
-    an envelope it has to get through the whole body to reach the closing field.
+    The parser stops at the end of the first value and would accept anything after it. So the body
+    is put in a list before an end marker, which must turn up as the second and last element. The
+    marker is the body's own digest, which no body can contain.
     """
-    envelope = parse_json(
-        F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"closed":true}')),
-        f"bodies array<{text_fields(fields)}>, closed boolean",
+    marker = F.sha2("body", 256)
+    values = parse_json(
+        F.concat(F.lit("["), "body", F.lit(',{"end_marker":"'), "marker", F.lit('"}]')),
+        f"array<struct<{fields}, end_marker string>>",
     )
+    marked = requests.where(F.col("endpoint") == endpoint).withColumn("marker", marker)
     # As a generator the parse runs once per row, however many filters follow.
-    opened = requests.where(F.col("endpoint") == endpoint).select(
-        "request_id", "received_at", "body", F.inline_outer(F.array(envelope))
-    )
-    is_one_value = F.col("closed") & (F.size("bodies") == 1)
-    return opened.select(
-        "request_id", "received_at", "body", F.when(is_one_value, F.get("bodies", 0)).alias("parsed")
-    )
+    opened = marked.withColumn("values", F.explode_outer(F.array(values)))
+    is_one_value = (F.size("values") == 2) & (F.get("values", 1)["end_marker"] == F.col("marker"))
+    return opened.select("request_id", "received_at", "body", F.when(is_one_value, F.get("values", 0)).alias("parsed"))
 
 
 def request_fields(
@@ -56,7 +55,7 @@ def request_fields(
         (F.col("parsed").isNull(), NOT_AN_OBJECT),
         *[(values[name].isNull(), f"missing_{name}") for name in required],
     )
-    bodies = request_bodies(requests, endpoint, fields)
+    bodies = request_bodies(requests, endpoint, text_fields(fields))
     return bodies.withColumns({**values, "reason": reason}).drop("parsed")
 
 

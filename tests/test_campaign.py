@@ -60,6 +60,17 @@ def test_callbacks_are_logged_once_with_their_json(spark, input_of, store):
     assert by_key(rejected, "request_id", "reason") == {4: "event_without_customer"}
 
 
+def test_a_push_body_that_is_no_list_of_objects_and_no_bare_event_is_rejected(spark, input_of, store):
+    opened = {"event": "opened", "event_time": "2026-05-28T14:30:00Z", "external_id": "ana"}
+    # Damaged bodies, made up for the test.
+    lists = [[], "x", 7, {}, opened, [7], [opened, None], [7, opened], [opened, [opened]], [json.dumps(opened)]]
+    bodies = [{"events": events, **opened} for events in lists] + [{**opened, "events": events} for events in lists]
+    bodies += [{**opened, "event": " ", "event_type": "opened"}, json.dumps(opened) + '],"x":[1']
+    input_dir = input_of(service_requests=requests_to("push_events", [{**opened, "events": None}, *bodies]))
+    assert [row.request_id for row in push_event_ingest(spark, input_dir, store.root).collect()] == [1]
+    assert store.log("rejected/push_requests").read().count() == len(bodies)
+
+
 def test_times_at_the_ends_of_the_calendar_do_not_stop_the_ingest(spark, input_of, store):
     times = ["0001-01-01T00:00:00+05:00", "2026-05-28T14:30:00Z", "9999-12-31T23:59:59-03:00"]
     bodies = [{"event": "opened", "event_time": moment, "external_id": "ana", "id": "n1"} for moment in times]

@@ -106,6 +106,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_one_whole_json_object_is_a_request_body(spark, input_of):
     # Damaged bodies, made up for the test.
     damaged = ['{"a": "x"', '{"a": "x"} and', '{"a": "x"},{}', '[{"a": "x"}]', "{'a': 'x'}", "null", "", None]
+    damaged += ['{"a": "x"}],"closed":true} not json', '{"a": "x"}],"x":[1', '{"a": "x"},{"end_marker": ""}]', "7"]
     bodies = [{"a": " x "}, {"a": 12}, {"a": "  "}, *damaged]
     requests = Tables(spark, input_of(service_requests=requests_to("test", bodies)))["service_requests"]
     fields = request_fields(requests, "test", ["a"])
