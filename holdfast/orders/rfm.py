@@ -6,16 +6,16 @@ split by customer id, so the bands are the same in every run.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER
 from holdfast.functions.time import whole_days_between
-from holdfast.functions.values import flag, or_zero
-from holdfast.operators.frames import constant_frame
-from holdfast.operators.ordered import with_quartile_band
+from holdfast.functions.values import first_match, flag, or_zero
+from holdfast.operators.frames import constant_frame, melt
+from holdfast.operators.ordered import quartile_of, running
 from holdfast.orders.customers import INACTIVITY_DAYS, analysis_end, purchase_totals
 from holdfast.session import materialize
 from holdfast.sources.store import Store
@@ -26,6 +26,8 @@ RECENCY_BANDS = ("Most recent", "Recent", "Stale", "Most stale")
 FREQUENCY_BANDS = ("Low frequency", "Mid-low frequency", "Mid-high frequency", "High frequency")
 MONETARY_BANDS = ("Low value", "Mid-low value", "Mid-high value", "High value")
 
+_ACTIVITY_BANDS = {"recency_band": ("recency_days", RECENCY_BANDS), "frequency_band": ("orders_n", FREQUENCY_BANDS)}
+
 
 def rfm_measures(tables: Tables) -> DataFrame:
     """Per person: `recency_days`, `churn_90d_flag`, `orders_n` and what they spent."""
@@ -40,19 +42,34 @@ def rfm_measures(tables: Tables) -> DataFrame:
     )
 
 
-def with_band(persons: DataFrame, measure: str, name: str, bands: Sequence[str]) -> DataFrame:
-    return with_quartile_band(persons, [], [measure, CUSTOMER], name, bands)
+def with_bands(persons: DataFrame, bands: Mapping[str, tuple[str, Sequence[str]]]) -> DataFrame:
+    """Add a column per entry of `bands`, which names a measure and its four quartiles.
+
+    One sort of narrow rows finds, for all measures at once, the person with whom each quartile
+    begins. Everyone then gets their band by comparison with those.
+    """
+    persons, one = materialize(persons), F.lit(1)
+    values = melt(persons, [CUSTOMER], [measure for measure, _ in bands.values()], "measure")
+    ranked = running(values, ["measure"], ["value", CUSTOMER], sums={"position": one}, totals={"size": one})
+    quartile, before = (quartile_of(F.col("position") - step, F.col("size")) for step in (0, 1))
+    openers = sorted(ranked.where(quartile > before).select("measure", quartile, "value", CUSTOMER).collect())
 
+    def band(measure: str, names: Sequence[str]) -> Column:
+        own = F.col(measure)
+        reached = [
+            ((own > value) | ((own == value) & (F.col(CUSTOMER) >= person)), names[number - 1])
+            for of_measure, number, value, person in reversed(openers)
+            if of_measure == measure
+        ]
+        return first_match(*reached, default=names[0])
 
-def _with_activity_bands(persons: DataFrame) -> DataFrame:
-    by_recency = with_band(persons, "recency_days", "recency_band", RECENCY_BANDS)
-    return with_band(by_recency, "orders_n", "frequency_band", FREQUENCY_BANDS)
+    return persons.withColumns({name: band(*rule) for name, rule in bands.items()})
 
 
 def rfm_bands(spark: SparkSession, input_dir: str) -> DataFrame:
     """Put every customer in recency, frequency and monetary quartiles and flag inactivity."""
-    persons = _with_activity_bands(rfm_measures(Tables(spark, input_dir)).drop("total_value"))
-    return with_band(persons, "monetary_value", "monetary_band", MONETARY_BANDS)
+    persons = rfm_measures(Tables(spark, input_dir)).drop("total_value")
+    return with_bands(persons, {**_ACTIVITY_BANDS, "monetary_band": ("monetary_value", MONETARY_BANDS)})
 
 
 def churn_heat_table(segments: DataFrame) -> DataFrame:
@@ -70,7 +87,7 @@ def rfm_segment_summary(
     """Compare inactivity and value over all sixteen recency and frequency segments."""
     keys = ["recency_band", "frequency_band"]
     occupied = (
-        _with_activity_bands(rfm_measures(Tables(spark, input_dir)).drop("monetary_value"))
+        with_bands(rfm_measures(Tables(spark, input_dir)).drop("monetary_value"), _ACTIVITY_BANDS)
         .groupBy(keys)
         .agg(
             F.count("*").alias("customers_n"),
