@@ -126,6 +126,6 @@ def cycle_tiers(log: DataFrame) -> DataFrame:
     return cycles.withColumn("is_latest", is_latest)
 
 
-def cycle_tier_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+def cycle_tier_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count actions, sends and holdouts per campaign cycle and tier, unknown tiers included."""
-    return cycle_tiers(Tables(spark, input_dir)[ACTION_LOG])
+    return cycle_tiers(full_action_log(Tables(spark, input_dir), Store(spark, output_dir)))

@@ -16,7 +16,6 @@ from holdfast.columns import CUSTOMER, RUN_TAG
 from holdfast.functions.text import first_filled
 from holdfast.functions.time import parse_instant
 from holdfast.functions.values import first_match, or_zero
-from holdfast.operators.frames import time_range
 from holdfast.operators.keys import keep_first
 from holdfast.runs import DEFAULT_RUN_DATE, run_tag
 from holdfast.session import concurrently, materialize, meanwhile
@@ -132,8 +131,7 @@ def ingest_callbacks(requests: DataFrame, log: EventLog, store: Store, run_date:
     )
     with meanwhile(store.spark, lambda: store.set_aside("push_requests", refused(judged), REQUEST_KEY)):
         # A repeat has the same event time, so the rest of the log need not be read.
-        in_range = F.col("event_ts").between(*time_range(received, "event_ts", "event_ts"))
-        inserted = log.append(unseen_callbacks(received, log.read().where(in_range)))
+        inserted = log.append(unseen_callbacks(received, log.around(received, "event_ts")))
     received_n, inserted_n = concurrently(store.spark, received.count, inserted.count)
     store.report_counts(
         "push_event_ingest", received=received_n, inserted=inserted_n, duplicates=received_n - inserted_n

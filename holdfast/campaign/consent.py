@@ -6,19 +6,24 @@ channel, but is itself only changed by events on `all`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.events import has_type
+from holdfast.campaign.events import full_event_log, has_type
 from holdfast.columns import CUSTOMER
+from holdfast.functions.values import or_false
 from holdfast.operators.joins import as_of_join, broadcast_if_small
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
+OPT_OUTS = "opt_outs"
 ALL_CHANNELS = "all"
 
 _PAIR = [CUSTOMER, "channel"]
 
+# An ingested event has no id. Of events at one time it counts as the last, and among such the opt-out does.
+_UNNUMBERED = 2**63 - 1
+
 
 def consent_changes(events: DataFrame) -> DataFrame:
     """Each opt-out and opt-in as the suppression row that it alone would give."""
@@ -27,7 +32,7 @@ def consent_changes(events: DataFrame) -> DataFrame:
         has_type("opt_out").alias("active"),
         F.col("event_ts").alias("created_at"),
         F.col("event_ts").alias("updated_at"),
-        F.col("id").alias("last_event_id"),
+        F.coalesce("id", F.lit(_UNNUMBERED)).alias("last_event_id"),
     )
 
 
@@ -43,11 +48,19 @@ def merge_suppressions(rows: DataFrame) -> DataFrame:
     )
 
 
-def blocked_channels(events: DataFrame, channels: list[str]) -> DataFrame:
-    """Per customer with any block: which of `channels` and `all` are `blocked` now."""
-    changes = consent_changes(events).where(F.col("channel").isin(ALL_CHANNELS, *channels))
-    blocks = merge_suppressions(changes).where("active")
-    return blocks.groupBy(CUSTOMER).agg(F.collect_set("channel").alias("blocked"))
+def suppressions(tables: Tables, store: Store) -> DataFrame:
+    """The stored opt-out table as it stands after all logged events, ingested callbacks included."""
+    rows, table = consent_changes(full_event_log(tables, store)), store.table(OPT_OUTS)
+    return merge_suppressions(rows.unionByName(table.read(rows.schema)) if table.exists() else rows)
+
+
+def with_allowed_channels(queue: DataFrame, wanted: Column, consent: DataFrame | None) -> DataFrame:
+    """Add `allowed_channels`: the `wanted` ones, in order, that the customer's `suppressions` leave."""
+    if consent is None:
+        return queue.withColumn("allowed_channels", wanted)
+    blocks = consent.where("active").groupBy(CUSTOMER).agg(F.collect_set("channel").alias("blocked"))
+    allowed = F.filter(wanted, lambda one: ~or_false(F.arrays_overlap("blocked", F.array(one, F.lit(ALL_CHANNELS)))))
+    return queue.join(blocks, CUSTOMER, "left").withColumn("allowed_channels", allowed).drop("blocked")
 
 
 def blocked_at_the_time(contacts: DataFrame, events: DataFrame, at: str) -> DataFrame:
@@ -69,8 +82,5 @@ def blocked_at_the_time(contacts: DataFrame, events: DataFrame, at: str) -> Data
 
 def opt_out_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge opt-out and opt-in events into the suppression table, and return the table."""
-    table = Store(spark, output_dir).table("opt_outs")
-    rows = consent_changes(Tables(spark, input_dir)["retention_events"])
-    if table.exists():
-        rows = rows.unionByName(table.read(rows.schema))
-    return table.publish(merge_suppressions(rows)).drop("last_event_id")
+    store = Store(spark, output_dir)
+    return store.table(OPT_OUTS).publish(suppressions(Tables(spark, input_dir), store)).drop("last_event_id")

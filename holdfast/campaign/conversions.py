@@ -16,10 +16,10 @@ from holdfast.campaign.events import EventLog
 from holdfast.columns import CUSTOMER, PURCHASED_AT, RUN_TAG, TIER
 from holdfast.functions.time import plus_days
 from holdfast.operators.frames import time_range
-from holdfast.operators.joins import as_of_join, interval_join
+from holdfast.operators.joins import as_of_join, broadcast_if_small, interval_join
 from holdfast.operators.keys import keep_first
 from holdfast.orders.layer import order_values, purchases
-from holdfast.session import materialize, meanwhile
+from holdfast.session import concurrently, materialize, meanwhile
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
@@ -42,8 +42,8 @@ def attribute_orders(actions: DataFrame, orders: DataFrame) -> DataFrame:
         F.max("window_end").alias("span_end"),
         F.min(action).alias("action"),
     )
-    candidates = interval_join(
-        materialize(spans), orders, CUSTOMER, start="span_start", end="span_end", at=PURCHASED_AT
+    candidates = materialize(
+        interval_join(spans, orders, CUSTOMER, start="span_start", end="span_end", at=PURCHASED_AT)
     )
     reach_start = plus_days(PURCHASED_AT, -F.col("window_days"))
     first_holds = F.col("span_start") >= reach_start
@@ -69,32 +69,70 @@ def attribute_orders(actions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def _in_reach(orders: DataFrame, actions: DataFrame) -> DataFrame:
+    return orders.where(F.col(PURCHASED_AT).between(*time_range(actions, "executed_at", "window_end")))
+
+
+class _Matched:
+    """The ids of the actions and orders that earlier runs with the same windows have dealt with.
+
+    Ids and not times mark the progress, so a row is matched however late it arrives.
+    """
+
+    def __init__(self, store: Store, windows: AttributionWindows):
+        folder = f"conversion_inputs/{windows.high_days}-{windows.medium_days}-{windows.low_days}"
+        self._actions, self._orders = store.log(f"{folder}/actions"), store.log(f"{folder}/orders")
+
+    def unsettled(self, actions: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The orders that are new or in reach of a new action, and the actions that could hold them."""
+        if not (self._actions.exists() and self._orders.exists()):
+            return actions, orders
+        new_actions = materialize(actions.join(self._actions.read("action_id bigint"), "action_id", "left_anti"))
+        reopened = _in_reach(orders, new_actions).join(new_actions.select(CUSTOMER).distinct(), CUSTOMER, "left_semi")
+        new_orders = orders.join(self._orders.read("order_id string"), "order_id", "left_anti")
+        orders = materialize(new_orders.unionByName(reopened).distinct())
+        first, last = time_range(orders, PURCHASED_AT, PURCHASED_AT)
+        open_then = actions.where((F.col("window_end") >= first) & (F.col("executed_at") <= last))
+        return open_then.join(broadcast_if_small(orders.select(CUSTOMER).distinct()), CUSTOMER, "left_semi"), orders
+
+    def record(self, actions: DataFrame, orders: DataFrame) -> None:
+        concurrently(
+            actions.sparkSession,
+            lambda: self._actions.append_new(actions.select("action_id"), ["action_id"]),
+            lambda: self._orders.append_new(orders.select("order_id"), ["order_id"]),
+        )
+
+
 def detect_conversions(
     tables: Tables, log: EventLog, store: Store, windows: AttributionWindows
 ) -> DataFrame:
-    """Append the conversions that the log lacks as `converted` events, and return them."""
-    actions = with_window(usable_actions(full_action_log(tables, store)), windows.days())
-    in_reach = F.col(PURCHASED_AT).between(*time_range(actions, "executed_at", "window_end"))
-    orders = materialize(purchases(tables).where(in_reach).select(CUSTOMER, "order_id", PURCHASED_AT))
+    """Append the conversions that the log lacks as `converted` events, and return them.
+
+    An order value that the log's decimal cannot hold is kept in the event's metadata.
+    """
+    all_actions = with_window(usable_actions(full_action_log(tables, store)), windows.days())
+    all_orders = materialize(_in_reach(purchases(tables), all_actions).select(CUSTOMER, "order_id", PURCHASED_AT))
+    matched = _Matched(store, windows)
+    actions, orders = matched.unsettled(all_actions, all_orders)
 
     event_key = [*_CONVERSION_KEY, "channel"]
-    logged = log.read().where(F.col("event_type") == "converted").select(event_key).distinct()
-    conversions = (
-        attribute_orders(actions, orders)
-        .join(logged, event_key, "left_anti")
-        .join(order_values(tables["order_payments"]), "order_id", "left")
-    )
-    conversions = materialize(conversions.select(*event_key, *_METADATA, "event_ts", "order_value"))
+    logged = log.around(orders, PURCHASED_AT).where(F.col("event_type") == "converted").select(event_key).distinct()
+    values = order_values(tables["order_payments"].join(orders, "order_id", "left_semi"))
+    found = attribute_orders(actions, orders).join(logged, event_key, "left_anti").join(values, "order_id", "left")
+    conversions = materialize(found.select(*event_key, *_METADATA, "event_ts", "order_value"))
+    as_decimal = F.col("order_value").try_cast("decimal(10,2)")
+    oversized = F.when(as_decimal.isNull(), F.col("order_value")).alias("order_value")
     inserted = log.append(
         conversions.withColumns(
             {
                 "event_type": F.lit("converted"),
-                "order_value": F.col("order_value").try_cast("decimal(10,2)"),
-                "metadata": F.to_json(F.struct(*_METADATA)),
+                "order_value": as_decimal,
+                "metadata": F.to_json(F.struct(*_METADATA, oversized), {"ignoreNullFields": "true"}),
             }
         )
     )
-    store.report_counts("conversion_detection", inserted=inserted.count())
+    with meanwhile(store.spark, lambda: matched.record(all_actions, orders)):
+        store.report_counts("conversion_detection", inserted=inserted.count())
     return conversions
 
 
@@ -106,7 +144,8 @@ def conversion_detection(
 ) -> DataFrame:
     """Log each order inside an action's window as a conversion of that run, once.
 
-    Holdouts convert too, since lift compares the two. Returns the newly logged conversions.
+    Holdouts convert too, since lift compares the two. A later run matches only what has arrived since
+    against the other side. Returns the newly logged conversions.
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
     log = EventLog(store, tables["retention_events"])

@@ -1,29 +1,37 @@
 """The daily dispatch: who gets a coupon today, and who is skipped and why.
 
-Each customer's route is decided once per run date and stored before anything else. The outbox
-and the logs are then filled from those decisions with whatever they still lack, so a job that
-is stopped or run again sends and logs nobody twice.
+The decision to send is stored, with its coupon, before anything else. The outbox and the action log
+are then filled from those decisions with whatever they still lack, so a job that is stopped or run
+again sends and logs nobody twice. A skip is not final: a later run of the same day judges those
+customers again, and counts the sends so far against the caps.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import ACTION_LOG
+from holdfast.campaign.actions import ACTION_LOG, normalized_tier, was_sent
+from holdfast.campaign.configuration import Configuration, ContactPolicy
+from holdfast.campaign.consent import OPT_OUTS, suppressions, with_allowed_channels
 from holdfast.campaign.coupons import CODE, CouponRegistry, code_number
-from holdfast.campaign.policy import COMBINED_CHANNEL, SEND, ContactPolicy, govern_queue
-from holdfast.columns import CUSTOMER, RUN_TAG, SCORE, TIER
-from holdfast.functions.tiers import LOW, by_tier
+from holdfast.campaign.events import EVENT_LOG
+from holdfast.campaign.policy import SEND, govern_queue
+from holdfast.columns import CUSTOMER, RUN_TAG, SCORE, SNAPSHOT, TIER
+from holdfast.functions.tiers import LOW, TIERS, by_tier
 from holdfast.functions.time import timestamp_literal
-from holdfast.functions.values import first_match
-from holdfast.operators.frames import conform, union_all
-from holdfast.runs import DEFAULT_DISPATCH_TIME, DEFAULT_RUN_DATE, run_tag
-from holdfast.scores.feed import contactable_predictions
+from holdfast.functions.values import lookup
+from holdfast.offers.drivers import DRIVER_GROUP, OFFER
+from holdfast.offers.payload import RETENTION_PAYLOAD, TIER_CHANNELS, UNEXPLAINED, retention_payload_build
+from holdfast.operators.frames import conform
+from holdfast.runs import DEFAULT_DISPATCH_TIME, DEFAULT_RUN_DATE, RUN_TAG_DATE, run_tag
+from holdfast.scores.feed import ROW_ID, contactable_predictions
+from holdfast.scores.serving import ServingTable
 from holdfast.session import concurrently, materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, month_of
 from holdfast.sources.tables import SCHEMAS, Tables
 
 SKIPPED = "skipped"
@@ -35,74 +43,106 @@ ALREADY_LOGGED = "already_logged"
 
 _DISPATCH_KEY = [CUSTOMER, RUN_TAG]
 _DECISION_SCHEMA = """
-    customer_unique_id string, churn_probability double, risk_tier string, route string,
-    reason_code string, channel string, discount_pct int, coupon_code string, run_date_tag string"""
+    customer_unique_id string, snapshot_date date, risk_tier string, churn_probability double,
+    recommended_offer_type string, allowed_channels array<string>, outcome string, queue_rank bigint,
+    coupon_code string, channel string, discount_pct int, run_date_tag string, decided_at timestamp_ntz"""
 
 
-def log_skipped(skipped: DataFrame, store: Store, run_at: datetime) -> None:
-    """Append customers to the skipped log, once per day and `reason_code`."""
-    entries = skipped.select(
-        CUSTOMER,
-        F.lit(run_tag(run_at.date())).alias(RUN_TAG),
-        "reason_code",
-        SCORE,
-        TIER,
-        timestamp_literal(run_at).alias("evaluated_at"),
-    )
-    store.log("skipped_actions").append_new(entries, [*_DISPATCH_KEY, "reason_code"])
-
+def _tier_channels() -> Column:
+    return lookup(TIER, {tier: F.lit(list(channels)) for tier, channels in TIER_CHANNELS.items()})
 
-def route(queue: DataFrame, action_log: DataFrame, tag: str) -> DataFrame:
-    """Send to the explained customers of a queue with `allowed_channels` and `outcome`, or say why not.
 
-    The LOW tier waits, and nobody is contacted twice in a run.
-    """
-    logged = action_log.where(F.col(RUN_TAG) == tag).groupBy(CUSTOMER).agg(F.lit(True).alias("logged"))
-    reason = first_match(
-        (F.col(TIER) == LOW, LOW_TIER_DEFERRED),
-        (F.col("logged"), ALREADY_LOGGED),
-        (F.col("outcome") != SEND, F.col("outcome")),
-    )
-    explained = queue.where(F.isnotnull("top_feature"))
-    return explained.join(logged, CUSTOMER, "left").select(
+def log_skipped(decisions: DataFrame, store: Store, run_at: datetime) -> None:
+    """Append the customers who get no send to the skipped log, once per day and reason."""
+    entries = decisions.where(F.col("outcome") != SEND).select(
         CUSTOMER,
+        F.lit(run_tag(run_at.date())).alias(RUN_TAG),
+        F.col("outcome").alias("reason_code"),
         SCORE,
         TIER,
-        F.when(reason.isNull(), SEND).otherwise(SKIPPED).alias("route"),
-        reason.alias("reason_code"),
-        F.when(reason.isNull(), F.array_join("allowed_channels", "_")).alias("channel"),
-        F.lit(tag).alias(RUN_TAG),
-    )
-
-
-def _with_coupons(routed: DataFrame, registry: CouponRegistry, run_at: datetime) -> DataFrame:
-    """A send is only kept together with its registered coupon."""
-    is_send = F.col("route") == SEND
-    wanted = routed.where(is_send).withColumns(
-        {
-            "issued_for": F.concat_ws(":", F.lit("dispatch"), RUN_TAG, CUSTOMER),
-            "discount_pct": F.lit(DISPATCH_DISCOUNT_PCT),
-            "created_at": timestamp_literal(run_at),
-        }
+        timestamp_literal(run_at).alias("evaluated_at"),
     )
-    return conform(union_all([registry.issue(wanted), routed.where(~is_send)]), _DECISION_SCHEMA)
+    store.log("skipped_actions", dated_by=RUN_TAG_DATE).append_new(entries, [*_DISPATCH_KEY, "reason_code"])
 
 
-def _as_actions(sends: DataFrame, run_at: datetime) -> DataFrame:
+def _as_actions(sends: DataFrame) -> DataFrame:
     actions = sends.withColumns(
         {
             # Unique because the code is, and negative to stay clear of the log's own sequence.
             "id": -code_number(CODE) - 1,
             "action_type": by_tier("winback", "nurture", "loyalty"),
             "execution_status": F.lit("sent"),
-            "executed_at": timestamp_literal(run_at),
+            "executed_at": F.col("decided_at"),
             "holdout": F.lit(False),
-            "campaign_cycle": F.lit(run_at.date()),
+            "campaign_cycle": F.col("decided_at").cast("date"),
         }
     )
     return conform(actions, SCHEMAS[ACTION_LOG])
 
 
+class _Day:
+    """The sends under one run tag: those of the input's action log, and those decided here."""
+
+    def __init__(self, tables: Tables, store: Store, run_at: datetime, secret: str):
+        self._store, self._run_at, self._tag = store, run_at, run_tag(run_at.date())
+        self._decisions = store.log("dispatch_decisions", dated_by=RUN_TAG_DATE)
+        self._logged = tables[ACTION_LOG].where(F.col(RUN_TAG) == self._tag)
+        self._registry = CouponRegistry(store, tables[ACTION_LOG], secret)
+
+    def _sends(self) -> DataFrame:
+        this_month = self._decisions.read(_DECISION_SCHEMA, months=month_of(self._run_at))
+        return this_month.where(F.col(RUN_TAG) == self._tag)
+
+    def decide(
+        self,
+        queue: DataFrame,
+        exclusions: Sequence[tuple[Column, str]],
+        tie_break: str,
+        policy: ContactPolicy | None,
+        hold: str | None,
+    ) -> DataFrame:
+        """Give an `outcome` to everyone in the queue who has not been sent to from here today."""
+        logged = self._logged.groupBy(CUSTOMER).agg(F.lit(True).alias("logged"))
+        waiting = queue.join(self._sends(), CUSTOMER, "left_anti").join(logged, CUSTOMER, "left")
+        barred = [*exclusions, (F.col(TIER) == LOW, LOW_TIER_DEFERRED), (F.col("logged"), ALREADY_LOGGED)]
+        here, elsewhere = _count_by_tier(self._sends()), _count_by_tier(self._logged.where(was_sent()))
+        governed = govern_queue(waiting, policy, self._run_at, tie_break, barred, here + elsewhere, hold)
+        return materialize(
+            governed.withColumns(
+                {
+                    "queue_rank": F.col("queue_rank") + here,
+                    RUN_TAG: F.lit(self._tag),
+                    "decided_at": timestamp_literal(self._run_at),
+                }
+            )
+        )
+
+    def carry_out(self, decided: DataFrame) -> DataFrame:
+        """Store the sends with their coupons, bring outbox and logs up to date, and return the whole day."""
+        wanted = decided.where(F.col("outcome") == SEND).withColumns(
+            {
+                "issued_for": F.concat_ws(":", F.lit("dispatch"), RUN_TAG, CUSTOMER),
+                "channel": F.array_join("allowed_channels", "_"),
+                "discount_pct": F.lit(DISPATCH_DISCOUNT_PCT),
+                "created_at": F.col("decided_at"),
+            }
+        )
+        self._decisions.append(conform(self._registry.issue(wanted), _DECISION_SCHEMA))
+        sends, store = self._sends(), self._store
+        concurrently(
+            store.spark,
+            lambda: store.log("outbox", dated_by=RUN_TAG_DATE).append_new(sends.drop("outcome"), _DISPATCH_KEY),
+            lambda: store.log(ACTION_LOG, dated_by=RUN_TAG_DATE).append_new(_as_actions(sends), _DISPATCH_KEY),
+            lambda: log_skipped(decided, store, self._run_at),
+        )
+        return sends.unionByName(conform(decided.where(F.col("outcome") != SEND), _DECISION_SCHEMA))
+
+
+def _count_by_tier(sends: DataFrame) -> Column:
+    """For any row, how many of `sends` went to its tier."""
+    return by_tier(*sends.agg(*[F.count_if(normalized_tier() == tier) for tier in TIERS]).first())
+
+
 def daily_dispatch(
     spark: SparkSession,
     input_dir: str,
@@ -114,33 +154,73 @@ def daily_dispatch(
     """Route the latest snapshot's contactable, explained customers and give the sends a coupon.
 
     Sends go to `outbox` and `retention_actions`, timed at 15:00 UTC, and the others to
-    `skipped_actions`. Opt-outs and caps are only applied if a `policy` is given. Returns all
-    decisions of the run date.
+    `skipped_actions`. Caps and the send window apply if a `policy` is given or a configuration is
+    stored. Opt-outs apply then too, and as soon as the output folder holds opt-outs or events.
+    Returns all decisions of the run date.
+    """
+    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
+    configuration = Configuration.read(store)
+    policy = policy or (configuration.policy() if configuration.stored else None)
+    knows_consent = policy or store.table(OPT_OUTS).exists() or store.log(EVENT_LOG).exists()
+    consent = suppressions(tables, store) if knows_consent else None
+
+    explained = contactable_predictions(tables["score_feed"], "top_feature").where(F.isnotnull("top_feature"))
+    queue = with_allowed_channels(explained, _tier_channels(), consent)
+    day = _Day(tables, store, datetime.combine(run_date, DEFAULT_DISPATCH_TIME.time()), secret)
+    is_send = F.col("outcome") == SEND
+    return day.carry_out(day.decide(queue, [], ROW_ID, policy, configuration.hold(run_date))).select(
+        CUSTOMER,
+        SCORE,
+        TIER,
+        F.when(is_send, SEND).otherwise(SKIPPED).alias("route"),
+        F.when(~is_send, F.col("outcome")).alias("reason_code"),
+        "channel",
+        "discount_pct",
+        CODE,
+    )
+
+
+def payload_dispatch_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_at: datetime = DEFAULT_DISPATCH_TIME,
+    secret: str = "",
+    payload_date: date | None = None,
+) -> DataFrame:
+    """Load a published payload into the serving table, and dispatch that table's latest snapshot.
+
+    The payload is that of `payload_date`, or the latest, from `retention_payload_build` or
+    `orders_to_actions_run`; only a trial run builds its own. The stored opt-outs are first brought
+    up to date. Caps, send window, pause and blocked dates come from the stored configuration.
+    Holdouts are never sent to, and neither are served rows without an explanation.
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
-    tag, run_at = run_tag(run_date), datetime.combine(run_date, DEFAULT_DISPATCH_TIME.time())
-    action_log, decision_log = tables[ACTION_LOG], store.log("dispatch_decisions")
-
-    def decided() -> DataFrame:
-        return decision_log.read(_DECISION_SCHEMA).where(F.col(RUN_TAG) == tag)
-
-    queue = contactable_predictions(tables["score_feed"], "top_feature")
-    if policy is None:
-        queue = queue.withColumns({"allowed_channels": F.lit([COMBINED_CHANNEL]), "outcome": F.lit(SEND)})
-    else:
-        queue = govern_queue(queue, tables["retention_events"], policy, run_at)
-    routed = materialize(route(queue.join(decided(), CUSTOMER, "left_anti"), action_log, tag))
-    decision_log.append(_with_coupons(routed, CouponRegistry(store, action_log, secret), run_at))
-
-    decisions = decided()
-    sends = decisions.where(F.col("route") == SEND).drop("route", "reason_code")
-    concurrently(
+    serving = ServingTable(store)
+
+    def load_payload() -> None:
+        if store.is_scratch:
+            retention_payload_build(spark, input_dir, store.root, payload_date or run_at.date())
+        published = store.table(RETENTION_PAYLOAD, payload_date or store.latest_run_date(RETENTION_PAYLOAD))
+        serving.load_payload(published.read(), run_tag(run_at.date()))
+
+    configuration, consent, _ = concurrently(
         spark,
-        lambda: store.log("outbox").append_new(sends, _DISPATCH_KEY),
-        lambda: store.log(ACTION_LOG).append_new(_as_actions(sends, run_at), _DISPATCH_KEY),
-        lambda: log_skipped(decisions.where(F.col("route") == SKIPPED), store, run_at),
+        lambda: Configuration.update(store),
+        lambda: store.table(OPT_OUTS).publish(suppressions(tables, store)),
+        load_payload,
+    )
+    wanted = F.coalesce(F.split("primary_channels", ","), _tier_channels())
+    queue = with_allowed_channels(serving.latest().withColumnRenamed("run_date", SNAPSHOT), wanted, consent)
+    exclusions = [
+        (F.col("control_group_flag"), "holdout"),
+        (F.coalesce(DRIVER_GROUP, F.lit(UNEXPLAINED)) == UNEXPLAINED, "unexplained"),
+    ]
+    day = _Day(tables, store, run_at, secret)
+    decided = day.decide(queue, exclusions, CUSTOMER, configuration.policy(), configuration.hold(run_at.date()))
+    return day.carry_out(decided).select(
+        CUSTOMER, SNAPSHOT, TIER, SCORE, OFFER, "allowed_channels", "outcome", "queue_rank", CODE
     )
-    return decisions.drop(RUN_TAG)
 
 
 def governed_dispatch(
@@ -148,12 +228,17 @@ def governed_dispatch(
     input_dir: str,
     output_dir: str | None = None,
     run_at: datetime = DEFAULT_DISPATCH_TIME,
-    policy: ContactPolicy = ContactPolicy(),
+    policy: ContactPolicy | None = None,
 ) -> DataFrame:
-    """Apply opt-outs, daily caps and the send window to the queue, and log who is not sent to."""
-    tables = Tables(spark, input_dir)
-    queue = contactable_predictions(tables["score_feed"])
-    governed = govern_queue(queue, tables["retention_events"], policy, run_at)
-    skipped = governed.where(F.col("outcome") != SEND).withColumnRenamed("outcome", "reason_code")
-    log_skipped(skipped, Store(spark, output_dir), run_at)
+    """Apply opt-outs, daily caps and the send window to the queue, and log who is not sent to.
+
+    Without a `policy` the stored configuration's applies. Nothing is sent.
+    """
+    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
+    configuration = Configuration.read(store)
+    contactable = contactable_predictions(tables["score_feed"])
+    queue = with_allowed_channels(contactable, _tier_channels(), suppressions(tables, store))
+    hold = configuration.hold(run_at.date())
+    governed = govern_queue(queue, policy or configuration.policy(), run_at, ROW_ID, hold=hold)
+    log_skipped(governed, store, run_at)
     return governed.select(CUSTOMER, TIER, "allowed_channels", "queue_rank", "outcome")

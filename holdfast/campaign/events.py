@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER
 from holdfast.functions.time import as_utc
-from holdfast.operators.frames import conform
-from holdfast.sources.store import Store
-from holdfast.sources.tables import SCHEMAS, require_columns
+from holdfast.operators.frames import conform, time_range
+from holdfast.sources.store import Store, months_of
+from holdfast.sources.tables import SCHEMAS, Tables, require_columns
 
+EVENT_LOG = "retention_events"
 CONVERSION_TYPES = ("converted", "purchase", "coupon_used")
 
 # Events that jobs add have no `id`. A callback is identified by its place in its request.
-_LOG_SCHEMA = SCHEMAS["retention_events"] + ", request_id bigint, event_index int"
+_LOG_SCHEMA = SCHEMAS[EVENT_LOG] + ", request_id bigint, event_index int"
 
 
 def has_type(*types: str) -> Column:
@@ -34,15 +35,26 @@ class EventLog:
 
     def __init__(self, store: Store, earlier: DataFrame):
         self._earlier = conform(earlier, _LOG_SCHEMA)
-        self._added = store.log("retention_events")
+        self._added = store.log(EVENT_LOG, dated_by="event_ts")
 
-    def added(self) -> DataFrame:
+    def added(self, months: Column | None = None) -> DataFrame:
         """The events that jobs have appended."""
-        return self._added.read(_LOG_SCHEMA)
+        return self._added.read(_LOG_SCHEMA, months=months)
 
     def read(self) -> DataFrame:
         return self._earlier.unionByName(self.added())
 
+    def around(self, rows: DataFrame, moment: str) -> DataFrame:
+        """The part of the log that can hold events at the `moment` of any of `rows`."""
+        added = self.added(months_of(rows, moment) if self._added.exists() else None)
+        return self._earlier.unionByName(added).where(F.col("event_ts").between(*time_range(rows, moment, moment)))
+
     def append(self, events: DataFrame) -> DataFrame:
         """Add events as one load, all or none, and return them as stored."""
+        self._added.compact(_LOG_SCHEMA)
         return self._added.append(conform(events, _LOG_SCHEMA))
+
+
+def full_event_log(tables: Tables, store: Store) -> DataFrame:
+    """The events of the input folder, and those that jobs have appended to the output."""
+    return EventLog(store, tables[EVENT_LOG]).read()

@@ -7,8 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import AttributionWindows, sent_actions, with_evaluation_window
-from holdfast.campaign.events import CONVERSION_TYPES, has_type
+from holdfast.campaign.actions import AttributionWindows, full_action_log, sent_actions, with_evaluation_window
+from holdfast.campaign.events import CONVERSION_TYPES, full_event_log, has_type
 from holdfast.campaign.kpis import holdout_lift, measured_rates, with_first_conversion
 from holdfast.columns import TIER
 from holdfast.runs import DEFAULT_AS_OF
@@ -64,10 +64,10 @@ def campaign_funnel_dashboard(
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
 
     def publish_lift() -> None:
-        lift = holdout_lift(measured_rates(tables, as_of, windows))
+        lift = holdout_lift(measured_rates(tables, store, as_of, windows))
         store.table("dashboard_holdout_lift", as_of.date()).publish(lift)
 
-    sends = with_evaluation_window(sent_actions(tables["retention_actions"]), windows)
+    sends = with_evaluation_window(sent_actions(full_action_log(tables, store)), windows)
     with meanwhile(spark, publish_lift):
-        stages = funnel(sends, tables["retention_events"])
+        stages = funnel(sends, full_event_log(tables, store))
         return store.table("dashboard_funnel", as_of.date()).publish(stages)

@@ -11,9 +11,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import AttributionWindows, set_aside_unusable, usable_actions, with_evaluation_window
-from holdfast.campaign.events import conversion_times
+from holdfast.campaign.actions import (
+    ACTION_LOG,
+    AttributionWindows,
+    full_action_log,
+    set_aside_unusable,
+    usable_actions,
+    with_evaluation_window,
+)
+from holdfast.campaign.events import EVENT_LOG, conversion_times, full_event_log
 from holdfast.columns import CUSTOMER, TIER
+from holdfast.functions.tiers import tier_order
 from holdfast.functions.time import timestamp_literal
 from holdfast.functions.values import or_zero
 from holdfast.operators.frames import nested, side_by_side
@@ -77,10 +85,24 @@ def conversion_rates(evaluations: DataFrame) -> DataFrame:
     )
 
 
-def measured_rates(tables: Tables, as_of: datetime, windows: AttributionWindows) -> DataFrame:
-    """`conversion_rates` over the input tables."""
-    actions, events = tables["retention_actions"], tables["retention_events"]
-    return conversion_rates(evaluate_actions(actions, events, as_of, windows))
+def campaign_logs(
+    tables: Tables, store: Store, actions_source: str | None = None, events_source: str | None = None
+) -> list[DataFrame]:
+    """The actions and the events: of the source if one is named, else of the input and output folder together."""
+    logs = [(ACTION_LOG, actions_source, full_action_log), (EVENT_LOG, events_source, full_event_log)]
+    return [
+        in_full(tables, store)
+        if source is None and store.log(name).exists()
+        else read_table_or_path(tables.spark, source or tables.path(name))
+        for name, source, in_full in logs
+    ]
+
+
+def measured_rates(
+    tables: Tables, store: Store, as_of: datetime, windows: AttributionWindows = AttributionWindows()
+) -> DataFrame:
+    """`conversion_rates` over the `campaign_logs`."""
+    return conversion_rates(evaluate_actions(*campaign_logs(tables, store), as_of, windows))
 
 
 def holdout_lift(rates: DataFrame) -> DataFrame:
@@ -103,7 +125,7 @@ def holdout_lift(rates: DataFrame) -> DataFrame:
 
 
 def kpi_totals(rates: DataFrame) -> DataFrame:
-    """One row with the campaign's actions: all, closed, treated and held out."""
+    """One row with the campaign's actions and closed evaluations, in all and per side, and their conversions."""
 
     def total(count: Column | str, name: str) -> Column:
         return or_zero(F.sum(count)).alias(name)
@@ -113,9 +135,18 @@ def kpi_totals(rates: DataFrame) -> DataFrame:
         total("closed_evaluations", "closed_evaluations"),
         total(F.when(~F.col("holdout"), F.col("actions_n")), "treated_actions"),
         total(F.when(F.col("holdout"), F.col("actions_n")), "holdout_actions"),
+        total(F.when(~F.col("holdout"), F.col("closed_evaluations")), "treated_closed_evaluations"),
+        total(F.when(F.col("holdout"), F.col("closed_evaluations")), "holdout_closed_evaluations"),
+        total("conversions", "conversions"),
     )
 
 
+def rate_sections(rates: DataFrame) -> list[DataFrame]:
+    """The rates and the lift as sections of a report, in tier order."""
+    sections = {"conversion_rates": rates, "holdout_lift": holdout_lift(rates)}
+    return [nested(rows, name, [tier_order()]) for name, rows in sections.items()]
+
+
 def report_kpis(
     action_log: DataFrame,
     events: DataFrame,
@@ -126,9 +157,7 @@ def report_kpis(
     """Publish totals, rates and lift as one JSON report under the as-of date; return the rates."""
     with meanwhile(store.spark, lambda: set_aside_unusable(action_log, store)):
         rates = materialize(conversion_rates(evaluate_actions(action_log, events, as_of, windows)))
-    report = side_by_side(
-        kpi_totals(rates), nested(rates, "conversion_rates"), nested(holdout_lift(rates), "holdout_lift")
-    )
+    report = side_by_side(kpi_totals(rates), *rate_sections(rates))
     store.table("campaign_kpis", as_of.date(), "json").publish(
         report.withColumn("as_of", timestamp_literal(as_of))
     )
@@ -143,10 +172,10 @@ def action_evaluations(
     windows: AttributionWindows = AttributionWindows(),
 ) -> DataFrame:
     """Decide for every action whether its window has closed and the customer converted in it."""
-    tables = Tables(spark, input_dir)
-    action_log = tables.stored("retention_actions")
-    with meanwhile(spark, lambda: set_aside_unusable(action_log, Store(spark, output_dir))):
-        return evaluate_actions(action_log, tables.stored("retention_events"), as_of, windows)
+    store = Store(spark, output_dir)
+    action_log, events = campaign_logs(Tables(spark, input_dir), store)
+    with meanwhile(spark, lambda: set_aside_unusable(action_log, store)):
+        return evaluate_actions(action_log, events, as_of, windows)
 
 
 def campaign_kpis(
@@ -160,12 +189,11 @@ def campaign_kpis(
 ) -> DataFrame:
     """Report the conversion rates of closed evaluations by tier, window and holdout.
 
-    Either source may name a catalog table or a Parquet path to use instead of the input folder's.
+    Either source may name a catalog table or a Parquet path to use instead of that log.
     """
-    tables = Tables(spark, input_dir)
-    action_log = read_table_or_path(spark, actions_source or tables.path("retention_actions"))
-    events = read_table_or_path(spark, events_source or tables.path("retention_events"))
-    return report_kpis(action_log, events, Store(spark, output_dir), as_of, windows)
+    store = Store(spark, output_dir)
+    action_log, events = campaign_logs(Tables(spark, input_dir), store, actions_source, events_source)
+    return report_kpis(action_log, events, store, as_of, windows)
 
 
 def tier_holdout_lift(
@@ -173,6 +201,7 @@ def tier_holdout_lift(
     input_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
     windows: AttributionWindows = AttributionWindows(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Measure per tier how much more treated customers convert than the holdout."""
-    return holdout_lift(measured_rates(Tables(spark, input_dir), as_of, windows))
+    return holdout_lift(measured_rates(Tables(spark, input_dir), Store(spark, output_dir), as_of, windows))

@@ -2,95 +2,66 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import datetime, time, timedelta
+from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import sent_actions
-from holdfast.campaign.consent import ALL_CHANNELS, blocked_at_the_time, blocked_channels
+from holdfast.campaign.actions import full_action_log, sent_actions
+from holdfast.campaign.configuration import Configuration, ContactPolicy
+from holdfast.campaign.consent import ALL_CHANNELS, blocked_at_the_time
+from holdfast.campaign.events import full_event_log
 from holdfast.columns import CUSTOMER, SCORE, TIER
-from holdfast.errors import ConfigurationError
-from holdfast.functions.tiers import by_tier
-from holdfast.functions.time import midnight, timestamp_literal
-from holdfast.functions.values import first_match, lookup, or_false
-from holdfast.offers.payload import TIER_CHANNELS
+from holdfast.functions.time import timestamp_literal
+from holdfast.functions.values import first_match, or_false
 from holdfast.operators.ordered import numbered
-from holdfast.scores.feed import ROW_ID
 from holdfast.session import concurrently
+from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
 COMBINED_CHANNEL = "email_push"
 SEND = "send"
 
 
-@dataclass(frozen=True)
-class ContactPolicy:
-    """Sends allowed per local day and tier, and the local hours in which they may go out."""
-
-    daily_cap_high: int = 600
-    daily_cap_medium: int = 1200
-    daily_cap_low: int = 2000
-    window_start: time = time(9)
-    window_end: time = time(20)
-    utc_offset_hours: float = -3
-
-    def __post_init__(self):
-        if self.window_start >= self.window_end:
-            raise ConfigurationError("the send window must start before it ends")
-
-    def daily_cap(self) -> Column:
-        return by_tier(self.daily_cap_high, self.daily_cap_medium, self.daily_cap_low)
-
-    def local(self, moment: Column) -> Column:
-        return moment + F.make_dt_interval(mins=F.lit(round(self.utc_offset_hours * 60)))
-
-    def is_in_window(self, moment: Column) -> Column:
-        """The window includes its start and excludes its end."""
-        local = self.local(moment)
-        seconds = (local - midnight(local.cast("date"))).cast("long")
-        start, end = (
-            timedelta(hours=edge.hour, minutes=edge.minute, seconds=edge.second).seconds
-            for edge in (self.window_start, self.window_end)
-        )
-        return (seconds >= start) & (seconds < end)
-
-
 def govern_queue(
-    queue: DataFrame, events: DataFrame, policy: ContactPolicy, run_at: datetime
+    queue: DataFrame,
+    policy: ContactPolicy | None,
+    run_at: datetime,
+    tie_break: str,
+    barred: Sequence[tuple[Column, str]] = (),
+    sent_before: Column | int = 0,
+    hold: str | None = None,
 ) -> DataFrame:
-    """Add `allowed_channels`, `queue_rank` and the `outcome`. Opt-outs use up none of the cap."""
-    every_channel = sorted({channel for wanted in TIER_CHANNELS.values() for channel in wanted})
-    wanted = lookup(TIER, {tier: F.lit(list(channels)) for tier, channels in TIER_CHANNELS.items()})
-    allowed = F.filter(
-        wanted,
-        lambda channel: ~or_false(F.arrays_overlap("blocked", F.array(channel, F.lit(ALL_CHANNELS)))),
-    )
-    consented = (
-        queue.join(blocked_channels(events, every_channel), CUSTOMER, "left")
-        .withColumn("allowed_channels", allowed)
-        .withColumn("reachable", F.size("allowed_channels") > 0)
-        .drop("blocked")
-    )
-    ranked = numbered(consented, [TIER, "reachable"], [F.desc(SCORE), ROW_ID], "queue_rank")
-    outcome = first_match(
-        (~F.col("reachable"), "opted_out"),
-        (F.col("queue_rank") > policy.daily_cap(), "over_daily_cap"),
-        (~policy.is_in_window(timestamp_literal(run_at)), "outside_send_window"),
-        default=SEND,
-    )
+    """Add `queue_rank` and the `outcome` to a queue with `allowed_channels`.
+
+    Rows that meet a `barred` condition get its reason. They are not ranked and use up none of
+    the cap, nor do opt-outs. The tier's sends `sent_before` that day do. With a `hold` it is the
+    reason why nobody else is sent to either.
+    """
+    screened = queue.withColumn("barred", first_match(*barred, (F.size("allowed_channels") == 0, "opted_out")))
+    ranked = numbered(screened, [TIER, "barred"], [F.desc(SCORE), tie_break], "queue_rank")
+    rules = [(F.isnotnull("barred"), F.col("barred")), (F.lit(hold is not None), hold)]
+    if policy is not None:
+        rules += [
+            (F.col("queue_rank") + sent_before > policy.daily_cap(), "over_daily_cap"),
+            (~policy.is_in_window(timestamp_literal(run_at)), "outside_send_window"),
+        ]
     return ranked.withColumns(
-        {"outcome": outcome, "queue_rank": F.when(F.col("reachable"), F.col("queue_rank"))}
-    )
+        {"outcome": first_match(*rules, default=SEND), "queue_rank": F.when(F.isnull("barred"), F.col("queue_rank"))}
+    ).drop("barred")
 
 
 def contact_policy_audit(
-    spark: SparkSession, input_dir: str, policy: ContactPolicy = ContactPolicy()
+    spark: SparkSession, input_dir: str, policy: ContactPolicy | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Audit each past send against the send window, consent at that moment and the daily cap."""
-    tables = Tables(spark, input_dir)
-    sends, events = sent_actions(tables["retention_actions"]), tables["retention_events"]
+    """Audit each past send against the send window, consent at that moment and the daily cap.
+
+    What `output_dir` has logged is included, and without a `policy` its configuration applies.
+    """
+    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
+    policy = policy or Configuration.read(store).policy()
+    sends, events = sent_actions(full_action_log(tables, store)), full_event_log(tables, store)
     executed_at, channel = F.col("executed_at"), F.col("channel")
 
     own = F.when(channel == COMBINED_CHANNEL, F.lit(["email", "push"])).otherwise(F.array(channel))

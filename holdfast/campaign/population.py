@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import AttributionWindows
-from holdfast.campaign.kpis import evaluate_actions
+from holdfast.campaign.kpis import campaign_logs, evaluate_actions
 from holdfast.columns import CUSTOMER, SCORE, TIER
 from holdfast.functions.tiers import LOW, TIERS
 from holdfast.functions.values import or_zero
@@ -57,11 +57,9 @@ def _pooled_side_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in _SIDE_COUNTS]
 
 
-def customer_responses(tables: Tables, as_of: datetime, windows: AttributionWindows) -> DataFrame:
+def customer_responses(tables: Tables, store: Store, as_of: datetime, windows: AttributionWindows) -> DataFrame:
     """Per customer with a closed evaluation: their counts on each side and their usual tier."""
-    evaluations = evaluate_actions(
-        tables["retention_actions"], tables["retention_events"], as_of, windows, keep=(SCORE,)
-    )
+    evaluations = evaluate_actions(*campaign_logs(tables, store), as_of, windows, keep=(SCORE,))
     held_out, converted = F.col("holdout"), F.col("converted")
     tier_standings = [
         F.struct((-F.count_if(F.col(TIER) == tier)).alias("rarity"), F.lit(tier).alias("tier"))
@@ -110,9 +108,10 @@ def retainable_customers(
     as_of: datetime = DEFAULT_AS_OF,
     windows: AttributionWindows = AttributionWindows(),
     thresholds: SegmentThresholds = SegmentThresholds(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Separate customers who respond to retention actions from structural one-time buyers."""
-    responses = customer_responses(Tables(spark, input_dir), as_of, windows)
+    responses = customer_responses(Tables(spark, input_dir), Store(spark, output_dir), as_of, windows)
     return segment_customers(responses, thresholds).select(_customer_columns())
 
 
@@ -167,7 +166,8 @@ def population_benchmark(
     The dated JSON report adds the thresholds, each segment's mean score and the ten retainable
     customers with the highest lift.
     """
-    responses = customer_responses(Tables(spark, input_dir), as_of, windows)
+    store = Store(spark, output_dir)
+    responses = customer_responses(Tables(spark, input_dir), store, as_of, windows)
     customers = segment_customers(responses, thresholds)
     segments = compare_segments(customers, thresholds)
     best_first = [F.isnull("holdout_lift"), -F.col("holdout_lift"), -F.col("conversion_rate"), CUSTOMER]
@@ -176,7 +176,7 @@ def population_benchmark(
         nested(segments, "segments"),
         nested(examples.select(_customer_columns()), "top_retainable_customers", best_first),
     )
-    Store(spark, output_dir).table("population_benchmark", as_of.date(), "json").publish(
+    store.table("population_benchmark", as_of.date(), "json").publish(
         report.withColumn("thresholds", constants(asdict(thresholds)))
     )
     return segments.drop("avg_score")
@@ -187,13 +187,14 @@ def incremental_value_by_segment(
     input_dir: str,
     as_of: datetime = DEFAULT_AS_OF,
     windows: AttributionWindows = AttributionWindows(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Convert the measured holdout lift into net value per lifetime-value quartile."""
     tables = Tables(spark, input_dir)
     spending = rfm_measures(tables).select(CUSTOMER, "monetary_value")
     responses, segments = concurrently(
         spark,
-        lambda: customer_responses(tables, as_of, windows),
+        lambda: customer_responses(tables, Store(spark, output_dir), as_of, windows),
         lambda: with_bands(spending, {"ltv_segment": ("monetary_value", LTV_SEGMENTS)}),
     )
     net_value = segment_margin() * (1 - INCENTIVE_SHARE)

@@ -15,7 +15,7 @@ from datetime import date, datetime, time
 from pathlib import Path
 
 from holdfast.errors import HoldfastError
-from holdfast.jobs import JOBS
+from holdfast.jobs import COMMANDS
 from holdfast.session import build_session
 
 
@@ -61,8 +61,8 @@ def _describe_default(default) -> str | None:
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     kinds = typing.get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[1:]:
-        # A scheduled run must never fall back on the library's fixed reporting date.
-        required = parameter.default is parameter.empty or isinstance(parameter.default, date)
+        # A scheduled run must never fall back on the library's fixed reporting date, or on guessable codes.
+        required = parameter.default is parameter.empty or isinstance(parameter.default, date) or name == "secret"
         parser.add_argument(
             f"--{name.replace('_', '-')}",
             type=_option_type(kinds[name]),
@@ -73,24 +73,24 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     parser.add_argument("--save-to", metavar="PATH", help="write the result as Parquet to a new path")
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="holdfast", description="Customer-retention jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
         _add_job_options(commands.add_parser(name, help=summary, description=description), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS) -> int:
     """Run one job, then save its result or show its first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save_to")
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"holdfast {name}"), **options)
+        result = jobs[name](build_session(f"holdfast {name}"), **options)
     except HoldfastError as error:
         print(f"{name}: {error}", file=sys.stderr)
         return 1

@@ -53,16 +53,21 @@ def _month_number(day: date) -> int:
 
 
 class OrderHistory:
-    """Purchases, one row per order, prepared for taking monthly snapshots of them."""
+    """Purchases, one row per order, prepared for taking monthly snapshots of them.
 
-    def __init__(self, orders: DataFrame, hot_account_orders: int = HOT_ACCOUNT_ORDERS):
-        orders = materialize(orders)
+    With `only_month` there is just the snapshot of that date's month, whatever lies before or after it.
+    """
+
+    def __init__(self, orders: DataFrame, hot_account_orders: int = HOT_ACCOUNT_ORDERS, only_month: date | None = None):
+        orders, self._only_month = materialize(orders), only_month
         day = F.col(PURCHASED_AT).cast("date")
         self.first_day, self.last_day, self._orders_n = orders.agg(F.min(day), F.max(day), F.count("*")).first()
         self._ordinary, self._hot = split_hot_keys(orders, CUSTOMER, hot_account_orders)
 
     def months(self, horizon_days: int) -> range:
         """The month numbers of the snapshots that have a warm-up before and a horizon after."""
+        if self._only_month is not None:
+            return range(_month_number(self._only_month), _month_number(self._only_month) + 1)
         if self.first_day is None:
             return range(0)
         first = _month_number(self.first_day + timedelta(WARM_UP_DAYS - 1)) + 1

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from holdfast.columns import CUSTOMER_SNAPSHOT, LABEL, SNAPSHOT
+from holdfast.columns import CUSTOMER_SNAPSHOT, LABEL, PURCHASED_AT, SNAPSHOT
 from holdfast.features.history import Measures, OrderHistory
 from holdfast.features.labels import STANDARD_CHURN, ChurnDefinition, labelled_snapshots
-from holdfast.functions.time import MICROS_PER_DAY, days_between
+from holdfast.functions.time import MICROS_PER_DAY, days_between, plus_days
 from holdfast.functions.values import flag, or_zero, ratio_or_zero
 from holdfast.operators.frames import each_of
 from holdfast.orders.cadence import TRAILING_WINDOWS
@@ -142,12 +142,27 @@ def publish_feature_matrix(
     return unstamped(store.table(FEATURE_MATRIX, run_date).publish(matrix.sortWithinPartitions(SNAPSHOT)))
 
 
+def run_feature_matrix(tables: Tables, store: Store, run_date: date) -> DataFrame:
+    """The matrix of exactly `run_date`. If it has not been published, it is built first."""
+    table = store.table(FEATURE_MATRIX, run_date)
+    return unstamped(table.read()) if table.exists() else publish_feature_matrix(tables, store, run_date)
+
+
 def latest_feature_matrix(tables: Tables, store: Store, run_date: date) -> DataFrame:
     """The latest matrix published up to `run_date`. If there is none, one is built first."""
     published = [day for day in store.run_dates(FEATURE_MATRIX) if day <= run_date]
-    if not published:
-        return publish_feature_matrix(tables, store, run_date)
-    return unstamped(store.table(FEATURE_MATRIX, published[-1]).read())
+    return run_feature_matrix(tables, store, max(published, default=run_date))
+
+
+def current_features(tables: Tables, day: date) -> DataFrame:
+    """The features of everyone who is eligible at the midnight that starts `day`. They have no label yet.
+
+    Snapshots are taken at month starts. No feature depends on the calendar, so the orders are
+    moved back until `day` is one.
+    """
+    moved = order_layer(tables).withColumn(PURCHASED_AT, plus_days(PURCHASED_AT, 1 - day.day))
+    features = feature_matrix(OrderHistory(moved.drop("distinct_sellers_n"), only_month=day))
+    return features.withColumn(SNAPSHOT, F.lit(day)).drop(LABEL)
 
 
 def churn_feature_matrix(

@@ -18,6 +18,11 @@ def by_tier(high: Any, medium: Any, low: Any) -> Column:
     return lookup(TIER, {HIGH: high, MEDIUM: medium, LOW: low})
 
 
+def tier_order() -> Column:
+    """A sort key that puts HIGH before MEDIUM before LOW, and any other tier last."""
+    return lookup(TIER, {tier: place for place, tier in enumerate(TIERS)}, default=len(TIERS))
+
+
 def tier_of_score(high_from: Column | float, medium_from: Column | float) -> Column:
     """The tier of the row's score. A score on a cut-off belongs to the higher tier."""
     score = F.col(SCORE)

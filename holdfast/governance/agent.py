@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.campaign.actions import cycle_tiers
+from holdfast.campaign.actions import cycle_tiers, full_action_log
+from holdfast.campaign.configuration import PAUSED, Configuration, parse_dates
 from holdfast.columns import SNAPSHOT
-from holdfast.errors import ConfigurationError, InvalidDataError
+from holdfast.errors import InvalidDataError
+from holdfast.functions.tiers import tier_order
 from holdfast.functions.time import timestamp_literal
 from holdfast.functions.values import first_match, or_zero
 from holdfast.governance.decision_log import CONFIRM, ESCALATION, PENDING, RECORD, SKIP, DecisionLog, reconciled_log
 from holdfast.governance.monitor import HIGH_TIER_SHARE, Findings, active_triggers
 from holdfast.governance.shadow import count_in_state
-from holdfast.operators.frames import constants, latest_slice, nested, side_by_side
+from holdfast.operators.frames import constants, latest_slice, nested, overall, side_by_side
 from holdfast.runs import DEFAULT_AS_OF
 from holdfast.scores.drift import TriggerThresholds
 from holdfast.session import concurrently, materialize
@@ -35,19 +37,16 @@ class Overrides:
     blocklist: str = "2025-09-01, 2026-03-01,"
 
 
-def parse_dates(comma_list: str) -> list[date]:
-    """The distinct dates of a list whose entries may be padded or blank."""
-    entries = {entry.strip() for entry in comma_list.split(",")} - {""}
-    try:
-        return sorted(map(date.fromisoformat, entries))
-    except ValueError as error:
-        raise ConfigurationError(f"'{comma_list}' is not a list of dates") from error
+def cycle_signals() -> list[Column]:
+    """Aggregates over one snapshot's checks: what a `decision` rests on."""
+    share = F.max(F.when(F.col("check_name") == HIGH_TIER_SHARE, F.col("value")))
+    return [active_triggers().alias("active_triggers"), or_zero(share).alias(HIGH_TIER_SHARE)]
 
 
-def decide_cycles(checks: DataFrame, overrides: Overrides, thresholds: TriggerThresholds) -> DataFrame:
-    """One decision per monitored snapshot. What operators have ruled comes before any trigger."""
+def decision(is_paused: Column, is_blocked: Column, thresholds: TriggerThresholds) -> Column:
+    """The agent's decision on the `cycle_signals`. What operators have ruled comes before any trigger."""
 
-    def decision(scenario: str, kind: str, action: str, rationale):
+    def ruling(scenario: str, kind: str, action: str, rationale: Column | str) -> Column:
         return constants(
             {
                 "scenario": scenario,
@@ -58,30 +57,36 @@ def decide_cycles(checks: DataFrame, overrides: Overrides, thresholds: TriggerTh
             }
         )
 
-    cycle, share = F.col("cycle_date"), F.col(HIGH_TIER_SHARE)
+    share = F.col(HIGH_TIER_SHARE)
     fired = F.concat(F.lit("Triggers fired: "), F.array_join("active_triggers", ", "))
     warning = F.format_string("No trigger fired, but the HIGH share of %.4f is near its limit", share)
-    chosen = first_match(
-        (
-            cycle.isin(parse_dates(overrides.paused_cycles)),
-            decision("human_override_active", SKIP, SKIP, "An operator has paused execution"),
-        ),
-        (
-            cycle.isin(parse_dates(overrides.blocklist)),
-            decision("dispatch_blocklist_date", SKIP, SKIP, "The date is blocked for dispatch"),
-        ),
-        (F.size("active_triggers") > 0, decision("d2_trigger_active", ESCALATION, "investigate", fired)),
+    return first_match(
+        (is_paused, ruling("human_override_active", SKIP, SKIP, "An operator has paused execution")),
+        (is_blocked, ruling("dispatch_blocklist_date", SKIP, SKIP, "The date is blocked for dispatch")),
+        (F.size("active_triggers") > 0, ruling("d2_trigger_active", ESCALATION, "investigate", fired)),
         (
             share >= round(WARNING_LEVEL * thresholds.high_tier_share, 12),
-            decision("score_drift_near_threshold_but_below", CONFIRM, CONFIRM, warning),
+            ruling("score_drift_near_threshold_but_below", CONFIRM, CONFIRM, warning),
         ),
-        default=decision("normal_cycle_no_anomalies", CONFIRM, CONFIRM, "No trigger fired"),
-    )
-    cycles = checks.groupBy(F.col(SNAPSHOT).alias("cycle_date")).agg(
-        active_triggers().alias("active_triggers"),
-        F.max(F.when(F.col("check_name") == HIGH_TIER_SHARE, F.col("value"))).alias(HIGH_TIER_SHARE),
+        default=ruling("normal_cycle_no_anomalies", CONFIRM, CONFIRM, "No trigger fired"),
     )
-    return cycles.withColumn("decision", chosen).select(*cycles.columns, "decision.*")
+
+
+def decide_cycles(
+    checks: DataFrame,
+    overrides: Overrides,
+    thresholds: TriggerThresholds,
+    configuration: Configuration = Configuration({}),
+) -> DataFrame:
+    """One decision per monitored snapshot. A stored pause holds now, so it applies to the latest one."""
+    cycle = F.col("cycle_date")
+    is_paused = cycle.isin(parse_dates(overrides.paused_cycles))
+    if configuration.override() == PAUSED:
+        is_paused |= cycle == overall(checks, F.max(SNAPSHOT))
+    is_blocked = cycle.isin(parse_dates(overrides.blocklist) + configuration.blocklist())
+    cycles = checks.groupBy(F.col(SNAPSHOT).alias("cycle_date")).agg(*cycle_signals())
+    decided = cycles.withColumn("decision", decision(is_paused, is_blocked, thresholds))
+    return decided.select(*cycles.columns, "decision.*")
 
 
 def shadow_decision_cycle(
@@ -97,8 +102,8 @@ def shadow_decision_cycle(
     A record's id follows from its inputs, so a cycle gets a new record only when those change.
     """
     store = Store(spark, output_dir)
-    checks = Findings.measure(Tables(spark, input_dir), store, as_of, thresholds).checks()
-    decisions = materialize(decide_cycles(checks, overrides, thresholds))
+    checks = Findings.measure(Tables(spark, input_dir), store, as_of, thresholds).checks
+    decisions = materialize(decide_cycles(checks, overrides, thresholds, Configuration.read(store)))
     inputs = F.to_json(F.struct("cycle_date", "active_triggers", HIGH_TIER_SHARE, "scenario"))
     records = decisions.withColumns(
         {
@@ -115,33 +120,28 @@ def shadow_decision_cycle(
     return decisions.drop(HIGH_TIER_SHARE, "rationale")
 
 
-def agent_status(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    as_of: datetime = DEFAULT_AS_OF,
-    thresholds: TriggerThresholds = TriggerThresholds(),
-) -> DataFrame:
-    """Condense the triggers, the latest cycle and open human decisions into one status row.
+def operator_rulings(configuration: Configuration) -> list[Column]:
+    """The stored override and blocked dates, as columns of a report."""
+    return [
+        F.lit(configuration.override()).cast("string").alias("human_override"),
+        F.lit(configuration.blocklist()).cast("array<string>").alias("blocklist_dates"),
+    ]
 
-    The published JSON adds the drift, tier and lift sections behind it.
-    """
-    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
-    findings, log, cycle = concurrently(
-        spark,
-        lambda: Findings.measure(tables, store, as_of, thresholds),
-        lambda: reconciled_log(tables, store),
-        lambda: materialize(cycle_tiers(latest_slice(tables["retention_actions"], "campaign_cycle"))),
-    )
-    must_act = F.size(active_triggers()) > 0
+
+def publish_status(findings: Findings, log: DataFrame, tables: Tables, store: Store) -> DataFrame:
+    """Publish the agent's status with the sections behind it, and return its one row."""
+    configuration = Configuration.read(store)
+    cycle = materialize(cycle_tiers(latest_slice(full_action_log(tables, store), "campaign_cycle")))
+    is_paused, must_act = F.lit(configuration.override() == PAUSED), F.size(active_triggers()) > 0
+    recommended = first_match((is_paused, SKIP), (must_act, ESCALATION), default=CONFIRM)
     cycle_totals = {"actions": "actions_n", "dispatched": "dispatched", "holdouts": "holdouts"}
     status = materialize(
         side_by_side(
-            latest_slice(materialize(findings.checks()), SNAPSHOT).agg(
+            latest_slice(findings.checks, SNAPSHOT).agg(
                 F.max(SNAPSHOT).alias("governance_date"),
                 active_triggers().alias("active_triggers"),
                 must_act.alias("agent_action_required"),
-                F.when(must_act, ESCALATION).otherwise(CONFIRM).alias("recommended_decision_type"),
+                recommended.alias("recommended_decision_type"),
             ),
             log.agg(
                 F.count("*").alias("shadow_log_count"),
@@ -153,6 +153,26 @@ def agent_status(
             ),
         )
     )
-    report = findings.report(status, nested(cycle.drop("is_latest"), "latest_cycle_tiers"))
+    tiers = nested(cycle.drop("is_latest"), "latest_cycle_tiers", [tier_order()])
+    report = findings.report(status, tiers).select("*", *operator_rulings(configuration))
     store.table("agent_status", format="json").publish(report)
     return status
+
+
+def agent_status(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    thresholds: TriggerThresholds = TriggerThresholds(),
+) -> DataFrame:
+    """Condense the triggers, the latest cycle and open human decisions into one status row.
+
+    While the stored configuration pauses execution, the recommendation is to skip. The published
+    JSON adds what operators have ruled, and the drift, tier and lift sections.
+    """
+    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
+    findings, log = concurrently(
+        spark, lambda: Findings.measure(tables, store, as_of, thresholds), lambda: reconciled_log(tables, store)
+    )
+    return publish_status(findings, log, tables, store)

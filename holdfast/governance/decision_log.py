@@ -82,7 +82,10 @@ def target_human_decisions(requests: DataFrame, records: DataFrame) -> DataFrame
 
 
 class DecisionLog:
-    """The stored log: the agent's records and the human decisions, and the two reconciled."""
+    """The stored log: the agent's records and the human decisions.
+
+    Both only ever gain the rows that are new. They are reconciled when read, so nothing is rewritten.
+    """
 
     def __init__(self, store: Store):
         self._store = store
@@ -103,20 +106,18 @@ class DecisionLog:
         with self._setting_aside("agent_decisions", judged):
             self.append(first.withColumnRenamed("received_at", "decision_ts"))
 
-    def reconcile(self, requests: DataFrame) -> DataFrame:
-        """Publish every record with its last human decision, and report those that found none."""
-        records = self.records()
-        judged = materialize(target_human_decisions(requests, records))
+    def reconcile(self, requests: DataFrame) -> None:
+        """Append the new human decisions that have a record, and set aside those that found none."""
+        judged = materialize(target_human_decisions(requests, self.records()))
         with self._setting_aside("human_decisions", judged):
             self._human_decisions.append_new(conform(accepted(judged), _HUMAN_SCHEMA), REQUEST_KEY)
+
+    def read(self) -> DataFrame:
+        """Every record with its last human decision, and how the two compare."""
         last = keep_last(self._human_decisions.read(_HUMAN_SCHEMA), [RECORD], REQUEST_ORDER)
-        reconciled = records.join(last.select(RECORD, "human_decision"), RECORD, "left").withColumns(
-            {
-                "is_match": F.col("agent_decision") == F.col("human_decision"),
-                "cycle_state": cycle_state(),
-            }
-        )
-        return self._store.table("decision_log").publish(reconciled)
+        decided = self.records().join(last.select(RECORD, "human_decision"), RECORD, "left")
+        is_match = F.col("agent_decision") == F.col("human_decision")
+        return decided.withColumns({"is_match": is_match, "cycle_state": cycle_state()})
 
     def _setting_aside(self, name: str, judged: DataFrame) -> AbstractContextManager:
         return meanwhile(self._store.spark, lambda: self._store.set_aside(name, refused(judged), REQUEST_KEY))
@@ -126,7 +127,8 @@ def reconciled_log(tables: Tables, store: Store) -> DataFrame:
     """Bring the stored log up to date with all service requests and return it."""
     log = DecisionLog(store)
     log.ingest(tables["service_requests"])
-    return log.reconcile(tables["service_requests"])
+    log.reconcile(tables["service_requests"])
+    return log.read()
 
 
 def decision_log_append(

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import AttributionWindows
-from holdfast.campaign.kpis import holdout_lift, measured_rates
+from holdfast.campaign.kpis import holdout_lift, measured_rates, rate_sections
 from holdfast.columns import CUSTOMER_SNAPSHOT, SCORE, SNAPSHOT, TIER
 from holdfast.features.matrix import latest_feature_matrix
-from holdfast.functions.tiers import HIGH
+from holdfast.functions.tiers import HIGH, tier_order
 from holdfast.functions.time import timestamp_literal
 from holdfast.functions.values import or_zero
 from holdfast.operators.frames import constants, nested, overall, side_by_side, union_all
@@ -60,18 +62,20 @@ class Findings:
         store: Store,
         as_of: datetime,
         thresholds: TriggerThresholds,
-        windows: AttributionWindows = AttributionWindows(),
+        rates: Callable[[], DataFrame] | None = None,
     ) -> Findings:
+        """Take all measurements side by side. `rates` replaces the standard way to get the conversion rates."""
         samples = DriftSamples(monitored_feed(tables, store, as_of))
         measurements = concurrently(
             store.spark,
             lambda: materialize(feature_shifts(samples, thresholds)),
             lambda: materialize(score_shifts(samples, thresholds)),
             lambda: materialize(tier_shifts(samples, thresholds)),
-            lambda: materialize(measured_rates(tables, as_of, windows)),
+            lambda: materialize(rates() if rates else measured_rates(tables, store, as_of)),
         )
         return cls(*measurements, thresholds)
 
+    @cached_property
     def checks(self) -> DataFrame:
         """One row per compared snapshot and check. Lift is only checked for the latest one."""
         limits = self.thresholds
@@ -96,7 +100,7 @@ class Findings:
         fired, share, lift = F.col("triggered"), or_zero("current_share"), F.col("holdout_lift")
         feature_check = F.concat(F.lit("feature_drift:"), "feature")
         lift_check = F.concat(F.lit("negative_holdout_lift:"), TIER)
-        return union_all(
+        checks = union_all(
             [
                 check(self.feature_drift, feature_check, F.col("ks_stat"), limits.feature_ks, fired),
                 check(
@@ -116,6 +120,7 @@ class Findings:
                 check(lifts, lift_check, lift, limits.min_holdout_lift, lift < limits.min_holdout_lift),
             ]
         )
+        return materialize(checks)
 
     def report(self, *further_sections: DataFrame) -> DataFrame:
         """One row with a section per measurement, the given ones, and the thresholds."""
@@ -123,11 +128,15 @@ class Findings:
             *further_sections,
             nested(self.feature_drift, "feature_drift"),
             nested(self.score_drift, "score_drift"),
-            nested(self.tier_stability, "tier_stability"),
-            nested(self.conversion_rates, "conversion_rates"),
-            nested(holdout_lift(self.conversion_rates), "holdout_lift"),
+            nested(self.tier_stability, "tier_stability", [SNAPSHOT, tier_order()]),
+            *rate_sections(self.conversion_rates),
         ).withColumn("thresholds", constants(asdict(self.thresholds)))
 
+    def publish(self, store: Store, as_of: datetime) -> None:
+        """Replace the latest governance report."""
+        report = self.report(nested(self.checks, "triggers")).withColumn("as_of", timestamp_literal(as_of))
+        store.table("governance_report", format="json").publish(report)
+
 
 def active_triggers() -> Column:
     """An aggregate over checks: the sorted names of those that fired."""
@@ -143,9 +152,7 @@ def governance_monitor(
     windows: AttributionWindows = AttributionWindows(),
 ) -> DataFrame:
     """Run all drift and lift checks, replace the latest JSON report, and return the checks."""
-    store = Store(spark, output_dir)
-    findings = Findings.measure(Tables(spark, input_dir), store, as_of, thresholds, windows)
-    checks = materialize(findings.checks())
-    report = findings.report(nested(checks, "triggers")).withColumn("as_of", timestamp_literal(as_of))
-    store.table("governance_report", format="json").publish(report)
-    return checks
+    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
+    findings = Findings.measure(tables, store, as_of, thresholds, lambda: measured_rates(tables, store, as_of, windows))
+    findings.publish(store, as_of)
+    return findings.checks

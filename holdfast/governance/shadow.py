@@ -47,21 +47,26 @@ def agreement(log: DataFrame) -> DataFrame:
     return insert_after(groups, "records_n", share.alias("share"))
 
 
-def shadow_monitor(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Report how often humans agree with the agent, with all divergences and the newest records."""
-    store = Store(spark, output_dir)
-    log = reconciled_log(Tables(spark, input_dir), store).drop("input_snapshot")
+def publish_shadow_monitor(log: DataFrame, store: Store) -> DataFrame:
+    """Publish the `agreement` in a reconciled log, its divergences and its newest records."""
+    log = log.drop("input_snapshot")
     newest_first = [F.desc("cycle_date"), F.desc("decision_ts"), F.desc(RECORD)]
     divergences = log.where(F.col("cycle_state").isin(DIVERGENCE, CRITICAL))
     recent = log.orderBy(newest_first).limit(_RECENT_RECORDS)
     with meanwhile(
-        spark,
+        store.spark,
         lambda: store.table("shadow_divergences", format="json").publish(divergences),
         lambda: store.table("shadow_recent_records", format="json").publish(recent),
     ):
         return store.table("shadow_monitor", format="json").publish(agreement(log))
 
 
+def shadow_monitor(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Report how often humans agree with the agent, with all divergences and the newest records."""
+    store = Store(spark, output_dir)
+    return publish_shadow_monitor(reconciled_log(Tables(spark, input_dir), store), store)
+
+
 def gate_status(log: DataFrame, as_of_date: date) -> DataFrame:
     """One row on the progress towards the gate. Each record counts as a cycle."""
     total, diverging = F.count("*"), count_in_state(DIVERGENCE, CRITICAL)
@@ -91,6 +96,10 @@ def gate_status(log: DataFrame, as_of_date: date) -> DataFrame:
     )
 
 
+def publish_gate_status(log: DataFrame, store: Store, as_of_date: date) -> DataFrame:
+    return store.table("shadow_gate_status", format="json").publish(gate_status(log, as_of_date))
+
+
 def shadow_gate_status(
     spark: SparkSession,
     input_dir: str,
@@ -99,5 +108,4 @@ def shadow_gate_status(
 ) -> DataFrame:
     """Say whether the agent has passed its 14-cycle shadow gate and whether the log is stale."""
     store = Store(spark, output_dir)
-    status = gate_status(reconciled_log(Tables(spark, input_dir), store), as_of_date)
-    return store.table("shadow_gate_status", format="json").publish(status)
+    return publish_gate_status(reconciled_log(Tables(spark, input_dir), store), store, as_of_date)

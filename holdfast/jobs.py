@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from holdfast.campaign.actions import cycle_tier_summary
 from holdfast.campaign.callbacks import push_event_ingest
+from holdfast.campaign.configuration import set_configuration
 from holdfast.campaign.consent import opt_out_upsert
 from holdfast.campaign.conversions import conversion_detection
 from holdfast.campaign.coupons import coupon_issue
-from holdfast.campaign.dispatch import daily_dispatch, governed_dispatch
+from holdfast.campaign.dispatch import daily_dispatch, governed_dispatch, payload_dispatch_run
 from holdfast.campaign.funnel import campaign_funnel_dashboard
 from holdfast.campaign.kpis import action_evaluations, campaign_kpis, tier_holdout_lift
 from holdfast.campaign.policy import contact_policy_audit
@@ -27,9 +28,10 @@ from holdfast.governance.agent import agent_status, shadow_decision_cycle
 from holdfast.governance.decision_log import decision_log_append, decision_log_reconcile
 from holdfast.governance.monitor import governance_monitor
 from holdfast.governance.shadow import shadow_gate_status, shadow_monitor
+from holdfast.models.bundles import choose_scoring_bundle, package_thresholds, published_explanations
 from holdfast.models.explanations import churn_explanations
 from holdfast.models.importance import feature_importance
-from holdfast.models.scoring import batch_scoring
+from holdfast.models.scoring import batch_scoring, current_customer_scores
 from holdfast.models.selection import churn_logistic_model, churn_model_selection
 from holdfast.models.variants import label_variant_models
 from holdfast.offers.dashboard import campaign_readiness, monitoring_dashboard
@@ -45,6 +47,7 @@ from holdfast.orders.customers import customer_base_build, customer_histograms,
 from holdfast.orders.layer import order_layer_build
 from holdfast.orders.rfm import rfm_bands, rfm_segment_summary
 from holdfast.plans.daily_operations import daily_operations_run
+from holdfast.plans.governance_cycle import governance_cycle
 from holdfast.plans.orders_to_actions import orders_to_actions_run
 from holdfast.scores.calibration import calibration_comparison, isotonic_calibration, sigmoid_calibration
 from holdfast.scores.deliveries import score_feed_validation, score_run_comparison
@@ -96,6 +99,7 @@ JOBS_BY_AREA = {
         churn_explanations,
         feature_importance,
         batch_scoring,
+        current_customer_scores,
         churn_model_selection,
         churn_logistic_model,
         label_variant_models,
@@ -139,6 +143,7 @@ JOBS_BY_AREA = {
         conversion_detection,
         coupon_issue,
         daily_dispatch,
+        payload_dispatch_run,
         governed_dispatch,
         campaign_funnel_dashboard,
         action_evaluations,
@@ -189,3 +194,8 @@ JOBS_BY_AREA = {
 }
 
 JOBS = {job.__name__: job for jobs in JOBS_BY_AREA.values() for job in jobs}
+
+# What operators run on an output folder that lasts from day to day.
+OPERATIONS = (governance_cycle, set_configuration, choose_scoring_bundle, package_thresholds, published_explanations)
+
+COMMANDS = JOBS | {operation.__name__: operation for operation in OPERATIONS}

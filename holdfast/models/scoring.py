@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_SNAPSHOT, SCORE, SNAPSHOT, TIER
-from holdfast.features.matrix import latest_feature_matrix
+from holdfast.features.matrix import current_features, run_feature_matrix
 from holdfast.models.candidates import LOGISTIC, Trainer
 from holdfast.models.package import MODEL_PACKAGE, ModelPackage
 from holdfast.models.selection import TEST_PREDICTIONS, train_and_publish
@@ -23,7 +23,7 @@ from holdfast.sources.tables import Tables
 def prepare_trial(tables: Tables, store: Store, run_date: date) -> None:
     """Give a trial run, which starts from an empty folder, a package of the quickest candidate."""
     if store.is_scratch:
-        trainer = Trainer(latest_feature_matrix(tables, store, run_date))
+        trainer = Trainer(run_feature_matrix(tables, store, run_date))
         train_and_publish(trainer, store, run_date, candidates=[LOGISTIC])
 
 
@@ -63,17 +63,37 @@ def batch_scoring(
     """Score the latest snapshot with the package of `package_date`, or with the latest one.
 
     The package must have been published in `output_dir` by `churn_model_selection`. Only a
-    trial run, without an output folder, trains its own.
+    trial run, without an output folder, trains its own. The rows are always those of the run
+    date's matrix, which is built if need be.
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
     prepare_trial(tables, store, run_date)
     package_date = package_date or store.latest_run_date(MODEL_PACKAGE)
     package = ModelPackage.load(store, package_date)
 
-    batch = latest_slice(latest_feature_matrix(tables, store, run_date), SNAPSHOT)
+    batch = latest_slice(run_feature_matrix(tables, store, run_date), SNAPSHOT)
     scored = store.table("scored_customers", run_date).publish(
         stamped(score_batch(batch, package), run_date, package.model_version)
     )
     check = score_reconstruction(scored, store.table(TEST_PREDICTIONS, package_date).read())
     store.table("score_reconstruction", run_date, "json").publish(check)
     return unstamped(scored)
+
+
+def current_customer_scores(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    package_date: date | None = None,
+) -> DataFrame:
+    """Score every eligible customer as they stand on the run date, with a package as in `batch_scoring`.
+
+    The matrix ends where labels can still be known, months before the last order. This snapshot
+    needs no label, so it sees every order up to the run date's midnight.
+    """
+    tables, store = Tables(spark, input_dir), Store(spark, output_dir)
+    prepare_trial(tables, store, run_date)
+    package = ModelPackage.load(store, package_date or store.latest_run_date(MODEL_PACKAGE))
+    scored = score_batch(materialize(current_features(tables, run_date)), package)
+    return unstamped(store.table("current_scores", run_date).publish(stamped(scored, run_date, package.model_version)))

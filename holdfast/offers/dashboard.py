@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, SCORE, TARGET, TIER
-from holdfast.functions.tiers import tier_of_score
+from holdfast.functions.tiers import tier_of_score, tier_order
 from holdfast.offers.drivers import DRIVER_GROUP, OFFER
 from holdfast.offers.payload import PAYLOAD_INPUTS, UNEXPLAINED, feed_payload
 from holdfast.offers.rules import DISCOUNT, VALUE, VIP
@@ -57,7 +57,8 @@ def dashboard_tables(payload: DataFrame) -> DataFrame:
     )
     parent = Window.partitionBy("section", F.when(F.col("detail") != _NO_DETAIL, F.col(TIER)))
     share = F.col("rows_n") / F.sum("rows_n").over(parent)
-    return insert_after(groups, "customers_n", share.alias("share"))
+    tables = insert_after(groups, "customers_n", share.alias("share"))
+    return tables.repartition(1).sortWithinPartitions("section", tier_order(), "detail")
 
 
 def monitoring_dashboard(
@@ -84,4 +85,4 @@ def campaign_readiness(spark: SparkSession, input_dir: str) -> DataFrame:
         F.avg(SCORE).alias("avg_churn_probability"),
         F.avg(known_outcome()).alias("observed_churn_rate"),
         F.avg(VALUE).alias("avg_total_payment_value"),
-    )
+    ).orderBy(VERSION, tier_order())

@@ -17,6 +17,9 @@ DEFAULT_AS_OF = datetime.combine(DEFAULT_RUN_DATE, time.min)
 DEFAULT_DISPATCH_TIME = datetime.combine(DEFAULT_RUN_DATE, time(15))
 DEFAULT_MODEL_VERSION = "v2"
 
+# SQL for the date of a run tag that a job has written.
+RUN_TAG_DATE = "to_date(run_date_tag, 'yyyyMMdd')"
+
 
 def run_tag(run_date: date) -> str:
     """The run date as the campaign tables write it."""

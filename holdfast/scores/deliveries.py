@@ -26,20 +26,23 @@ def check_deliveries(
 ) -> DataFrame:
     """One row per delivery with its defects, and whether it is sound and fresh.
 
-    Null tiers and repeated customers are tolerated; the latter are only counted.
+    Null tiers and repeated customers are tolerated; the latter are only counted. The names of
+    unknown tiers are only gathered for a caller that selects them.
     """
     tier = F.upper(TIER)
     age_hours = micros_between(F.max("written_at"), timestamp_literal(checked_at)) / _MICROS_PER_HOUR
     invalid_scores = F.count_if(~or_false(is_probability()))
     unknown_tiers = F.array_sort(F.collect_set(F.when(~tier.isin(*TIERS), tier)))
+    unknown_tier_rows = F.count_if(~tier.isin(*TIERS))
     bad_keys = F.count_if(parse_compact_date("snapshot_key").isNull())
     return feed.groupBy(RUN_TAG).agg(
         F.count("*").alias("rows_n"),
         invalid_scores.alias("invalid_scores"),
         unknown_tiers.alias("unknown_tiers"),
+        unknown_tier_rows.alias("unknown_tier_rows"),
         bad_keys.alias("bad_snapshot_keys"),
         (F.count("*") - F.count_distinct(CUSTOMER, "snapshot_key")).alias("duplicate_rows"),
-        (invalid_scores + F.size(unknown_tiers) + bad_keys == 0).alias("content_ok"),
+        (invalid_scores + unknown_tier_rows + bad_keys == 0).alias("content_ok"),
         age_hours.alias("age_hours"),
         (age_hours > max_age_hours).alias("stale"),
     )
@@ -52,7 +55,7 @@ def score_feed_validation(
     max_age_hours: float = MAX_AGE_HOURS,
 ) -> DataFrame:
     """Check every delivery for valid scores, tiers, keys and freshness before it is loaded."""
-    return check_deliveries(Tables(spark, input_dir)["score_feed"], checked_at, max_age_hours)
+    return check_deliveries(Tables(spark, input_dir)["score_feed"], checked_at, max_age_hours).drop("unknown_tier_rows")
 
 
 def score_run_comparison(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -68,3 +68,11 @@ def narrowed_to(predicted: DataFrame, customer: str | None, tier: str | None) ->
             raise ConfigurationError(f"tier must be one of {', '.join(TIERS)}, not '{tier}'")
         predicted = predicted.where(F.col(TIER) == tier.upper())
     return predicted
+
+
+def riskiest_first(predicted: DataFrame, limit: int | None) -> DataFrame:
+    """Predictions by descending score and then by customer; with a `limit`, only so many."""
+    if limit is not None and limit < 1:
+        raise ConfigurationError(f"limit must be at least 1, not {limit}")
+    ordered = predicted.orderBy(F.desc(SCORE), CUSTOMER)
+    return ordered if limit is None else ordered.limit(limit)

@@ -1,4 +1,4 @@
-"""The serving tables of predictions, and lookups for the people who work the queue."""
+"""The serving table of predictions, and lookups for the people who work the queue."""
 
 from __future__ import annotations
 
@@ -8,17 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, RUN_TAG, SCORE, SNAPSHOT, TIER
-from holdfast.errors import ConfigurationError, MissingDataError
+from holdfast.errors import ConfigurationError, InvalidDataError, MissingDataError
+from holdfast.functions.tiers import TIERS
 from holdfast.functions.time import compact_date, parse_compact_date, utc_now
-from holdfast.functions.values import or_zero
-from holdfast.operators.frames import latest_slice, nested
+from holdfast.functions.values import or_false, or_zero
+from holdfast.offers.payload import PAYLOAD_COLUMNS
+from holdfast.operators.frames import conform, latest_slice, nested
 from holdfast.operators.joins import broadcast_if_small
-from holdfast.operators.keys import keep_first
+from holdfast.operators.keys import keep_first, require_unique
 from holdfast.operators.ordered import top_per_group
 from holdfast.scores.deliveries import DEFAULT_CHECK_TIME, MAX_AGE_HOURS, check_deliveries
-from holdfast.scores.feed import ROW_ID, VERSION, contactable_predictions, first_delivered, narrowed_to
+from holdfast.scores.feed import ROW_ID, VERSION, contactable_predictions, first_delivered, is_probability, narrowed_to
 from holdfast.session import materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, month_of
 from holdfast.sources.tables import Tables, require_columns
 
 ALL_DELIVERIES, LATEST_DELIVERY = "all", "latest"
@@ -26,6 +28,64 @@ ALL_DELIVERIES, LATEST_DELIVERY = "all", "latest"
 _SERVING_KEY = [CUSTOMER, "run_date"]
 _COPIED_ON_LOAD = [SCORE, TIER, "total_payment_value", "send_action_flag", VERSION, RUN_TAG]
 
+# The offer columns are only filled for rows of a payload.
+_SERVING_SCHEMA = """
+    customer_unique_id string, run_date date, scored_date date, snapshot_key string, churn_probability double,
+    risk_tier string, total_payment_value double, send_action_flag boolean, version_name string,
+    run_date_tag string, top_driver_group string, recommended_offer_type string, recommended_discount_pct int,
+    free_shipping_flag boolean, vip_human_touch_flag boolean, ltv_segment string, primary_channels string,
+    message_focus string, control_group_flag boolean, offer_code_stub string, loaded_at timestamp_ntz"""
+
+
+class ServingTable:
+    """The one stored table of predictions: a row per customer and `run_date`, from deliveries or payloads."""
+
+    def __init__(self, store: Store):
+        self._store, self._log = store, store.log("churn_predictions", dated_by="run_date")
+
+    def read(self) -> DataFrame:
+        return self._log.read(_SERVING_SCHEMA)
+
+    def latest(self) -> DataFrame:
+        """The rows of the latest run date."""
+        (day,) = self.read().agg(F.max("run_date")).first()
+        return self._log.read(_SERVING_SCHEMA, months=day and month_of(day)).where(F.col("run_date") == day)
+
+    def insert_new(self, rows: DataFrame) -> DataFrame:
+        """Add and return the rows whose key the table lacks."""
+        rows = self._stamped(rows)
+        if not self.read().isEmpty():
+            require_columns(self._log.read(), rows.columns, "the serving table")
+        return self._log.append_new(rows, _SERVING_KEY)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Swap in new content once it is complete. The earlier loads stay beside it as the backup."""
+        return self._log.append(self._stamped(rows), restates=True)
+
+    def load_payload(self, payload: DataFrame, tag: str) -> None:
+        """Insert the new keys of a retention payload. One invalid row or repeated key refuses all of it."""
+        require_columns(payload, [*PAYLOAD_COLUMNS, "model_version"], "the payload")
+        is_valid = is_probability() & F.col(TIER).isin(*TIERS)
+        for name in (*CUSTOMER_SNAPSHOT, "control_group_flag"):
+            is_valid &= F.isnotnull(name)
+        received, invalid = payload.agg(F.count("*"), F.count_if(~or_false(is_valid))).first()
+        if invalid:
+            raise InvalidDataError(f"{invalid} rows of the payload lack a valid key, score, tier or holdout flag")
+        require_unique(payload, CUSTOMER_SNAPSHOT, "the payload")
+        served = {
+            "run_date": F.col(SNAPSHOT),
+            "scored_date": F.col(SNAPSHOT),
+            "snapshot_key": compact_date(SNAPSHOT),
+            VERSION: F.col("model_version"),
+            RUN_TAG: F.lit(tag),
+        }
+        inserted = self.insert_new(payload.withColumns(served)).count()
+        self._store.report_counts("payload_load", received=received, inserted=inserted, ignored=received - inserted)
+
+    @staticmethod
+    def _stamped(rows: DataFrame) -> DataFrame:
+        return conform(rows.withColumn("loaded_at", utc_now()), _SERVING_SCHEMA)
+
 
 def _chosen_rows(feed: DataFrame, delivery: str) -> DataFrame:
     if delivery == ALL_DELIVERIES:
@@ -42,7 +102,7 @@ def _chosen_rows(feed: DataFrame, delivery: str) -> DataFrame:
 def _with_refusal_reasons(checks: DataFrame, check_age: bool) -> DataFrame:
     defects = {
         "invalid_scores": F.col("invalid_scores") > 0,
-        "unknown_tiers": F.size("unknown_tiers") > 0,
+        "unknown_tiers": F.col("unknown_tier_rows") > 0,
         "bad_snapshot_keys": F.col("bad_snapshot_keys") > 0,
         "stale": F.col("stale") & F.lit(check_age),
     }
@@ -77,15 +137,8 @@ def prediction_load(
         *_COPIED_ON_LOAD,
         ROW_ID,
     )
-    arriving = (
-        keep_first(candidates, _SERVING_KEY, [RUN_TAG, ROW_ID])
-        .drop(ROW_ID)
-        .withColumn("loaded_at", utc_now())
-    )
-    table = store.log("churn_predictions")
-    if table.exists():
-        require_columns(table.read(), arriving.columns, "the serving table")
-    inserted = table.append_new(arriving, _SERVING_KEY).count()
+    arriving, table = keep_first(candidates, _SERVING_KEY, [RUN_TAG, ROW_ID]).drop(ROW_ID), ServingTable(store)
+    inserted = table.insert_new(arriving).count()
 
     store.table("refused_deliveries", format="json").publish(verdicts.where(is_refused))
     received, refused = verdicts.agg(
@@ -98,7 +151,7 @@ def prediction_load(
         inserted=inserted,
         ignored=received - refused - inserted,
     )
-    return table.read(arriving.schema).drop("loaded_at")
+    return table.read().select(*arriving.columns)
 
 
 def prediction_table_rebuild(
@@ -112,19 +165,13 @@ def prediction_table_rebuild(
         "reason", F.coalesce(*[F.when(F.isnull(name), f"missing_{name}") for name in mandatory])
     )
     copied = ["snapshot_key", *mandatory, RUN_TAG]
-    rebuilt = first_delivered(judged.where(F.isnull("reason")), *copied, VERSION).select(
-        CUSTOMER,
-        F.col(SNAPSHOT).alias("run_date"),
-        *copied,
-        F.col(VERSION).alias("model_version"),
-        utc_now().alias("loaded_at"),
-    )
-    set_aside = store.table("rejected/serving_predictions").publish(
-        judged.where(F.isnotnull("reason"))
+    rebuilt = first_delivered(judged.where(F.isnull("reason")), *copied, VERSION, "total_payment_value").select(
+        "*", F.col(SNAPSHOT).alias("run_date"), F.col(SNAPSHOT).alias("scored_date")
     )
-    live = store.table("serving_predictions").publish(rebuilt)
+    set_aside = store.table("rejected/serving_predictions").publish(judged.where(F.isnotnull("reason")))
+    live = ServingTable(store).replace(rebuilt)
     store.report_counts("prediction_table_rebuild", written=live.count(), set_aside=set_aside.count())
-    return live.drop("loaded_at")
+    return live.select(*_SERVING_KEY, *copied, F.col(VERSION).alias("model_version"))
 
 
 def top_risk_customers(

@@ -17,12 +17,27 @@ def _locate(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The URI of what Spark takes `location` to mean, for readers and writers other than Spark's."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths inside `folder` that match `pattern`."""
     file_system, path = _locate(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def content_version(spark: SparkSession, location: str) -> str:
+    """Text that changes when a file or folder is rewritten or grows: its time, files and bytes."""
+    file_system, path = _locate(spark, location)
+    if not file_system.exists(path):
+        return "missing"
+    summary = file_system.getContentSummary(path)
+    return f"{modified_at(spark, location)}-{summary.getFileCount()}-{summary.getLength()}"
+
+
 def touch(spark: SparkSession, location: str) -> None:
     file_system, path = _locate(spark, location)
     file_system.create(path).close()

@@ -5,18 +5,20 @@ there. A stopped job therefore never leaves half a result in view, also on objec
 nothing is ever overwritten or deleted. An output has one writer at a time.
 
     <root>/<name>/[run_date=2026-05-30/]version=000002/    the newest complete version is live
-    <root>/<name>/load=000007[-<label>]/                   all complete loads together
+    <root>/<name>/load=000007[-<label>]/[month=202605/]    all complete loads together
+    <root>/<name>/load=000009-since000005/                 one load that stands for those from 5 on
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,8 +31,11 @@ log = logging.getLogger(__name__)
 
 Schema = StructType | str
 
+MONTH = "month"
+MAX_LOADS = 50
+
 _COMPLETE_MARKER = "_SUCCESS"
-_RESTATES = "-full"
+_LOAD_NAME = re.compile(r"load=(\d+)(?:-since(\d+))?[^/]*$")
 _WITH_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -46,6 +51,23 @@ _FORMAT_OPTIONS = {
 }
 
 
+def month_key(moment: Column) -> Column:
+    """The partition of a dated log in which a date or time lies."""
+    return F.year(moment) * 100 + F.month(moment)
+
+
+def month_of(day: date) -> Column:
+    """A filter for `AppendLog.read`: the month of this day."""
+    return F.col(MONTH) == day.year * 100 + day.month
+
+
+def months_of(df: DataFrame, start: str, end: str | None = None) -> Column:
+    """A filter for `AppendLog.read`: the months from `start` to `end` of any row. The calendar bounds their number."""
+    first, last = (F.trunc(F.expr(edge).cast("date"), "month") for edge in (start, end or start))
+    spans = df.select(F.transform(F.sequence(first, last, F.expr("INTERVAL 1 MONTH")), month_key)).distinct()
+    return F.col(MONTH).isin(sorted({month for (span,) in spans.collect() for month in span or ()}))
+
+
 @dataclass(frozen=True)
 class _NumberedFolders:
     spark: SparkSession
@@ -74,7 +96,8 @@ class _NumberedFolders:
     def _read(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         mode = "DROPMALFORMED" if self.skip_malformed else "FAILFAST"
-        return reader.load([paths.literal(folder) for folder in folders], schema=schema, mode=mode)
+        locations = [paths.literal(folder) for folder in folders]
+        return reader.load(locations, schema=schema, mode=mode, basePath=self.path).drop("load", "version")
 
 
 class PublishedTable(_NumberedFolders):
@@ -109,30 +132,42 @@ class PublishedTable(_NumberedFolders):
         yield folder
         paths.touch(self.spark, f"{folder}/{_COMPLETE_MARKER}")
 
-    def published_at(self) -> int:
-        """When the live version was completed, in epoch milliseconds."""
-        return paths.modified_at(self.spark, f"{self.location()}/{_COMPLETE_MARKER}")
+
+def _numbers_covered(folder: str) -> range:
+    number, since = _LOAD_NAME.search(folder).groups()
+    return range(int(since or number), int(number) + 1)
 
 
+@dataclass(frozen=True)
 class AppendLog(_NumberedFolders):
-    """A table that grows by whole loads."""
+    """A table that grows by whole loads.
+
+    `dated_by` is SQL for a row's date or time. With it every load is partitioned by month, so that
+    a reader opens only the months that it asks for.
+    """
+
+    dated_by: str | None = None
 
     def loads(self) -> list[str]:
-        """The folders of the complete loads, oldest first, from the last one that restates the log."""
-        loads = self._complete("load=*")
-        restating = [n for n, folder in enumerate(loads) if _RESTATES in folder.rpartition("/")[2]]
-        return loads[max(restating, default=0) :]
+        """The folders of the complete loads that no later one stands for, oldest first."""
+        live = []
+        for folder in sorted(self._complete("load=*"), key=lambda folder: -_numbers_covered(folder).stop):
+            if not live or _numbers_covered(folder).stop <= _numbers_covered(live[-1]).start:
+                live.append(folder)
+        return live[::-1]
 
     def exists(self) -> bool:
         return bool(self.loads())
 
-    def read(self, schema: Schema | None = None, without_label: str | None = None) -> DataFrame:
-        """All rows, or all but one labelled load. With a schema, no load yet means no rows."""
+    def read(
+        self, schema: Schema | None = None, without_label: str | None = None, months: Column | None = None
+    ) -> DataFrame:
+        """The rows of some or all months, perhaps without one labelled load. With a schema, no load means no rows."""
         loads = self.loads()
         if without_label is not None:
             loads = [folder for folder in loads if not folder.endswith(f"-{without_label}")]
         if loads:
-            return self._read(loads, schema)
+            return self._rows(loads, schema, months)
         if schema is None:
             raise MissingDataError(f"there is no complete load at {self.path}")
         return empty_frame(self.spark, schema)
@@ -142,19 +177,56 @@ class AppendLog(_NumberedFolders):
 
         A label is only ever loaded once. A load that `restates` the log stands for all before it.
         """
-        loaded = self._complete(f"load=*-{label}") if label else []
-        if loaded:
-            return self._read(loaded, df.schema)
-        suffix = (_RESTATES if restates else "") + (f"-{label}" if label else "")
-        return self._write(df, self._next("load") + suffix)
+        if loaded := self._labelled(label):
+            return self._rows(loaded, df.schema)
+        return self._add(df, ("-since000000" if restates else "") + (f"-{label}" if label else ""))
 
     def append_new(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add and return the rows whose keys the log lacks. Keys must be unique and not null."""
+        """Add and return the rows whose keys the log lacks. Keys must be unique and not null.
+
+        In a dated log they must also fix the date, and only the months of `df` are looked at.
+        """
         if self.exists():
-            known = self.read(df.select(*keys).schema)
+            self.compact(df.schema)
+            df = materialize(df) if self.dated_by else df
+            known = self.read(df.select(*keys).schema, months=self.dated_by and months_of(df, self.dated_by))
             df = df.join(known, list(keys), "left_anti").select(*df.columns)
         return self.append(df)
 
+    def compact(
+        self,
+        schema: Schema,
+        next_label: str | None = None,
+        max_loads: int = MAX_LOADS,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Once there are `max_loads`, rewrite the newest as one, unless the load `next_label` is among them.
+
+        A load is only included if it stands for no more loads than those after it, so a row is
+        rewritten a logarithmic number of times.
+        """
+        loads = self.loads()
+        if len(loads) < max(max_loads, 2) or self._labelled(next_label):
+            return
+        end = _numbers_covered(loads[-1]).stop
+        while len(loads) > 2 and len(oldest := _numbers_covered(loads[0])) > end - oldest.stop:
+            loads.pop(0)
+        rows = self._rows(loads, schema)
+        self._add((merge(rows) if merge else rows).hint("rebalance"), f"-since{_numbers_covered(loads[0]).start:06d}")
+
+    def _labelled(self, label: str | None) -> list[str]:
+        return self._complete(f"load=*-{label}") if label else []
+
+    def _add(self, df: DataFrame, suffix: str) -> DataFrame:
+        folder = self._next("load") + suffix
+        if not self.dated_by:
+            return self._write(df, folder)
+        return self._write(df.withColumn(MONTH, month_key(F.expr(self.dated_by))), folder, [MONTH]).drop(MONTH)
+
+    def _rows(self, loads: Sequence[str], schema: Schema | None, months: Column | None = None) -> DataFrame:
+        rows = self._read(loads, schema)
+        return (rows.where(months) if months is not None and MONTH in rows.columns else rows).drop(MONTH)
+
 
 class Store:
     """An output folder. Without a path it is a new folder inside `spark.checkpoint.dir`."""
@@ -171,8 +243,10 @@ class Store:
         dated = f"/run_date={run_date:%Y-%m-%d}" if run_date else ""
         return PublishedTable(self.spark, f"{self.root}/{name}{dated}", format)
 
-    def log(self, name: str, format: str = "parquet", skip_malformed: bool = False) -> AppendLog:
-        return AppendLog(self.spark, f"{self.root}/{name}", format, skip_malformed)
+    def log(
+        self, name: str, format: str = "parquet", skip_malformed: bool = False, dated_by: str | None = None
+    ) -> AppendLog:
+        return AppendLog(self.spark, f"{self.root}/{name}", format, skip_malformed, dated_by)
 
     def run_dates(self, name: str) -> list[date]:
         """The run dates under which `name` is completely published, oldest first."""

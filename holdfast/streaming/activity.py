@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import ceil_to_day
-from holdfast.operators.frames import time_range
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.orders.layer import with_buyer, with_order_value
 from holdfast.session import materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, months_of
 from holdfast.sources.tables import Tables
 from holdfast.streaming.runner import Pace, UpsertTable, run_stream
 
@@ -42,7 +41,7 @@ def stream_trailing_activity(
 ) -> DataFrame:
     """Keep each customer's 30-day orders and revenue per date for daily scoring, and return them."""
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
-    table = UpsertTable(store, "trailing_activity", _SCHEMA, _KEY)
+    table = UpsertTable(store, "trailing_activity", _SCHEMA, _KEY, dated_by="as_of_date")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         # A small batch is sent to the fixed tables, which then need no shuffle.
@@ -51,7 +50,7 @@ def stream_trailing_activity(
         windows = trailing_windows(with_order_value(with_buyer(orders, tables["shop_customers"]), payments))
         if table.exists():
             added = materialize(windows)
-            in_range = table.read().where(F.col("as_of_date").between(*time_range(added, "as_of_date", "as_of_date")))
+            in_range = table.read(months_of(added, "as_of_date"))
             windows = _added_up(added.unionByName(in_range.join(added, _KEY, "left_semi")))
         table.apply(windows, batch_id)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.campaign.actions import AttributionWindows, usable_actions, with_evaluation_window, with_window
@@ -20,7 +20,7 @@ from holdfast.operators.frames import conform, time_range, union_all
 from holdfast.operators.joins import broadcast_if_small, interval_join
 from holdfast.orders.layer import with_buyer
 from holdfast.session import concurrently, materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import MONTH, Store, month_key
 from holdfast.sources.tables import Tables
 from holdfast.streaming.runner import Pace, UpsertTable, batch_label, run_stream
 
@@ -34,24 +34,31 @@ _EVALUATION_SCHEMA = """
 
 
 class _Arrivals:
-    """One side of a match: the rows that are `new` in this batch, once stored, and the `earlier`."""
+    """One side of a match, stored by month: the rows that are `new` in this batch, and the earlier ones."""
 
-    def __init__(self, store: Store, name: str, rows: DataFrame, batch_id: int):
-        log = store.log(f"stream_state/{name}")
-        self.new = log.append(rows, batch_label(batch_id))
-        self.earlier = log.read(rows.schema, without_label=batch_label(batch_id))
-        self.all = self.new.unionByName(self.earlier)
+    def __init__(self, store: Store, name: str, rows: DataFrame, dated_by: str | None, batch_id: int):
+        self._log, self._label = store.log(f"stream_state/{name}", dated_by=dated_by), batch_label(batch_id)
+        self._log.compact(rows.schema, self._label)
+        self.new = self._log.append(rows, self._label)
 
+    def earlier(self, months: Column | None = None) -> DataFrame:
+        return self._log.read(self.new.schema, self._label, months)
 
-def _open_during(actions: DataFrame, moments: DataFrame, at: str) -> DataFrame:
-    """The actions whose window overlaps the time range of `moments`."""
+    def all(self, months: Column | None = None) -> DataFrame:
+        return self._log.read(self.new.schema, months=months)
+
+
+def _open_during(actions: _Arrivals, moments: DataFrame, at: str) -> DataFrame:
+    """The earlier actions whose window overlaps the time range of `moments`."""
     first, last = time_range(moments, at, at)
-    return actions.where((F.col("window_end") >= first) & (F.col("executed_at") <= last))
+    ending_later = actions.earlier(F.col(MONTH) >= month_key(first))
+    return ending_later.where((F.col("window_end") >= first) & (F.col("executed_at") <= last))
 
 
-def _reachable_from(actions: DataFrame, moments: DataFrame, at: str) -> DataFrame:
+def _reachable_from(actions: DataFrame, moments: _Arrivals, at: str) -> DataFrame:
     """The moments within the time range that the windows of `actions` cover."""
-    return moments.where(F.col(at).between(*time_range(actions, "executed_at", "window_end")))
+    first, last = time_range(actions, "executed_at", "window_end")
+    return moments.all(F.col(MONTH).between(month_key(first), month_key(last))).where(F.col(at).between(first, last))
 
 
 def stream_conversion_attribution(
@@ -76,12 +83,13 @@ def stream_conversion_attribution(
         )
         actions, orders = concurrently(
             spark,
-            lambda: _Arrivals(store, "attribution_actions", executed, batch_id),
-            lambda: _Arrivals(store, "attribution_orders", bought, batch_id),
+            lambda: _Arrivals(store, "attribution_actions", executed, "window_end", batch_id),
+            lambda: _Arrivals(store, "attribution_orders", bought, "order_ts", batch_id),
         )
-        found = [pairs(actions.new, _reachable_from(actions.new, orders.all, "order_ts"))]
+        found = [pairs(actions.new, _reachable_from(actions.new, orders, "order_ts"))]
         if batch_id > 0:
-            found.append(pairs(_open_during(actions.earlier, orders.new, "order_ts"), orders.new))
+            found.append(pairs(_open_during(actions, orders.new, "order_ts"), orders.new))
+        matches.compact(_MATCH_SCHEMA, batch_label(batch_id))
         matches.append(conform(union_all(found), _MATCH_SCHEMA), batch_label(batch_id))
 
     action_stream = usable_actions(tables.stream("retention_actions", pace.files_per_batch))
@@ -96,12 +104,13 @@ def stream_conversion_attribution(
 
 def _unsettled(actions: _Arrivals, conversions: _Arrivals, clock: _Arrivals) -> DataFrame:
     """The actions that are new, were still open, or may be changed by a late conversion."""
-    _, time_before = time_range(clock.earlier, "event_ts", "event_ts")
+    _, time_before = time_range(clock.earlier(), "event_ts", "event_ts")
     was_settled = or_false(F.col("window_end") <= time_before)
     converters = broadcast_if_small(conversions.new.select(CUSTOMER).distinct())
-    in_reach = _open_during(actions.earlier.where(was_settled), conversions.new, "event_ts")
+    in_reach = _open_during(actions, conversions.new, "event_ts").where(was_settled)
     to_correct = in_reach.join(converters, CUSTOMER, "left_semi")
-    return materialize(union_all([actions.new, actions.earlier.where(~was_settled), to_correct]))
+    still_open = actions.earlier(~or_false(F.col(MONTH) < month_key(time_before))).where(~was_settled)
+    return materialize(union_all([actions.new, still_open, to_correct]))
 
 
 def stream_closed_evaluations(
@@ -120,17 +129,17 @@ def stream_closed_evaluations(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         sides = {
-            "evaluation_actions": batch.where(F.isnotnull("action_id")).select(WINDOWED_COLUMNS),
-            "evaluation_conversions": batch.where("converts").select(CUSTOMER, "event_ts"),
-            "evaluation_clock": batch.agg(F.max("event_ts").alias("event_ts")),
+            "evaluation_actions": (batch.where(F.isnotnull("action_id")).select(WINDOWED_COLUMNS), "window_end"),
+            "evaluation_conversions": (batch.where("converts").select(CUSTOMER, "event_ts"), "event_ts"),
+            "evaluation_clock": (batch.agg(F.max("event_ts").alias("event_ts")), None),
         }
         actions, conversions, clock = concurrently(
-            spark, *[partial(_Arrivals, store, name, rows, batch_id) for name, rows in sides.items()]
+            spark, *[partial(_Arrivals, store, name, *side, batch_id) for name, side in sides.items()]
         )
-        _, now = time_range(clock.all, "event_ts", "event_ts")
+        _, now = time_range(clock.all(), "event_ts", "event_ts")
         unsettled = _unsettled(actions, conversions, clock) if batch_id > 0 else actions.new
         due = unsettled.where(F.col("window_end") <= now)
-        settled = with_first_conversion(due, _reachable_from(due, conversions.all, "event_ts"))
+        settled = with_first_conversion(due, _reachable_from(due, conversions, "event_ts"))
         table.apply(settled.withColumn("converted", F.isnotnull("first_conversion_ts")), batch_id)
 
     action_stream = usable_actions(tables.stream("retention_actions", pace.files_per_batch))

@@ -12,9 +12,10 @@ from holdfast.campaign.events import EventLog, has_type
 from holdfast.columns import CUSTOMER, RUN_TAG
 from holdfast.functions.time import epoch_micros
 from holdfast.functions.values import flag, or_zero
+from holdfast.operators.frames import time_range
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.session import materialize
-from holdfast.sources.store import Store
+from holdfast.sources.store import MONTH, Store, month_key
 from holdfast.sources.tables import Tables
 from holdfast.streaming.runner import Pace, UpsertTable, run_stream
 
@@ -26,7 +27,7 @@ _COUNTS_SCHEMA = """
 _SESSION_SCHEMA = """
     customer_unique_id string, session_start timestamp_ntz, session_end timestamp_ntz,
     events_n bigint, clicks_n bigint"""
-_SESSION_KEY = [CUSTOMER, "session_start"]
+_SESSION_KEY = [CUSTOMER, "session_end"]
 
 
 def stream_push_ingest(
@@ -126,17 +127,22 @@ def stream_sessions(
 ) -> DataFrame:
     """Group each customer's opens and clicks into sessions with a 30-minute gap, and return them.
 
-    A late event can move a session's start or bridge two sessions; the old rows are then removed.
+    A late event can extend a session or bridge two sessions; the old rows are then removed.
     """
     store = Store(spark, output_dir)
-    table = UpsertTable(store, "engagement_sessions", _SESSION_SCHEMA, _SESSION_KEY)
+    table = UpsertTable(store, "engagement_sessions", _SESSION_SCHEMA, _SESSION_KEY, dated_by="session_end")
 
     def update(events: DataFrame, batch_id: int) -> None:
         fragments = session_fragments(events, SESSION_GAP)
         if not table.exists():
             table.apply(merge_sessions(fragments, SESSION_GAP), batch_id)
             return
-        stored = materialize(table.read().join(fragments, CUSTOMER, "left_semi"))
+        # An event cannot touch a session that ended more than a gap before it.
+        fragments = materialize(fragments)
+        earliest, _ = time_range(fragments, "session_start", "session_end")
+        recent = table.read(F.col(MONTH) >= month_key(earliest - SESSION_GAP))
+        in_reach = recent.where(F.col("session_end") >= earliest - SESSION_GAP)
+        stored = materialize(in_reach.join(fragments.select(CUSTOMER).distinct(), CUSTOMER, "left_semi"))
         merged = materialize(merge_sessions(stored.unionByName(fragments), SESSION_GAP))
         table.apply(merged.subtract(stored), batch_id, stored.join(merged, _SESSION_KEY, "left_anti"))
 

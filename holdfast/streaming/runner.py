@@ -10,12 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.frames import conform, union_all
 from holdfast.operators.keys import keep_last
-from holdfast.sources.store import Store
+from holdfast.sources.store import MAX_LOADS, Store
 
 
 @dataclass(frozen=True)
@@ -59,32 +59,39 @@ def run_stream(
 class UpsertTable:
     """A keyed table kept as a log of changes, so that a batch writes only the rows it touches.
 
-    After `max_loads` batches, one writes the whole table, which keeps reading from slowing down.
+    With `dated_by`, a column whose value a key never changes, it is partitioned by month. The log
+    is compacted whenever it has `max_loads`, which keeps reading from slowing down.
     """
 
-    def __init__(self, store: Store, name: str, schema: str, keys: Sequence[str], max_loads: int = 50):
-        self._log, self._keys, self._max_loads = store.log(name), list(keys), max_loads
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        dated_by: str | None = None,
+        max_loads: int = MAX_LOADS,
+    ):
+        self._log, self._keys, self._max_loads = store.log(name, dated_by=dated_by), list(keys), max_loads
         self._log_schema = f"{schema}, batch_id bigint, is_removed boolean"
 
     def exists(self) -> bool:
         return self._log.exists()
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on key columns is applied before the merge."""
-        changes = self._log.read(self._log_schema)
-        current = self._merged(changes) if len(self._log.loads()) > 1 else changes.where("NOT is_removed")
-        return current.drop("batch_id", "is_removed")
+    def read(self, months: Column | None = None) -> DataFrame:
+        """The current rows of some or all months. A filter on key columns is applied before the merge."""
+        changes = self._log.read(self._log_schema, months=months)
+        last_changes = self._merged(changes) if len(self._log.loads()) > 1 else changes
+        return last_changes.where("NOT is_removed").drop("batch_id", "is_removed")
 
     def apply(self, changed: DataFrame, batch_id: int, removed: DataFrame | None = None) -> None:
-        """Insert or replace the `changed` rows and drop the keys of `removed`, in one load."""
+        """Insert or replace the `changed` rows and drop the `removed` ones, in one load."""
         parts = [changed.withColumn("is_removed", F.lit(False))]
         if removed is not None:
-            parts.append(removed.select(*self._keys, F.lit(True).alias("is_removed")))
+            parts.append(removed.withColumn("is_removed", F.lit(True)))
         changes = conform(union_all(parts).withColumn("batch_id", F.lit(batch_id)), self._log_schema)
-        restates = len(self._log.loads()) >= self._max_loads
-        if restates:
-            changes = self._merged(changes.unionByName(self._log.read(self._log_schema)))
-        self._log.append(changes, batch_label(batch_id), restates)
+        self._log.compact(self._log_schema, batch_label(batch_id), self._max_loads, self._merged)
+        self._log.append(changes, batch_label(batch_id))
 
     def _merged(self, changes: DataFrame) -> DataFrame:
-        return keep_last(changes, self._keys, ["batch_id"]).where("NOT is_removed")
+        return keep_last(changes, self._keys, ["batch_id"])

@@ -38,6 +38,7 @@ def test_settings_come_from_a_json_file(tmp_path):
     ("arguments", "complaint"),
     [
         (["daily_dispatch"], "required: --run-date"),
+        (["coupon_issue"], "required: --secret"),
         (["contact_policy_audit", "--policy", '{"cap": 1}'], "unknown setting 'cap'"),
         (["conversion_detection", "--windows", '{"low_days": -1}'], "cannot be negative"),
     ],
@@ -50,4 +51,4 @@ def test_bad_options_are_explained(capsys, arguments, complaint):
 
 def test_the_help_lists_every_job():
     text = cli.build_parser().format_help()
-    assert all(name in text for name in cli.JOBS)
+    assert all(name in text for name in cli.COMMANDS)

@@ -10,7 +10,7 @@ from holdfast.errors import InvalidDataError
 from holdfast.features.encoding import FeatureEncoder, feature_encoding
 from holdfast.features.history import OrderHistory
 from holdfast.features.labels import churn_labels
-from holdfast.features.matrix import feature_matrix
+from holdfast.features.matrix import current_features, feature_matrix
 from holdfast.features.quality import approx_feature_drift
 from holdfast.features.split import temporal_split
 from holdfast.orders.layer import order_layer
@@ -56,6 +56,17 @@ def test_a_later_order_changes_the_label_and_no_feature(spark, input_of):
     assert (left["revenue_30d"], left["revenue_60d"], left["revenue_180d"]) == (40, 60, 70)
 
 
+def test_current_features_are_those_of_a_snapshot_on_any_day(spark, input_of):
+    def features(shift: timedelta) -> list[dict]:
+        moments = [at("2024-02-01"), at("2024-06-01"), SNAPSHOT, SNAPSHOT + timedelta(seconds=1)]
+        tables = Tables(spark, input_of(**purchase_tables(CALENDAR + [("ana", when + shift, 9.0) for when in moments])))
+        if shift:
+            return rows_of(current_features(tables, (SNAPSHOT + shift).date()).drop("snapshot_date"))
+        return rows_of(feature_matrix(OrderHistory(order_layer(tables))).drop("snapshot_date", "churn_label"))
+
+    assert features(timedelta(500)) == features(timedelta(0)) != []
+
+
 def test_hot_accounts_get_the_same_features(spark, awkward_dir):
     history = OrderHistory(order_layer(Tables(spark, awkward_dir)), hot_account_orders=4)
     assert_matches_statement(feature_matrix(history), "churn_feature_matrix", awkward_dir)

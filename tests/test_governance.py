@@ -8,7 +8,7 @@ import pytest
 
 from holdfast.errors import ConfigurationError
 from holdfast.governance.agent import Overrides, agent_status, decide_cycles, parse_dates, shadow_decision_cycle
-from holdfast.governance.decision_log import decision_log_reconcile
+from holdfast.governance.decision_log import DecisionLog, decision_log_reconcile
 from holdfast.governance.monitor import governance_monitor
 from holdfast.governance.shadow import gate_status, shadow_monitor
 from holdfast.runs import DEFAULT_RUN_DATE
@@ -89,7 +89,7 @@ def test_human_decisions_update_the_stored_log_in_any_order(spark, input_of, sto
     for requests in (requests_to("agent_decision", records) + humans[1:], humans[:2]):
         log = decision_log_reconcile(spark, input_of(service_requests=requests), store.root)
         assert by_key(log, "record_id", "cycle_state") == {"a": "match", "b": "critical_divergence"}
-    assert json.loads(store.table("decision_log").read().first().input_snapshot) == {"queue_depth": 3}
+    assert json.loads(DecisionLog(store).read().first().input_snapshot) == {"queue_depth": 3}
     for name, expected in {"agent": {3: "invalid_cycle_date"}, "human": {11: "no_such_record"}}.items():
         assert by_key(store.log(f"rejected/{name}_decisions").read(), "request_id", "reason") == expected
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -9,18 +10,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.campaign.dispatch import payload_dispatch_run
 from holdfast.errors import ConfigurationError, InvalidDataError, MissingDataError
 from holdfast.features.matrix import churn_feature_matrix
+from holdfast.models.bundles import choose_scoring_bundle
 from holdfast.models.candidates import CANDIDATES, FOREST, Trainer, TrainingSettings
 from holdfast.models.explanations import churn_explanations, explain
 from holdfast.models.importance import feature_importance
 from holdfast.models.package import ModelPackage
-from holdfast.models.scoring import batch_scoring
+from holdfast.models.scoring import batch_scoring, current_customer_scores
 from holdfast.models.selection import churn_logistic_model, churn_model_selection
 from holdfast.models.variants import label_variant_models
-from holdfast.plans.orders_to_actions import orders_to_actions_run, unfinished_stages
+from holdfast.plans.orders_to_actions import Run, orders_to_actions_run
 from holdfast.sources.store import Store
-from tests.support import by_key, pairwise_auc, report, rows_of, statement_rows, stopping_at
+from holdfast.sources.tables import Tables
+from tests.support import at, by_key, pairwise_auc, purchase_tables, report, rows_of, statement_rows, stopping_at
 
 SMALL = TrainingSettings(trees=8)
 QUICK = TrainingSettings(trees=3, logistic_max_iterations=15)
@@ -79,8 +83,8 @@ def test_the_best_model_on_validation_scores_the_test_period(selection, features
     assert selection.risk_tier[selection.split == "validation"].isna().all()
 
 
-def test_a_reloaded_package_reproduces_its_scores(spark, empty_dir, models, selection, features):
-    scored = batch_scoring(spark, empty_dir, models.root, JUNE, package_date=MAY).toPandas()
+def test_a_reloaded_package_reproduces_its_scores(spark, sample_dir, models, selection, features):
+    scored = batch_scoring(spark, sample_dir, models.root, JUNE, package_date=MAY).toPandas()
     assert len(scored) == (features.snapshot_date == features.snapshot_date.max()).sum()
     check = report(models, "score_reconstruction", JUNE)
     assert (check["compared_rows"], check["max_abs_diff"]) == (len(scored), pytest.approx(0, abs=1e-12))
@@ -92,6 +96,14 @@ def test_a_reloaded_package_reproduces_its_scores(spark, empty_dir, models, sele
     assert list(scored.vip_human_touch_flag) == list(is_vip) == list(scored.recommended_discount_pct == 30)
 
 
+def test_scoring_sees_the_orders_of_its_own_run_date(spark, input_of, models, selection):
+    days = ["2025-01-01", "2025-05-01", "2026-07-10", "2026-07-16"]
+    input_dir, july = input_of(**purchase_tables(("ana", at(day), 10.0) for day in days)), date(2026, 7, 15)
+    for job, snapshot, spent in [(batch_scoring, date(2026, 2, 1), 20), (current_customer_scores, july, 30)]:
+        (scored,) = job(spark, input_dir, models.root, july, MAY).collect()
+        assert scored[:3] == ("ana", snapshot, spent)
+
+
 def test_a_package_counts_missing_columns_as_zero(models, selection, matrix):
     package = ModelPackage.load(models, MAY)
     rows = matrix.where(F.col("snapshot_date") == package.split.dates["test"][0])
@@ -216,10 +228,11 @@ def test_a_definition_without_data_says_why_it_has_no_model(spark, empty_dir):
     assert all("at least 5 snapshots" in reason for reason in reasons.values())
 
 
-def test_the_chain_resumes_at_its_first_unfinished_stage(spark, sample_dir, store, features):
+def test_the_chain_resumes_at_its_first_unfinished_stage(spark, sample_dir, empty_dir, store, features):
     with stopping_at("explanations"):
         orders_to_actions_run(spark, sample_dir, store.root, MAY, "v7", QUICK)
-    assert unfinished_stages(store, MAY) == ["explanations", "retention_payload"]
+    run = Run(Tables(spark, sample_dir), store, MAY, "v7", QUICK)
+    assert run.unfinished_stages() == ["explanations", "retention_payload"]
     payload = orders_to_actions_run(spark, sample_dir, store.root, MAY, "v7", QUICK).toPandas()
 
     assert payload.notna().all(axis=None)
@@ -231,8 +244,21 @@ def test_the_chain_resumes_at_its_first_unfinished_stage(spark, sample_dir, stor
         assert len(table.versions()) == 1
         assert table.read().select("run_id", "model_version").distinct().collect() == [("v7-20260530", "v7")]
 
-    store.table("feature_matrix", MAY).publish(spark.range(1))
-    assert unfinished_stages(store, MAY)[0] == "model_package"
+    (bundle,) = choose_scoring_bundle(spark, store.root).collect()
+    assert (bundle.run_id, bundle.resolution, bundle.explanation_rows) == ("v7-20260530", "same_run", len(payload))
+    latest = payload[payload.snapshot_date == payload.snapshot_date.max()]
+    sent = payload_dispatch_run(spark, empty_dir, store.root).where("outcome = 'send'").toPandas()
+    sendable = latest.query("send_action_flag and risk_tier != 'LOW'")
+    assert set(sent.customer_unique_id) == set(sendable.customer_unique_id)
+
+    assert run.unfinished_stages() == []
+    assert replace(run, settings=SMALL).unfinished_stages()[0] == "model_package"
+    assert replace(run, model_version="v8").unfinished_stages()[0] == "feature_matrix"
+    assert replace(run, tables=Tables(spark, empty_dir)).unfinished_stages()[0] == "feature_matrix"
+    with pytest.raises(InvalidDataError, match="from v7, not v8"):
+        orders_to_actions_run(spark, sample_dir, store.root, MAY, "v8", QUICK, start_at="retention_payload")
+    store.table("explanations", MAY).publish(spark.range(1))
+    assert run.unfinished_stages()[0] == "explanations"
     with pytest.raises(MissingDataError, match="run_date=2026-06-30"):
         orders_to_actions_run(spark, sample_dir, store.root, JUNE, start_at="explanations")
     with pytest.raises(ConfigurationError):

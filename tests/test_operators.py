@@ -57,10 +57,11 @@ def test_running_measures_equal_a_plain_window(skewed, groups):
         F.sum("value").over(so_far).alias("sum"),
         F.sum("value").over(group).alias("total"),
         F.last("rare", True).over(so_far).alias("seen"),
+        F.lag("id").over(so_far).alias("before"),
+        F.lead("id").over(so_far).alias("after"),
     )
-    actual = running(
-        skewed, groups, order, sums={"sum": "value"}, totals={"total": "value"}, latest={"seen": "rare"}
-    )
+    measures = {"sums": {"sum": "value"}, "totals": {"total": "value"}, "latest": {"seen": "rare"}}
+    actual = running(skewed, groups, order, **measures, previous={"before": "id"}, following={"after": "id"})
     assert_same_frames(actual, expected)
 
 

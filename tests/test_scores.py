@@ -10,7 +10,13 @@ from holdfast.errors import ConfigurationError, MissingDataError
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.scores.calibration import calibration_comparison, isotonic_calibration, sigmoid_calibration
 from holdfast.scores.diagnostics import approx_tier_thresholds, model_diagnostics
-from holdfast.scores.serving import explanation_sample, prediction_load, prediction_table_rebuild, top_risk_customers
+from holdfast.scores.serving import (
+    ServingTable,
+    explanation_sample,
+    prediction_load,
+    prediction_table_rebuild,
+    top_risk_customers,
+)
 from holdfast.sql_statements import statement
 from tests.rows import feed, prediction
 from tests.support import assert_same_frames, at, by_key, database, pairwise_auc, report, rows_of, stopping_at
@@ -167,13 +173,25 @@ def test_a_rebuild_swaps_in_only_a_complete_table(spark, input_of, deliveries, s
     rows = feed([prediction("zoe", 0.5), prediction("yan", None)])
     old = prediction_table_rebuild(spark, input_of(score_feed=rows), store.root)
     assert report(store, "run_reports/prediction_table_rebuild") == {"written": 1, "set_aside": 1}
-    live = store.table("serving_predictions")
-    with stopping_at("output/serving_predictions"):
+
+    def served() -> set[str]:
+        return {row.customer_unique_id for row in ServingTable(store).read().collect()}
+
+    (backup,) = store.log("churn_predictions").loads()
+    with stopping_at("churn_predictions"):
         prediction_table_rebuild(spark, deliveries, store.root)
-    assert_same_frames(live.read().drop("loaded_at"), old)
+    assert served() == {"zoe"}
     prediction_table_rebuild(spark, deliveries, store.root)
-    assert {row.customer_unique_id for row in live.read().collect()} == {"ana", "ben", "cleo", "dan"}
-    assert_same_frames(live.read(back=1).drop("loaded_at"), old)
+    assert served() == {"ana", "ben", "cleo", "dan"}
+    kept = spark.read.parquet(backup).withColumnRenamed("version_name", "model_version")
+    assert_same_frames(kept.select(*old.columns), old)
+
+
+def test_a_rebuild_replaces_what_was_loaded(spark, input_of, store):
+    first, second, third = (input_of(score_feed=feed([prediction(name, 0.5)])) for name in ("old", "new", "newer"))
+    prediction_load(spark, first, store.root)
+    prediction_table_rebuild(spark, second, store.root)
+    assert {row.customer_unique_id for row in prediction_load(spark, third, store.root).collect()} == {"new", "newer"}
 
 
 def test_the_queue_can_be_narrowed(spark, input_of):

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +11,7 @@ import pytest
 from holdfast.errors import ConfigurationError, MissingDataError
 from holdfast.session import CHECKPOINT_SETTING, shared_folder
 from holdfast.sources.requests import request_fields
-from holdfast.sources.store import Store
+from holdfast.sources.store import Store, months_of
 from holdfast.sources.tables import Tables
 from tests.support import arrow_table, assert_same_frames, at, by_key, requests_to, stopping_at
 
@@ -60,6 +61,19 @@ def test_a_log_takes_each_key_and_each_label_once(spark, store):
     assert log.read(without_label="batch1").count() == 8
 
 
+def test_a_long_log_stays_compact_and_is_read_by_month(spark, store):
+    log = store.log("sends", dated_by="day")
+    for number in range(14):
+        rows = spark.sql(f"SELECT {number} AS id, make_date(2026, {number % 12 + 1}, 9) AS day")
+        log.compact(rows.schema, f"batch{number}", max_loads=4)
+        log.append(rows, f"batch{number}")
+        assert len(log.loads()) <= 4
+    assert sorted(row.id for row in log.read().collect()) == list(range(14))
+    february = log.read(rows.schema, months=months_of(rows, "day"))
+    assert sorted(row.id for row in february.collect()) == [1, 13]
+    assert re.search(r"PartitionFilters: \[[^]]*= 202602", february._jdf.queryExecution().executedPlan().toString())
+
+
 @pytest.mark.parametrize("format", ["json", "csv"])
 def test_text_formats_round_trip(spark, store, format):
     rows = [(' a "b",\nc ', 0.1 + 0.2, at("2026-03-08 02:30:00.000001")), ("😀", None, None)]

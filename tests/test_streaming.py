@@ -103,6 +103,29 @@ def test_an_action_is_settled_when_time_passes_and_corrected_by_a_late_sale(spar
     assert settled_after(event("ana", "purchase", "2026-05-03")) == {1: at("2026-05-03")}
 
 
+@pytest.mark.parametrize("name", [*list(STREAMS)[1:], "stream_push_ingest"])
+def test_a_batch_does_not_open_the_months_that_it_cannot_touch(spark, tmp_path, store, name):
+    def arrive(number: int, day: str) -> None:
+        opened = {"event": "opened", "event_time": f"{day} 10:00:00", "external_id": "ana", "id": "n1"}
+        order = {"order_id": str(number), "customer_id": "c", "order_purchase_timestamp": at(day)}
+        events = [event("ana", kind, day) for kind in ("opened", "purchase")] + [event("ben", "bounced", "2025-06-01")]
+        deliver(tmp_path, "retention_actions", [action("ana", "HIGH", day, id=number)])
+        deliver(tmp_path, "retention_events", logged(events))
+        deliver(tmp_path, "shop_orders", [order])
+        deliver(tmp_path, "service_requests", requests_to("push_events", [opened], number))
+        JOBS[name](spark, str(tmp_path), store.root)
+
+    deliver(tmp_path, "shop_customers", [{"customer_id": "c", "customer_unique_id": "ana"}])
+    deliver(tmp_path, "order_payments", [])
+    arrive(1, "2025-01-02")
+    old_files = list(Path(store.root).rglob("month=202501/*.parquet"))
+    assert old_files
+    # They are corrupted on purpose, so that opening one would fail the next batch.
+    for file in old_files:
+        file.write_bytes(b"not parquet")
+    arrive(2, "2026-05-01")
+
+
 def test_a_change_log_is_folded_up_without_changing_the_table(spark, store):
     table = UpsertTable(store, "counts", "id bigint, batch int", ["id"], max_loads=2)
     for batch in (0, 1, 2, 2, 3):
