@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ DOCUMENT_KEY_SCHEMA = "id_hash int, text_hash bigint"
 
 _LANES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = Lock()
 
 
 def require(condition: bool, rule: str) -> None:
@@ -45,13 +47,14 @@ def with_fields(df: DataFrame, record: Column) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """Checkpoint `df` in the shared folder, and have Spark free the shuffle files that led to it."""
     conf = df.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A frame takes the setting when it is made.
-        tidy = df.select("*")
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+    with _SETTING_LOCK:
+        before = conf.get(_SHUFFLE_CLEANUP)
+        conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A frame takes the setting when it is made.
+            tidy = df.select("*")
+        finally:
+            conf.set(_SHUFFLE_CLEANUP, before)
     return materialize(tidy)
 
 

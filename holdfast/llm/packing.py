@@ -89,9 +89,8 @@ def pack(pieces: DataFrame, window: int, order: Sequence[str] = ("doc_id", "star
     require(window >= 1 and depth >= 1, "the window and the depth must be at least 1")
     pieces = stored(pieces)
     places = _places(pieces.sparkSession, plan_layouts(_histogram(pieces, window), depth), window)
-    ranked = numbered(
-        pieces.select("length", F.struct(*order).alias("order"), F.struct("*").alias("piece")), ["length"], ["order"], "n"
-    )
+    wrapped = pieces.select("length", F.struct(*order).alias("order"), F.struct("*").alias("piece"))
+    ranked = numbered(wrapped, ["length"], ["order"], "n")
     earlier = F.col("n") - 1 - F.col("first_rank")
     placed = ranked.join(F.broadcast(places), "length").where((earlier >= 0) & (F.col("n") <= F.col("end_rank")))
     return placed.select(

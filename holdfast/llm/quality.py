@@ -155,7 +155,8 @@ def judge_quality(
     def verdict(counts: Column) -> Column:
         broken = F.array(*[F.when(_breaks(rule, counts), rule.name) for rule in rules]).cast("array<string>")
         failed = F.array_compact(broken)
-        return constants({**{name: counts[name] for name in COUNTS}, "failed_rules": failed, "kept": F.size(failed) == 0})
+        measured = {name: counts[name] for name in COUNTS}
+        return constants({**measured, "failed_rules": failed, "kept": F.size(failed) == 0})
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
     # A generator of one row keeps Spark from copying the whole expression into later filters.

@@ -150,3 +150,17 @@ def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+REPORTS = (
+    quality_verdicts,
+    language_predictions,
+    url_verdicts,
+    near_duplicates,
+    repeated_passages,
+    repeated_bytes,
+    benchmark_contamination,
+    token_counts,
+    packed_pieces,
+    training_shards,
+)

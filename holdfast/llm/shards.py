@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
@@ -31,6 +32,7 @@ from holdfast.llm.words import scramble
 from holdfast.operators.frames import empty_frame, union_all
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.operators.ordered import running
+from holdfast.sources.paths import qualified
 
 INDEX_SCHEMA = "sequence_id bigint, slot bigint, shard bigint, byte_offset bigint, n_tokens bigint, ids_crc32 bigint"
 
@@ -86,7 +88,7 @@ class ShardLayout:
 
 class _Folder:
     def __init__(self, location: str):
-        self._files, self._path = fs.FileSystem.from_uri(location)
+        self._files, self._path = fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", location))
 
     def has(self, name: str) -> bool:
         return self._files.get_file_info(f"{self._path}/{name}").is_file
@@ -179,6 +181,8 @@ def write_shards(sequences: DataFrame, folder: str, layout: ShardLayout, waves:
     executors' disks hold only that share of the shuffle at a time. A repeated task writes the same bytes.
     """
     require(waves >= 1, "there must be at least one wave")
+    # A path without a scheme means the cluster's default file system, not each executor's own disk.
+    folder = qualified(sequences.sparkSession, folder)
     if _Folder(folder).has(_MANIFEST):
         raise AlreadyPublishedError(f"{folder} already holds complete shards")
     count = _checked_count(sequences, layout)

@@ -50,7 +50,10 @@ def test_copies_are_found_and_other_texts_left_alone(spark, block_bytes):
         QUESTION.replace("old town of", "x y z"): [],
         QUESTION[:38]: [],
         QUESTION[38:]: [],
-        f"{prose(random, 100_000)} {QUESTION} {other} {QUESTION}": [(None, 0, 100_014, 100_034), (1, 0, 100_000, 100_014)],
+        f"{prose(random, 100_000)} {QUESTION} {other} {QUESTION}": [
+            (None, 0, 100_014, 100_034),
+            (1, 0, 100_000, 100_014),
+        ],
     }
     docs = documents(spark, list(expected)).coalesce(1).sortWithinPartitions("doc_id")
     found = find_benchmark_items(docs, benchmark(spark, items), Matching(block_bytes=block_bytes))

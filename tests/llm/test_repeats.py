@@ -69,7 +69,8 @@ def test_bytes_match_brute_force(tangled, length, block_segments):
     texts = [(row.text or "").encode() for row in rows]
     for row, data, spans in zip(rows, texts, brute_force.repeated_spans(texts, length), strict=True):
         kept = bytes(brute_force.outside(data, spans))
-        assert (row.spans, row.kept_bytes, row.n_bytes, row.n_removed) == (spans, kept, len(data), len(data) - len(kept))
+        assert (row.spans, row.kept_bytes) == (spans, kept)
+        assert (row.n_bytes, row.n_removed) == (len(data), len(data) - len(kept))
         assert tuple(row[name] for name in CLASHING) == CLASHING
 
 
@@ -80,7 +81,8 @@ def test_no_match_crosses_documents_and_a_cut_may_split_a_character(spark):
 
 
 def test_cutting_passages_keeps_the_layout_and_drops_emptied_documents(spark):
-    rows = [(1, "one\n\na b c\ttwo  three", 0), (2, " a b c ", 0), (3, "four\na b c\n", 0), (4, "a b", 9), (5, None, None)]
+    rows = [(1, "one\n\na b c\ttwo  three", 0), (2, " a b c ", 0), (3, "four\na b c\n", 0)]
+    rows += [(4, "a b", 9), (5, None, None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_chars bigint")
     left = drop_repeated_passages(docs, window=3, k=2)
     assert left.dtypes == docs.dtypes

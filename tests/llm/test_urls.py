@@ -11,6 +11,7 @@ from holdfast.llm.queries import URL_RULES, url_verdicts
 from holdfast.llm.urls import judge_urls
 from holdfast.operators.frames import constant_frame
 from tests.llm.corpus import assert_matches_statement, physical_plan, with_extras
+from tests.support import by_key
 
 RULE_SCHEMA = "host string, path string, verdict string"
 
@@ -72,7 +73,7 @@ def test_colliding_hash_prefixes_and_ties_in_length(spark):
 def test_empty_tables_and_incomplete_rules(spark):
     given = pages(spark, ["http://a.test", None])
     rules = spark.createDataFrame([(None, "", "block"), ("", "", "block"), ("A.test", None, "block")], RULE_SCHEMA)
-    assert {row.url: row.verdict for row in judge_urls(given, rules).collect()} == {"http://a.test": "block", None: "allow"}
+    assert by_key(judge_urls(given, rules), "url", "verdict") == {"http://a.test": "block", None: "allow"}
     assert [row.rule for row in judge_urls(given, rules.limit(0)).collect()] == [None, None]
     assert judge_urls(given.limit(0), rules).collect() == []
     with pytest.raises(InvalidDataError, match="1 URL rules"):
