@@ -19,7 +19,7 @@ from holdfast.columns import CUSTOMER, PURCHASED_AT, SNAPSHOT
 from holdfast.functions.time import ceil_to_day, micros_between, month_from_number, month_number
 from holdfast.functions.values import ColumnOrName, as_column, or_false
 from holdfast.operators.frames import spread_by, union_all
-from holdfast.operators.joins import broadcast_if_small, split_hot_keys
+from holdfast.operators.joins import broadcast_if_small, split_by_keys
 from holdfast.operators.ordered import running
 from holdfast.operators.percentiles import percentiles_of_counts
 from holdfast.orders.cadence import HOT_ACCOUNT_ORDERS
@@ -55,14 +55,27 @@ def _month_number(day: date) -> int:
 class OrderHistory:
     """Purchases, one row per order, prepared for taking monthly snapshots of them.
 
-    With `only_month` there is just the snapshot of that date's month, whatever lies before or after it.
+    `purchases` is who bought when, if that is cheaper to get than `orders`. The wide rows then
+    need not be stored. With `only_month` there is just the snapshot of that date's month.
     """
 
-    def __init__(self, orders: DataFrame, hot_account_orders: int = HOT_ACCOUNT_ORDERS, only_month: date | None = None):
-        orders, self._only_month = materialize(orders), only_month
-        day = F.col(PURCHASED_AT).cast("date")
-        self.first_day, self.last_day, self._orders_n = orders.agg(F.min(day), F.max(day), F.count("*")).first()
-        self._ordinary, self._hot = split_hot_keys(orders, CUSTOMER, hot_account_orders)
+    def __init__(
+        self,
+        orders: DataFrame,
+        hot_account_orders: int = HOT_ACCOUNT_ORDERS,
+        purchases: DataFrame | None = None,
+        only_month: date | None = None,
+    ):
+        if purchases is None:
+            orders = purchases = materialize(orders)
+        # One pass gives a row for each hot account and one for all the others.
+        extent = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("orders").alias("orders")]
+        days = purchases.selectExpr(CUSTOMER, f"date({PURCHASED_AT}) AS first", "first AS last", "1 AS orders")
+        hot_account = F.when(F.col("orders") > hot_account_orders, F.col(CUSTOMER)).alias(CUSTOMER)
+        accounts = materialize(days.groupBy(CUSTOMER).agg(*extent).groupBy(hot_account).agg(*extent))
+        self.first_day, self.last_day, orders_n, hot_n = accounts.agg(*extent, F.count(CUSTOMER)).first()
+        self._ordinary, self._hot = split_by_keys(orders, accounts.select(CUSTOMER).dropna(), hot_n)
+        self._orders_n, self._only_month = orders_n or 0, only_month
 
     def months(self, horizon_days: int) -> range:
         """The month numbers of the snapshots that have a warm-up before and a horizon after."""

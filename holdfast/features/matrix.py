@@ -19,7 +19,7 @@ from holdfast.functions.time import MICROS_PER_DAY, days_between, plus_days
 from holdfast.functions.values import flag, or_zero, ratio_or_zero
 from holdfast.operators.frames import each_of
 from holdfast.orders.cadence import TRAILING_WINDOWS
-from holdfast.orders.layer import PAYMENT_METHODS, order_layer
+from holdfast.orders.layer import PAYMENT_METHODS, order_layer, purchases
 from holdfast.runs import DEFAULT_MODEL_VERSION, DEFAULT_RUN_DATE, stamped, unstamped
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
@@ -67,7 +67,7 @@ TRAILING_MEASURES = {
 
 def enriched_history(tables: Tables) -> OrderHistory:
     """The order layer, with the columns that features are made of."""
-    return OrderHistory(order_layer(tables).drop("distinct_sellers_n"))
+    return OrderHistory(order_layer(tables).drop("distinct_sellers_n"), purchases=purchases(tables))
 
 
 def snapshot_features(

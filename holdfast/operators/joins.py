@@ -28,12 +28,16 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
 def split_hot_keys(df: DataFrame, key: str, row_limit: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys with at most `row_limit` rows, and those of the others, if there are any."""
     hot_keys = materialize(df.groupBy(key).count().where(F.col("count") > row_limit).select(key))
-    hot_keys_n = hot_keys.count()
-    if hot_keys_n == 0:
+    return split_by_keys(df, hot_keys, hot_keys.count())
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, keys_n: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows without any of these `keys_n` keys, and those with one, if there are any."""
+    if keys_n == 0:
         return df, None
-    if hot_keys_n <= BROADCAST_ROW_LIMIT:
-        hot_keys = F.broadcast(hot_keys)
-    return df.join(hot_keys, key, "left_anti"), df.join(hot_keys, key, "left_semi")
+    if keys_n <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    return df.join(keys, keys.columns, "left_anti"), df.join(keys, keys.columns, "left_semi")
 
 
 def as_of_join(

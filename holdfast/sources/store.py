@@ -93,11 +93,10 @@ class _NumberedFolders:
         df.write.format(self.format).options(**options).partitionBy(*partition_by).save(folder)
         return self._read([folder], df.schema).select(*df.columns)
 
-    def _read(self, folders: Sequence[str], schema: Schema | None) -> DataFrame:
+    def _read(self, folders: Sequence[str], schema: Schema | None, **options: str) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
         mode = "DROPMALFORMED" if self.skip_malformed else "FAILFAST"
-        locations = [paths.literal(folder) for folder in folders]
-        return reader.load(locations, schema=schema, mode=mode, basePath=self.path).drop("load", "version")
+        return reader.load([paths.literal(folder) for folder in folders], schema=schema, mode=mode, **options)
 
 
 class PublishedTable(_NumberedFolders):
@@ -224,7 +223,7 @@ class AppendLog(_NumberedFolders):
         return self._write(df.withColumn(MONTH, month_key(F.expr(self.dated_by))), folder, [MONTH]).drop(MONTH)
 
     def _rows(self, loads: Sequence[str], schema: Schema | None, months: Column | None = None) -> DataFrame:
-        rows = self._read(loads, schema)
+        rows = self._read(loads, schema, basePath=self.path).drop("load")
         return (rows.where(months) if months is not None and MONTH in rows.columns else rows).drop(MONTH)
 
 

@@ -14,7 +14,16 @@ from holdfast.streaming.events import stream_daily_event_counts, stream_push_ing
 from holdfast.streaming.runner import Pace, UpsertTable
 from tests.awkward_data import awkward_tables
 from tests.rows import action, event, logged
-from tests.support import assert_matches_statement, assert_same_rows, at, by_key, deliver, statement_rows, stopping_at
+from tests.support import (
+    assert_matches_statement,
+    assert_same_rows,
+    at,
+    by_key,
+    deliver,
+    requests_to,
+    statement_rows,
+    stopping_at,
+)
 
 # Per job: the tables that arrive in pieces, and the output during whose writing it is stopped.
 STREAMS = {
