@@ -7,7 +7,9 @@ trees as the target recall takes.
 
 A group of near copies would stay one large node at any depth. So each set is first compared with
 the first set that it meets in any node. That joins most of such a group with linear work, and
-nodes that lie within one component need no further look.
+nodes that lie within one component need no further look. A node whose sets are all so alike that
+branching would not part them stops as well: there the sets outside the component are compared with
+all others, in blocks.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import ConfigurationError
-from holdfast.llm.batches import map_texts, utf8
+from holdfast.llm.batches import CHUNK_BYTES, chunks, map_texts, utf8
 from holdfast.llm.components import connected_components
 from holdfast.llm.frames import DOCUMENT_KEY, join_in_lanes, lanes_used, require, stored
 from holdfast.llm.ragged import Ragged, changes
@@ -31,6 +33,10 @@ from holdfast.llm.shingles import TOKEN_TYPE, TOKENS, linked_groups, shingle_set
 from holdfast.llm.words import scramble
 from holdfast.operators.frames import union_all
 
+_SKETCH_BITS = 32
+# A node stops branching once the mean similarity in it is this share of the threshold.
+_DENSE_SHARE = 0.7
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -81,21 +87,22 @@ class Similarity:
 
 
 def _branch(members: DataFrame, children: int, settings: Similarity) -> DataFrame:
-    """Replace each row's `node` by the children into which its `tokens` lead."""
+    """From each set with its list of `nodes` to one row per child `node` into which its `tokens` lead."""
     selections = settings.tokens_per_child
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole[rows] for whole in batches for rows in chunks(whole["tokens"], CHUNK_BYTES)):
             tokens = utf8(batch["tokens"]).values.view(TOKEN_TYPE).reshape(-1, TOKENS)
-            parents = scramble(batch["node"].to_numpy().view(np.uint64))
-            nodes = choices = parents[:, None] + np.arange(children, dtype=np.uint64)
+            rows = np.repeat(batch["nodes"].value_parent_indices().to_numpy(), children)
+            parents = scramble(batch["nodes"].flatten().to_numpy().view(np.uint64))
+            nodes = choices = (parents[:, None] + np.arange(children, dtype=np.uint64)).ravel()
             for _ in range(selections):
                 choices = scramble(choices)
-                nodes = scramble(nodes ^ choices) + np.take_along_axis(tokens, (choices % TOKENS).astype(np.intp), 1)
-            rest = batch.drop_columns(["tokens", "node"]).take(np.arange(nodes.size) // children)
-            yield rest.append_column("node", pa.array(nodes.ravel().view(np.int64)))
+                nodes = scramble(nodes ^ choices) + tokens[rows, choices % TOKENS]
+            carried = batch.drop_columns(["tokens", "nodes"]).take(rows)
+            yield carried.append_column("node", pa.array(nodes.view(np.int64)))
 
-    return members.mapInArrow(branch, members.select(*members.drop("tokens", "node").columns, "node").schema)
+    return members.mapInArrow(branch, members.drop("tokens", "nodes").selectExpr("*", "0L AS node").schema)
 
 
 def _tiles(pools: DataFrame, candidates: DataFrame, settings: Similarity, guests_meet: bool) -> DataFrame:
@@ -142,6 +149,19 @@ def _links(tiles: DataFrame, settings: Similarity) -> DataFrame:
     return map_texts(tiles, spanning_links, "label bigint, root bigint", together="tile")
 
 
+def _mean_similarity() -> Column:
+    """An aggregate that estimates it from each set's `sketch`: two sets agree on a bit with chance (1 + J) / 2."""
+    leanings = (f"pow(2 * avg(getbit(sketch, {bit})) - 1, 2)" for bit in range(_SKETCH_BITS))
+    return F.expr(" + ".join(leanings)) / _SKETCH_BITS
+
+
+def _sketch() -> Column:
+    """One bit of each of a set's first tokens."""
+    step = np.dtype(TOKEN_TYPE).itemsize
+    bits = (f"shiftleft(xxhash64(substring(tokens, {n * step + 1}, {step})) & 1, {n})" for n in range(_SKETCH_BITS))
+    return F.expr(" + ".join(bits)).alias("sketch")
+
+
 def _leaves(members: DataFrame, candidates: DataFrame, settings: Similarity) -> Iterator[DataFrame]:
     """Follow the nodes that span several components down to their leaves.
 
@@ -149,17 +169,21 @@ def _leaves(members: DataFrame, candidates: DataFrame, settings: Similarity) ->
     """
     label = F.coalesce("component", "set_id")
     for generation in range(1, settings.generations + 1):
+        is_last = generation == settings.generations
+        is_dense = _mean_similarity() >= _DENSE_SHARE * settings.min_percent / 100
         nodes = members.groupBy("node").agg(
             (F.min(label) != F.max(label)).alias("mixed"),
-            ((F.count("*") <= settings.leaf_size) | (generation == settings.generations)).alias("is_leaf"),
+            ((F.count("*") <= settings.leaf_size) | is_dense | is_last).alias("is_leaf"),
             F.coalesce(F.min("component"), F.min("set_id")).alias("pool"),
             lanes_used("set_id"),
         )
         members = stored(join_in_lanes(members, nodes.where("mixed"), ["node"], ["set_id"]))
         yield members.where("is_leaf").select("pool", "set_id", label.alias("label"))
-        crowded = members.where("NOT is_leaf").select("set_id", "component", "node")
-        if generation == settings.generations or crowded.isEmpty():
+        if is_last or members.where("NOT is_leaf").isEmpty():
             return
+        # A set is in a few nodes per tree at most, and fetches its tokens once for all of them.
+        per_set = members.where("NOT is_leaf").groupBy("set_id", "component", "sketch")
+        crowded = per_set.agg(F.collect_list("node").alias("nodes"))
         members = _branch(crowded.join(candidates.select("set_id", "tokens"), "set_id"), settings.children, settings)
 
 
@@ -169,9 +193,11 @@ def similar_set_components(sets: DataFrame, texts: DataFrame, settings: Similari
     `sets` holds distinct sets that are not empty, with `set_id`, `n_shingles`, `tokens` and the key
     of a row of `texts` that has the set.
     """
-    roots = sets.select("set_id", F.lit(settings.seed).cast("bigint").alias("node"), "tokens")
+    roots = sets.select("set_id", F.array(F.lit(settings.seed).cast("bigint")).alias("nodes"), "tokens")
     members = _branch(roots, settings.trees * settings.children, settings)
-    nodes = members.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("first"), lanes_used("set_id"))
+    nodes = members.groupBy("node").agg(
+        F.count("*").alias("size"), F.min("set_id").alias("first"), lanes_used("set_id")
+    )
     members = stored(join_in_lanes(members, nodes.where("size > 1").drop("size"), ["node"], ["set_id"]))
 
     homes = members.groupBy("set_id").agg(F.min("first").alias("pool"))
@@ -180,6 +206,7 @@ def similar_set_components(sets: DataFrame, texts: DataFrame, settings: Similari
     tiles = _tiles(visits.withColumn("label", F.col("set_id")), candidates, settings, guests_meet=False)
     joined = connected_components(_links(tiles, settings)).withColumnRenamed("node", "set_id")
 
-    leaves = union_all(_leaves(members.drop("first").join(joined, "set_id", "left"), candidates, settings))
+    known = candidates.select("set_id", _sketch()).join(joined, "set_id", "left")
+    leaves = union_all(_leaves(members.drop("first").join(known, "set_id", "left"), candidates, settings))
     tiles = _tiles(leaves.distinct(), candidates, settings, guests_meet=True)
     return connected_components(joined.union(_links(tiles, settings))).withColumnRenamed("node", "set_id")

@@ -24,6 +24,9 @@ def test_crowded_nodes_chains_and_pairs_at_the_threshold(spark):
     random.shuffle(chain)
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Two  WORDS", "two\nwords", "É", "é", long, edited(random, long, 50), *chain]
     texts += [edited(random, base, random.randrange(6)) for _ in range(150)]
+    # Texts that are half boilerplate crowd nodes without being alike, so those nodes branch.
+    for text in (f"{base} {prose(random, 70)}" for _ in range(60)):
+        texts += [text, edited(random, text, 5)]
     for kept in [11] * 200 + [10] * 20:
         words = prose(random, 13).split()
         texts += [" ".join(words), " ".join(words[:kept])]
