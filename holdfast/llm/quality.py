@@ -13,6 +13,7 @@ from holdfast.llm.words import WORD_PATTERN
 from holdfast.operators.frames import constants
 
 REPEAT_WINDOW = 5
+_FEW_HASHES = 32
 
 COUNTS = (
     "n_words",
@@ -72,19 +73,38 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _positions(count: Column) -> Column:
-    return F.slice(F.sequence(F.lit(0), F.greatest(count, F.lit(0))), 1, F.greatest(count, F.lit(0)))
+def _repeats_in(values: Column) -> Column:
+    return _let(values, lambda own: F.size(own) - F.size(F.array_distinct(own)))
 
 
-def _repeats_in(values: Column) -> Column:
-    return F.size(values) - F.size(F.array_distinct(values))
+def _with_later(values: Column, step: int, join: Callable[[Column, Column], Column]) -> Column:
+    """The `join` of each value with the one `step` places on, which beyond the end is null."""
+    return _let(values, lambda own: F.zip_with(own, F.slice(own, step + 1, F.size(own)), join))
 
 
-def _repeat_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more."""
+def _window_hashes(words: Column) -> Column:
+    """For each word, a hash of the window that starts there, by doubling its width."""
+    hashes, width = words, 1
+    while width < REPEAT_WINDOW:
+        step = min(width, REPEAT_WINDOW - width)
+        hashes, width = _with_later(hashes, step, lambda front, back: F.xxhash64(front, back)), width + step
+    return hashes
+
+
+def _suspects(hashes: Column) -> Column:
+    """The starts of the windows whose hash recurs; all starts if looking each one up would cost more."""
+
+    def starts(recurring: Column) -> Column:
+        def if_suspect(value: Column, start: Column) -> Column:
+            return F.when((F.size(recurring) > _FEW_HASHES) | F.array_contains(recurring, value), start)
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[words[start + step] for step in range(REPEAT_WINDOW)])
+        return F.array_compact(F.array_distinct(F.transform(hashes, if_suspect)))
+
+    return _let(F.array_distinct(_with_later(F.sort_array(hashes), 1, lambda a, b: F.when(a == b, a))), starts)
+
+
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice or more. The short windows at the end never do."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, index: Column) -> Column:
@@ -96,12 +116,15 @@ def _repeat_words(words: Column) -> Column:
         added = F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda text, i: constants({"window": text, "start": i})))
-        # Most texts repeat no window and need no sort.
-        return F.when(_repeats_in(windows) == 0, 0).otherwise(_let(_let(ordered, repeated_starts), covered))
+    def spelled_out(start: Column) -> Column:
+        return constants({"window": F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)), "start": start})
+
+    def count(hashes: Column) -> Column:
+        ordered = F.sort_array(F.transform(_suspects(hashes), spelled_out))
+        # Hashes only rule windows out. What counts is decided on the words themselves.
+        return F.when(_repeats_in(hashes) == 0, 0).otherwise(_let(_let(ordered, repeated_starts), covered))
 
-    return _let(F.transform(_positions(F.size(words) - REPEAT_WINDOW + 1), window_at), count)
+    return _let(_window_hashes(words), count)
 
 
 def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Column:
@@ -110,15 +133,12 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
     words = F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
 
-    def ascii_characters(pattern: str) -> Column:
-        return F.octet_length(text) - F.octet_length(F.regexp_replace(text, pattern, ""))
-
     def counts(words: Column, lines: Column) -> Column:
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": ascii_characters("[#*$%&|<>]+"),
-            "n_exclamations": ascii_characters("!+"),
+            "n_symbols": F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[#*$%&|<>]+", "")),
+            "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_lines": F.size(lines),
             "n_dup_lines": _repeats_in(lines),
