@@ -301,4 +301,5 @@ def test_worked_statistics(spark, example_dir, job):
 def test_a_lookup_gives_the_riskiest_first_and_summaries_follow_the_tiers(spark, example_dir):
     found = JOBS["latest_explanations"](spark, example_dir, limit=2).select("customer_unique_id", "top_feature")
     assert found.collect() == [("ana", "recency_days"), ("ben", "avg_order_value")]
-    assert [row.risk_tier for row in JOBS["campaign_readiness"](spark, example_dir).collect()] == ["HIGH", "MEDIUM", "LOW"]
+    summary = JOBS["campaign_readiness"](spark, example_dir)
+    assert [row.risk_tier for row in summary.collect()] == ["HIGH", "MEDIUM", "LOW"]
