@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
 
@@ -100,12 +100,13 @@ def map_texts(
     compute: Callable[[pa.RecordBatch], Mapping[str, Any]],
     schema: str,
     together: str | None = None,
+    order: Sequence[str] = (),
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Turn bounded batches of rows with a `text` into any number of rows, which `compute` returns as columns.
 
-    Rows that agree in the bigint column `together` are first shuffled into the same batch; the
-    caller must have bounded such groups.
+    Rows that agree in the bigint column `together` are first shuffled into the same batch, in
+    `order`; the caller must have bounded such groups.
     """
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -119,5 +120,5 @@ def map_texts(
             yield pa.record_batch(dict(compute(part))).select(arrow_schema.names).cast(arrow_schema)
 
     in_chunks.__name__ = compute.__name__
-    arranged = df.repartition(together).sortWithinPartitions(together) if together else df
+    arranged = df.repartition(together).sortWithinPartitions(together, *order) if together else df
     return arranged.mapInArrow(in_chunks, spark_schema)

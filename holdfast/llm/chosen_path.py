@@ -5,11 +5,11 @@ child. Nodes branch just often enough that a pair at the threshold expects to st
 child. Small nodes are compared exhaustively on the full sets, and there are as many independent
 trees as the target recall takes.
 
-A group of near copies would stay one large node at any depth. So each set is first compared with
-the first set that it meets in any node. That joins most of such a group with linear work, and
-nodes that lie within one component need no further look. A node whose sets are all so alike that
-branching would not part them stops as well: there the sets outside the component are compared with
-all others, in blocks.
+A group of near copies would stay one large node at any depth. So the sets are first gathered by the
+first set they meet in any node, and each block of such a gathering is compared with one common block.
+That gives most of a group one label with linear work, and nodes with a single label need no further
+look. A node whose sets are so alike that branching would not part them stops as well: there the sets
+outside the group are compared with all others, in blocks.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ from holdfast.llm.ragged import Ragged, changes
 from holdfast.llm.shingles import TOKEN_TYPE, TOKENS, linked_groups, shingle_sets
 from holdfast.llm.words import scramble
 from holdfast.operators.frames import union_all
+from holdfast.operators.joins import broadcast_if_small
 
 _SKETCH_BITS = 32
 # A node stops branching once the mean similarity in it is this share of the threshold.
@@ -105,53 +106,67 @@ def _branch(members: DataFrame, children: int, settings: Similarity) -> DataFram
     return members.mapInArrow(branch, members.drop("tokens", "nodes").selectExpr("*", "0L AS node").schema)
 
 
-def _tiles(pools: DataFrame, candidates: DataFrame, settings: Similarity, guests_meet: bool) -> DataFrame:
-    """Deal each pool's guests and hosts into blocks, and each set into one `tile` per block it must meet.
-
-    Hosts bear the pool's label, so they are linked already and two blocks of them never meet.
-    """
-    is_host = F.col("label") == F.col("pool")
-    share = F.greatest(F.col("n_shingles") / settings.block_shingles, F.lit(1 / settings.block_sets))
+def _in_blocks(pools: DataFrame, is_host: Column, settings: Similarity) -> DataFrame:
+    """Deal each `pool` into so many blocks of `guests` and then of `hosts`, and give each set its `block`."""
+    size = settings.block_shingles
+    weight = F.least(F.greatest("n_shingles", F.lit(-(-size // settings.block_sets))), F.lit(size))
 
     def blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, F.least(share, F.lit(1))).otherwise(0)))
+        return F.ceil(F.sum(F.when(which, weight).otherwise(0)) / size)
 
-    sized = stored(pools.join(candidates.select("set_id", "n_shingles"), "set_id"))
-    counts = sized.groupBy("pool").agg(
+    counts = pools.groupBy("pool").agg(
         blocks(~is_host).alias("guests"), blocks(is_host).alias("hosts"), lanes_used("set_id")
     )
     guests, hosts, draw = F.col("guests"), F.col("hosts"), F.xxhash64("set_id")
-    own = F.when(is_host, guests + F.pmod(draw, hosts)).otherwise(F.pmod(draw, guests))
-    others = F.sequence(F.lit(0) if guests_meet else guests, guests + hosts - 1)
-    partners = F.when(is_host | (guests + hosts == 1), F.sequence(F.lit(0), guests - 1)).otherwise(
-        F.array_remove(others, own)
-    )
-    tiles = F.transform(partners, lambda other: F.xxhash64("pool", F.least(own, other), F.greatest(own, other)))
-    return (
-        join_in_lanes(sized, counts, ["pool"], ["set_id"])
-        .join(candidates.select("set_id", "text"), "set_id")
-        .select(F.explode(tiles).alias("tile"), "label", "text")
-    )
+    block = F.when(is_host, guests + F.pmod(draw, hosts)).otherwise(F.pmod(draw, guests))
+    return join_in_lanes(pools, counts, ["pool"], ["set_id"]).withColumn("block", block)
+
 
+def _compare(tiles: DataFrame, settings: Similarity) -> DataFrame:
+    """Compare all sets of each `tile`. No pairs come out, only each row's `root` in place of its text.
 
-def _links(tiles: DataFrame, settings: Similarity) -> DataFrame:
-    """Compare all sets of each tile. Only a spanning forest comes out, so fewer rows than went in."""
-    width, min_percent = settings.shingle_words, settings.min_percent
+    The root is the label of the first row, by block, that it reaches there; null if it has no link.
+    """
+    width, min_percent, carried = settings.shingle_words, settings.min_percent, tiles.drop("text").schema
 
-    def spanning_links(batch: pa.RecordBatch) -> dict:
+    def linked_roots(batch: pa.RecordBatch) -> dict:
         shingles, bounds = shingle_sets(utf8(batch["text"]), width)
-        labels, roots = batch["label"].to_numpy(), np.empty(len(batch), np.int64)
+        roots = np.empty(len(batch), np.int64)
         for first, end in pairwise([*np.flatnonzero(changes(batch["tile"].to_numpy())), len(batch)]):
             sets = Ragged(shingles[bounds[first] : bounds[end]], bounds[first : end + 1] - bounds[first])
-            roots[first:end] = labels[first + linked_groups(sets, min_percent)]
-        return {"label": labels[labels != roots], "root": roots[labels != roots]}
+            roots[first:end] = first + linked_groups(sets, min_percent)
+        linked = pa.array(roots, mask=np.bincount(roots)[roots] == 1)
+        return {**{name: batch[name] for name in carried.names}, "root": batch["label"].take(linked)}
+
+    return map_texts(tiles, linked_roots, f"{carried.toDDL()}, root bigint", together="tile", order=["block", "label"])
+
+
+def _first_labels(candidates: DataFrame, settings: Similarity) -> DataFrame:
+    """Per set, the `root` it gets when its block of its pool meets block 0. Sets with one root are connected."""
+    block = F.col("block")
+    numbers = F.when(block > 0, F.array(block)).otherwise(F.expr("sequence(1, greatest(guests - 1, 1))"))
+    dealt = _in_blocks(candidates.select("pool", "set_id", "n_shingles", _sketch(), "text"), F.lit(False), settings)
+    tiles = dealt.withColumn("number", F.explode(numbers)).withColumns(
+        {"tile": F.xxhash64("pool", "number"), "label": F.col("set_id")}
+    )
+    once_each = _compare(tiles, settings).where("number = greatest(block, 1)")
+    return once_each.select("set_id", "n_shingles", "sketch", "root")
+
 
-    return map_texts(tiles, spanning_links, "label bigint, root bigint", together="tile")
+def _links_in_pools(pools: DataFrame, candidates: DataFrame, settings: Similarity) -> DataFrame:
+    """Links between labels. Hosts bear the pool's own label, so two blocks of them need not meet."""
+    is_host, block = F.col("label") == F.col("pool"), F.col("block")
+    last = F.when(is_host, F.col("guests")).otherwise(F.col("guests") + F.col("hosts")) - 1
+    partners = F.when(last == 0, F.array(last)).otherwise(F.array_remove(F.sequence(F.lit(0), last), block))
+    meetings = F.transform(partners, lambda other: F.xxhash64("pool", F.least(block, other), F.greatest(block, other)))
+    dealt = _in_blocks(pools, is_host, settings).join(candidates.select("set_id", "text"), "set_id")
+    tiles = dealt.select(F.explode(meetings).alias("tile"), "block", "label", "text")
+    return _compare(tiles, settings).select("label", "root")
 
 
 def _mean_similarity() -> Column:
     """An aggregate that estimates it from each set's `sketch`: two sets agree on a bit with chance (1 + J) / 2."""
-    leanings = (f"pow(2 * avg(getbit(sketch, {bit})) - 1, 2)" for bit in range(_SKETCH_BITS))
+    leanings = (f"pow(2 * sum(getbit(sketch, {bit})) / count(*) - 1, 2)" for bit in range(_SKETCH_BITS))
     return F.expr(" + ".join(leanings)) / _SKETCH_BITS
 
 
@@ -163,32 +178,32 @@ def _sketch() -> Column:
 
 
 def _leaves(members: DataFrame, candidates: DataFrame, settings: Similarity) -> Iterator[DataFrame]:
-    """Follow the nodes that span several components down to their leaves.
+    """Follow the nodes that hold several labels down to their leaves.
 
-    Leaves around the same component form one pool, so that a set is sent there once, not once per tree.
+    Leaves around the same label form one pool, so that a set is sent there once, not once per tree.
     """
-    label = F.coalesce("component", "set_id")
+    label = F.coalesce("root", "set_id")
     for generation in range(1, settings.generations + 1):
         is_last = generation == settings.generations
         is_dense = _mean_similarity() >= _DENSE_SHARE * settings.min_percent / 100
         nodes = members.groupBy("node").agg(
             (F.min(label) != F.max(label)).alias("mixed"),
             ((F.count("*") <= settings.leaf_size) | is_dense | is_last).alias("is_leaf"),
-            F.coalesce(F.min("component"), F.min("set_id")).alias("pool"),
+            F.coalesce(F.min("root"), F.min("set_id")).alias("pool"),
             lanes_used("set_id"),
         )
         members = stored(join_in_lanes(members, nodes.where("mixed"), ["node"], ["set_id"]))
-        yield members.where("is_leaf").select("pool", "set_id", label.alias("label"))
+        yield members.where("is_leaf").select("pool", "set_id", "n_shingles", label.alias("label"))
         if is_last or members.where("NOT is_leaf").isEmpty():
             return
         # A set is in a few nodes per tree at most, and fetches its tokens once for all of them.
-        per_set = members.where("NOT is_leaf").groupBy("set_id", "component", "sketch")
+        per_set = members.where("NOT is_leaf").groupBy("set_id", "n_shingles", "sketch", "root")
         crowded = per_set.agg(F.collect_list("node").alias("nodes"))
         members = _branch(crowded.join(candidates.select("set_id", "tokens"), "set_id"), settings.children, settings)
 
 
 def similar_set_components(sets: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
-    """Each `set_id` that has a link, with the least one of its `component`.
+    """Each `set_id` that may have a link, with its `component`, named after one of the sets in it.
 
     `sets` holds distinct sets that are not empty, with `set_id`, `n_shingles`, `tokens` and the key
     of a row of `texts` that has the set.
@@ -202,11 +217,10 @@ def similar_set_components(sets: DataFrame, texts: DataFrame, settings: Similari
 
     homes = members.groupBy("set_id").agg(F.min("first").alias("pool"))
     candidates = stored(sets.join(homes, "set_id").join(texts, DOCUMENT_KEY).dropDuplicates(["set_id"]))
-    visits = candidates.where("pool != set_id").selectExpr("pool", "explode(array(set_id, pool)) AS set_id").distinct()
-    tiles = _tiles(visits.withColumn("label", F.col("set_id")), candidates, settings, guests_meet=False)
-    joined = connected_components(_links(tiles, settings)).withColumnRenamed("node", "set_id")
+    known = stored(_first_labels(candidates, settings))
 
-    known = candidates.select("set_id", _sketch()).join(joined, "set_id", "left")
     leaves = union_all(_leaves(members.drop("first").join(known, "set_id", "left"), candidates, settings))
-    tiles = _tiles(leaves.distinct(), candidates, settings, guests_meet=True)
-    return connected_components(joined.union(_links(tiles, settings))).withColumnRenamed("node", "set_id")
+    merged = connected_components(_links_in_pools(stored(leaves.distinct()), candidates, settings))
+    labels = known.selectExpr("set_id", "coalesce(root, set_id) AS node")
+    placed = labels.join(broadcast_if_small(merged), "node", "left")
+    return placed.selectExpr("set_id", "coalesce(component, node) AS component")

@@ -16,26 +16,41 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
-    lowest = F.least("node", F.min("other")).alias("lowest")
-    return edges.groupBy("node").agg(lowest, F.count("*").alias("degree"), lanes_used("other"))
+    """Per node: the `lowest` id around it, and in which of two ways it keeps the graph from being stars."""
+    smaller, larger = F.count_if(F.col("other") < F.col("node")), F.count_if(F.col("other") > F.col("node"))
+    return (
+        _both_ways(edges)
+        .groupBy("node")
+        .agg(
+            F.least("node", F.min("other")).alias("lowest"),
+            ((smaller > 0) & (larger > 0)).alias("chains"),
+            (smaller > 1).alias("forks"),
+            lanes_used("other"),
+        )
+    )
 
 
 def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    upward = _both_ways(edges).where("other > node")
-    return join_in_lanes(upward, nodes, ["node"], ["other"]).selectExpr("other AS node", "lowest AS other").distinct()
+    """Each node hands its larger neighbours to its lowest."""
+    upward = join_in_lanes(edges.toDF("other", "node"), nodes, ["node"], ["other"])
+    return upward.selectExpr("other AS node", "lowest AS other")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    joined = join_in_lanes(edges, _neighbourhoods(edges), ["node"], ["other"])
-    return joined.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other").distinct()
+def _small_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node keeps its lowest neighbour and hands it the other smaller ones."""
+    downward = join_in_lanes(edges, nodes, ["node"], ["other"])
+    return downward.selectExpr("if(other = lowest, node, other) AS node", "lowest AS other")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each `node` that a row of two ids links with another, and the least id of its `component`."""
-    pairs = links.toDF("a", "b").where("a != b")
-    edges = stored(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct())
+    edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
+    step = _large_star
     while True:
-        nodes = stored(_neighbourhoods(_both_ways(edges)))
-        if nodes.where("lowest < node AND degree > 1").isEmpty():
+        edges = stored(edges.distinct())
+        nodes = stored(_neighbourhoods(edges))
+        chains, forks = nodes.agg(F.bool_or("chains"), F.bool_or("forks")).first()
+        if not (chains or forks):
             return nodes.selectExpr("node", "lowest AS component")
-        edges = stored(_small_star(_large_star(edges, nodes)))
+        step = _small_star if forks and (step is _large_star or not chains) else _large_star
+        edges = step(edges, nodes)

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from holdfast.errors import ConfigurationError
+from holdfast.llm import chosen_path
 from holdfast.llm.chosen_path import Similarity
 from holdfast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from holdfast.llm.queries import near_duplicates
@@ -39,6 +40,15 @@ def test_crowded_nodes_chains_and_pairs_at_the_threshold(spark):
     ]
 
 
+def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    random, compare, compared = Random(1), chosen_path._compare, []
+    base = prose(random, 200)
+    monkeypatch.setattr(chosen_path, "_compare", lambda df, rest: compared.append(df.count()) or compare(df, rest))
+    docs = documents(spark, [f"{base} {number}" for number in range(2000)])
+    assert near_duplicate_groups(docs, Similarity(block_sets=20)).where("kept").count() == 1
+    assert sum(compared) < 3 * 2000
+
+
 def test_one_row_stays_of_repeated_rows_and_ids(spark):
     random = Random(1)
     first, second, third = (prose(random, 200) for _ in range(3))
