@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from pathlib import Path
 
@@ -10,20 +11,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
 from holdfast.llm.batches import binaries, utf8
 from holdfast.llm.frames import require
 from holdfast.llm.ragged import Ragged, bounds_of, changes
-from holdfast.llm.words import find_words, is_blank
+from holdfast.llm.words import is_blank
 
 # The split patterns of the two supported families: with word ends, and with leading spaces.
 _WORD_END_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LEADING_SPACE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# Latin script is in normal form as it stands, and all Unicode versions agree on its classes.
-_BEYOND_LATIN = r"[^\n\x20-\x7e\xa1-\x{24f}]"
+# A run of Latin-1 letters is in normal form as it stands, and is one pre-token in both families.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 _NO_MERGE = np.iinfo(np.int32).max
 _CACHE_BYTES = 16 << 20
@@ -97,26 +97,30 @@ class PreTokenizer:
             and not steps[-1]["add_prefix_space"]
             and patterns in ([_WORD_END_SPLIT], [_LEADING_SPACE_SPLIT])
             and all(step in harmless for step in normalizers)
-            and all(regex.fullmatch(r"<\|\w+\|>", special) for special in specials),
+            and all(re.fullmatch(r"<\|\w+\|>", special) for special in specials),
             "the tokenizer must be byte-level, with a standard split pattern and special tokens like <|name|>",
         )
         library = Tokenizer.from_str(json.dumps({**config, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
         self._lowers = {"type": "Lowercase"} in normalizers
-        self._pattern = regex.compile(patterns[0])
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+        self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
 
     def chunks(self, texts: Ragged) -> tuple[pa.Array, np.ndarray]:
         """Word-sized parts that no pre-token crosses, and the bounds of each text's parts."""
         data = texts.values
-        if self._drops_space:
-            starts, ends, bounds = find_words(texts)
-            return binaries(Ragged(data[~is_blank(data)], bounds_of(ends - starts))), bounds
+        is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+        is_mark = ((data >= ord("!")) & (data < ord("0"))) | ((data > ord("9")) & (data < ord("A")))
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 0x20) & (data[1:] > 0x20) & (data[1:] < 0x7F)
+        cut[1:-1] = is_letter[:-1] & is_mark[1:]
         cut[texts.bounds] = True
-        cuts = np.flatnonzero(cut)
-        return binaries(Ragged(data, cuts)), np.searchsorted(cuts, texts.bounds)
+        if not self._drops_space:
+            cut[:-2] |= (data[:-1] == 0x20) & (data[1:] > 0x20) & (data[1:] < 0x7F)
+            cuts = np.flatnonzero(cut)
+            return binaries(Ragged(data, cuts)), np.searchsorted(cuts, texts.bounds)
+        kept = np.append(~is_blank(data), True)
+        cut[1:] |= ~kept[:-1]
+        parts = Ragged(data[kept[:-1]], np.flatnonzero(cut[kept]))
+        return binaries(parts), np.searchsorted(np.flatnonzero(cut & kept), texts.bounds)
 
     def _split_by_library(self, chunk: str) -> list[str]:
         pre_tokens = []
@@ -130,13 +134,13 @@ class PreTokenizer:
 
     def split(self, chunks: pa.Array) -> pa.ListArray:
         """The normalized pre-tokens of each chunk. A special token is one pre-token."""
-        chunks, find = chunks.cast(pa.string()), self._pattern.findall
-        unusual = pc.match_substring_regex(chunks, rf"{_BEYOND_LATIN}|<\|").to_pylist()
-        pre_tokens = [
-            self._split_by_library(chunk) if by_library else find(chunk.lower() if self._lowers else chunk)
-            for chunk, by_library in zip(chunks.to_numpy(zero_copy_only=False), unusual, strict=True)
-        ]
-        return pa.array(pre_tokens, pa.list_(pa.string()))
+        chunks = chunks.cast(pa.string())
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        words = pc.utf8_lower(chunks) if self._lowers else chunks
+        whole = pa.ListArray.from_arrays(np.arange(len(chunks) + 1, dtype=np.int32), words)
+        others = pa.array(map(self._split_by_library, chunks.filter(~is_plain).to_pylist()), whole.type)
+        places = np.where(is_plain, np.arange(len(chunks)), len(chunks) + np.cumsum(~is_plain) - 1)
+        return pa.concat_arrays([whole, others]).take(places)
 
 
 class BytePairEncoder:

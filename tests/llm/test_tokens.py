@@ -41,7 +41,7 @@ def test_odd_texts(assert_same_ids):
 
 
 def test_every_latin_character_in_context(assert_same_ids):
-    assert_same_ids([f"a{c}b {c} .{c}{c}1 '{c}" for c in map(chr, range(0x310))])
+    assert_same_ids([f"a{c}b {c} .{c}{c}1 '{c} a{c}\u0338" for c in map(chr, range(0x310))])
 
 
 def test_very_long_words(assert_same_ids):
