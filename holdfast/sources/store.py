@@ -91,7 +91,7 @@ class _NumberedFolders:
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
         df.write.format(self.format).options(**options).partitionBy(*partition_by).save(folder)
-        return self._read([folder], df.schema).select(*df.columns)
+        return self._read([folder], df.schema).select(*[f"`{name}`" for name in df.columns])
 
     def _read(self, folders: Sequence[str], schema: Schema | None, **options: str) -> DataFrame:
         reader = self.spark.read.format(self.format).options(**_FORMAT_OPTIONS[self.format])
