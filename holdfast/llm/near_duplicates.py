@@ -85,6 +85,6 @@ def drop_near_duplicates(docs: DataFrame, settings: Similarity = Similarity()) -
     """
     key = unused_names(docs, *DOCUMENT_KEY)
     leaders = _leaders(docs, stored(_sketches(docs, settings)), settings).where("first = leader")
-    rest = F.struct(*docs.drop("text")).cast("string")
-    rows = docs.groupBy(*document_key(key)).agg(F.min_by(F.struct(*docs), rest).alias("row"))
+    rest = F.expr("struct(* EXCEPT (text))").cast("string")
+    rows = docs.groupBy(*document_key(key)).agg(F.min_by(F.struct("*"), rest).alias("row"))
     return rows.join(leaders.select("leader.id_hash", "leader.text_hash").toDF(*key), key, "left_semi").select("row.*")

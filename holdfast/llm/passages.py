@@ -186,7 +186,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 35, k: int = 12) -> Da
 
     A document that loses all its words goes. `n_chars`, if there is one, follows a changed text.
     """
-    cut = cut_repeated_passages(docs.select("doc_id", "text", F.struct(*docs.drop("text")).alias("row")), window, k)
+    cut = cut_repeated_passages(docs.selectExpr("doc_id", "text", "struct(* EXCEPT (text)) AS row"), window, k)
     untouched = F.col("n_removed") == 0
     changed = {
         "text": F.col("kept_text"),

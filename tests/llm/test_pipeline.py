@@ -9,7 +9,9 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, edited, prose
 from tests.support import by_key
 
-SCHEMA = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "row": pa.string(), "n_chars": pa.int64()})
+SCHEMA = pa.schema(
+    {"doc_id": pa.int64(), **dict.fromkeys(["text", "row", "version", "a.b"], pa.string()), "n_chars": pa.int64()}
+)
 
 
 def write_corpus(folder, rows: list[tuple], item: str) -> str:
