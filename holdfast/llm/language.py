@@ -6,13 +6,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.batches import per_text, records, utf8
 from holdfast.llm.byte_network import ByteNetwork
 from holdfast.llm.frames import require, with_fields
-from holdfast.operators.ordered import top_per_group
 
 UNDETERMINED = "und"
 
@@ -50,8 +49,11 @@ def _sample(docs: DataFrame, settings: LanguageTraining) -> pa.Table:
     excerpt = F.substring(F.col("text").cast("binary"), start.cast("int"), F.lit(settings.excerpt_bytes))
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     drawn = labelled.select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-    # Copies count once, and only the excerpts of the chosen texts are ever shuffled.
-    ranked = top_per_group(drawn.drop("excerpt").distinct(), ["lang"], ["draw"], settings.texts_per_language, "rank")
+    # Each language has so many lots, and the least draw wins each. Copies thus count once, a large
+    # language is spread over many tasks, and only the excerpts of the winners are ever shuffled.
+    lot = F.pmod("draw", F.lit(settings.texts_per_language))
+    winners = drawn.groupBy("lang", lot).agg(F.min("draw").alias("draw"))
+    ranked = winners.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
     chosen = ranked.orderBy("rank", "lang").limit(settings.sample_texts)
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
     return sample.toArrow().sort_by([("lang", "ascending"), ("draw", "ascending")])
