@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.errors import AlreadyPublishedError, InvalidDataError, MissingDataError
+from holdfast.llm.batches import chunks
 from holdfast.llm.frames import require, stored
-from holdfast.llm.tokens import IDS_16, IDS_32, encode_tokens
+from holdfast.llm.tokens import IDS_16, IDS_32, TOKENIZER_CHUNK_BYTES, binary_encoder
 from holdfast.llm.words import scramble
 from holdfast.operators.frames import empty_frame, union_all
 from holdfast.operators.joins import broadcast_if_small
@@ -129,7 +130,7 @@ def concatenate_documents(
     a null or repeated id; equal rows follow each other. Other columns are left out.
     """
     require(stream_docs >= 1, "a stream holds at least one document")
-    size = layout.stride
+    size, encode = layout.stride, binary_encoder(tokenizer_path, end_id, layout.dtype)
 
     def cut_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def sequences(stream: int, first: int, ids: bytes) -> pa.RecordBatch:
@@ -137,7 +138,9 @@ def concatenate_documents(
             numbers = first + np.arange(len(parts))
             return pa.record_batch([np.full(len(parts), stream), numbers, parts], ["stream", "number", "ids"])
 
-        for stream, rows in groupby(_rows(batches), itemgetter("stream")):
+        parts = (batch[rows] for batch in batches for rows in chunks(batch["text"], TOKENIZER_CHUNK_BYTES))
+        encoded = (pa.record_batch({"stream": part["stream"], "ids": encode(part["text"])}) for part in parts)
+        for stream, rows in groupby(_rows(encoded), itemgetter("stream")):
             pending, done = bytearray(), 0
             for row in rows:
                 pending += row["ids"]
@@ -150,8 +153,8 @@ def concatenate_documents(
     streams_n, draw = max(-(-docs.count() // stream_docs), 1), F.xxhash64("doc_id", "text")
     dealt = docs.select(F.pmod(draw, F.lit(streams_n)).alias("stream"), draw.alias("draw"), "text")
     arranged = dealt.repartition("stream").sortWithinPartitions("stream", "draw", "text")
-    encoded = encode_tokens(arranged, tokenizer_path, end_id, layout.dtype).select("stream", "ids")
-    sequences = stored(encoded.mapInArrow(cut_streams, "stream bigint, number bigint, ids binary"))
+    texts = arranged.select("stream", F.make_valid_utf8("text").alias("text"))
+    sequences = stored(texts.mapInArrow(cut_streams, "stream bigint, number bigint, ids binary"))
     ends = running(sequences.groupBy("stream").count(), [], ["stream"], sums={"end": "count"})
     sequence_id = F.col("end") - F.col("count") + F.col("number")
     return sequences.join(broadcast_if_small(ends), "stream").select(sequence_id.alias("sequence_id"), "ids")

@@ -43,12 +43,18 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return docs.withColumn("n_tokens", counts(F.make_valid_utf8("text")))
 
 
-def encode_tokens(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, dtype: str = IDS_32) -> DataFrame:
-    """Add the binary column `ids`: the tokens of `text` and then `end_id`, each as a `dtype`."""
+def binary_encoder(tokenizer_path: str, end_id: int | None, dtype: str) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks, from texts to their `encode_tokens` ids."""
     encode = encoder_for(tokenizer_path, end_id, dtype).encode
 
     def token_ids(texts: pa.Array) -> pa.Array:
         ids = encode(texts, end_id)
         return binaries(Ragged(ids.values.astype(dtype), ids.bounds))
 
-    return docs.withColumn("ids", per_text(token_ids, "binary", TOKENIZER_CHUNK_BYTES)(F.make_valid_utf8("text")))
+    return token_ids
+
+
+def encode_tokens(docs: DataFrame, tokenizer_path: str, end_id: int | None = None, dtype: str = IDS_32) -> DataFrame:
+    """Add the binary column `ids`: the tokens of `text` and then `end_id`, each as a `dtype`."""
+    ids = per_text(binary_encoder(tokenizer_path, end_id, dtype), "binary", TOKENIZER_CHUNK_BYTES)
+    return docs.withColumn("ids", ids(F.make_valid_utf8("text")))
