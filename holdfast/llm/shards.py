@@ -30,8 +30,8 @@ from holdfast.llm.batches import chunks
 from holdfast.llm.frames import require, stored
 from holdfast.llm.tokens import IDS_16, IDS_32, TOKENIZER_CHUNK_BYTES, binary_encoder
 from holdfast.llm.words import scramble
-from holdfast.operators.frames import empty_frame, union_all
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.frames import empty_frame, spread_by, union_all
+from holdfast.operators.joins import broadcast_if_small, split_hot_keys
 from holdfast.operators.ordered import running
 from holdfast.sources.paths import qualified
 
@@ -39,6 +39,7 @@ INDEX_SCHEMA = "sequence_id bigint, slot bigint, shard bigint, byte_offset bigin
 
 _MANIFEST = "manifest.json"
 _FEISTEL_STEPS = 8
+_STREAMS_PER_TASK = 100
 
 
 def feistel_slots(numbers: np.ndarray, count: int, key: str) -> np.ndarray:
@@ -117,6 +118,24 @@ def _rows(batches: Iterable[pa.RecordBatch], at_a_time: int = 256) -> Iterator[d
             yield from batch[start : start + at_a_time].to_pylist()
 
 
+def _with_draws(docs: DataFrame, docs_n: int, stream_docs: int) -> DataFrame:
+    """Each `text` with the hash that places it, its `draw`.
+
+    Equal rows have equal hashes. If their id has more rows than a stream should hold, they are
+    counted and made again by many tasks, each copy with a number of its own to draw by.
+    """
+    rows = docs.select(F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("doc_id", "text").alias("draw"), "text")
+    ordinary, hot = split_hot_keys(rows, "id_hash", stream_docs)
+    if hot is None:
+        return ordinary
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(stream_docs))
+    numbers = F.sequence("first", F.least(F.col("first") + stream_docs, "count") - 1)
+    bundles = hot.groupBy(hot.columns).count().withColumn("first", F.explode(firsts))
+    spread = spread_by(bundles, ["draw", "first"], docs_n, range(stream_docs, _STREAMS_PER_TASK * stream_docs))
+    copies = spread.withColumn("copy", F.explode(numbers)).withColumn("draw", F.xxhash64("draw", "copy"))
+    return ordinary.unionByName(copies.select(ordinary.columns))
+
+
 def concatenate_documents(
     docs: DataFrame, tokenizer_path: str, layout: ShardLayout, end_id: int, stream_docs: int = 1024
 ) -> DataFrame:
@@ -127,7 +146,8 @@ def concatenate_documents(
     the window. It therefore depends on the rows alone, not on their order or partitioning.
 
     A null text is empty and an empty table gives no sequence. Every row is a document, also with
-    a null or repeated id; equal rows follow each other. Other columns are left out.
+    a null or repeated id; a few equal rows follow each other, and many are spread over the streams.
+    Other columns are left out.
     """
     require(stream_docs >= 1, "a stream holds at least one document")
     size, encode = layout.stride, binary_encoder(tokenizer_path, end_id, layout.dtype)
@@ -150,8 +170,9 @@ def concatenate_documents(
             if pending:
                 yield sequences(stream, done, bytes(pending))
 
-    streams_n, draw = max(-(-docs.count() // stream_docs), 1), F.xxhash64("doc_id", "text")
-    dealt = docs.select(F.pmod(draw, F.lit(streams_n)).alias("stream"), draw.alias("draw"), "text")
+    docs_n = docs.count()
+    stream = F.pmod("draw", F.lit(max(-(-docs_n // stream_docs), 1)))
+    dealt = _with_draws(docs, docs_n, stream_docs).select(stream.alias("stream"), "draw", "text")
     arranged = dealt.repartition("stream").sortWithinPartitions("stream", "draw", "text")
     texts = arranged.select("stream", F.make_valid_utf8("text").alias("text"))
     sequences = stored(texts.mapInArrow(cut_streams, "stream bigint, number bigint, ids binary"))

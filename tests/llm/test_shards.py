@@ -56,6 +56,22 @@ def test_every_document_can_be_read_back(spark, tmp_path):
         write_shards(sequences, str(tmp_path), LAYOUT)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_row_that_fills_a_third_of_the_table_is_spread_over_the_streams(spark, doc_id):
+    texts = ["again"] * 200 + ["other"] * 399 + [None]
+    docs = documents(spark, texts, [doc_id] * 200 + [*range(399), doc_id])
+    whole_streams = ShardLayout(window=4096, pad_id=END)
+    sequences, again = (
+        rows_of(concatenate_documents(df, tokenizer_path(), whole_streams, END, 16), "sequence_id")
+        for df in (docs, docs.coalesce(1))
+    )
+    assert sequences == again
+    streams, library = [np.frombuffer(row["ids"], "<u2") for row in sequences], Tokenizer.from_file(tokenizer_path())
+    expected = [n for text in texts for n in (*library.encode(text or "", add_special_tokens=False).ids, END)]
+    assert sorted(np.concatenate(streams)) == sorted(expected)
+    assert max((ids == END).sum() for ids in streams) < 3 * 16
+
+
 def test_an_empty_table_gives_a_manifest_alone(spark, tmp_path):
     with pytest.raises(MissingDataError):
         next(read_shards(str(tmp_path)))
