@@ -9,7 +9,8 @@ A group of near copies would stay one large node at any depth. So the sets are f
 first set they meet in any node, and each block of such a gathering is compared with one common block.
 That gives most of a group one label with linear work, and nodes with a single label need no further
 look. A node whose sets are so alike that branching would not part them stops as well: there the sets
-outside the group are compared with all others, in blocks.
+outside the group are compared with all others, in blocks. If they fill several blocks, those that
+cannot have a link are first ruled out by counting shingles.
 """
 
 from __future__ import annotations
@@ -28,15 +29,18 @@ from holdfast.errors import ConfigurationError
 from holdfast.llm.batches import CHUNK_BYTES, chunks, map_texts, utf8
 from holdfast.llm.components import connected_components
 from holdfast.llm.frames import DOCUMENT_KEY, join_in_lanes, lanes_used, require, stored
+from holdfast.llm.overlap_bounds import linkable
 from holdfast.llm.ragged import Ragged, changes
 from holdfast.llm.shingles import TOKEN_TYPE, TOKENS, linked_groups, shingle_sets
 from holdfast.llm.words import scramble
 from holdfast.operators.frames import union_all
-from holdfast.operators.joins import broadcast_if_small
+from holdfast.operators.joins import broadcast_if_small, split_by_keys
 
 _SKETCH_BITS = 32
 # A node stops branching once the mean similarity in it is this share of the threshold.
 _DENSE_SHARE = 0.7
+# With more blocks of guests than this, counting a pool's shingles costs less than comparing it.
+_FEW_BLOCKS = 3
 
 
 @dataclass(frozen=True)
@@ -106,16 +110,17 @@ def _branch(members: DataFrame, children: int, settings: Similarity) -> DataFram
     return members.mapInArrow(branch, members.drop("tokens", "nodes").selectExpr("*", "0L AS node").schema)
 
 
-def _in_blocks(pools: DataFrame, is_host: Column, settings: Similarity) -> DataFrame:
-    """Deal each `pool` into so many blocks of `guests` and then of `hosts`, and give each set its `block`."""
+def _blocks(which: Column, settings: Similarity) -> Column:
+    """An aggregate: the number of blocks that these sets fill."""
     size = settings.block_shingles
     weight = F.least(F.greatest("n_shingles", F.lit(-(-size // settings.block_sets))), F.lit(size))
+    return F.ceil(F.sum(F.when(which, weight).otherwise(0)) / size)
 
-    def blocks(which: Column) -> Column:
-        return F.ceil(F.sum(F.when(which, weight).otherwise(0)) / size)
 
+def _in_blocks(pools: DataFrame, is_host: Column, settings: Similarity) -> DataFrame:
+    """Deal each `pool` into so many blocks of `guests` and then of `hosts`, and give each set its `block`."""
     counts = pools.groupBy("pool").agg(
-        blocks(~is_host).alias("guests"), blocks(is_host).alias("hosts"), lanes_used("set_id")
+        _blocks(~is_host, settings).alias("guests"), _blocks(is_host, settings).alias("hosts"), lanes_used("set_id")
     )
     guests, hosts, draw = F.col("guests"), F.col("hosts"), F.xxhash64("set_id")
     block = F.when(is_host, guests + F.pmod(draw, hosts)).otherwise(F.pmod(draw, guests))
@@ -153,14 +158,25 @@ def _first_labels(candidates: DataFrame, settings: Similarity) -> DataFrame:
     return once_each.select("set_id", "n_shingles", "sketch", "root")
 
 
+def _thinned(pools: DataFrame, texts: DataFrame, is_host: Column, settings: Similarity) -> DataFrame:
+    """The pools, of which the crowded ones lose the sets that cannot have a link there."""
+    guests = pools.groupBy("pool").agg(_blocks(~is_host, settings).alias("guests"))
+    keys = stored(guests.where(F.col("guests") > _FEW_BLOCKS).select("pool"))
+    small, crowded = split_by_keys(pools, keys, keys.count())
+    if crowded is None:
+        return pools
+    return stored(small.unionByName(linkable(crowded, texts, is_host, settings.shingle_words, settings.min_percent)))
+
+
 def _links_in_pools(pools: DataFrame, candidates: DataFrame, settings: Similarity) -> DataFrame:
     """Links between labels. Hosts bear the pool's own label, so two blocks of them need not meet."""
     is_host, block = F.col("label") == F.col("pool"), F.col("block")
     last = F.when(is_host, F.col("guests")).otherwise(F.col("guests") + F.col("hosts")) - 1
     partners = F.when(last == 0, F.array(last)).otherwise(F.array_remove(F.sequence(F.lit(0), last), block))
     meetings = F.transform(partners, lambda other: F.xxhash64("pool", F.least(block, other), F.greatest(block, other)))
-    dealt = _in_blocks(pools, is_host, settings).join(candidates.select("set_id", "text"), "set_id")
-    tiles = dealt.select(F.explode(meetings).alias("tile"), "block", "label", "text")
+    texts = candidates.select("set_id", "text")
+    dealt = _in_blocks(_thinned(pools, texts, is_host, settings), is_host, settings).where("guests > 0")
+    tiles = dealt.join(texts, "set_id").select(F.explode(meetings).alias("tile"), "block", "label", "text")
     return _compare(tiles, settings).select("label", "root")
 
 

@@ -11,6 +11,7 @@ from holdfast.llm.near_duplicates import drop_near_duplicates, near_duplicate_gr
 from holdfast.llm.queries import near_duplicates
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, assert_matches_statement, documents, edited, prose, with_extras
+from tests.support import by_key
 
 
 def test_groups_of_the_sample_corpus(spark, corpus_dir):
@@ -49,6 +50,19 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert sum(compared) < 3 * 2000
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    random, compare, compared = Random(1), chosen_path._compare, []
+    template = prose(random, 104)
+    # Two pages are linked if they add 25 words at most: the first two are exactly at the threshold.
+    texts = [f"{template} {prose(random, added)}" for added in [12, 13, *random.choices(range(14, 30), k=500)]]
+    texts += [edited(random, text, 1) for text in texts[-15:]]
+    monkeypatch.setattr(chosen_path, "_compare", lambda df, rest: compared.append(df.count()) or compare(df, rest))
+    groups = near_duplicate_groups(documents(spark, texts), Similarity(block_sets=20))
+    expected = brute_force.near_duplicate_components(dict(enumerate(texts)), 5, 80)
+    assert expected[1] == 0 and by_key(groups, "doc_id", "component_id") == expected
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_one_row_stays_of_repeated_rows_and_ids(spark):
     random = Random(1)
     first, second, third = (prose(random, 200) for _ in range(3))
