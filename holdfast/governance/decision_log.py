@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.time import parse_iso_date
 from holdfast.functions.values import first_match, or_false
 from holdfast.operators.frames import conform, union_all
-from holdfast.operators.joins import as_of_join
+from holdfast.operators.joins import as_of_join, broadcast_if_small
 from holdfast.operators.keys import keep_first, keep_last
 from holdfast.session import materialize, meanwhile
 from holdfast.sources.requests import REQUEST_KEY, REQUEST_ORDER, accepted, refuse_when, refused, request_fields
@@ -30,6 +30,7 @@ MATCH, DIVERGENCE, CRITICAL, PENDING = CYCLE_STATES = (
 )
 CONFIRM, SKIP, ESCALATION = "dispatch_confirm", "skip", "escalation"
 
+_NO_RECORD = "no_such_record"
 _RECORD_SCHEMA = """
     record_id string, decision_ts timestamp_ntz, cycle_date date, decision_type string,
     agent_decision string, rationale string, input_snapshot string"""
@@ -78,13 +79,40 @@ def target_human_decisions(requests: DataFrame, records: DataFrame) -> DataFrame
     ).select("*", "record.*")
     named = fields.where(~by_cycle).join(records.select(RECORD, "decision_ts"), RECORD, "left")
     is_reachable = or_false(F.col("decision_ts") <= F.col("received_at"))
-    return refuse_when(union_all([named, latest_of_cycle]), (~is_reachable, "no_such_record"))
+    return refuse_when(union_all([named, latest_of_cycle]), (~is_reachable, _NO_RECORD))
+
+
+class _Settled:
+    """The ids of the requests to one endpoint that no later run needs to parse again.
+
+    Ids and not times mark the progress, so a request is taken however late it arrives.
+    """
+
+    def __init__(self, store: Store, endpoint: str):
+        self._log, self._endpoint = store.log(f"settled_requests/{endpoint}"), endpoint
+
+    def others(self, requests: DataFrame) -> DataFrame | None:
+        """The requests that are not settled, if any. The least of their ids bounds the scan of the bodies."""
+        if not self._log.exists():
+            return requests
+        ids = requests.where(F.col("endpoint") == self._endpoint).select(REQUEST_KEY)
+        unsettled = broadcast_if_small(ids.join(self._log.read(ids.schema), REQUEST_KEY, "left_anti"))
+        (least,) = unsettled.agg(F.min("request_id")).first()
+        if least is None:
+            return None
+        return requests.where(F.col("request_id") >= least).join(unsettled, REQUEST_KEY, "left_semi")
+
+    def add(self, requests: DataFrame) -> None:
+        ids = requests.select(REQUEST_KEY)
+        self._log.compact(ids.schema)
+        self._log.append(ids)
 
 
 class DecisionLog:
     """The stored log: the agent's records and the human decisions.
 
     Both only ever gain the rows that are new. They are reconciled when read, so nothing is rewritten.
+    A request counts as settled only after its outcome is stored, so a stopped run loses none.
     """
 
     def __init__(self, store: Store):
@@ -101,16 +129,27 @@ class DecisionLog:
 
     def ingest(self, requests: DataFrame) -> None:
         """Append each record's first valid request, and set the invalid ones aside."""
+        settled = _Settled(self._store, "agent_decision")
+        if (requests := settled.others(requests)) is None:
+            return
         judged = materialize(parse_agent_decisions(requests))
         first = keep_first(accepted(judged), [RECORD], REQUEST_ORDER)
         with self._setting_aside("agent_decisions", judged):
             self.append(first.withColumnRenamed("received_at", "decision_ts"))
+        settled.add(judged)
 
     def reconcile(self, requests: DataFrame) -> None:
-        """Append the new human decisions that have a record, and set aside those that found none."""
+        """Append the new human decisions that have a record, and set aside those that found none.
+
+        Those are tried again by later runs, since their record may be delivered late.
+        """
+        settled = _Settled(self._store, "human_decision")
+        if (requests := settled.others(requests)) is None:
+            return
         judged = materialize(target_human_decisions(requests, self.records()))
         with self._setting_aside("human_decisions", judged):
             self._human_decisions.append_new(conform(accepted(judged), _HUMAN_SCHEMA), REQUEST_KEY)
+        settled.add(judged.where(~F.col("reason").eqNullSafe(_NO_RECORD)))
 
     def read(self) -> DataFrame:
         """Every record with its last human decision, and how the two compare."""

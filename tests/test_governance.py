@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from holdfast.errors import ConfigurationError
+from holdfast.governance import decision_log
 from holdfast.governance.agent import Overrides, agent_status, decide_cycles, parse_dates, shadow_decision_cycle
 from holdfast.governance.decision_log import DecisionLog, decision_log_reconcile
 from holdfast.governance.monitor import governance_monitor
@@ -14,7 +15,7 @@ from holdfast.governance.shadow import gate_status, shadow_monitor
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.scores.drift import TriggerThresholds
 from tests.rows import feed, prediction
-from tests.support import arrow_table, by_key, report, requests_to, rows_of, statement_rows
+from tests.support import arrow_table, by_key, report, requests_to, rows_of, statement_rows, stopping_at
 
 
 def test_features_that_the_feed_lacks_come_from_the_matrix(spark, input_of, store):
@@ -94,6 +95,25 @@ def test_human_decisions_update_the_stored_log_in_any_order(spark, input_of, sto
         assert by_key(store.log(f"rejected/{name}_decisions").read(), "request_id", "reason") == expected
 
 
+def test_a_later_run_parses_only_the_requests_that_are_not_settled(spark, input_of, store, monkeypatch):
+    records = requests_to("agent_decision", [agent_decision("late"), agent_decision("a"), agent_decision("a"), "{"])
+    rulings = [{"record_id": record, "human_decision": "skip"} for record in ("a", "late")]
+    requests, fields, parsed = records + requests_to("human_decision", rulings, 10), decision_log.request_fields, []
+
+    def noting(*arguments):
+        parsed.extend(by_key(fields(*arguments), "request_id", "reason"))
+        return fields(*arguments)
+
+    with stopping_at("settled_requests/human_decision"):
+        decision_log_reconcile(spark, input_of(service_requests=requests[1:]), store.root)
+    monkeypatch.setattr(decision_log, "request_fields", noting)
+    for delivered, expected in [(requests[1:], [10, 11]), (requests, [1, 11]), (requests, [])]:
+        parsed.clear()
+        log = decision_log_reconcile(spark, input_of(service_requests=delivered), store.root)
+        assert sorted(parsed) == expected
+    assert by_key(log, "record_id", "human_decision") == {"a": "skip", "late": "skip"}
+
+
 def test_the_monitor_lists_divergences_and_the_newest_records(spark, sample_dir, store):
     shadow_monitor(spark, sample_dir, store.root)
     diverging = {row[0] for row in statement_rows("decision_log_reconcile", sample_dir) if "divergence" in row[-1]}
