@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import ceil_to_day
+from holdfast.operators.frames import each_of, spread_by
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.orders.layer import with_buyer, with_order_value
 from holdfast.session import materialize
@@ -18,22 +19,43 @@ WINDOW_DAYS = 30
 
 _SCHEMA = "customer_unique_id string, as_of_date date, orders_30d bigint, revenue_30d double"
 _KEY = [CUSTOMER, "as_of_date"]
+_TOTALS = ("orders_30d", "revenue_30d")
+
+# Each daily total becomes up to 30 rows, which its task sorts by month to store them.
+_DAYS_PER_TASK = range(10_000, 100_000)
 
 
 def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(_KEY).agg(*[F.sum(name).alias(name) for name in ("orders_30d", "revenue_30d")])
+    return rows.groupBy(_KEY).agg(*[F.sum(name).alias(name) for name in _TOTALS])
 
 
 def trailing_windows(orders: DataFrame) -> DataFrame:
     """What valued purchases add to each date's window, which ends at that date's starting midnight.
 
-    Daily totals are what is shuffled. They are spread over their 30 dates only afterwards.
+    Daily totals are what is shuffled. A window only changes when one enters or leaves it, so it is
+    summed on those dates alone, and repeated for the dates between only afterwards.
     """
-    days = orders.groupBy(CUSTOMER, ceil_to_day(PURCHASED_AT).alias("first_date")).agg(
-        F.count("*").alias("orders_30d"), F.sum("order_value").alias("revenue_30d")
+    days = materialize(
+        orders.groupBy(CUSTOMER, F.unix_date(ceil_to_day(PURCHASED_AT)).alias("day")).agg(
+            F.count("*").alias("orders_30d"), F.sum("order_value").alias("revenue_30d")
+        )
+    )
+    enters = {name: F.col(name) for name in ("day", *_TOTALS)}
+    leaves = {"day": F.col("day") + WINDOW_DAYS, **dict.fromkeys(_TOTALS)}
+    changes = spread_by(days, [CUSTOMER], days.count(), _DAYS_PER_TASK).select(CUSTOMER, each_of([enters, leaves]))
+
+    by_day = Window.partitionBy(CUSTOMER).orderBy("day")
+    spans = changes.select(
+        CUSTOMER,
+        "day",
+        (F.lead("day").over(by_day) - 1).alias("unchanged_until"),
+        *[F.sum(name).over(by_day.rangeBetween(1 - WINDOW_DAYS, 0)).alias(name) for name in _TOTALS],
+    )
+    return (
+        spans.where("orders_30d > 0 AND unchanged_until >= day")
+        .withColumn("day", F.explode(F.sequence("day", "unchanged_until")))
+        .select(CUSTOMER, F.date_from_unix_date("day").alias("as_of_date"), *_TOTALS)
     )
-    dates = F.sequence("first_date", F.date_add("first_date", WINDOW_DAYS - 1))
-    return _added_up(days.repartition(CUSTOMER).withColumn("as_of_date", F.explode(dates)))
 
 
 def stream_trailing_activity(

@@ -6,9 +6,11 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.jobs import JOBS
 from holdfast.session import meanwhile
+from holdfast.streaming.activity import trailing_windows
 from holdfast.streaming.attribution import stream_closed_evaluations
 from holdfast.streaming.events import stream_daily_event_counts, stream_push_ingest, stream_sessions
 from holdfast.streaming.runner import Pace, UpsertTable
@@ -142,3 +144,17 @@ def test_a_change_log_is_folded_up_without_changing_the_table(spark, store):
         table.apply(changed, batch, removed=spark.range(1) if batch == 1 else None)
     assert by_key(table.read(), "id", "batch") == {1: 1, 2: 2, 3: 3, 4: 3, 5: 3}
     assert len(store.log("counts").loads()) == 2
+
+
+def test_more_orders_make_more_tasks_of_trailing_windows_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    orders = session.range(200_000).selectExpr(
+        "string(id) AS customer_unique_id",
+        "timestamp_ntz'2025-01-01 12:00:00' AS order_purchase_timestamp",
+        "1D AS order_value",
+    )
+    sizes = [rows_n for _, rows_n in trailing_windows(orders).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 * 30
+    assert max(sizes) < 110_000 * 30
