@@ -28,7 +28,8 @@ from holdfast.session import materialize
 # Days of order history that must precede the first snapshot.
 WARM_UP_DAYS = 180
 
-_ORDERS_PER_TASK = range(8_000, 1_000_000)
+# An order becomes several wide monthly rows, which take a few kB in its task's aggregates and sorts.
+_ORDERS_PER_TASK = range(8_000, 100_000)
 
 # An aggregate that can be applied to its own results (sum, min or max), and its input.
 Accumulated = tuple[Callable[[ColumnOrName], Column], ColumnOrName]

@@ -146,3 +146,17 @@ def test_drift_estimates_are_close_to_the_exact_distance(spark, filled_dir):
         shares = [np.searchsorted(sample, both, side="right") / len(sample) for sample in (previous, current)]
         assert (row.previous_rows, row.current_rows) == (len(previous), len(current))
         assert row.ks_estimate == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.012)
+
+
+def test_more_orders_make_more_snapshot_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    orders = spark.range(200_000).selectExpr(
+        "string(id) AS order_id",
+        "string(id) AS customer_unique_id",
+        "timestamp_ntz'2024-06-01 12:00:00' AS order_purchase_timestamp",
+    )
+    history = OrderHistory(orders, only_month=SNAPSHOT.date())
+    snapshots = history.snapshots(history.months(0), min_orders=1)
+    sizes = [rows_n for _, rows_n in snapshots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000
+    assert max(sizes) < 110_000
