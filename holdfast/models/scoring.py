@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_SNAPSHOT, SCORE, SNAPSHOT, TIER
-from holdfast.features.matrix import current_features, run_feature_matrix
+from holdfast.features.matrix import current_features, enriched_orders, publish_feature_matrix, run_feature_matrix
 from holdfast.models.candidates import LOGISTIC, Trainer
 from holdfast.models.package import MODEL_PACKAGE, ModelPackage
 from holdfast.models.selection import TEST_PREDICTIONS, train_and_publish
@@ -21,10 +21,10 @@ from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
 
-def prepare_trial(tables: Tables, store: Store, run_date: date) -> None:
+def prepare_trial(tables: Tables, store: Store, run_date: date, orders: DataFrame | None = None) -> None:
     """Give a trial run, which starts from an empty folder, a package of the quickest candidate."""
     if store.is_scratch:
-        trainer = Trainer(run_feature_matrix(tables, store, run_date))
+        trainer = Trainer(publish_feature_matrix(tables, store, run_date, orders=orders))
         train_and_publish(trainer, store, run_date, candidates=[LOGISTIC])
 
 
@@ -94,7 +94,9 @@ def current_customer_scores(
     needs no label, so it sees every order up to the run date's midnight.
     """
     tables, store = Tables(spark, input_dir), Store(spark, output_dir)
-    prepare_trial(tables, store, run_date)
+    # A trial run needs the orders twice, to train on and to score, so it joins them only once.
+    orders = materialize(enriched_orders(tables)) if store.is_scratch else None
+    prepare_trial(tables, store, run_date, orders)
     package = ModelPackage.load(store, package_date or store.latest_run_date(MODEL_PACKAGE))
-    scored = score_batch(materialize(current_features(tables, run_date)), package)
+    scored = score_batch(materialize(current_features(tables, run_date, orders)), package)
     return unstamped(store.table("current_scores", run_date).publish(stamped(scored, run_date, package.model_version)))

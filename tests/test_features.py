@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import numpy as np
@@ -160,3 +161,13 @@ def test_more_orders_make_more_snapshot_tasks_and_not_larger_ones(spark, monkeyp
     sizes = [rows_n for _, rows_n in snapshots.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200_000
     assert max(sizes) < 110_000
+
+
+def test_encoding_many_features_generates_no_method_too_long_for_the_jvm_to_compile(spark, capsys):
+    names = [f"x{number}" for number in range(86)]
+    rows = spark.createDataFrame([[5.0] * 85 + [None]], ", ".join(f"{name} double" for name in names))
+    encoder = FeatureEncoder(names, [], [3.0] * 86, [1.0] * 86, [2.0] * 86)
+    encoded = rows.select(encoder.encoded(rows))
+    assert encoded.first()[0] == [2.0] * 85 + [1.0]
+    encoded.explain("codegen")
+    assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,7 @@ from holdfast.models.package import ModelPackage
 from holdfast.models.scoring import batch_scoring, current_customer_scores
 from holdfast.models.selection import churn_logistic_model, churn_model_selection
 from holdfast.models.variants import label_variant_models
+from holdfast.orders.layer import order_layer
 from holdfast.plans.orders_to_actions import Run, orders_to_actions_run
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
@@ -104,6 +106,17 @@ def test_scoring_sees_the_orders_of_its_own_run_date(spark, input_of, models, se
         assert scored[:3] == ("ana", snapshot, spent)
 
 
+def test_a_trial_run_joins_the_orders_once_to_train_and_to_score(spark, input_of):
+    months = {"loyal": range(18), "gone": range(3)}
+    purchases = [(name, at("2025-01-01") + timedelta(30 * month), 10.0) for name in months for month in months[name]]
+    with patch("holdfast.features.matrix.order_layer", wraps=order_layer) as joined:
+        scored = current_customer_scores(spark, input_of(**purchase_tables(purchases)), run_date=MAY)
+    assert joined.call_count == 1
+    assert by_key(scored, "customer_unique_id", "total_payment_value") == {"loyal": 180, "gone": 30}
+    scores = by_key(scored, "customer_unique_id", "churn_probability")
+    assert scores["loyal"] < 0.5 < scores["gone"]
+
+
 def test_a_package_counts_missing_columns_as_zero(models, selection, matrix):
     package = ModelPackage.load(models, MAY)
     rows = matrix.where(F.col("snapshot_date") == package.split.dates["test"][0])
