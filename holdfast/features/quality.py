@@ -11,7 +11,7 @@ from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, LABEL, SNAPSHOT
 from holdfast.features.matrix import enriched_history, feature_matrix, latest_feature_matrix, numeric_features
 from holdfast.functions.values import is_finite
 from holdfast.operators.distributions import ks_between_sketches, quantile_sketch
-from holdfast.operators.frames import each_of, melt
+from holdfast.operators.frames import array_constant, each_of
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
@@ -76,9 +76,12 @@ def matrix_summary(matrix: DataFrame) -> DataFrame:
 
 def feature_profile(matrix: DataFrame) -> DataFrame:
     """Per numeric feature: how often it is missing or zero, and its range and mean."""
+    features = numeric_features(matrix)
+    # A name beside each value would generate a method too long for the JVM to compile.
+    values = F.array(*[F.col(name).cast("double") for name in features])
     value = F.when(is_finite("value"), F.col("value"))
     return (
-        melt(matrix, [], numeric_features(matrix), "feature")
+        matrix.select(F.posexplode(values).alias("feature", "value"))
         .groupBy("feature")
         .agg(
             F.count("*").alias("rows_n"),
@@ -88,6 +91,7 @@ def feature_profile(matrix: DataFrame) -> DataFrame:
             F.avg(value).alias("mean_value"),
             F.max(value).alias("max_value"),
         )
+        .withColumn("feature", F.get(array_constant(features, "string"), F.col("feature")))
     )
 
 
