@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.errors import InvalidDataError
 from holdfast.features.encoding import FeatureEncoder, feature_encoding
-from holdfast.features.history import OrderHistory
+from holdfast.features.history import Measures, OrderHistory
 from holdfast.features.labels import churn_labels
 from holdfast.features.matrix import current_features, feature_matrix
 from holdfast.features.quality import approx_feature_drift
@@ -171,3 +171,23 @@ def test_encoding_many_features_generates_no_method_too_long_for_the_jvm_to_comp
     assert encoded.first()[0] == [2.0] * 85 + [1.0]
     encoded.explain("codegen")
     assert all(int(size) <= 8000 for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))
+
+
+def test_a_hot_account_does_not_make_the_orders_be_computed_twice(spark):
+    purchases = spark.range(12, numPartitions=1).selectExpr(
+        "string(id) AS order_id",
+        "if(id < 9, 'hot', 'calm') AS customer_unique_id",
+        "timestamp_ntz'2024-06-01 12:00:00' AS order_purchase_timestamp",
+    )
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def price(order_id: str) -> int:
+        computed.add(1)
+        return int(order_id)
+
+    orders = purchases.withColumn("price", price.asNondeterministic()("order_id"))
+    history = OrderHistory(orders, hot_account_orders=4, purchases=purchases, only_month=SNAPSHOT.date())
+    snapshots = history.snapshots(history.months(0), 1, Measures({"spent": (F.sum, "price")}))
+    assert by_key(snapshots, "customer_unique_id", "spent") == {"hot": 36, "calm": 30}
+    assert computed.value == 12
