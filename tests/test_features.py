@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,15 +11,15 @@ from pyspark.sql import functions as F
 from holdfast.errors import InvalidDataError
 from holdfast.features.encoding import FeatureEncoder, feature_encoding
 from holdfast.features.history import Measures, OrderHistory
-from holdfast.features.labels import churn_labels
-from holdfast.features.matrix import current_features, feature_matrix
+from holdfast.features.labels import CHURN_VARIANTS, churn_labels
+from holdfast.features.matrix import current_features, feature_matrices, feature_matrix
 from holdfast.features.quality import approx_feature_drift
 from holdfast.features.split import temporal_split
 from holdfast.orders.layer import order_layer
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.sources.tables import Tables
 from holdfast.sql_statements import statement
-from tests.support import assert_matches_statement, at, by_key, database, purchase_tables, rows_of
+from tests.support import assert_matches_statement, assert_same_frames, at, by_key, database, purchase_tables, rows_of
 
 # One-time buyers who fix the calendar: the only snapshot is on the first of July.
 CALENDAR = [("opener", at("2024-01-03"), 1.0), ("closer", at("2024-11-28"), 1.0)]
@@ -191,3 +192,16 @@ def test_a_hot_account_does_not_make_the_orders_be_computed_twice(spark):
     snapshots = history.snapshots(history.months(0), 1, Measures({"spent": (F.sum, "price")}))
     assert by_key(snapshots, "customer_unique_id", "spent") == {"hot": 36, "calm": 30}
     assert computed.value == 12
+
+
+def test_several_definitions_get_their_own_matrices_from_one_pass(spark, input_of):
+    days = {"weekly": range(0, 210, 7), "quarterly": range(0, 430, 85), "twice": (0, 100), "thrice": (0, 50, 100)}
+    bought = [(name, at("2024-03-20") + timedelta(day), day + 1.0) for name in days for day in days[name]]
+    history = OrderHistory(order_layer(Tables(spark, input_of(**purchase_tables(CALENDAR + bought)))))
+    definitions = {name: CHURN_VARIANTS[name] for name in ("V2A", "V2D")}
+    with patch.object(history, "snapshots", wraps=history.snapshots) as passes:
+        matrices = feature_matrices(history, definitions)
+    assert passes.call_count == 1
+    assert history.months(180) != history.months(150)
+    for name, definition in definitions.items():
+        assert_same_frames(matrices[name], feature_matrix(history, definition))
