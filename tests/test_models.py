@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, timedelta
+from types import SimpleNamespace
 from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from holdfast.campaign.dispatch import payload_dispatch_run
 from holdfast.errors import ConfigurationError, InvalidDataError, MissingDataError
+from holdfast.features.encoding import FeatureEncoder
 from holdfast.features.matrix import churn_feature_matrix
 from holdfast.models.bundles import choose_scoring_bundle
-from holdfast.models.candidates import CANDIDATES, FOREST, Trainer, TrainingSettings
+from holdfast.models.candidates import CANDIDATES, FOREST, LOGISTIC, ChurnModel, Trainer, TrainingSettings
 from holdfast.models.explanations import churn_explanations, explain
 from holdfast.models.importance import feature_importance
 from holdfast.models.package import ModelPackage
@@ -204,6 +207,20 @@ def test_contributions_add_up_to_the_score(trainer, name):
         assert "is_repeat_customer" not in row.contributions
 
 
+def test_more_rows_make_more_explanation_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    rows = spark.range(150_000, numPartitions=1).selectExpr(
+        "string(id) AS customer_unique_id", "make_date(2025, int(id % 2) + 1, 1) AS snapshot_date", "id AS spend"
+    )
+    classifier = SimpleNamespace(coefficients=Vectors.dense([2.0]), intercept=0.0)
+    model = ChurnModel(LOGISTIC, classifier, FeatureEncoder(["spend"], [], [0.0], [0.0], [1.0]))
+    explained = explain(model, rows, rows.select(*KEYS, (2 * F.col("spend")).alias("log_odds")))
+    matching = F.count_if(F.col("top_contribution") == F.col("log_odds"))
+    sizes = [rows_n for _, rows_n in explained.groupBy(F.spark_partition_id()).agg(matching).collect()]
+    assert sum(sizes) == 150_000
+    assert max(sizes) < 55_000
+
+
 def test_explanations_are_published_with_their_summaries(spark, empty_dir, models, selection):
     explained = rows_of(churn_explanations(spark, empty_dir, models.root, MAY))
     assert len(explained) == (selection.split == "test").sum()
