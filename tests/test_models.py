@@ -293,3 +293,19 @@ def test_the_chain_resumes_at_its_first_unfinished_stage(spark, sample_dir, empt
         orders_to_actions_run(spark, sample_dir, store.root, JUNE, start_at="explanations")
     with pytest.raises(ConfigurationError):
         orders_to_actions_run(spark, sample_dir, store.root, MAY, start_at="lunch")
+
+
+def test_a_million_train_rows_are_spread_over_more_than_eight_tasks(spark):
+    rows = spark.range(1_200_004).selectExpr(
+        "string(id) AS customer_unique_id",
+        "make_date(2025, if(id < 4, int(id) + 2, 1), 1) AS snapshot_date",
+        "'SP' AS customer_state",
+        "id % 50 AS recency_days",
+        "int(id % 2) AS churn_label",
+    )
+    with patch("holdfast.models.candidates.GBTClassifier") as estimator:
+        Trainer(rows).fit("gradient_boosting")
+    (examples,) = estimator.return_value.fit.call_args.args
+    sizes = [rows_n for _, rows_n in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_200_000
+    assert max(sizes) < 130_000
