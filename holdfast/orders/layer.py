@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import days_between
-from holdfast.functions.values import flag, or_zero
+from holdfast.functions.values import ColumnOrName, flag, or_zero
+from holdfast.operators.frames import spread_by, union_all
 from holdfast.sources.tables import Tables
 
 PAYMENT_METHODS = ("credit_card", "boleto", "voucher", "debit_card")
@@ -30,6 +31,9 @@ _LAYER_MEASURES = (
     "avg_review_score",
 )
 
+# Orders and their child rows together. A task aggregates and sorts all of them, at about 100 bytes each.
+_ROWS_PER_TASK = range(20_000, 400_000)
+
 
 def is_delivered() -> Column:
     return F.col("order_status") == "delivered"
@@ -45,21 +49,28 @@ def purchases(tables: Tables) -> DataFrame:
     return with_buyer(tables["shop_orders"], tables["shop_customers"])
 
 
-def item_totals(items: DataFrame, products: DataFrame | None = None) -> DataFrame:
-    """Lines, prices and variety per order; with `products`, also the number of categories."""
+def _variety(value: ColumnOrName) -> Column:
+    """The number of different values in an order. Several `count_distinct` would each shuffle a copy of its rows."""
+    return F.size(F.collect_set(value)).cast("bigint")
+
+
+def with_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the product's `category`, in English where that is known."""
+    category = F.coalesce("product_category_name_english", "product_category_name", F.lit("unknown"))
+    return items.join(products, "product_id", "left").select(*items.columns, category.alias("category"))
+
+
+def item_totals(items: DataFrame) -> DataFrame:
+    """Lines, prices and variety per order; for items `with_category`, also the number of categories."""
     measures = [
         F.count("*").alias("items_n"),
-        F.count_distinct("product_id").alias("distinct_products_n"),
-        F.count_distinct("seller_id").alias("distinct_sellers_n"),
+        _variety("product_id").alias("distinct_products_n"),
+        _variety("seller_id").alias("distinct_sellers_n"),
         F.sum("price").alias("total_item_price"),
         F.sum("freight_value").alias("total_freight_value"),
     ]
-    if products is not None:
-        items = items.join(products, "product_id", "left")
-        category = F.coalesce(
-            "product_category_name_english", "product_category_name", F.lit("unknown")
-        )
-        measures.append(F.count_distinct(category).alias("distinct_categories_n"))
+    if "category" in items.columns:
+        measures.append(_variety("category").alias("distinct_categories_n"))
     return items.groupBy("order_id").agg(*measures)
 
 
@@ -101,13 +112,24 @@ def valued_purchases(tables: Tables) -> DataFrame:
 
 
 def order_layer(tables: Tables) -> DataFrame:
-    """One row per purchase with all its facts. A measure without input is 0."""
+    """One row per purchase with all its facts. A measure without input is 0.
+
+    The tables are dealt by order into as many tasks as their rows call for, so a task does not
+    grow with them, however few shuffle partitions the session has.
+    """
+    names = ("shop_orders", "order_items", "order_payments", "order_reviews")
+    rows_n = union_all(tables[name].select("order_id") for name in names).count()
+
+    def by_order(rows: DataFrame) -> DataFrame:
+        return spread_by(rows, ["order_id"], rows_n, _ROWS_PER_TASK)
+
+    items = with_category(tables["order_items"], tables["products"])
     delay = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
     return (
-        purchases(tables)
-        .join(item_totals(tables["order_items"], tables["products"]), "order_id", "left")
-        .join(payment_totals(tables["order_payments"]), "order_id", "left")
-        .join(review_totals(tables["order_reviews"]), "order_id", "left")
+        by_order(purchases(tables))
+        .join(item_totals(by_order(items)), "order_id", "left")
+        .join(payment_totals(by_order(tables["order_payments"])), "order_id", "left")
+        .join(review_totals(by_order(tables["order_reviews"])), "order_id", "left")
         .select(
             "order_id",
             CUSTOMER,

@@ -3,15 +3,17 @@ from __future__ import annotations
 import math
 from datetime import date
 
+import pandas as pd
 import pytest
 
+from holdfast.operators.frames import conform
 from holdfast.orders.activity import approx_active_customers, cohort_retention
 from holdfast.orders.audit import source_audit
 from holdfast.orders.cadence import cadence
 from holdfast.orders.customers import customer_base_build
-from holdfast.orders.layer import valued_purchases
+from holdfast.orders.layer import item_totals, order_layer, valued_purchases
 from holdfast.orders.rfm import RECENCY_BANDS, rfm_segment_summary
-from holdfast.sources.tables import Tables
+from holdfast.sources.tables import SCHEMAS, Tables
 from holdfast.sql_statements import statement
 from tests.support import assert_matches_statement, at, by_key, database, purchase_tables, rows_of
 
@@ -88,3 +90,33 @@ def test_trailing_estimates_count_calendar_months_not_rows(spark, input_of):
     purchases = [("", at("2025-01-15"), 1.0), ("ben", at("2025-04-15"), 1.0)]
     rows = approx_active_customers(spark, input_of(**purchase_tables(purchases))).collect()
     assert sorted(rows) == [(date(2025, 1, 1), 1, 1, 1, 1), (date(2025, 4, 1), 1, 1, 1, 2)]
+
+
+def test_more_orders_make_more_layer_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    facts = session.range(150_000, numPartitions=1).selectExpr(
+        *[f"string(id) AS {key}" for key in ("order_id", "customer_id", "customer_unique_id", "product_id")],
+        "timestamp_ntz'2024-06-01 12:00:00' AS order_purchase_timestamp",
+        "id AS price",
+        "id AS payment_value",
+    )
+    for name in ("shop_orders", "shop_customers", "order_items", "order_payments", "order_reviews", "products"):
+        conform(facts, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    layer = order_layer(Tables(session, str(tmp_path)))
+    layer.write.parquet(str(tmp_path / "layer"))
+    parts = [pd.read_parquet(part) for part in (tmp_path / "layer").glob("*.parquet")]
+    assert sum(map(len, parts)) == 150_000
+    assert max(map(len, parts)) < 110_000
+    for part in parts:
+        assert list(part.total_item_price) == list(part.total_payment_value) == list(part.order_id.astype(float))
+
+
+def test_variety_is_counted_without_copying_the_lines(spark, input_of, capsys):
+    lines = [("a", "p1", "s1"), ("a", "p1", "s2"), ("a", "p2", "s3"), ("a", None, "s3"), ("b", None, None)]
+    items = [dict(zip(("order_id", "product_id", "seller_id"), line, strict=True)) for line in lines]
+    totals = item_totals(Tables(spark, input_of(order_items=items))["order_items"])
+    assert sorted(row[:4] for row in totals.collect()) == [("a", 4, 2, 3), ("b", 1, 0, 0)]
+    totals.explain()
+    assert "Expand" not in capsys.readouterr().out
