@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER, CUSTOMER_SNAPSHOT, LABEL, SNAPSHOT
+from holdfast.columns import CUSTOMER, LABEL, SNAPSHOT
 from holdfast.features.matrix import enriched_history, feature_matrix, latest_feature_matrix, numeric_features
 from holdfast.functions.values import is_finite
 from holdfast.operators.distributions import ks_between_sketches, quantile_sketch
-from holdfast.operators.frames import array_constant, each_of
+from holdfast.operators.frames import array_constant, each_of, spread_by
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
@@ -19,6 +19,9 @@ from holdfast.sources.tables import Tables
 # Two sketches of this many points put the distance within 0.012 of the exact one.
 _SKETCH_POINTS = 125
 
+# The summary sorts only the keys and a few narrow columns.
+_SUMMARY_ROWS_PER_TASK = range(20_000, 250_000)
+
 
 def monthly_drift(matrix: DataFrame, ks_threshold: float) -> DataFrame:
     """Per feature and snapshot, the estimated distance to the snapshot before it.
@@ -58,15 +61,23 @@ def approx_feature_drift(
 
 
 def matrix_summary(matrix: DataFrame) -> DataFrame:
-    """Size, snapshot span, repeated keys and label balance of the matrix, in one row."""
-    return matrix.agg(
+    """Size, snapshot span, repeated keys and label balance of the matrix, in one row.
+
+    Customers and keys are counted at their first rows, so no task holds a table of all that it has seen.
+    """
+    by_time = Window.partitionBy(CUSTOMER).orderBy(SNAPSHOT)
+    position = F.when(F.isnotnull(CUSTOMER), F.row_number().over(by_time))
+    rows = spread_by(matrix, [CUSTOMER], matrix.count(), _SUMMARY_ROWS_PER_TASK).withColumns(
+        {"new_customer": position == 1, "new_key": F.isnotnull(SNAPSHOT) & (position == F.rank().over(by_time))}
+    )
+    return rows.agg(
         F.count("*").alias("rows_n"),
         F.lit(len(matrix.columns)).alias("columns_n"),
-        F.count_distinct(CUSTOMER).alias("customers_n"),
+        F.count_if("new_customer").alias("customers_n"),
         F.count_distinct(SNAPSHOT).alias("snapshots_n"),
         F.min(SNAPSHOT).alias("first_snapshot"),
         F.max(SNAPSHOT).alias("last_snapshot"),
-        (F.count("*") - F.count_distinct(*CUSTOMER_SNAPSHOT)).alias("duplicate_keys"),
+        (F.count("*") - F.count_if("new_key")).alias("duplicate_keys"),
         F.avg(LABEL).alias("churn_rate"),
         F.avg("adaptive_horizon_days").alias("avg_adaptive_horizon_days"),
         F.avg("is_repeat_customer").alias("repeat_customer_share"),

@@ -13,7 +13,7 @@ from holdfast.features.encoding import FeatureEncoder, feature_encoding
 from holdfast.features.history import Measures, OrderHistory
 from holdfast.features.labels import CHURN_VARIANTS, churn_labels
 from holdfast.features.matrix import current_features, feature_matrices, feature_matrix
-from holdfast.features.quality import approx_feature_drift
+from holdfast.features.quality import approx_feature_drift, matrix_summary
 from holdfast.features.split import temporal_split
 from holdfast.orders.layer import order_layer
 from holdfast.runs import DEFAULT_RUN_DATE
@@ -205,3 +205,16 @@ def test_several_definitions_get_their_own_matrices_from_one_pass(spark, input_o
     assert history.months(180) != history.months(150)
     for name, definition in definitions.items():
         assert_same_frames(matrices[name], feature_matrix(history, definition))
+
+
+def test_the_summary_counts_customers_and_keys_without_copying_the_rows(spark, capsys):
+    may, june = date(2025, 5, 1), date(2025, 6, 1)
+    keys = [("ana", may), ("ana", may), ("ana", june), ("ben", june), ("cy", None), (None, may)]
+    matrix = spark.createDataFrame(keys, "customer_unique_id string, snapshot_date date").selectExpr(
+        "*", "1 AS churn_label", "90 AS adaptive_horizon_days", "1 AS is_repeat_customer", "'SP' AS customer_state"
+    )
+    summary = matrix_summary(matrix)
+    (found,) = summary.collect()
+    assert found[:7] == (6, 6, 3, 2, may, june, 3)
+    summary.explain()
+    assert "Expand" not in capsys.readouterr().out
