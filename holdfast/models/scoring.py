@@ -13,13 +13,16 @@ from holdfast.models.candidates import LOGISTIC, Trainer
 from holdfast.models.package import MODEL_PACKAGE, ModelPackage
 from holdfast.models.selection import TEST_PREDICTIONS, train_and_publish
 from holdfast.offers.rules import RULE_COLUMNS, VALUE, VIP_CUTOFF, with_terms
-from holdfast.operators.frames import latest_slice, overall
+from holdfast.operators.frames import latest_slice, overall, spread_by
 from holdfast.operators.percentiles import percentile_columns
 from holdfast.runs import DEFAULT_RUN_DATE, stamped, unstamped
 from holdfast.session import materialize
 from holdfast.sources.store import Store
 from holdfast.sources.tables import Tables
 
+# Stored and recomputed scores together. A task sorts only their keys and one number.
+_COMPARED_ROWS_PER_TASK = range(20_000, 250_000)
+
 
 def prepare_trial(tables: Tables, store: Store, run_date: date, orders: DataFrame | None = None) -> None:
     """Give a trial run, which starts from an empty folder, a package of the quickest candidate."""
@@ -44,10 +47,17 @@ def score_batch(rows: DataFrame, package: ModelPackage) -> DataFrame:
 
 
 def score_reconstruction(recomputed: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row on how closely a reloaded model gives the scores it gave when it was trained."""
-    pairs = recomputed.select(*CUSTOMER_SNAPSHOT, SCORE).join(
-        stored.select(*CUSTOMER_SNAPSHOT, F.col(SCORE).alias("stored_score")), CUSTOMER_SNAPSHOT
-    )
+    """One row on how closely a reloaded model gives the scores it gave when it was trained.
+
+    Both sides grow with the customers, so neither is broadcast and their tasks are sized by rows.
+    """
+    rows_n = recomputed.count() + stored.count()
+
+    def spread(scores: DataFrame, name: str) -> DataFrame:
+        narrow = scores.select(*CUSTOMER_SNAPSHOT, F.col(SCORE).alias(name))
+        return spread_by(narrow, CUSTOMER_SNAPSHOT, rows_n, _COMPARED_ROWS_PER_TASK)
+
+    pairs = spread(recomputed, SCORE).join(spread(stored, "stored_score").hint("merge"), CUSTOMER_SNAPSHOT)
     return pairs.agg(
         F.count("*").alias("compared_rows"),
         F.max(F.abs(F.col(SCORE) - F.col("stored_score"))).alias("max_abs_diff"),

@@ -22,7 +22,7 @@ from holdfast.models.candidates import CANDIDATES, FOREST, LOGISTIC, ChurnModel,
 from holdfast.models.explanations import churn_explanations, explain
 from holdfast.models.importance import feature_importance
 from holdfast.models.package import ModelPackage
-from holdfast.models.scoring import batch_scoring, current_customer_scores
+from holdfast.models.scoring import batch_scoring, current_customer_scores, score_reconstruction
 from holdfast.models.selection import churn_logistic_model, churn_model_selection
 from holdfast.models.variants import label_variant_models
 from holdfast.orders.layer import order_layer
@@ -309,3 +309,17 @@ def test_a_million_train_rows_are_spread_over_more_than_eight_tasks(spark):
     sizes = [rows_n for _, rows_n in examples.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_200_000
     assert max(sizes) < 130_000
+
+
+def test_more_scores_make_more_comparison_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    stored = spark.range(300_000, numPartitions=1).selectExpr(
+        "string(id) AS customer_unique_id",
+        "make_date(2025, int(id % 2) + 1, 1) AS snapshot_date",
+        "id % 2 / 2 AS churn_probability",
+    )
+    recomputed = stored.withColumn("churn_probability", F.col("churn_probability") / 2)
+    with patch.object(type(stored), "agg", autospec=True, side_effect=type(stored).agg) as summarized:
+        assert score_reconstruction(recomputed, stored).first() == (300_000, 0.25)
+    pairs = summarized.call_args.args[0]
+    assert max(rows_n for _, rows_n in pairs.groupBy(F.spark_partition_id()).count().collect()) < 130_000
