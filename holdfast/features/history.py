@@ -106,10 +106,10 @@ class OrderHistory:
 
         parts = []
         for orders, with_rhythm in accounts:
-            snapshots = _accumulate(with_rhythm, months, measures).where(F.col("total_orders") >= min_orders)
+            states = _accumulate(with_rhythm, months, measures).where(F.col("total_orders") >= min_orders)
             for column in measures.latest:
-                snapshots = _with_latest(snapshots, orders, column)
-            parts.append(snapshots)
+                states = _with_latest(states, orders, column)
+            parts.append(_carried_forward(states))
         return union_all(parts)
 
 
@@ -179,7 +179,7 @@ def _rhythm_by_counts(orders: DataFrame, months: range) -> DataFrame:
 
 
 def _accumulate(orders: DataFrame, months: range, measures: Measures) -> DataFrame:
-    """From orders with their rhythm to one row per customer and snapshot, with the numeric measures."""
+    """From orders with their rhythm to each customer's numeric measures from `month` to `unchanged_until`."""
     lifetime: dict[str, Accumulated] = {
         "total_orders": (F.sum, F.lit(1)),
         "first_purchase": (F.min, PURCHASED_AT),
@@ -220,19 +220,24 @@ def _accumulate(orders: DataFrame, months: range, measures: Measures) -> DataFra
         *[F.last(name, ignorenulls=True).over(so_far).alias(name) for name in rhythm],
         *trailing,
     )
+    return states.where(F.col("month") < months.stop)
+
+
+def _carried_forward(states: DataFrame) -> DataFrame:
+    """Repeat each state for all the snapshots at which it holds."""
     return (
-        states.where(F.col("month") < months.stop)
-        .withColumn("month", F.explode(F.sequence("month", "unchanged_until")))
+        states.withColumn("month", F.explode(F.sequence("month", "unchanged_until")))
         .withColumn(SNAPSHOT, month_from_number("month"))
         .drop("unchanged_until")
     )
 
 
-def _with_latest(snapshots: DataFrame, orders: DataFrame, column: str) -> DataFrame:
-    """Add the last non-null value of `column` that each snapshot has seen.
+def _with_latest(states: DataFrame, orders: DataFrame, column: str) -> DataFrame:
+    """Add the last non-null value of `column` that each state has seen.
 
     Text is kept out of `_accumulate`, where it would force the slower sort-based aggregation on
     all measures. Both sides have at most a row per month and are already partitioned by customer.
+    Until they are carried forward the wide states are also sorted, so the join streams them.
     """
     changes = (
         orders.where(F.isnotnull(column))
@@ -241,5 +246,5 @@ def _with_latest(snapshots: DataFrame, orders: DataFrame, column: str) -> DataFr
         .withColumn("replaced", F.lead("since").over(Window.partitionBy("buyer").orderBy("since")))
     )
     in_force = (F.col("month") >= F.col("since")) & ~or_false(F.col("month") >= F.col("replaced"))
-    joined = snapshots.join(changes.hint("merge"), (F.col(CUSTOMER) == F.col("buyer")) & in_force, "left")
+    joined = states.join(changes.hint("merge"), (F.col(CUSTOMER) == F.col("buyer")) & in_force, "left")
     return joined.drop("buyer", "since", "replaced")

@@ -218,3 +218,16 @@ def test_the_summary_counts_customers_and_keys_without_copying_the_rows(spark, c
     assert found[:7] == (6, 6, 3, 2, may, june, 3)
     summary.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_states_are_carried_forward_without_sorting_their_copies(spark, capsys):
+    moves = [("o1", "2024-01-03", "SP"), ("o2", "2024-08-10", "RJ"), ("o3", "2024-10-10", None)]
+    rows = [(order, "ana", at(day), state) for order, day, state in [*moves, ("o4", "2024-12-20", "BA")]]
+    schema = "order_id string, customer_unique_id string, order_purchase_timestamp timestamp_ntz, state string"
+    history = OrderHistory(spark.createDataFrame(rows, schema))
+    snapshots = history.snapshots(history.months(0), 1, Measures(latest=["state"]))
+    states = {row.snapshot_date.month: row.state for row in snapshots.collect()}
+    assert states == {7: "SP", 8: "SP", 9: "RJ", 10: "RJ", 11: "RJ", 12: "RJ"}
+    snapshots.explain()
+    after_copying, copying, _ = capsys.readouterr().out.partition("Generate explode")
+    assert copying and "Sort" not in after_copying
