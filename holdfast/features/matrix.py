@@ -21,7 +21,7 @@ from holdfast.functions.time import MICROS_PER_DAY, days_between, plus_days
 from holdfast.functions.values import flag, or_zero, ratio_or_zero
 from holdfast.operators.frames import each_of
 from holdfast.orders.cadence import TRAILING_WINDOWS
-from holdfast.orders.layer import PAYMENT_METHODS, order_layer, purchases
+from holdfast.orders.layer import PAYMENT_METHODS, order_layer, stored_purchases
 from holdfast.runs import DEFAULT_MODEL_VERSION, DEFAULT_RUN_DATE, stamped, unstamped
 from holdfast.session import materialize
 from holdfast.sources.store import Store
@@ -68,16 +68,17 @@ TRAILING_MEASURES = {
 }
 
 
-def enriched_orders(tables: Tables) -> DataFrame:
+def enriched_orders(tables: Tables, bought: DataFrame | None = None) -> DataFrame:
     """The order layer, with the columns that features are made of."""
-    return order_layer(tables).drop("distinct_sellers_n")
+    return order_layer(tables, bought).drop("distinct_sellers_n")
 
 
 def enriched_history(tables: Tables, orders: DataFrame | None = None) -> OrderHistory:
     """The history of the `enriched_orders`. A caller that has stored them passes them as `orders`."""
     if orders is not None:
         return OrderHistory(orders, purchases=orders)
-    return OrderHistory(enriched_orders(tables), purchases=purchases(tables))
+    bought = stored_purchases(tables)
+    return OrderHistory(enriched_orders(tables, bought), purchases=bought)
 
 
 def snapshot_features(

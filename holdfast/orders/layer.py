@@ -13,6 +13,7 @@ from holdfast.columns import CUSTOMER, PURCHASED_AT
 from holdfast.functions.time import days_between
 from holdfast.functions.values import ColumnOrName, flag, or_zero
 from holdfast.operators.frames import spread_by, union_all
+from holdfast.session import materialize
 from holdfast.sources.tables import Tables
 
 PAYMENT_METHODS = ("credit_card", "boleto", "voucher", "debit_card")
@@ -49,6 +50,16 @@ def purchases(tables: Tables) -> DataFrame:
     return with_buyer(tables["shop_orders"], tables["shop_customers"])
 
 
+def stored_purchases(tables: Tables) -> DataFrame:
+    """What the order layer needs of the `purchases`, for a job that also reads them itself.
+
+    Its parts are sized by rows, so no reader's task grows with the tables or shares memory with the join.
+    """
+    delivery = ("order_status", "order_estimated_delivery_date", "order_delivered_customer_date")
+    narrow = purchases(tables).select("order_id", CUSTOMER, "customer_state", PURCHASED_AT, *delivery)
+    return materialize(spread_by(narrow, ["order_id"], tables["shop_orders"].count(), _ROWS_PER_TASK))
+
+
 def _variety(value: ColumnOrName) -> Column:
     """The number of different values in an order. Several `count_distinct` would each shuffle a copy of its rows."""
     return F.size(F.collect_set(value)).cast("bigint")
@@ -111,11 +122,12 @@ def valued_purchases(tables: Tables) -> DataFrame:
     return valued.select("order_id", CUSTOMER, PURCHASED_AT, "order_value")
 
 
-def order_layer(tables: Tables) -> DataFrame:
+def order_layer(tables: Tables, bought: DataFrame | None = None) -> DataFrame:
     """One row per purchase with all its facts. A measure without input is 0.
 
     The tables are dealt by order into as many tasks as their rows call for, so a task does not
-    grow with them, however few shuffle partitions the session has.
+    grow with them, however few shuffle partitions the session has. A caller that has the
+    `stored_purchases` passes them as `bought`.
     """
     names = ("shop_orders", "order_items", "order_payments", "order_reviews")
     rows_n = union_all(tables[name].select("order_id") for name in names).count()
@@ -126,7 +138,7 @@ def order_layer(tables: Tables) -> DataFrame:
     items = with_category(tables["order_items"], tables["products"])
     delay = days_between("order_estimated_delivery_date", "order_delivered_customer_date")
     return (
-        by_order(purchases(tables))
+        by_order(purchases(tables) if bought is None else bought)
         .join(item_totals(by_order(items)), "order_id", "left")
         .join(payment_totals(by_order(tables["order_payments"])), "order_id", "left")
         .join(review_totals(by_order(tables["order_reviews"])), "order_id", "left")

@@ -15,7 +15,7 @@ from holdfast.features.labels import CHURN_VARIANTS, churn_labels
 from holdfast.features.matrix import current_features, feature_matrices, feature_matrix
 from holdfast.features.quality import approx_feature_drift, matrix_summary
 from holdfast.features.split import temporal_split
-from holdfast.orders.layer import order_layer
+from holdfast.orders.layer import order_layer, with_buyer
 from holdfast.runs import DEFAULT_RUN_DATE
 from holdfast.sources.tables import Tables
 from holdfast.sql_statements import statement
@@ -231,3 +231,19 @@ def test_states_are_carried_forward_without_sorting_their_copies(spark, capsys):
     snapshots.explain()
     after_copying, copying, _ = capsys.readouterr().out.partition("Generate explode")
     assert copying and "Sort" not in after_copying
+
+
+def test_buyers_are_joined_once_and_counted_in_tasks_sized_by_rows(spark, input_of, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr("holdfast.orders.layer._ROWS_PER_TASK", range(10, 50))
+    bought = [(f"buyer{number % 20}", at("2024-01-03") + timedelta(2 * number), 1.0) for number in range(200)]
+    with (
+        patch("holdfast.orders.layer.with_buyer", wraps=with_buyer) as joined,
+        patch("holdfast.features.matrix.OrderHistory", wraps=OrderHistory) as history,
+    ):
+        approx_feature_drift(spark, input_of(**purchase_tables(bought)))
+    assert joined.call_count == 1
+    counted = history.call_args.kwargs["purchases"]
+    sizes = [rows_n for _, rows_n in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200
+    assert max(sizes) < 70
